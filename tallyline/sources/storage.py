@@ -1,0 +1,115 @@
+"""Shared storage: scratch folders for intermediate results, and small JSON records.
+
+Everything goes through Hadoop's file system layer, so a path may be on any store that the cluster
+can read and write.
+"""
+
+import fnmatch
+import json
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder within the cluster's shared folder. It lasts until the application ends."""
+    name = f"tallyline-{purpose}-{uuid.uuid4().hex}"
+    folder = make_folder(spark, f"{_shared_folder(spark)}/{name}")
+    files, path = _locate(spark, folder)
+    files.deleteOnExit(path)
+    return folder
+
+
+def work_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """Where a job keeps what it writes: the caller's folder, or else a scratch folder."""
+    return work_dir.rstrip("/") if work_dir else scratch_folder(spark, "work")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and continue from there.
+
+    The result survives the loss of any executor, is computed once however often it is read, and
+    has a measured size by which Spark decides whether it may be broadcast.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its file system's scheme."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def literal_glob(location: str) -> str:
+    """A glob that matches exactly `location`, even if that holds brackets or other wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def require_location(spark: SparkSession, location: str) -> None:
+    """Raise `FileNotFoundError` unless there is a file or folder at `location`."""
+    files, path = _locate(spark, location)
+    if not files.exists(path):
+        raise FileNotFoundError(f"there is nothing at {location}")
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder and its parents, and return its absolute location."""
+    files, path = _locate(spark, location)
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()
+
+
+def listed_names(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match `pattern`. A file lists as itself."""
+    files, path = _locate(spark, location)
+    entries = files.listStatus(path) if files.exists(path) else ()
+    return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
+
+
+def read_record(spark: SparkSession, location: str) -> dict | None:
+    """The JSON record at `location`, or None if there is none."""
+    files, path = _locate(spark, location)
+    if not files.exists(path):
+        return None
+    stream = files.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish_record(spark: SparkSession, location: str, record: dict) -> None:
+    """Create a JSON record that readers see whole or not at all. An existing one is an error."""
+    folder = location.rpartition("/")[0]
+    files, path = _locate(spark, location)
+    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    try:
+        stream.write(json.dumps(record, indent=1).encode())
+    finally:
+        stream.close()
+    if files.exists(path) or not files.rename(draft, path):
+        raise FileExistsError(f"another writer has published {location}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
+    return context.getCheckpointDir()
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
