@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import look_up
 from tallyline.sources.storage import materialize
 
+# Characters count from 1, so a cut at this position deletes nothing.
+_NO_CUT = 0
+
 
 def one_edit_apart(left: DataFrame, right: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """All pairs with equal `keys` whose `text` differs by one inserted, deleted or changed character.
@@ -49,15 +52,16 @@ def _with_halves(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_deletions(halves: DataFrame, text: str) -> DataFrame:
-    """Each `row` once per `variant`: its text, or that with one character outside the half cut."""
-    whole, width, cut = F.col("row")[text], F.col("width"), F.col("cut")
+    """Each `row` once per `variant`: its text whole, or less one character outside the half."""
+    whole, width, rest, cut = F.col("row")[text], F.col("width"), F.col("rest"), F.col("cut")
     start = F.when(F.col("front"), width + 1).otherwise(1)
-    rest = F.col("rest")
-    # A cut just past the end deletes nothing.
+    # Any cut within a run of equal characters gives the same text, so only the last is made.
+    ends_run = F.substring(rest, cut, 1) != F.substring(rest, cut + 1, 1)
     variant = F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1))
     return (
         halves.withColumn("rest", F.substr(whole, start, F.length(whole) - width))
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(rest) + 1)))
+        .withColumn("cut", F.explode(F.sequence(F.lit(_NO_CUT), F.length(rest))))
+        .where((cut == _NO_CUT) | ends_run)
         .select("row", F.xxhash64("half", variant).alias("variant"))
     )
 

@@ -98,6 +98,11 @@ class Table:
         """Replace the rows of the given partition values, also of those that `rows` lacks."""
         return self._change(rows, lambda folder: _partition_value(folder) not in partitions, load)
 
+    def holds(self, load: Load) -> bool:
+        """Whether the change named `load` has been made."""
+        last = self._current().last_loads.get(load.source)
+        return last is not None and last["number"] >= load.number
+
     def n_folders(self) -> int:
         """How many folders a reader has to open. Appends raise it and a replacement resets it."""
         return len(self._current().folders)

@@ -37,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[Table] = []
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,17 +53,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the interval `every`, or without one, until the input is used up."""
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write_batch(batch, Load(f"stream-{query_id}", number))
-
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(on_batch)
+            .foreachBatch(self._on_batch)
         )
         with _stream_defaults(self.spark):
             return writer.start()
@@ -74,7 +70,17 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, partition_by: Column | None = None) -> Table:
         """The job's table of this name, created if absent."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by).create()
+        table = Table(self.spark, f"{self.folder}/{name}", schema, partition_by).create()
+        self._tables.append(table)
+        return table
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = Load(f"stream-{query_id}", number)
+        if any(table.holds(load) for table in self._tables):
+            # The table will skip this batch, but Spark's state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        self.write_batch(batch, load)
 
 
 class KeyedTable:
