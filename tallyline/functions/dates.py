@@ -20,20 +20,16 @@ def moment(value: datetime) -> Column:
 
 
 def parse_moment(text: Column, other_formats: Sequence[str] = ()) -> Column:
-    """The moment that `text` names, midnight if it has no time, or null if it is not a real one.
+    """The moment that `text` names, or null unless it is a real one within the accepted years.
 
-    The two ISO forms are always accepted. `other_formats` are Spark datetime patterns, such as
-    ``dd/MM/yyyy``, tried in order for senders who write their dates another way.
+    The two ISO forms are always accepted, and a date alone means midnight. `other_formats` are
+    Spark datetime patterns, such as ``dd/MM/yyyy``, tried in order after them.
     """
-    iso = F.when(text.rlike(ISO_MOMENT), text.try_cast("timestamp_ntz"))
+    in_range = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
+    iso = F.when(in_range & text.rlike(ISO_MOMENT), text.try_cast("timestamp_ntz"))
     return F.coalesce(iso, *(_parse_with(text, pattern) for pattern in other_formats))
 
 
-def is_billable_moment(parsed: Column) -> Column:
-    """True for a moment in the accepted years, false for any other and for null."""
-    return F.year(parsed).between(FIRST_YEAR, LAST_YEAR).eqNullSafe(True)
-
-
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
@@ -42,4 +38,5 @@ def month_of(day: Column | str) -> Column:
 def _parse_with(text: Column, pattern: str) -> Column:
     # Parsed at a fixed offset, because the session's zone may skip the hour that the text names.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    parsed = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    return F.when(F.year(parsed).between(FIRST_YEAR, LAST_YEAR), parsed)

@@ -1,4 +1,4 @@
-"""Turning one row into several."""
+"""Generators: expressions that Spark evaluates in a step of their own."""
 
 from collections.abc import Iterable, Mapping
 
@@ -13,3 +13,12 @@ def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
     """
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     return F.inline(F.array(*structs))
+
+
+def evaluated_once(value: Column) -> Column:
+    """`value`, computed once per row even if later filters use it.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per
+    use. It does not do that to a generator.
+    """
+    return F.explode(F.array(value))

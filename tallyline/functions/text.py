@@ -33,17 +33,18 @@ WHITE_SPACE = (
 )
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(column: str) -> Column:
     """True for null, empty text and the missing markers, compared untrimmed and case for case."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"{column} IS NULL OR {column} IN ({markers})")
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text as sent, or null where it is missing."""
-    return F.when(~is_missing(text), text)
+def null_if_missing(column: str) -> Column:
+    """The column's text as sent, or null where it is missing."""
+    return F.when(~is_missing(column), F.col(column))
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces `trim` leaves."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 

@@ -12,10 +12,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import is_billable_moment, parse_moment
+from tallyline.functions.dates import parse_moment
 from tallyline.functions.money import parse_amount
+from tallyline.functions.rows import evaluated_once
 from tallyline.functions.text import is_missing, names_where, strip
-from tallyline.schema import AMOUNT_TYPE, RECEIPT_FIELDS
+from tallyline.schema import AMOUNT_TYPE, CREDIT, DEBIT, RAW_SCHEMA, RECEIPT_FIELDS
 
 INCOMPLETE = "incomplete"
 BAD_DATE = "bad_date"
@@ -33,25 +34,31 @@ def inspect_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFra
 
     `date_formats` are patterns accepted besides the ISO forms.
     """
-    raw = F.col("raw")
-    sent = F.struct(*(F.col(name).cast("string").alias(name) for name in RECEIPT_FIELDS))
-    parsed = lines.withColumn("raw", sent).withColumns(
-        {
-            "stt": strip(raw["stt"]),
-            "billed_at": parse_moment(raw["date"], date_formats),
-            "client_code": strip(raw["client_code"]),
-            "client_type": F.upper(strip(raw["client_type"])),
-            "amount": parse_amount(raw["amount"]),
-        }
+    sent = F.struct(*RECEIPT_FIELDS).cast(f"struct<{RAW_SCHEMA}>")
+    sent_type = F.col("raw.client_type")
+    parsed = (
+        lines.withColumn("raw", sent)
+        .withColumn("billed_at", evaluated_once(parse_moment(F.col("raw.date"), date_formats)))
+        .withColumns(
+            {
+                "stt": strip("raw.stt"),
+                "client_code": strip("raw.client_code"),
+                # Nearly all types are clean already, which is far cheaper to see than to ensure.
+                "client_type": F.when(sent_type.isin(DEBIT, CREDIT), sent_type).otherwise(
+                    F.upper(strip(sent_type))
+                ),
+                "amount": parse_amount(F.col("raw.amount")),
+            }
+        )
     )
-    incomplete = reduce(or_, (is_missing(raw[name]) for name in RECEIPT_FIELDS))
-    undatable = ~is_billable_moment(F.col("billed_at"))
+    incomplete = reduce(or_, (is_missing(f"raw.{name}") for name in RECEIPT_FIELDS))
+    undatable = F.isnull("billed_at")
     return parsed.withColumns(
         {
             "date": F.col("billed_at").cast("date"),
             "amount": F.coalesce("amount", F.lit(0).cast(AMOUNT_TYPE)),
             "rejection": F.when(incomplete, INCOMPLETE).when(undatable, BAD_DATE),
-            "zeroed": F.col("amount").isNull(),
+            "zeroed": F.isnull("amount"),
         }
     )
 
@@ -63,18 +70,15 @@ def clean_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
 
 def is_kept() -> Column:
     """True for the inspected lines that cleaning keeps."""
-    return F.col("rejection").isNull()
+    return F.isnull("rejection")
 
 
 def missing_fields() -> Column:
     """The names of an inspected line's missing fields, as an array."""
-    return names_where({name: is_missing(F.col("raw")[name]) for name in RECEIPT_FIELDS})
+    return names_where({name: is_missing(f"raw.{name}") for name in RECEIPT_FIELDS})
 
 
 def lacks_only(field: str) -> Column:
     """True for the inspected lines that would be kept if `field` were not missing."""
-    return (
-        is_missing(F.col("raw")[field])
-        & (F.size(missing_fields()) == 1)
-        & is_billable_moment(F.col("billed_at"))
-    )
+    others = (is_missing(f"raw.{name}") for name in RECEIPT_FIELDS if name != field)
+    return is_missing(f"raw.{field}") & ~reduce(or_, others) & F.isnotnull("billed_at")

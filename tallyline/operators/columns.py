@@ -36,8 +36,9 @@ def conform_columns(
     names = [usable.get(name, name) for name in names]
     if missing := [field for field in required if field not in names]:
         raise MissingColumnsError("the feed", missing)
-    by_position = lines.toDF(*map(str, range(len(names))))
-    return by_position.select(*(F.col(str(names.index(n))).alias(n) for n in dict.fromkeys(names)))
+    # No standard name holds a space, so this one can only stand for the repeats.
+    firsts = ["repeated name" if name in names[:at] else name for at, name in enumerate(names)]
+    return lines.toDF(*firsts).drop("repeated name")
 
 
 def describe_headers(files: DataFrame) -> DataFrame:

@@ -18,32 +18,27 @@ from pyspark.sql.types import ArrayType
 # More stretches than shuffle partitions, so that hashing spreads them evenly.
 STRETCHES_PER_PARTITION = 4
 SAMPLES_PER_STRETCH = 20
-MIN_STRETCH_ROWS = 1_000
+MIN_STRETCH_ROWS = 100
 
 
-def with_stretches(
-    rows: DataFrame, order: Sequence[str], min_rows: int = MIN_STRETCH_ROWS
-) -> DataFrame:
-    """Add `stretch`, cutting the `order` into parts of about equal size, at least `min_rows`.
+def with_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `stretch`, cutting the `order` into parts of about equal size.
 
     Rows that tie in `order` share a stretch, so it should end in a unique column. The cut points
     come from a sample whose size follows from the shuffle partitions, not from the data. They
     only balance the work, and being fixed in the plan, they hold when a lost task is repeated.
     """
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    n_rows = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_stretches = min(partitions * STRETCHES_PER_PARTITION, n_rows // min_rows)
-    if n_stretches < 2:
-        return rows.withColumn("stretch", F.lit(0))
-
-    sample = positions.sample(min(1.0, n_stretches * SAMPLES_PER_STRETCH / n_rows), seed=0)
-    spacing = min(SAMPLES_PER_STRETCH, n_rows // n_stretches)
-    chosen = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % spacing == 0)
-    as_json = sample.agg(F.to_json(chosen)).first()[0]
-    cuts = F.from_json(F.lit(as_json), ArrayType(positions.schema["position"].dataType))
-    return rows.withColumn("stretch", _cuts_up_to(F.sort_array(cuts), position, 2 * n_stretches))
+    position, stretch = F.struct(*order), F.col("stretch")
+    positions = rows.select(*order)
+    cuts = _cut_points(positions)
+    # A binary search with one projection per step, each holding only the cuts it can reach.
+    rows, step = rows.withColumn("stretch", F.lit(0)), len(cuts) + 1
+    while step > 1:
+        reachable = F.lit(f"[{','.join(cuts[step // 2 - 1 :: step])}]")
+        cut = F.from_json(reachable, ArrayType(positions.schema))[stretch]
+        rows = rows.withColumn("stretch", 2 * stretch + F.when(cut <= position, 1).otherwise(0))
+        step //= 2
+    return rows
 
 
 def with_running_total(
@@ -100,12 +95,18 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str)
     )
 
 
-def _cuts_up_to(cuts: Column, position: Column, at_most: int) -> Column:
-    """How many of the sorted `cuts` are at or before `position`, by binary search."""
+def _cut_points(positions: DataFrame) -> list[str]:
+    """Sorted rows, as JSON, that cut `positions` into a power of two of about equal parts."""
+    n_rows = positions.count()
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * STRETCHES_PER_PARTITION, n_rows // MIN_STRETCH_ROWS)
+    if wanted < 2:
+        return []
+    n_parts = 2 ** (wanted.bit_length() - 1)
+    sample = positions.sample(n_parts * SAMPLES_PER_STRETCH / n_rows, seed=0)
+    sample = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def cut(part: Column) -> Column:
+        return F.to_json(F.get("sample", (part / n_parts * F.size("sample")).cast("int")))
 
-    steps = [2**power for power in reversed(range(at_most.bit_length()))]
-    # Declared non-null, or each join on the result would repeat the search in a null check.
-    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+    return sample.select(F.transform(F.sequence(F.lit(1), F.lit(n_parts - 1)), cut)).first()[0]

@@ -167,7 +167,7 @@ def merge_by_recency(
 ) -> DataFrame:
     """Store the newest version of each receipt in the raw feeds, whichever feed sent it."""
     lines = Dataset(spark, data_dir).cleaned_lines()
-    lines = lines.withColumn("remark", null_if_missing(F.col("remark")))
+    lines = lines.withColumn("remark", null_if_missing("remark"))
     newest = Table(spark, f"{work_folder(spark, work_dir)}/newest", NEWEST_SCHEMA).create()
     written = newest.replace(winners_by_recency(lines, "line_id", extra=["remark"]))
     log.info("merged %d receipts by recency", written.n_rows)

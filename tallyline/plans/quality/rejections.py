@@ -9,12 +9,11 @@ from tallyline.functions.text import is_missing
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept, missing_fields
 from tallyline.operators.joins import look_up
 from tallyline.operators.merging import best_row, priority_order
-from tallyline.schema import BASE, FEEDS, OVERRIDE, RECEIPT_FIELDS, RECEIPT_VALUES
+from tallyline.schema import BASE, FEEDS, OVERRIDE, RAW_SCHEMA, RECEIPT_VALUES
 from tallyline.sources.storage import materialize
 
 QUARANTINE_SCHEMA = (
-    "feed int, line_id bigint, reason string, missing_fields array<string>, "
-    "stt string, date string, client_code string, client_type string, amount string"
+    f"feed int, line_id bigint, reason string, missing_fields array<string>, {RAW_SCHEMA}"
 )
 
 
@@ -133,4 +132,4 @@ def _outcomes(feed: int) -> list[dict]:
 
 
 def _names_a_receipt() -> Column:
-    return ~is_missing(F.col("raw.stt"))
+    return ~is_missing("raw.stt")

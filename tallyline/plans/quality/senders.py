@@ -66,7 +66,7 @@ def profile_fields(raw_lines: DataFrame) -> DataFrame:
     """Per feed and receipt field: gaps, padding, distinct values, length and commonest value."""
     value, n = F.col("value"), F.col("n")
     cells = raw_lines.unpivot("feed", list(RECEIPT_FIELDS), "field", "value")
-    values = cells.groupBy("feed", "field", null_if_missing(value).alias("value"))
+    values = cells.groupBy("feed", "field", null_if_missing("value").alias("value"))
     top = F.min(F.when(value.isNotNull(), F.struct(-n, value, n)))
     profiles = (
         values.agg(F.count("*").alias("n"))

@@ -25,6 +25,7 @@ REPORT_LABELS = {"stt_count": "STT Count", "debit": "Debit", "credit": "Credit"}
 AMOUNT_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
+RAW_SCHEMA = "stt string, date string, client_code string, client_type string, amount string"
 RECEIPT_SCHEMA = (
     f"stt string, date date, client_code string, client_type string, amount {AMOUNT_TYPE}"
 )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import first_record, split_fields, split_records, unquote
+from tallyline.functions.rows import evaluated_once
 from tallyline.functions.text import null_if_missing
 from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
@@ -83,12 +84,18 @@ class Deliveries:
             large = look_up(self._large, layouts.select("path", positions), ["path"])
             records = records.unionByName(large)
 
-        split = records.where(F.col("record_no") > 0).withColumn(
-            "fields", split_fields(F.col("record"))
+        slots = [f"value_{index}" for index in range(len(names))]
+        values = F.struct(*(_field_at(index).alias(slot) for index, slot in enumerate(slots)))
+        return (
+            records.where(F.col("record_no") > 0)
+            .withColumn("fields", split_fields(F.col("record")))
+            .withColumn("sent", evaluated_once(values))
+            .select(
+                "path",
+                F.col("record_no").cast("bigint"),
+                *(null_if_missing(f"sent.{slot}").alias(name) for slot, name in zip(slots, names)),
+            )
         )
-        values = F.struct(*(_value(index).alias(name) for index, name in enumerate(names)))
-        # A filter is not pushed below a generator, where it would split the record once per use.
-        return split.select("path", F.col("record_no").cast("bigint"), F.inline(F.array(values)))
 
     def _large_headers(self) -> DataFrame:
         return self._large.where("record_no = 0").select("path", F.col("record").alias("header"))
@@ -97,9 +104,9 @@ class Deliveries:
 def file_report(headers: DataFrame, kept: DataFrame) -> DataFrame:
     """Per file: whether it was `accepted`, its `missing_names`, and its rows in `kept`."""
     counts = kept.groupBy("path").agg(F.count("*").alias("n_kept"))
-    report = headers.select("path", "accepted", "missing_names").join(counts, "path", "left")
+    report = headers.select("path", "accepted", "missing_names").join(counts, "path", "full_outer")
     return report.fillna({"n_kept": 0})
 
 
-def _value(index: int) -> Column:
-    return null_if_missing(unquote(F.get("fields", F.col("positions")[index] - 1)))
+def _field_at(index: int) -> Column:
+    return unquote(F.expr(f"get(fields, positions[{index}] - 1)"))

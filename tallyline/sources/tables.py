@@ -14,6 +14,7 @@ so a DataFrame read before a change stays valid after it. A table has one writer
 import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,11 +31,17 @@ class Load(NamedTuple):
     number: int = 0
 
 
-class Written(NamedTuple):
-    """The rows that one change wrote, read from their files, and how many they are."""
+@dataclass
+class Written:
+    """What one change wrote."""
 
-    rows: DataFrame
     n_rows: int
+    _scan: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read from their files."""
+        return self._scan()
 
 
 @dataclass
@@ -120,13 +127,13 @@ class Table:
         load: Load | None,
         notes: Sequence[str] = (),
     ) -> Written:
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *notes)
+        rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in notes)]))
         version = self._current()
         last = version.last_loads.get(load.source) if load else None
         if last and last["number"] > load.number:
             raise ValueError(f"{self.location} already holds a load later than {load}")
         if last and last["number"] == load.number:
-            return Written(self._scan([last["folder"]], rows.schema), last["n_rows"])
+            return Written(last["n_rows"], partial(self._scan, [last["folder"]], rows.schema))
 
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
         n_rows = self._write(rows, folder)
@@ -137,7 +144,7 @@ class Table:
         if load:
             version.last_loads[load.source] = dict(number=load.number, folder=folder, n_rows=n_rows)
         self._publish(version)
-        return Written(self._scan([folder], rows.schema), n_rows)
+        return Written(n_rows, partial(self._scan, [folder], rows.schema))
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         parts = []

@@ -42,9 +42,10 @@ class CorrectionMatcher(StreamJob):
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         mark = batch_mark(load)
-        arrived, n_arrived = self.lines.append(batch.withColumn("batch", mark), load)
-        if not n_arrived:
+        written = self.lines.append(batch.withColumn("batch", mark), load)
+        if not written.n_rows:
             return
+        arrived = written.rows
         earlier = self._within_reach(self.lines.read().where(F.col("batch") != mark), arrived)
         matches = match_overrides(arrived.unionByName(earlier), self.before, self.after)
         is_new = (F.col("batch") == mark) | (F.col("base_batch") == mark)

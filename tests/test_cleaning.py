@@ -8,11 +8,10 @@ import pytest
 from tallyline.functions.text import MISSING_MARKERS
 from tallyline.operators.cleaning import clean_lines, inspect_lines, lacks_only
 from tallyline.operators.columns import MissingColumnsError, conform_columns
-from tallyline.schema import RECEIPT_FIELDS
+from tallyline.schema import RAW_SCHEMA, RECEIPT_FIELDS
 from tests.support import frame
 
 VALID = dict(zip(RECEIPT_FIELDS, ["R1", "2025-03-04", "K1", "C", "10"]))
-RAW_SCHEMA = ", ".join(f"{name} string" for name in RECEIPT_FIELDS)
 
 
 def inspect(spark, field, values, date_formats=()):
