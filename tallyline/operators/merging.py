@@ -24,15 +24,20 @@ def union_feeds(feeds: Mapping[int, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
 
 
+def ranked_row(order: Sequence[str], values: Sequence[str] = RECEIPT_VALUES) -> Column:
+    """A struct of a row's `order` and `values` columns, which compares by `order` first."""
+    return F.struct(*(F.col(_quoted(name)) for name in dict.fromkeys([*order, *values])))
+
+
 def best_row(
     order: Sequence[str], values: Sequence[str] = RECEIPT_VALUES, where: Column | None = None
 ) -> Column:
-    """Aggregate: a struct of `order` and `values` from the row that is highest by `order`.
+    """Aggregate: the `ranked_row` that is highest by `order`.
 
     Only rows where `where` holds compete, and the result is null without any. Rows that tie are
     told apart by their values, so a repeated task always picks the same one.
     """
-    row = F.struct(*(F.col(_quoted(name)) for name in dict.fromkeys([*order, *values])))
+    row = ranked_row(order, values)
     return F.max(row if where is None else F.when(where, row))
 
 

@@ -1,9 +1,9 @@
 """Joining on texts that differ by one character, without comparing the rows of a group in pairs.
 
-Two facts turn this into equi-joins, and neither loses a match. One edit leaves the front half or
-the back half of a text intact, so rows whose halves the other side lacks are discarded first. And
-texts one edit apart become equal once at most one character is deleted from each, so the remaining
-rows are joined on such deletions from their other half.
+Two facts turn this into equi-joins, and neither loses a match. One edit touches only one quarter of
+a text and leaves its *frame*, the text around that quarter, intact. So rows are discarded first if
+the other side has none of their frames. And texts one edit apart become equal once at most one
+character is deleted from each, so the remaining rows are joined on such deletions within the frame.
 """
 
 from collections.abc import Sequence
@@ -14,57 +14,62 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import look_up
 from tallyline.sources.storage import materialize
 
+_PARTS = 4
+
 # Characters count from 1, so a cut at this position deletes nothing.
 _NO_CUT = 0
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """All pairs with equal `keys` whose `text` differs by one inserted, deleted or changed character.
+    """All pairs with equal `keys` whose `text` differs by one added, lost or changed character.
 
     The rows come back as the structs `left` and `right`. Each input is read twice.
     """
-    halves = [_with_halves(side, text, keys) for side in (left, right)]
-    shared = materialize(halves[0].select("half").distinct().join(halves[1].select("half").distinct(), "half"))
-    first, second = (
-        _with_deletions(look_up(side, shared, ["half"], "left_semi"), text).toDF(name, "variant")
-        for name, side in zip(("left", "right"), halves)
+    sides = {"left": _with_frames(left, text, keys), "right": _with_frames(right, text, keys)}
+    left_frames, right_frames = (framed.select("frame").distinct() for framed in sides.values())
+    shared = materialize(left_frames.join(right_frames, "frame"))
+    left_variants, right_variants = (
+        _with_deletions(look_up(framed, shared, ["frame"], "left_semi"), text).toDF(name, "variant")
+        for name, framed in sides.items()
     )
-    one, other = F.col("left"), F.col("right")
+
     # The joins compare hashes, and some texts two edits apart share a deletion too.
-    confirmed = (F.levenshtein(one[text], other[text], 1) == 1) & (
-        F.struct(*(one[key] for key in keys)) == F.struct(*(other[key] for key in keys))
-    )
-    return first.join(second, "variant").where(confirmed).select("left", "right").distinct()
+    one, other = F.col("left"), F.col("right")
+    same_keys = F.struct(*(one[key] for key in keys)) == F.struct(*(other[key] for key in keys))
+    one_edit = F.levenshtein(one[text], other[text], 1) == 1
+    candidates = left_variants.join(right_variants, "variant")
+    return candidates.where(same_keys & one_edit).select("left", "right").distinct()
 
 
-def _with_halves(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Each `row` once per `half`, a hash of its keys and `width` characters at one end of its text."""
-    length, width = F.length(text), F.col("width")
-    # The width is half the length of the shorter text, which may be this one or its partner.
-    widths = F.array_distinct(F.array(_halve(length), _halve(F.greatest(length - 1, F.lit(0)))))
-    end = F.when(F.col("front"), F.left(F.col(text), width)).otherwise(F.right(F.col(text), width))
+def _with_frames(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Each `row` once per `frame`: a hash of its keys, `n_front` first and `n_back` last letters."""
+    whole, width, part = F.col(text), F.col("width"), F.col("part")
+    # The width of a part follows from the shorter text, which may be this one or its partner.
+    widths = F.array_distinct(F.array(_width(F.length(whole)), _width(F.length(whole) - 1)))
+    ends = [F.left(whole, F.col("n_front")), F.right(whole, F.col("n_back"))]
     return (
         rows.withColumn("row", F.struct(*rows.columns))
         .withColumn("width", F.explode(widths))
-        .withColumn("front", F.explode(F.lit([True, False])))
-        .select("row", "width", "front", F.xxhash64(*keys, "width", "front", end).alias("half"))
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        .withColumns({"n_front": part * width, "n_back": (_PARTS - 1 - part) * width})
+        .select("row", "n_front", "n_back", F.xxhash64(*keys, part, *ends).alias("frame"))
     )
 
 
-def _with_deletions(halves: DataFrame, text: str) -> DataFrame:
-    """Each `row` once per `variant`: its text whole, or less one character outside the half."""
-    whole, width, rest, cut = F.col("row")[text], F.col("width"), F.col("rest"), F.col("cut")
-    start = F.when(F.col("front"), width + 1).otherwise(1)
+def _with_deletions(framed: DataFrame, text: str) -> DataFrame:
+    """Each `row` once per `variant`: its text whole, or less one character within the frame."""
+    whole, inside, cut = F.col("row")[text], F.col("inside"), F.col("cut")
+    n_inside = F.length(whole) - F.col("n_front") - F.col("n_back")
     # Any cut within a run of equal characters gives the same text, so only the last is made.
-    ends_run = F.substring(rest, cut, 1) != F.substring(rest, cut + 1, 1)
-    variant = F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1))
+    ends_run = F.substring(inside, cut, 1) != F.substring(inside, cut + 1, 1)
+    variant = F.concat(F.left(inside, cut - 1), F.substr(inside, cut + 1))
     return (
-        halves.withColumn("rest", F.substr(whole, start, F.length(whole) - width))
-        .withColumn("cut", F.explode(F.sequence(F.lit(_NO_CUT), F.length(rest))))
+        framed.withColumn("inside", F.substr(whole, F.col("n_front") + 1, n_inside))
+        .withColumn("cut", F.explode(F.sequence(F.lit(_NO_CUT), F.length(inside))))
         .where((cut == _NO_CUT) | ends_run)
-        .select("row", F.xxhash64("half", variant).alias("variant"))
+        .select("row", F.xxhash64("frame", variant).alias("variant"))
     )
 
 
-def _halve(number: Column) -> Column:
-    return F.shiftright(number, 1)
+def _width(length: Column) -> Column:
+    return (length / _PARTS).cast("int")

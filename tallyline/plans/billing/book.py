@@ -10,7 +10,7 @@ from tallyline.operators.merging import union_feeds, winners_by_priority
 from tallyline.operators.summarizing import summarize
 from tallyline.schema import FEEDS, RECEIPT_SCHEMA, STAGED_SCHEMA, SUMMARY_SCHEMA
 from tallyline.sources.dataset import STAGED_TABLES, Dataset
-from tallyline.sources.deliveries import Deliveries, file_report
+from tallyline.sources.deliveries import Deliveries
 from tallyline.sources.exports import write_report
 from tallyline.sources.tables import Load, Table, Written
 
@@ -71,7 +71,7 @@ class Book:
         """
         cleaned = clean_lines(deliveries.records(), date_formats)
         written = self._append(feed, cleaned.withColumnRenamed("record_no", "seq"), load)
-        self.file_log[feed].append(file_report(deliveries.headers(), written.rows), load)
+        self.file_log[feed].append(deliveries.report(written.rows), load)
         return written.n_rows
 
     def merge(self) -> int:

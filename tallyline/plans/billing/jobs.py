@@ -23,7 +23,7 @@ from tallyline.plans.billing.run import BillingRun
 from tallyline.schema import AMOUNT_TYPE, BASE, FEEDS, RECEIPT_FIELDS, SUMMARY_SCHEMA
 from tallyline.sources.archive import archived_feed, archived_file_id, restore_deliveries
 from tallyline.sources.dataset import Dataset
-from tallyline.sources.deliveries import Deliveries, file_report
+from tallyline.sources.deliveries import Deliveries, read_deliveries
 from tallyline.sources.exports import (
     read_csv,
     read_numbered_report,
@@ -125,7 +125,7 @@ def read_and_clean_files(
     deliveries = _restored_deliveries(spark, data_dir)
     kept = materialize(clean_lines(deliveries.records(extra=["remark"])))
     file_log = Table(spark, f"{work_folder(spark, work_dir)}/file-log", FILE_LOG_SCHEMA)
-    file_log.create().replace(file_report(deliveries.headers(), kept))
+    file_log.create().replace(deliveries.report(kept))
     return kept.select(
         archived_file_id(F.col("path")).alias("file_id"),
         "record_no",
@@ -216,7 +216,7 @@ def _restore_archive(spark: SparkSession, data_dir: str) -> dict[int, str]:
 
 
 def _restored_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries(spark, list(_restore_archive(spark, data_dir).values()))
+    return read_deliveries(spark, list(_restore_archive(spark, data_dir).values()))
 
 
 def _report_dir(book: Book) -> str:

@@ -19,7 +19,7 @@ from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.columns import conform_columns
 from tallyline.plans.billing.book import Book
 from tallyline.session import side_by_side
-from tallyline.sources.deliveries import Deliveries
+from tallyline.sources.deliveries import read_deliveries
 from tallyline.sources.storage import publish_record, read_record
 from tallyline.sources.tables import Load
 
@@ -97,7 +97,7 @@ class BillingRun:
         if isinstance(source, DataFrame):
             cleaned = clean_lines(conform_columns(source), self.date_formats)
             return self.book.stage_lines(feed, cleaned, load)
-        deliveries = Deliveries(self.book.spark, source)
+        deliveries = read_deliveries(self.book.spark, source)
         if not self.skip_refused:
             deliveries.require_columns()
         return self.book.stage_files(feed, deliveries, load, self.date_formats)

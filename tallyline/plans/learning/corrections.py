@@ -41,6 +41,7 @@ def correction_risk(staged: DataFrame, train_until: date) -> DataFrame:
         F.avg("size").alias("usual_size"),
         F.avg("debit").alias("debit_share"),
     )
+    clients = materialize(clients)
 
     log_odds = F.col("client_log_odds")
     if 0 < positives < total:

@@ -29,7 +29,7 @@ AMOUNT_LEVELS: Levels = {("client_type",): 50, ("client_code",): 0.25, ("client_
 
 
 def suggest_types(lines: DataFrame, train_until: datetime) -> DataFrame:
-    """Per test or repair line, the chance `p_debit` that it is a debit, and the `suggested_type`."""
+    """Per test or repair line, the chance `p_debit` of a debit, and the `suggested_type`."""
     label = F.when(is_kept() & has_side(), is_debit().cast("double"))
     examples = _examples(lines, label, lacks_only("client_type"), train_until, TYPE_LEVELS)
     # A client that nothing is known about is never credited on a guess.
@@ -51,7 +51,7 @@ def estimate_amounts(lines: DataFrame, train_until: datetime) -> DataFrame:
 def _examples(
     lines: DataFrame, label: Column, broken: Column, train_until: datetime, levels: Levels
 ) -> DataFrame:
-    """The lines that have a role. Only training lines keep their label, so no other can leak."""
+    """The lines with their `role`. Only training lines keep their label, so no other can leak."""
     early = F.col("received_at") < moment(train_until)
     labelled = F.when(early, "train").otherwise("test")
     examples = lines.select(
@@ -74,6 +74,6 @@ def _refine(examples: DataFrame, overall: float, levels: Levels) -> DataFrame:
     for keys, weight in levels.items():
         evidence = training.groupBy(*keys).agg(F.sum("label").alias("sum"), F.count("*").alias("n"))
         refined = (F.col("sum") + weight * F.col("estimate")) / (F.col("n") + weight)
-        scored = look_up(scored, evidence, keys, "left")
+        scored = look_up(scored, materialize(evidence), keys, "left")
         scored = scored.withColumn("estimate", F.coalesce(refined, "estimate")).drop("sum", "n")
     return scored

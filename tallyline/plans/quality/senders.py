@@ -41,25 +41,19 @@ def repeated_deliveries(raw_lines: DataFrame) -> DataFrame:
     )
     news = first_sent.groupBy(*DELIVERY).agg(F.sum("n_new").alias("n_new"))
 
-    digests = raw_lines.withColumn("digest", F.sha2(F.to_json(F.array(*RECEIPT_FIELDS)), 256))
-    deliveries = digests.groupBy(*DELIVERY).agg(
-        F.count("*").alias("n_lines"), _fingerprint(F.col("digest")).alias("fingerprint")
+    deliveries = contents.groupBy(*DELIVERY).agg(
+        F.sum("n_lines").alias("n_lines"), _fingerprint().alias("fingerprint")
     )
-    deliveries = materialize(deliveries)
+    n_seen = F.col("n_lines") - F.coalesce("n_new", F.lit(0))
+    deliveries = materialize(
+        deliveries.join(news, list(DELIVERY), "left").withColumn("n_seen", n_seen)
+    )
+
     same_lines = ["feed", "n_lines", "fingerprint"]
     originals = deliveries.groupBy(*same_lines).agg(F.min("batch_id").alias("original"))
-
-    return (
-        look_up(deliveries, originals, same_lines)
-        .join(news, list(DELIVERY), "left")
-        .select(
-            *DELIVERY,
-            "n_lines",
-            (F.col("n_lines") - F.coalesce("n_new", F.lit(0))).alias("n_seen"),
-            F.nullif("original", "batch_id").alias("copy_of"),
-        )
-        .where(F.col("n_seen") > 0)
-    )
+    repeats = look_up(deliveries.where(F.col("n_seen") > 0), originals, same_lines)
+    copy_of = F.nullif("original", "batch_id").alias("copy_of")
+    return repeats.select(*DELIVERY, "n_lines", "n_seen", copy_of)
 
 
 def profile_fields(raw_lines: DataFrame) -> DataFrame:
@@ -98,7 +92,8 @@ def lag_distribution(cleaned: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", share)
 
 
-def _fingerprint(digest: Column) -> Column:
-    """Aggregate: two sums over 60 bits each of the lines' digests, which ignore their order."""
-    pieces = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16))
-    return F.array(*(F.sum(piece.cast("bigint").cast("decimal(28,0)")) for piece in pieces))
+def _fingerprint() -> Column:
+    """Aggregate: 128 bits that stand for distinct contents and their `n_lines`, in any order."""
+    # Hashing skips nulls, so which fields are null is hashed as well.
+    content = [*RECEIPT_FIELDS, *map(F.isnull, RECEIPT_FIELDS), "n_lines"]
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in (1, 2)))

@@ -1,13 +1,20 @@
-"""What amounts are normal for a client and side, and which receipts are far from that."""
+"""What amounts are normal for a client and side, and which receipts are far from that.
 
-from functools import reduce
+Both statistics are exact. A group of up to `max_gathered` receipts is worked on as one array. The
+larger ones, such as a dominant client, stay spread over the cluster and take several passes.
+"""
+
+from decimal import Decimal
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import has_side
+from tallyline.functions.rows import evaluated_once
+from tallyline.operators.groups import by_group_size
 from tallyline.operators.joins import look_up
 from tallyline.operators.ordering import exact_medians
 from tallyline.schema import RECEIPT_FIELDS
@@ -15,25 +22,28 @@ from tallyline.sources.storage import materialize
 
 GROUP = ("client_code", "client_type")
 
-# The most amounts that are gathered into one array: 4 MB of doubles.
+# The most amounts that are gathered into one array, which then takes a few megabytes.
 MAX_GATHERED = 500_000
 
 # An amount exactly on the limit must stay, whichever way floating point rounds the limit.
 _ROUNDING_ALLOWANCE = 1 + 1e-12
 
 
-def far_from_median(receipts: DataFrame, min_receipts: int, max_mads: int) -> DataFrame:
-    """Receipts more than `max_mads` median absolute deviations from their group's exact median."""
+def far_from_median(
+    receipts: DataFrame, min_receipts: int, max_mads: int, max_gathered: int = MAX_GATHERED
+) -> DataFrame:
+    """Receipts more than `max_mads` median absolute deviations from their group's median."""
     sided = receipts.where(has_side())
-    medians = exact_medians(sided, GROUP, "amount", "stt").where(F.col("n_rows") >= min_receipts)
-    medians = materialize(medians.select(*GROUP, F.col("median").alias("median_amount")))
-
+    groups = by_group_size(
+        sided.select(*GROUP, "amount", "stt"),
+        GROUP,
+        max_gathered,
+        small=_medians_within_tasks,
+        large=_medians_across_tasks,
+    )
     offset, mad = F.col("amount") - F.col("median_amount"), F.col("mad")
-    centred = look_up(sided, medians, GROUP).withColumn("distance", F.abs(offset))
-    mads = exact_medians(centred, GROUP, "distance", "stt").where(F.col("median") > 0)
-    mads = materialize(mads.select(*GROUP, F.col("median").alias("mad")))
-
-    outliers = look_up(centred, mads, GROUP).where(F.col("distance") > mad * max_mads)
+    judged = materialize(groups.where((F.col("n_rows") >= min_receipts) & (mad > 0)))
+    outliers = look_up(sided, judged, GROUP).where(F.abs(offset) > mad * max_mads)
     return outliers.select(
         *RECEIPT_FIELDS,
         F.col("median_amount").cast("double"),
@@ -45,25 +55,44 @@ def far_from_median(receipts: DataFrame, min_receipts: int, max_mads: int) -> Da
 def clipped_baselines(
     receipts: DataFrame, max_deviations: float, max_gathered: int = MAX_GATHERED
 ) -> DataFrame:
-    """Each group's mean and spread after repeatedly removing amounts beyond `max_deviations`.
-
-    A group of up to `max_gathered` receipts does all its passes inside one task, after a single
-    shuffle. The few larger ones stay spread over the cluster and take one aggregation per pass.
-    """
+    """Each group's mean and spread after repeatedly removing amounts beyond `max_deviations`."""
     if max_deviations < 1:
         raise ValueError("a limit below one standard deviation can remove every amount")
     limit = max_deviations * _ROUNDING_ALLOWANCE
-    amounts = receipts.where(has_side()).select(*GROUP, F.col("amount").cast("double"))
-    sizes = amounts.groupBy(*GROUP).agg(F.count("*").alias("n_receipts"))
-    large = materialize(sizes.where(F.col("n_receipts") > max_gathered))
-    if large.isEmpty():
-        return _clip_within_tasks(amounts, limit)
-    of_large = materialize(look_up(amounts, large, GROUP, "left_semi"))
-    return _clip_within_tasks(look_up(amounts, large, GROUP, "left_anti"), limit).unionByName(
-        _clip_across_tasks(of_large, large, limit)
+    return by_group_size(
+        receipts.where(has_side()).select(*GROUP, F.col("amount").cast("double")),
+        GROUP,
+        max_gathered,
+        small=partial(_clip_within_tasks, limit=limit),
+        large=partial(_clip_across_tasks, limit=limit),
     )
 
 
+def _medians_within_tasks(amounts: DataFrame) -> DataFrame:
+    def median_of(values: str) -> Column:
+        half = (F.col("n_rows") / 2).cast("int")
+        lower, upper = F.element_at(values, -half - 1), F.element_at(values, half + 1)
+        return (lower + upper) * Decimal("0.5")
+
+    distances = F.transform("amounts", lambda amount: F.abs(amount - F.col("median_amount")))
+    return (
+        amounts.groupBy(*GROUP)
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list("amount")).alias("amounts"))
+        .withColumn("median_amount", evaluated_once(median_of("amounts")))
+        .withColumn("distances", evaluated_once(F.sort_array(distances)))
+        .select(*GROUP, "n_rows", "median_amount", median_of("distances").alias("mad"))
+    )
+
+
+def _medians_across_tasks(amounts: DataFrame) -> DataFrame:
+    medians = exact_medians(amounts, GROUP, "amount", "stt")
+    medians = materialize(medians.withColumnRenamed("median", "median_amount"))
+    distance = F.abs(F.col("amount") - F.col("median_amount"))
+    centred = look_up(amounts, medians, GROUP).withColumn("distance", distance)
+    mads = exact_medians(centred, GROUP, "distance", "stt")
+    return medians.join(mads.select(*GROUP, F.col("median").alias("mad")), list(GROUP))
+
+
 def _clip_within_tasks(amounts: DataFrame, limit: float) -> DataFrame:
     def clip(values: np.ndarray) -> tuple:
         centre = np.median(values)
@@ -80,13 +109,16 @@ def _clip_within_tasks(amounts: DataFrame, limit: float) -> DataFrame:
     return gathered.withColumn("baseline", clip_each("amounts")).select(*GROUP, "baseline.*")
 
 
-def _clip_across_tasks(amounts: DataFrame, sizes: DataFrame, limit: float) -> DataFrame:
+def _clip_across_tasks(amounts: DataFrame, limit: float) -> DataFrame:
+    """One aggregation per pass. What remains of a group is always its amounts within a range."""
     amount, mean, reach = F.col("amount"), F.avg("amount"), limit * F.stddev_pop("amount")
     lowest, highest = F.min(amount), F.max(amount)
     settled = (lowest == highest) | ((lowest >= mean - reach) & (highest <= mean + reach))
 
-    unsettled = sizes.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
-    finished = []
+    whole_ranges = amounts.groupBy(*GROUP).agg(
+        F.count("*").alias("n_receipts"), lowest.alias("low"), highest.alias("high")
+    )
+    unsettled, finished = materialize(whole_ranges), []
     while not unsettled.isEmpty():
         remaining = look_up(amounts, unsettled, GROUP).where("amount between low and high")
         groups = remaining.groupBy(*GROUP, "n_receipts").agg(

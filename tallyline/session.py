@@ -12,6 +12,10 @@ SETTINGS = {
     # Joins on a dominant client or a placeholder receipt number are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Deliveries are mostly small. By default a task would take 32 of them at most, and looking up a
+    # list of files would take a task for each.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python line of every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,5 +1,6 @@
 """Restoring archived deliveries to CSV files, so that past deliveries can be billed again."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -18,32 +19,33 @@ _NAME_PATTERN = r"/feed-(-?\d+)/(\d{20})\.csv\z"
 def restore_deliveries(archive: DataFrame, folder: str) -> dict[int, str]:
     """Write each archived delivery to a file under `folder`, and return each feed's subfolder.
 
-    Executors write the files. A name depends on nothing but the `file_id`, so a repeated task
-    writes the same files again.
+    Executors write the files. Each appears whole, under a name that depends on nothing but its
+    `file_id`, so a lost task can be repeated while the folder is being watched.
     """
     spark = archive.sparkSession
     root = make_folder(spark, folder)
-    archived_feeds = archive.agg(F.collect_set("feed")).first()[0]
-    feeds = sorted({*FEEDS, *archived_feeds})
-    folders = {feed: make_folder(spark, f"{root}/feed-{feed}") for feed in feeds}
     uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
+        draft = f"{base}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with store.open_output_stream(f"{base}/{name.as_py()}") as file:
+            for feed in batch["feed"].unique():
+                store.create_dir(f"{base}/feed-{feed}")
+            for feed, name, content in zip(*batch.columns):
+                with store.open_output_stream(draft) as file:
                     # Spark would pass over a file of zero bytes instead of refusing it.
                     file.write(content.as_py() or b"\n")
-            yield batch.select(["name"])
+                store.move(draft, f"{base}/feed-{feed}/{name}.csv")
+            yield batch.select(["feed"])
 
-    number = F.lpad((F.col("file_id") + _offset()).cast("string"), 20, "0")
     files = archive.select(
-        F.format_string("feed-%d/%s.csv", "feed", number).alias("name"),
+        "feed",
+        F.lpad((F.col("file_id") + _offset()).cast("string"), 20, "0").alias("name"),
         F.col("csv_text").cast("binary").alias("content"),
     )
-    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-    return folders
+    restored = files.mapInArrow(write_files, "feed int").agg(F.collect_set("feed")).first()[0]
+    return {feed: make_folder(spark, f"{root}/feed-{feed}") for feed in sorted({*FEEDS, *restored})}
 
 
 def archived_feed(path: Column) -> Column:

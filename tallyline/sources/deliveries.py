@@ -1,11 +1,12 @@
 """CSV deliveries, each read by its own header.
 
-Senders vary the order and spelling of their columns from file to file. Ordinary files are split
-into records by the task that reads them, without a shuffle. Files above `WHOLE_FILE_BYTES` are
-spread over many tasks.
+Senders vary the order and spelling of their columns from file to file. An ordinary file is split
+into records by the task that reads it, without a shuffle. A file above `WHOLE_FILE_BYTES` is read
+line by line and spread over many tasks. So is a compressed one, whose true size is unknown.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,46 +18,29 @@ from tallyline.functions.text import null_if_missing
 from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
 from tallyline.schema import RECEIPT_FIELDS
-from tallyline.sources.large_csv import records_from_lines
+from tallyline.sources.large_csv import LargeFiles, assemble_records, scan_lines
+from tallyline.sources.storage import literal_glob
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# The file name endings that Spark decompresses.
+_COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
-class Deliveries:
-    """The CSV files at a location: a file, a folder, a glob, or a list of these.
 
-    A missing location raises `FileNotFoundError`. As everywhere in Spark, files of zero bytes and
-    files whose name starts with a dot or an underscore are passed over.
-    """
+@dataclass(frozen=True)
+class Deliveries:
+    """A set of CSV files, from `read_deliveries` or `arrived_deliveries`."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str | list[str],
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        try:
-            by_file = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-            by_line = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise FileNotFoundError(f"there are no deliveries at {location}") from error
-
-        is_large = F.col("_metadata.file_size") > whole_file_bytes
-        self._texts = by_file.where(~is_large).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("value").alias("text"),
-            first_record(F.col("value")).alias("header"),
-        )
-        large = by_line.where(is_large)
-        self._large = None if large.isEmpty() else records_from_lines(large)
+    # `path` and `text` of the files that are taken whole.
+    texts: DataFrame
+    # The other files, if there are any.
+    large: LargeFiles | None = None
 
     def headers(self) -> DataFrame:
         """One row per file: its `path` and the columns of `describe_headers`."""
-        files = self._texts.drop("text")
-        if self._large is not None:
-            files = files.unionByName(self._large_headers())
+        files = self._with_header().drop("text")
+        if self.large is not None:
+            files = files.unionByName(self.large.headers)
         return describe_headers(files)
 
     def require_columns(self) -> None:
@@ -72,17 +56,14 @@ class Deliveries:
         fields and the `extra` columns. Missing fields are null; surplus ones are ignored.
         """
         names = [*RECEIPT_FIELDS, *extra]
-        positions = F.array(*(F.array_position("header_names", name) for name in names))
-        positions = positions.cast("array<int>").alias("positions")
-        accepted_records = F.when(F.col("accepted"), split_records(F.col("text")))
-        records = describe_headers(self._texts).select("path", "text", "accepted", positions)
-        records = records.select(
-            "path", "positions", F.posexplode(accepted_records).alias("record_no", "record")
+        records = _with_positions(self._with_header(), names).select(
+            "path",
+            "positions",
+            F.posexplode(split_records(F.col("text"))).alias("record_no", "record"),
         )
-        if self._large is not None:
-            layouts = describe_headers(self._large_headers()).where("accepted")
-            large = look_up(self._large, layouts.select("path", positions), ["path"])
-            records = records.unionByName(large)
+        if self.large is not None:
+            layouts = _with_positions(self.large.headers, names).select("path", "positions")
+            records = records.unionByName(look_up(self.large.records, layouts, ["path"]))
 
         slots = [f"value_{index}" for index in range(len(names))]
         values = F.struct(*(_field_at(index).alias(slot) for index, slot in enumerate(slots)))
@@ -97,15 +78,72 @@ class Deliveries:
             )
         )
 
-    def _large_headers(self) -> DataFrame:
-        return self._large.where("record_no = 0").select("path", F.col("record").alias("header"))
+    def report(self, kept: DataFrame) -> DataFrame:
+        """Per file: whether it was `accepted`, its `missing_names`, and its rows in `kept`."""
+        counts = kept.groupBy("path").agg(F.count("*").alias("n_kept"))
+        verdicts = self.headers().select("path", "accepted", "missing_names")
+        return verdicts.join(counts, "path", "left").fillna({"n_kept": 0})
 
+    def _with_header(self) -> DataFrame:
+        return self.texts.withColumn("header", first_record(F.col("text")))
 
-def file_report(headers: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per file: whether it was `accepted`, its `missing_names`, and its rows in `kept`."""
-    counts = kept.groupBy("path").agg(F.count("*").alias("n_kept"))
-    report = headers.select("path", "accepted", "missing_names").join(counts, "path", "full_outer")
-    return report.fillna({"n_kept": 0})
+
+def read_deliveries(
+    spark: SparkSession, location: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Deliveries:
+    """The CSV files at a location: a file, a folder, a glob, or a list of these.
+
+    A missing location raises `FileNotFoundError`. As everywhere in Spark, files of zero bytes and
+    files whose name starts with a dot or an underscore are passed over.
+    """
+    try:
+        files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"there are no deliveries at {location}") from error
+
+    # Spark applies a condition on `_metadata` to its list of files, before it opens any.
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_large = _is_large(name, size, whole_file_bytes)
+    texts = _as_texts(files.where(~is_large))
+    if files.where(is_large).isEmpty():
+        return Deliveries(texts)
+    return Deliveries(texts, assemble_records(scan_lines(spark, location).where(is_large)))
+
+
+def announce_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """`path` and `text` from a ``binaryFile`` stream. A large file stays unread, its text null."""
+    is_large = _is_large(F.col("path"), F.col("length"), whole_file_bytes)
+    unread = files.where(is_large).select("path")
+    return _as_texts(files.where(~is_large)).unionByName(unread, allowMissingColumns=True)
+
+
+def arrived_deliveries(batch: DataFrame) -> Deliveries:
+    """The files of one batch of `announce_files`."""
+    texts = batch.where(F.isnotnull("text")).select("path", "text")
+    # Only the names of large files are collected, and a stream bounds the files in a batch.
+    unread = batch.where(F.isnull("text")).select("path").collect()
+    if not unread:
+        return Deliveries(texts)
+    lines = scan_lines(batch.sparkSession, [literal_glob(file.path) for file in unread])
+    return Deliveries(texts, assemble_records(lines))
+
+
+def _is_large(name: Column, size: Column, whole_file_bytes: int) -> Column:
+    return (size > whole_file_bytes) | name.rlike(_COMPRESSED)
+
+
+def _as_texts(files: DataFrame) -> DataFrame:
+    return files.select("path", F.col("content").cast("string").alias("text"))
+
+
+def _with_positions(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The files whose `header` is accepted, with the `positions` of `names` in it, from 1."""
+    positions = F.array(*(F.array_position("header_names", name).cast("int") for name in names))
+    # Exploding drops the refused files like a filter, which Spark would expand into a second parse.
+    if_accepted = F.when(F.col("accepted"), F.array(positions))
+    return describe_headers(files).withColumn("positions", F.explode(if_accepted))
 
 
 def _field_at(index: int) -> Column:

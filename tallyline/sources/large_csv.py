@@ -5,34 +5,56 @@ quoted field, so it numbers its records for both cases. One summary row per bloc
 case holds and how many records came before.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import ends_inside_quotes, is_blank_line
 from tallyline.sources.storage import materialize
 
 
-def records_from_lines(scan: DataFrame) -> DataFrame:
-    """`path`, `record_no` and `record` from a text scan by lines. The header is record 0."""
+class LargeFiles(NamedTuple):
+    """The contents of large CSV files."""
+
+    # `path` and `header`, one row per file.
+    headers: DataFrame
+    # `path`, `record_no` and `record`, where the header is record 0.
+    records: DataFrame
+
+
+def scan_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The lines of the files at a location. Carriage returns stay, as they may be within quotes."""
+    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+
+
+def assemble_records(scan: DataFrame) -> LargeFiles:
+    """Put the lines of `scan_lines` together to numbered records."""
     lines = materialize(_place_lines_in_blocks(scan))
+    blocks = materialize(_block_starts(lines))
     place = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    placed = lines.join(_block_starts(lines), ["path", "block"]).withColumns(
+    placed = lines.join(blocks, ["uri", "block"]).withColumns(
         {"record_no": F.col("records_before") + place["records_before"], "alone": place["alone"]}
     )
-    one_line = placed.where(F.col("alone") & ~F.col("blank"))
+    one_line = placed.where(F.col("alone") & ~F.col("blank")).withColumnRenamed("text", "record")
     pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     several_lines = (
         placed.where(~F.col("alone"))
         .groupBy("path", "record_no")
         .agg(_closed_record(F.array_join(pieces["text"], "\n")).alias("record"))
     )
-    return one_line.select("path", "record_no", F.col("text").alias("record")).union(several_lines)
+    records = one_line.select("path", "record_no", "record").unionByName(several_lines)
+
+    first_records = records.where("record_no = 0").select("path", F.col("record").alias("header"))
+    headers = blocks.select("path").distinct().join(first_records, "path", "left").fillna("")
+    return LargeFiles(materialize(headers), records)
 
 
 def _place_lines_in_blocks(scan: DataFrame) -> DataFrame:
+    """Each line with its place in its block: `if_outside` or `if_inside` quotes at the start."""
     text = F.col("value")
     lines = scan.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
@@ -40,7 +62,7 @@ def _place_lines_in_blocks(scan: DataFrame) -> DataFrame:
         ends_inside_quotes(text, starts_inside=False).alias("open_if_outside"),
         ends_inside_quotes(text, starts_inside=True).alias("open_if_inside"),
     )
-    block = Window.partitionBy("path", "block").orderBy("line")
+    block = Window.partitionBy("uri", "block").orderBy("line")
 
     def place(still_open: Column, starts_inside: bool) -> Column:
         ends_record = ~still_open & ~F.col("blank")
@@ -61,19 +83,24 @@ def _place_lines_in_blocks(scan: DataFrame) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy("path", "block").agg(
+    """Per block, whether it `starts_inside` quotes and how many records of its file precede it."""
+    blocks = lines.groupBy("uri", "block").agg(
         F.max_by("open_if_outside", "line").alias("open_if_outside"),
         F.max_by("open_if_inside", "line").alias("open_if_inside"),
         F.count_if("if_outside.ends_record").alias("n_if_outside"),
         F.count_if("if_inside.ends_record").alias("n_if_inside"),
     )
-    file = Window.partitionBy("path").orderBy("block")
+    file = Window.partitionBy("uri").orderBy("block")
     blocks = _accumulate_quoting(blocks, file).withColumn(
         "starts_inside", F.lag("open_if_outside", 1, False).over(file)
     )
     ended = F.when(F.col("starts_inside"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
     records_before = F.sum(ended).over(file) - ended
-    return blocks.select("path", "block", "starts_inside", records_before.alias("records_before"))
+    # In a URI a plus sign is itself, whereas `url_decode` would take it for a space.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return blocks.select(
+        "uri", "block", path.alias("path"), "starts_inside", records_before.alias("records_before")
+    )
 
 
 def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -52,10 +52,15 @@ def literal_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def require_location(spark: SparkSession, location: str) -> None:
     """Raise `FileNotFoundError` unless there is a file or folder at `location`."""
-    files, path = _locate(spark, location)
-    if not files.exists(path):
+    if not exists(spark, location):
         raise FileNotFoundError(f"there is nothing at {location}")
 
 

@@ -1,8 +1,8 @@
 """Parquet tables whose changes take effect whole or not at all.
 
-Plain Parquet cannot give billing that promise: an overwrite empties the table first, and a retried
-append adds its rows twice. Here Spark writes each change to a new folder, and then one small JSON
-record names the folders that are now in force::
+Writing in place cannot give billing that promise: an overwrite empties the table first, and a
+retried append adds its rows twice. So Spark writes each change to a new folder, and then one small
+JSON record names the folders that are now in force::
 
     <table>/data/<id>/part-*.parquet
     <table>/versions/0000000007.json
@@ -14,14 +14,21 @@ so a DataFrame read before a change stays valid after it. A table has one writer
 import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.storage import listed_names, publish_record, qualified, read_record
+from tallyline.sources.storage import (
+    exists,
+    listed_names,
+    literal_glob,
+    publish_record,
+    qualified,
+    read_record,
+)
 
 
 class Load(NamedTuple):
@@ -35,19 +42,22 @@ class Load(NamedTuple):
 class Written:
     """What one change wrote."""
 
+    spark: SparkSession
+    schema: StructType
+    folder: str
     n_rows: int
-    _scan: Callable[[], DataFrame]
 
     @cached_property
     def rows(self) -> DataFrame:
         """The rows, read from their files."""
-        return self._scan()
+        return _scan(self.spark, self.schema, [self.folder])
 
 
 @dataclass
 class _Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
+    number: int
+    folders: list[str]
+    # For each source, the `number`, `folder` and `n_rows` of its latest load.
     last_loads: dict[str, dict] = field(default_factory=dict)
 
 
@@ -65,11 +75,14 @@ class Table:
         self.location = qualified(spark, location)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        records = listed_names(spark, f"{self.location}/versions", "*.json")
+        self._last_seen = int(records[-1].removesuffix(".json")) if records else 0
 
     def version(self) -> int:
         """The number of the version in force. It rises with each change; 0 means no table."""
-        names = listed_names(self.spark, f"{self.location}/versions", "*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        while exists(self.spark, self._record_location(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def create(self, starting_from: str | None = None) -> "Table":
         """Create the table unless it exists.
@@ -87,7 +100,12 @@ class Table:
         folders = self._current().folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_value(folder) in partitions]
-        return self._scan(folders, self.schema)
+        return _scan(self.spark, self.schema, folders)
+
+    def read_without(self, appended: Written) -> DataFrame:
+        """The rows in force other than those of one append."""
+        others = [f for f in self._current().folders if not f.startswith(appended.folder)]
+        return _scan(self.spark, self.schema, others)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Add rows, matching columns by name."""
@@ -133,7 +151,7 @@ class Table:
         if last and last["number"] > load.number:
             raise ValueError(f"{self.location} already holds a load later than {load}")
         if last and last["number"] == load.number:
-            return Written(last["n_rows"], partial(self._scan, [last["folder"]], rows.schema))
+            return Written(self.spark, rows.schema, last["folder"], last["n_rows"])
 
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
         n_rows = self._write(rows, folder)
@@ -144,7 +162,7 @@ class Table:
         if load:
             version.last_loads[load.source] = dict(number=load.number, folder=folder, n_rows=n_rows)
         self._publish(version)
-        return Written(n_rows, partial(self._scan, [folder], rows.schema))
+        return Written(self.spark, rows.schema, folder, n_rows)
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         parts = []
@@ -161,12 +179,6 @@ class Table:
             return [folder]
         return [f"{folder}/{name}" for name in listed_names(self.spark, folder, "part=*")]
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
     def _current(self) -> _Version:
         number = self.version()
         if not number:
@@ -180,5 +192,13 @@ class Table:
         return f"{self.location}/versions/{number:010d}.json"
 
 
+def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        # Spark knows this plan to be empty, and drops the joins and unions that it takes part in.
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return spark.range(1).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*map(literal_glob, folders), recursiveFileLookup=True)
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("/part=")[2]

@@ -1,14 +1,13 @@
 """What the streaming jobs share: how they start, resume and store their results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.merging import latest_per_key
 from tallyline.sources.tables import Load, Table
 
 # Applied to a stream unless the session has a value of its own.
@@ -18,6 +17,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would add a look-up to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its share of a dominant client's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The files of a batch are looked up by a few tasks instead of by one task each.
@@ -60,12 +61,13 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _stream_defaults(self.spark):
+        with stream_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
-        self.start(stream).awaitTermination()
+        with stream_defaults(self.spark):
+            self.start(stream).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, partition_by: Column | None = None) -> Table:
@@ -83,47 +85,9 @@ class StreamJob(ABC):
         self.write_batch(batch, load)
 
 
-class KeyedTable:
-    """A table in which, of the rows with equal `keys`, the highest by `order` is in force.
-
-    An upsert only appends, so its cost follows the batch and not the table. Readers resolve the
-    versions, and after `max_appends` upserts the superseded ones are compacted away.
-    """
-
-    def __init__(
-        self, table: Table, keys: Sequence[str], order: Sequence[str], max_appends: int = 30
-    ):
-        self.versions = table
-        self.keys = keys
-        self.order = order
-        self.max_appends = max_appends
-
-    def upsert(self, rows: DataFrame, load: Load) -> DataFrame:
-        """Offer new versions, and return the best of them per key as stored."""
-        return self.versions.append(self._resolve(rows), load).rows
-
-    def read(self) -> DataFrame:
-        """The one row in force per key."""
-        return self._resolve(self.versions.read())
-
-    def compact_if_due(self) -> None:
-        """Drop the superseded versions if enough have gathered. What `read` gives stays the same."""
-        if self.versions.n_folders() > self.max_appends:
-            self.versions.replace(self.read())
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.versions.schema.names if name not in self.keys]
-        return latest_per_key(rows, self.keys, self.order, values)
-
-
-def batch_mark(load: Load) -> Column:
-    """A literal that tells the rows of one batch from those of all others."""
-    return F.lit(f"{load.source}/{load.number}")
-
-
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    # A stream copies the session's settings when it starts, so they can be restored at once.
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply `STREAM_DEFAULTS` within a block. A stream started there keeps a copy of them."""
     unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STREAM_DEFAULTS[key])

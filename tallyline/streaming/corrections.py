@@ -12,7 +12,8 @@ from tallyline.operators.ordering import with_previous, with_stretches
 from tallyline.schema import AMOUNT_TYPE, BASE, TOTAL_TYPE
 from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load
-from tallyline.streaming.base import KeyedTable, StreamJob, batch_mark
+from tallyline.streaming.base import StreamJob
+from tallyline.streaming.keyed import KeyedTable
 
 LINE_SCHEMA = f"line_id bigint, stt string, received_at timestamp_ntz, amount {AMOUNT_TYPE}"
 MATCH_SCHEMA = (
@@ -32,7 +33,7 @@ class CorrectionMatcher(StreamJob):
         super().__init__(spark, folder)
         self.before = before
         self.after = after
-        self.lines = self.table("lines", f"{LINE_SCHEMA}, feed int, batch string")
+        self.lines = self.table("lines", f"{LINE_SCHEMA}, feed int")
         self.matches = KeyedTable(
             self.table("matches", MATCH_SCHEMA), ["line_id"], ["base_received_at", "base_line_id"]
         )
@@ -41,15 +42,16 @@ class CorrectionMatcher(StreamJob):
         return clean_lines(stream).select("line_id", "stt", "received_at", "amount", "feed")
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        mark = batch_mark(load)
-        written = self.lines.append(batch.withColumn("batch", mark), load)
-        if not written.n_rows:
+        arrived = self.lines.append(batch, load)
+        if not arrived.n_rows:
             return
-        arrived = written.rows
-        earlier = self._within_reach(self.lines.read().where(F.col("batch") != mark), arrived)
-        matches = match_overrides(arrived.unionByName(earlier), self.before, self.after)
-        is_new = (F.col("batch") == mark) | (F.col("base_batch") == mark)
-        self.matches.upsert(matches.where(is_new), load)
+        lines = arrived.rows.withColumn("is_new", F.lit(True))
+        earlier = self.lines.read_without(arrived)
+        if not earlier.isEmpty():
+            earlier = self._within_reach(earlier, arrived.rows)
+            lines = lines.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        matches = match_overrides(lines, self.before, self.after)
+        self.matches.versions.append(matches.where("is_new or base_is_new"), load)
         self.matches.compact_if_due()
 
     def result(self) -> DataFrame:
@@ -64,6 +66,7 @@ class CorrectionMatcher(StreamJob):
         )
 
     def _within_reach(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The `earlier` lines that could be paired with one that has just `arrived`."""
         first, last = arrived.agg(F.min("received_at"), F.max("received_at")).first()
         reach = max(self.before, self.after)
         near = F.col("received_at").between(moment(first) - reach, moment(last) + reach)
@@ -74,8 +77,8 @@ class CorrectionMatcher(StreamJob):
 def match_overrides(lines: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     """Each override line, with the columns of its base line prefixed ``base_`` or null.
 
-    This is an as-of join by sorting. An override is placed among the base lines of its number at the
-    end of its time range, and only the base line just before that place can be its match.
+    This is an as-of join by sorting. An override is placed among the base lines of its number at
+    the end of its time range, and only the base line just before that place can be its match.
     """
     is_base, received_at, base = F.col("feed") == BASE, F.col("received_at"), F.col("previous")
     placed = lines.withColumn("place", F.when(is_base, received_at).otherwise(received_at + after))

@@ -1,35 +1,37 @@
 """Streams that take deliveries in: staging files, dropping repeats and routing late lines."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.cleaning import clean_lines
 from tallyline.plans.billing.book import Book
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA
-from tallyline.sources.deliveries import Deliveries
-from tallyline.sources.storage import literal_glob
+from tallyline.sources.deliveries import arrived_deliveries
 from tallyline.sources.tables import Load
 from tallyline.streaming.base import StreamJob
 
 
 class FileStaging(StreamJob):
-    """Stages each CSV file of one feed exactly once. The stream is that of `stream_paths`.
+    """Stages each CSV file of one feed exactly once. The stream is that of `stream_files`.
 
     A file that lacks required columns is entered in the book's file log, and the stream goes on.
     """
 
-    def __init__(self, book: Book, feed: int):
+    def __init__(self, book: Book, feed: int, date_formats: Sequence[str] = ()):
         super().__init__(book.spark, f"{book.folder}/watch-{feed}")
         self.book = book.create_tables()
         self.feed = feed
+        self.date_formats = date_formats
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        # Only names are collected, and the stream bounds how many there are in a batch.
-        if paths := [literal_glob(row.path) for row in batch.collect()]:
-            self.book.stage_files(self.feed, Deliveries(batch.sparkSession, paths), load)
+        with _read_once(batch):
+            self.book.stage_files(self.feed, arrived_deliveries(batch), load, self.date_formats)
 
     def result(self) -> DataFrame:
         return self.book.staging[self.feed].read()
@@ -81,13 +83,20 @@ class LateLineRouter(StreamJob):
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         late = F.col("days_late") >= 0
-        batch.persist()
-        try:
+        with _read_once(batch):
             self.adjustments.append(batch.where(late), load)
             for feed in self.book.staging:
                 self.book.stage_lines(feed, batch.where(~late & (F.col("feed") == feed)), load)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.adjustments.read()
+
+
+@contextmanager
+def _read_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch that feeds several writes. Lost parts are read again from its files."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

@@ -4,20 +4,23 @@ Called again with the same `work_dir`, a job resumes and reads only the files th
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.billing.book import Book
 from tallyline.schema import BASE, FEEDS, OVERRIDE, RECEIPT_FIELDS
+from tallyline.session import side_by_side
 from tallyline.sources.archive import archived_file_id, restore_deliveries
 from tallyline.sources.dataset import FEED_TABLES, LEDGER_TABLE, Dataset
 from tallyline.sources.storage import work_folder
+from tallyline.streaming.base import stream_defaults
 from tallyline.streaming.corrections import CorrectionMatcher
 from tallyline.streaming.intake import DistinctVersions, FileStaging, LateLineRouter
 from tallyline.streaming.ledger import LiveLedger, LiveSummary
 from tallyline.streaming.monitoring import ClientSilences, FeedHealth
-from tallyline.streaming.sources import stream_lines, stream_paths
+from tallyline.streaming.sources import stream_files, stream_lines
 
 
 def stream_files_to_staging(
@@ -27,9 +30,12 @@ def stream_files_to_staging(
     folder = work_folder(spark, work_dir)
     inboxes = restore_deliveries(Dataset(spark, data_dir).archive(), f"{folder}/inbox")
     book = Book(spark, folder, feeds=inboxes)
-    watchers = [FileStaging(book, f).start(stream_paths(spark, at)) for f, at in inboxes.items()]
-    for watcher in watchers:
-        watcher.awaitTermination()
+    watchers = [
+        partial(FileStaging(book, feed).catch_up, stream_files(spark, inbox))
+        for feed, inbox in inboxes.items()
+    ]
+    with stream_defaults(spark):
+        side_by_side(spark, *watchers)
     file_id = archived_file_id(F.col("path")).alias("file_id")
     return book.staged().select(file_id, F.col("seq").alias("record_no"), "feed", *RECEIPT_FIELDS)
 

@@ -7,12 +7,13 @@ from tallyline.functions.dates import month_of
 from tallyline.functions.rows import one_row_each
 from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.joins import look_up
-from tallyline.operators.merging import best_row, priority_order
+from tallyline.operators.merging import best_row, priority_order, ranked_row
 from tallyline.operators.summarizing import added_figures, exact_summary, in_whole_units
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_KEYS, TOTAL_TYPE
 from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load, Table
-from tallyline.streaming.base import KeyedTable, StreamJob, batch_mark
+from tallyline.streaming.base import StreamJob
+from tallyline.streaming.keyed import KeyedTable
 
 LINE_SCHEMA = f"{RECEIPT_SCHEMA}, feed int, line_id bigint"
 EXACT_SUMMARY_SCHEMA = (
@@ -53,18 +54,18 @@ class LiveSummary(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        lines = self.table("receipts", f"{LINE_SCHEMA}, batch string")
-        self.receipts = KeyedTable(lines, ["stt"], RANKING)
+        self.receipts = KeyedTable(self.table("receipts", LINE_SCHEMA), ["stt"], RANKING)
         self.summary = self.table("summary", EXACT_SUMMARY_SCHEMA, partition_by=month_of("date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_lines(stream).select(*RECEIPT_FIELDS, "feed", "line_id")
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        arrived = self.receipts.upsert(batch.withColumn("batch", batch_mark(load)), load)
-        earlier = self.receipts.versions.read().where(F.col("batch") != batch_mark(load))
-        changes = materialize(summary_changes(arrived, earlier))
+        arrived = self.receipts.upsert(batch, load)
+        earlier = self.receipts.versions.read_without(arrived)
+        changes = materialize(summary_changes(arrived.rows, earlier))
 
+        # Cleaning accepts fewer than 600 years, which bounds this set.
         months = set(changes.agg(F.collect_set(month_of("date").cast("string"))).first()[0])
         groups = self.summary.read(months).unionByName(changes).groupBy(*SUMMARY_KEYS)
         rows = groups.agg(*added_figures()).where(F.col("stt_count") > 0)
@@ -76,15 +77,16 @@ class LiveSummary(StreamJob):
 
 
 def summary_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What must be added to the exact summary of the `earlier` lines now that others `arrived`."""
+    """What must be added to the exact summary of the `earlier` lines now that others `arrived`.
+
+    `arrived` has one line per receipt.
+    """
     rivals = look_up(earlier, arrived.select("stt"), ["stt"], "left_semi")
-    lines = rivals.withColumn("earlier", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-    receipts = lines.groupBy("stt").agg(
-        best_row(RANKING, where=F.col("earlier")).alias("before"), best_row(RANKING).alias("after")
-    )
-    before, after = F.col("before"), F.col("after")
-    moves = receipts.where(~after.eqNullSafe(before)).select(
-        one_row_each([{"line": after, "sign": 1}, {"line": before, "sign": -1}])
+    in_force = rivals.groupBy("stt").agg(best_row(RANKING).alias("old"))
+    contests = arrived.select("stt", ranked_row(RANKING).alias("new")).join(in_force, "stt", "left")
+    old, new = F.col("old"), F.col("new")
+    moves = contests.where(old.isNull() | (new > old)).select(
+        one_row_each([{"line": new, "sign": 1}, {"line": old, "sign": -1}])
     )
     moves = moves.where(F.col("line").isNotNull()).select("line.*", "sign")
     return exact_summary(moves, sign=F.col("sign"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyline.operators.columns import conform_columns
 from tallyline.operators.merging import union_feeds
 from tallyline.schema import BASE, OVERRIDE
+from tallyline.sources.deliveries import WHOLE_FILE_BYTES, announce_files
 from tallyline.sources.storage import literal_glob, require_location
 
 _ARRIVAL = "line_id bigint, batch_id bigint, received_at timestamp_ntz"
@@ -38,13 +39,20 @@ def stream_lines(
     return union_feeds(streams)
 
 
-def stream_paths(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The `path` of each file that arrives under `folder`. The files' contents are not read."""
+    """The CSV files that arrive under `folder`, one row each, as `announce_files` gives them.
+
+    A file must appear whole. Senders can upload under a name that starts with an underscore or a
+    dot, which Spark ignores, and then rename it.
+    """
     require_location(spark, folder)
     reader = _reader(spark, _FILE_SCHEMA, files_per_batch)
-    return reader.format("binaryFile").load(folder).select("path")
+    return announce_files(reader.load(literal_glob(folder), "binaryFile"), whole_file_bytes)
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:

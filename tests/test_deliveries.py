@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import MISSING_MARKERS
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.schema import RECEIPT_FIELDS
-from tallyline.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
+from tallyline.sources.deliveries import WHOLE_FILE_BYTES, read_deliveries
 from tests.awkward import HEADERS, awkward_csv
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -43,7 +43,7 @@ def read_with_csv_module(name: str, text: str) -> list[tuple]:
 def read_with_spark(spark, location, whole_file_bytes=WHOLE_FILE_BYTES) -> list[tuple]:
     """The records of a location, with the file's name in place of its path."""
     with settings(spark, TINY_BLOCKS):
-        deliveries = Deliveries(spark, str(location), whole_file_bytes)
+        deliveries = read_deliveries(spark, str(location), whole_file_bytes)
     records = deliveries.records(extra=["remark"])
     return rows_of(records.withColumn("path", F.substring_index("path", "/", -1)))
 
@@ -75,7 +75,7 @@ def test_a_quote_that_never_closes_cannot_swallow_a_large_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + 'R1,2025-01-01,K,C,1,"open\nR2,2025-01-01,K,C,2,\n')
     assert [row[2] for row in read_with_spark(spark, tmp_path)] == ["R1", "R2"]
     with pytest.raises(SparkRuntimeException, match="never closed"):
-        Deliveries(spark, str(tmp_path), IN_BLOCKS).records().collect()
+        read_deliveries(spark, str(tmp_path), IN_BLOCKS).records().collect()
 
 
 def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
@@ -86,12 +86,12 @@ def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
 
 def test_a_missing_location_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Deliveries(spark, str(tmp_path / "absent.csv"))
+        read_deliveries(spark, str(tmp_path / "absent.csv"))
 
 
 def test_a_refusal_names_the_file_and_every_missing_column(spark, tmp_path):
     (tmp_path / "good.csv").write_text(HEADER)
-    Deliveries(spark, str(tmp_path)).require_columns()
+    read_deliveries(spark, str(tmp_path)).require_columns()
     (tmp_path / "poor.csv").write_text("number,client_code,client_type\nR1,K,C\n")
     with pytest.raises(MissingColumnsError, match="poor.csv lacks required columns: date, amount"):
-        Deliveries(spark, str(tmp_path)).require_columns()
+        read_deliveries(spark, str(tmp_path)).require_columns()

@@ -12,8 +12,9 @@ import pytest
 from tallyline.catalog import JOBS
 from tallyline.operators.components import connected_components
 from tallyline.operators.near_keys import one_edit_apart
-from tallyline.plans.screening.amounts import MAX_GATHERED, clipped_baselines
+from tallyline.plans.screening.amounts import MAX_GATHERED, clipped_baselines, far_from_median
 from tallyline.plans.screening.jobs import clipped_amount_baseline
+from tallyline.sources.dataset import Dataset
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -119,3 +120,12 @@ def lopsided_dir(tmp_path_factory):
 def test_ordered_work_stays_exact_when_a_group_spans_many_tasks(spark, lopsided_dir, name):
     result = JOBS[name](spark, lopsided_dir)
     assert_matches_sql(result, name, lopsided_dir)
+
+
+@pytest.mark.parametrize("max_gathered", [100, 0])
+def test_outliers_are_the_same_when_groups_are_too_large_to_gather(
+    spark, lopsided_dir, awkward_dir, max_gathered
+):
+    for data_dir in (lopsided_dir, awkward_dir):
+        outliers = far_from_median(Dataset(spark, data_dir).ledger(), 20, 10, max_gathered)
+        assert_matches_sql(outliers, "amount_outliers", data_dir)

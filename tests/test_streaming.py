@@ -1,5 +1,6 @@
 """Streams give the batch result in any order and batching, and across stops."""
 
+import gzip
 import shutil
 from pathlib import Path
 from random import Random
@@ -13,9 +14,9 @@ from tallyline.plans.billing.book import Book
 from tallyline.sources import tables
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.tables import Load, Table
-from tallyline.streaming.base import STREAM_DEFAULTS, KeyedTable
 from tallyline.streaming.intake import FileStaging
-from tallyline.streaming.sources import stream_lines, stream_paths
+from tallyline.streaming.keyed import KeyedTable
+from tallyline.streaming.sources import stream_files, stream_lines
 from tests.support import assert_matches_sql, frame, rows_of
 
 N_PORTIONS = 3
@@ -88,7 +89,8 @@ def test_a_running_watcher_logs_a_refused_file_and_carries_on(spark, tmp_path):
     inbox.mkdir()
     book = Book(spark, str(tmp_path / "book"))
     job = FileStaging(book, feed=1)
-    watcher = job.start(stream_paths(spark, str(inbox)), every="100 milliseconds")
+    session_settings = spark.conf.getAll
+    watcher = job.start(stream_files(spark, str(inbox)), every="100 milliseconds")
     # Deliveries made up for the test.
     files = {
         "poor {1}.csv": "number,client_code,client_type\nR1,K,C\n",
@@ -105,7 +107,26 @@ def test_a_running_watcher_logs_a_refused_file_and_carries_on(spark, tmp_path):
     assert rows_of(job.result().select("stt", "amount")) == [("R2", 5)]
     log = book.file_log[1].read().drop("path")
     assert rows_of(log) == [(False, ["date", "amount"], 0), (True, [], 1)]
-    assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
+    assert spark.conf.getAll == session_settings
+
+
+def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path):
+    inbox = tmp_path / "inbox [june]"
+    inbox.mkdir()
+    header, line = "stt,date,client_code,client_type,amount\n", "R1,2025-01-01,K,C,5\n"
+    (inbox / "a small.csv").write_text(header + line)
+    (inbox / "b+large 100%.csv").write_text(header + line * 30)
+    (inbox / "c.csv.gz").write_bytes(gzip.compress((header + line * 2).encode()))
+    (inbox / "d blank.csv").write_text("\n" * 500)
+    book = Book(spark, str(tmp_path / "book"))
+    FileStaging(book, feed=2).catch_up(stream_files(spark, str(inbox), whole_file_bytes=200))
+    log = book.file_log[2].read().collect()
+    assert {row.path.rpartition("/")[2]: (row.accepted, row.n_kept) for row in log} == {
+        "a small.csv": (True, 1),
+        "b+large 100%.csv": (True, 30),
+        "c.csv.gz": (True, 2),
+        "d blank.csv": (False, 0),
+    }
 
 
 def test_a_missing_feed_is_an_error(spark, tmp_path):
