@@ -3,20 +3,22 @@
 import inspect
 import json
 import logging
-import uuid
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.catalog import JOBS
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.plans.billing.book import Book
 from tallyline.plans.billing.recency import merge_files_by_recency, write_recency_report
-from tallyline.plans.billing.run import BillingRun, TaskNotReadyError
+from tallyline.plans.billing.run import BillingRun, TaskNotReadyError, new_run_id
+from tallyline.plans.upkeep.staging import compact, withdraw_load
 from tallyline.schema import BASE, FEEDS, OVERRIDE
 from tallyline.session import start_session
+from tallyline.streaming.intake import FileStaging
+from tallyline.streaming.sources import stream_files
 
 # Faults in what the user passed, which deserve a message rather than a stack trace.
 USER_ERRORS = (FileNotFoundError, FileExistsError, MissingColumnsError, TaskNotReadyError)
@@ -35,11 +37,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _bill(spark: SparkSession, options: Namespace) -> None:
+    """Do a whole billing run: stage both feeds, merge, summarise and export."""
     counts = _billing_run(spark, options).run_all(_locations(options), options.report)
     print(json.dumps(counts))
 
 
 def _task(spark: SparkSession, options: Namespace) -> None:
+    """Do one task of a billing run."""
     run = _billing_run(spark, options)
     tasks = {
         "create-tables": run.create_tables,
@@ -51,6 +55,7 @@ def _task(spark: SparkSession, options: Namespace) -> None:
 
 
 def _bill_by_recency(spark: SparkSession, options: Namespace) -> None:
+    """Write the report of the newest-wins policy, without any tables."""
     receipts = merge_files_by_recency(
         spark,
         _locations(options),
@@ -60,9 +65,50 @@ def _bill_by_recency(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps({"report_rows": write_recency_report(receipts, options.report).count()}))
 
 
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Stage each CSV file that arrives in a folder, exactly once."""
+    job = FileStaging(Book(spark, options.book), options.feed, options.date_formats)
+    job.start(stream_files(spark, options.folder), options.every).awaitTermination()
+
+
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the merged table, the summary and the report from what is staged."""
+    book = Book(spark, options.book)
+    counts = {"merged_rows": book.merge(), "report_rows": book.summarize()}
+    book.export(options.report)
+    print(json.dumps(counts))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take one day's load out of a feed's staging, and list the receipts that change."""
+    _deliver(withdraw_load(Book(spark, options.book), options.feed, options.staged_on), options)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Shrink staging to each receipt's current row per feed."""
+    print(json.dumps({"staged_rows": compact(Book(spark, options.book)).count()}))
+
+
+def _retired(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a book that no table uses any more."""
+    for table in Book(spark, options.book).tables().values():
+        for folder in table.retired_folders():
+            print(folder)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Query the tables of a book."""
+    _deliver(Book(spark, options.book).sql(options.query, options.values), options)
+
+
 def _job(spark: SparkSession, options: Namespace) -> None:
+    """Run a named job on a data folder."""
     job = JOBS[options.job]
-    result = job(spark, options.data, **{name: vars(options)[name] for name in _parameters(job)})
+    parameters = {name: vars(options)[name] for name in _parameters(job)}
+    _deliver(job(spark, options.data, **parameters), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -70,8 +116,8 @@ def _job(spark: SparkSession, options: Namespace) -> None:
 
 
 def _billing_run(spark: SparkSession, options: Namespace) -> BillingRun:
-    run_id = options.run_id or uuid.uuid4().hex
-    return BillingRun(Book(spark, options.book), run_id, options.skip_refused, options.date_formats)
+    book = Book(spark, options.book)
+    return BillingRun(book, options.run_id, options.skip_refused, options.date_formats)
 
 
 def _locations(options: Namespace) -> dict[int, str]:
@@ -79,74 +125,87 @@ def _locations(options: Namespace) -> dict[int, str]:
 
 
 def _parser() -> ArgumentParser:
-    reading = ArgumentParser(add_help=False)
-    reading.add_argument(
-        "--skip-refused", action="store_true", help="go on when a file lacks required columns"
-    )
-    reading.add_argument(
-        "--date-formats", nargs="+", default=(), metavar="PATTERN", help="such as dd/MM/yyyy"
-    )
-    feeds = ArgumentParser(add_help=False, parents=[reading])
-    feeds.add_argument("--base", required=True, help="CSV file, folder or glob of the base feed")
-    feeds.add_argument("--override", required=True, help="the same for the override feed")
-    report = ArgumentParser(add_help=False)
-    report.add_argument("--report", required=True, help="folder of the CSV report")
-    book = ArgumentParser(add_help=False)
-    book.add_argument("--book", required=True, help="folder of the billing tables")
+    book = _option("--book", required=True, help="folder of the billing tables")
+    base = _option("--base", required=True, help="CSV file, folder or glob of the base feed")
+    override = _option("--override", required=True, help="the same for the override feed")
+    report = _option("--report", required=True, help="folder of the CSV report")
+    output = _option("--output", help="new Parquet folder; without it, show the first rows")
+    feed = _option("feed", type=int, choices=FEEDS, help="1 for base, 2 for override")
+    skip = _option("--skip-refused", action="store_true", help="go on when a file lacks columns")
+    dates = _option("--date-formats", nargs="+", default=(), help="accept also, say, dd/MM/yyyy")
 
     parser = ArgumentParser(prog="tallyline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    bill = commands.add_parser("bill", parents=[feeds, book, report], help="do a whole billing run")
-    bill.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
-    bill.set_defaults(command=_bill)
+    def command(name: str, action: Callable, *options: ArgumentParser) -> ArgumentParser:
+        purpose = action.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    bill = command("bill", _bill, base, override, book, report, skip, dates)
+    bill.add_argument("--run-id", default=new_run_id(), help="give it again to resume the run")
 
-    task = commands.add_parser("task", parents=[book], help="do one task of a billing run")
+    task = command("task", _task, book)
     task.add_argument("--run-id", required=True, help="name that the run's tasks share")
-    task.set_defaults(command=_task, skip_refused=False, date_formats=())
+    task.set_defaults(skip_refused=False, date_formats=())
     tasks = task.add_subparsers(dest="task", required=True)
     tasks.add_parser("create-tables")
-    stage = tasks.add_parser("stage", parents=[reading])
-    stage.add_argument("feed", type=int, choices=FEEDS)
+    stage = tasks.add_parser("stage", parents=[feed, skip, dates])
     stage.add_argument("location", help="CSV file, folder or glob")
     tasks.add_parser("merge")
     tasks.add_parser("report", parents=[report])
 
-    commands.add_parser(
-        "bill-by-recency", parents=[feeds, report], help="report by the newest-wins policy"
-    ).set_defaults(command=_bill_by_recency)
+    command("bill-by-recency", _bill_by_recency, base, override, report, skip, dates)
 
-    _add_jobs(commands.add_parser("job", help="run a named job on a data folder"))
-    return parser
+    watch = command("watch", _watch, book, feed, dates)
+    watch.add_argument("folder", help="where the feed's files arrive")
+    watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    command("rebuild", _rebuild, book, report)
+
+    withdraw = command("withdraw", _withdraw, book, feed, output)
+    withdraw.add_argument("staged_on", type=date.fromisoformat, help="the day of the faulty load")
+    command("compact", _compact, book)
+    command("retired", _retired, book)
 
+    sql = command("sql", _sql, book, output)
+    sql.add_argument("query", help="over stt1_raw, stt2_raw, stt_merged and billing_summary")
+    sql.add_argument("values", nargs="*", help="one for each ? in the query")
 
-def _add_jobs(parser: ArgumentParser) -> None:
-    parser.set_defaults(command=_job)
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    jobs = command("job", _job).add_subparsers(dest="job", required=True, metavar="JOB")
+    data = _option("--data", required=True, help="folder of the input tables")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        options = jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        options.add_argument("--data", required=True, help="folder of the input tables")
-        options.add_argument("--output", help="new Parquet folder; without it, show the first rows")
-        for parameter, default in _parameters(job).items():
-            many = isinstance(default, tuple)
-            options.add_argument(
-                f"--{parameter.replace('_', '-')}",
-                type=_converter(default[0] if many else default),
-                nargs="+" if many else None,
-                default=default,
-                help=f"default: {' '.join(map(str, default)) if many else default}",
-            )
-
-
-def _parameters(job) -> dict[str, object]:
+        options = [data, output, *(_parameter(*default) for default in _parameters(job).items())]
+        jobs.add_parser(name, parents=options, help=purpose.splitlines()[0], description=purpose)
+    return parser
+
+
+def _option(name: str, **details) -> ArgumentParser:
+    """One option, in the form in which several commands can share it."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **details)
+    return holder
+
+
+def _parameters(job: Callable) -> dict[str, object]:
     """A job's keyword parameters and their defaults."""
     return inspect.getfullargspec(job).kwonlydefaults or {}
 
 
-def _converter(example: object):
-    """The function that reads a command-line value of the same type as `example`."""
+def _parameter(name: str, default: object) -> ArgumentParser:
+    """The option for a job's parameter. It reads values of the same type as the default."""
+    many = isinstance(default, tuple)
+    example = default[0] if many else default
     if isinstance(example, date | datetime):
-        return type(example).fromisoformat
-    return str if example is None else type(example)
+        convert = type(example).fromisoformat
+    else:
+        convert = str if example is None else type(example)
+    return _option(
+        f"--{name.replace('_', '-')}",
+        type=convert,
+        nargs="+" if many else None,
+        default=default,
+        help=f"default: {', '.join(map(str, default)) if many else default}",
+    )

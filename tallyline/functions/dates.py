@@ -27,16 +27,17 @@ def parse_moment(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """
     in_range = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
     iso = F.when(in_range & text.rlike(ISO_MOMENT), text.try_cast("timestamp_ntz"))
-    return F.coalesce(iso, *(_parse_with(text, pattern) for pattern in other_formats))
+    return F.coalesce(iso, *(parse_as(text, pattern) for pattern in other_formats))
 
 
-def month_of(day: Column | str) -> Column:
-    """The first day of the month."""
-    return F.trunc(day, "month")
-
-
-def _parse_with(text: Column, pattern: str) -> Column:
+def parse_as(text: Column, pattern: str) -> Column:
+    """The moment that `text` names in one Spark datetime pattern, if its year is accepted."""
     # Parsed at a fixed offset, because the session's zone may skip the hour that the text names.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     parsed = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
     return F.when(F.year(parsed).between(FIRST_YEAR, LAST_YEAR), parsed)
+
+
+def month_of(day: Column | str) -> Column:
+    """The first day of the month."""
+    return F.trunc(day, "month")

@@ -1,11 +1,2 @@
-WITH sides AS (
-    SELECT billed_at, client_code, client_type, count(*) AS n, trunc(sum(amount))::BIGINT AS total
-    FROM {{merge_by_recency}}
-    WHERE client_type IN ('C', 'V')
-    GROUP BY ALL
-)
-SELECT billed_at, client_code, max(n) AS stt_count,
-    coalesce(max(total) FILTER (client_type = 'C'), 0) AS debit,
-    coalesce(max(total) FILTER (client_type = 'V'), 0) AS credit
-FROM sides
-GROUP BY ALL
+WITH receipts AS {{merge_by_recency}}
+SELECT * FROM {{larger_side_report}}

@@ -34,25 +34,49 @@ class Book:
     def __init__(self, spark: SparkSession, folder: str, feeds: Iterable[int] = FEEDS):
         self.spark = spark
         self.folder = folder
-        self.staging = {f: Table(spark, f"{folder}/staging-{f}", STAGING_SCHEMA) for f in feeds}
-        self.file_log = {
-            f: Table(spark, f"{folder}/file-log-{f}", FILE_LOG_SCHEMA) for f in self.staging
-        }
+        self.staging: dict[int, Table] = {}
+        self.file_log: dict[int, Table] = {}
+        for feed in feeds:
+            self.staging[feed] = Table(spark, f"{folder}/staging-{feed}", STAGING_SCHEMA)
+            self.file_log[feed] = Table(spark, f"{folder}/file-log-{feed}", FILE_LOG_SCHEMA)
         self.merged = Table(spark, f"{folder}/merged", MERGED_SCHEMA)
         self.summary = Table(spark, f"{folder}/summary", SUMMARY_SCHEMA)
 
     def create_tables(self, history: Dataset | None = None) -> "Book":
         """Create the tables that are absent. New staging tables start from those of `history`."""
-        for feed, table in self.staging.items():
-            table.create(history.path(STAGED_TABLES[feed]) if history else None)
-        for table in (*self.file_log.values(), self.merged, self.summary):
+        if history:
+            for feed, table in self.staging.items():
+                table.create(starting_from=history.path(STAGED_TABLES[feed]))
+        for table in self.tables().values():
             table.create()
         return self
 
+    def tables(self) -> dict[str, Table]:
+        """All tables, by the names that they have in SQL."""
+        return {
+            **{f"stt{feed}_raw": table for feed, table in self.staging.items()},
+            **{f"stt{feed}_files": table for feed, table in self.file_log.items()},
+            "stt_merged": self.merged,
+            "billing_summary": self.summary,
+        }
+
+    def sql(self, query: str, parameters: list | dict | None = None) -> DataFrame:
+        """Query the `tables` as they are now, binding values to ``?`` or ``:name`` markers.
+
+        The tables stay registered as the session's temporary views.
+        """
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+        return self.spark.sql(query, args=parameters)
+
     def staged(self) -> DataFrame:
         """The rows of all staging tables, with their `feed`."""
         return union_feeds({feed: table.read() for feed, table in self.staging.items()})
 
+    def logged_files(self) -> DataFrame:
+        """What became of each CSV file that was offered for staging, with its `feed`."""
+        return union_feeds({feed: table.read() for feed, table in self.file_log.items()})
+
     def stage_lines(self, feed: int, cleaned: DataFrame, load: Load | None = None) -> int:
         """Append cleaned lines, in the order of their `line_id`, to a feed's staging table."""
         lines = cleaned.withColumns({"path": F.lit(None), "seq": F.col("line_id")})

@@ -1,7 +1,6 @@
 """Entry points for the billing run, whole and step by step."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tallyline.operators.summarizing import (
     summarize_types,
 )
 from tallyline.plans.billing.book import FILE_LOG_SCHEMA, Book
-from tallyline.plans.billing.recency import write_recency_report
+from tallyline.plans.billing.recency import merge_files_by_recency, write_recency_report
 from tallyline.plans.billing.run import BillingRun
 from tallyline.schema import AMOUNT_TYPE, BASE, FEEDS, RECEIPT_FIELDS, SUMMARY_SCHEMA
 from tallyline.sources.archive import archived_feed, archived_file_id, restore_deliveries
@@ -54,7 +53,7 @@ def billing_files_to_report(
     """Bill the archived CSV deliveries, from the files to the sorted report."""
     locations = _restore_archive(spark, data_dir)
     book = Book(spark, work_folder(spark, work_dir), feeds=locations)
-    BillingRun(book, uuid.uuid4().hex, skip_refused=True).run_all(locations, _report_dir(book))
+    BillingRun(book, skip_refused=True).run_all(locations, _report_dir(book))
     return read_report(spark, _report_dir(book))
 
 
@@ -65,7 +64,7 @@ def billing_rerun_on_history(
     data = Dataset(spark, data_dir)
     book = Book(spark, work_folder(spark, work_dir)).create_tables(history=data)
     sources = {feed: data.raw_lines(feed) for feed in FEEDS}
-    BillingRun(book, uuid.uuid4().hex).run_all(sources, _report_dir(book))
+    BillingRun(book).run_all(sources, _report_dir(book))
     return read_report(spark, _report_dir(book))
 
 
@@ -81,7 +80,7 @@ def billing_tasks_with_restart(
     book = Book(spark, work_folder(spark, work_dir))
     sources = {feed: data.raw_lines(feed) for feed in FEEDS}
 
-    stopped = BillingRun(book, uuid.uuid4().hex)
+    stopped = BillingRun(book)
     stopped.create_tables()
     stopped.write_feed(BASE, sources[BASE])
     counts = BillingRun(book, stopped.run_id).run_all(sources, _report_dir(book))
@@ -101,6 +100,14 @@ def billing_recency_report(
     return write_recency_report(receipts, f"{work_folder(spark, work_dir)}/recency-report")
 
 
+def recency_report_from_files(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Write the report of the newest-wins policy straight from the archived CSV deliveries."""
+    receipts = merge_files_by_recency(spark, _restore_archive(spark, data_dir), skip_refused=True)
+    return write_recency_report(receipts, f"{work_folder(spark, work_dir)}/recency-report")
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the columns that each archived delivery has, lacks, and has in excess."""
     archive = Dataset(spark, data_dir).archive()
@@ -135,6 +142,19 @@ def read_and_clean_files(
     )
 
 
+def file_intake_log(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Stage the archived deliveries, and say of each how many rows it gave or why it gave none."""
+    locations = _restore_archive(spark, data_dir)
+    book = Book(spark, work_folder(spark, work_dir), feeds=locations)
+    run = BillingRun(book, skip_refused=True)
+    run.create_tables()
+    run.stage_all(locations)
+    file_id = archived_file_id(F.col("path")).alias("file_id")
+    return book.logged_files().select(file_id, "feed", "accepted", "missing_names", "n_kept")
+
+
 def clean_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop incomplete and undatable feed lines, and give the rest uniform text and types."""
     cleaned = Dataset(spark, data_dir).cleaned_lines()
@@ -147,7 +167,7 @@ def stage_feeds(spark: SparkSession, data_dir: str, *, work_dir: str | None = No
     """Append the cleaned feeds to the staging of earlier runs, and return all that is staged."""
     data = Dataset(spark, data_dir)
     book = Book(spark, work_folder(spark, work_dir)).create_tables(history=data)
-    run = BillingRun(book, uuid.uuid4().hex)
+    run = BillingRun(book)
     run.create_tables()
     run.stage_all({feed: data.raw_lines(feed) for feed in FEEDS})
     return book.staged().select("feed", *RECEIPT_FIELDS)

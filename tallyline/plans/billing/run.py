@@ -9,8 +9,10 @@ own under any scheduler.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,11 @@ class TaskNotReadyError(RuntimeError):
     """A task was started before the tasks that it depends on were done."""
 
 
+def new_run_id() -> str:
+    """A name for a run that no other has, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class BillingRun:
     """One run over a book, known across restarts by its `run_id`.
@@ -45,7 +52,7 @@ class BillingRun:
     """
 
     book: Book
-    run_id: str
+    run_id: str = field(default_factory=new_run_id)
     skip_refused: bool = False
     date_formats: Sequence[str] = ()
 

@@ -13,6 +13,9 @@ from tallyline.operators.summarizing import added_figures
 
 WEEK = 7
 
+# The age bands of open debit, each with the most days that it holds. The last has no limit.
+AGE_BANDS = {"open_0_30": 30, "open_31_60": 60, "open_61_90": 90, "open_over_90": None}
+
 
 def monthly_statements(daily: DataFrame) -> DataFrame:
     """One statement per client and month with receipts, with its opening and closing balance."""
@@ -53,3 +56,23 @@ def daily_balances(daily: DataFrame, first: date, last: date) -> DataFrame:
         F.sum("net").over(week).alias("net_7d"),
         F.sum("n").over(week).alias("stt_count_7d"),
     ).where(F.col("date") >= first)
+
+
+def aged_balances(daily: DataFrame, as_of: date) -> DataFrame:
+    """Each client's `balance` on a day, and what is open of it in each of the `AGE_BANDS`.
+
+    Credit settles the oldest debit first. What stays open is therefore the newest debit, as far
+    back as the balance reaches, and no credit has to be matched with a debit.
+    """
+    net, age = F.col("debit") - F.col("credit"), F.datediff(F.lit(as_of), "date")
+    owed = F.greatest(F.sum(net), F.lit(0))
+    bands, open_if_younger = [], F.lit(0)
+    for band, max_age in AGE_BANDS.items():
+        open_so_far = owed
+        if max_age is not None:
+            charged = F.sum(F.when((net > 0) & (age <= max_age), net).otherwise(0))
+            open_so_far = F.least(owed, charged)
+        bands.append((open_so_far - open_if_younger).alias(band))
+        open_if_younger = open_so_far
+    clients = daily.where(F.col("date") <= as_of).groupBy("client_code")
+    return clients.agg(F.sum(net).alias("balance"), *bands)

@@ -33,6 +33,13 @@ def daily_client_balance(
     return balances.daily_balances(_daily_summary(spark, data_dir), first, last)
 
 
+def receivables_aging(
+    spark: SparkSession, data_dir: str, *, as_of: date = date(2024, 1, 31)
+) -> DataFrame:
+    """Split what each client owes by its age, with credit settling the oldest debit first."""
+    return balances.aged_balances(_daily_summary(spark, data_dir), as_of)
+
+
 def billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add subtotals by day, month and client, and a grand total, to the daily report."""
     return totals.subtotals(_daily_summary(spark, data_dir))

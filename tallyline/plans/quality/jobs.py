@@ -1,5 +1,7 @@
 """Entry points for feed quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.quality import rejections, senders
@@ -7,6 +9,16 @@ from tallyline.sources.dataset import Dataset
 from tallyline.sources.storage import work_folder
 from tallyline.sources.tables import Table
 
+# Ways of writing a date that senders use by mistake. The first two catch padded ISO dates.
+SENDER_DATE_FORMATS = (
+    "yyyy-MM-dd",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyyMMdd",
+    "dd/MM/yyyy",
+    "MM/dd/yyyy",
+)
+
 
 def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every feed line and its money: dropped, superseded, overridden or billed."""
@@ -23,6 +35,13 @@ def quarantine_rejected_lines(
     return quarantine.replace(rejected).rows
 
 
+def recover_foreign_dates(
+    spark: SparkSession, data_dir: str, *, date_formats: Sequence[str] = SENDER_DATE_FORMATS
+) -> DataFrame:
+    """Propose a billing day for the lines that were dropped only for how their date is written."""
+    return rejections.redated_lines(Dataset(spark, data_dir).inspected_lines(), date_formats)
+
+
 def zeroed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines whose garbled amount became zero, and whether that zero is billed."""
     return rejections.zeroed_lines(Dataset(spark, data_dir).inspected_lines())
@@ -57,3 +76,8 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long after their billing day lines arrive, to decide how long a day stays open."""
     return senders.lag_distribution(Dataset(spark, data_dir).cleaned_lines())
+
+
+def feed_outages(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
+    """List the times when a whole feed delivered nothing, since lines may have been lost then."""
+    return senders.delivery_gaps(Dataset(spark, data_dir).raw_lines(), min_hours)

@@ -1,15 +1,18 @@
 """Following up the lines that cleaning drops or zeroes. Inputs are lines from `inspect_lines`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.dates import parse_as
 from tallyline.functions.money import exact_total
-from tallyline.functions.rows import one_row_each
-from tallyline.functions.text import is_missing
+from tallyline.functions.rows import evaluated_once, one_row_each
+from tallyline.functions.text import is_missing, strip
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept, missing_fields
 from tallyline.operators.joins import look_up
 from tallyline.operators.merging import best_row, priority_order
-from tallyline.schema import BASE, FEEDS, OVERRIDE, RAW_SCHEMA, RECEIPT_VALUES
+from tallyline.schema import BASE, FEEDS, OVERRIDE, RAW_SCHEMA, RECEIPT_FIELDS, RECEIPT_VALUES
 from tallyline.sources.storage import materialize
 
 QUARANTINE_SCHEMA = (
@@ -28,6 +31,28 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def redated_lines(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """The lines dropped only for a date that one of `date_formats` can read, cleaned and typed.
+
+    A date such as 04/05/2024 is `ambiguous`, and is read as the day nearest to the line's arrival.
+    """
+    raw_date = F.col("raw.date")
+    readings = (parse_as(strip(raw_date), pattern).cast("date") for pattern in date_formats)
+
+    def by_distance(day: Column) -> Column:
+        distance = F.abs(F.datediff(F.col("received_at").cast("date"), day))
+        return F.struct(distance.alias("distance"), day.alias("day"))
+
+    return (
+        lines.where(F.col("rejection") == BAD_DATE)
+        .withColumn("days", evaluated_once(F.array_distinct(F.array_compact(F.array(*readings)))))
+        .where(F.size("days") > 0)
+        .withColumn("date", F.array_min(F.transform("days", by_distance))["day"])
+        .withColumns({"raw_date": raw_date, "ambiguous": F.size("days") > 1})
+        .select("feed", "line_id", *RECEIPT_FIELDS, "raw_date", "ambiguous")
+    )
+
+
 def zeroed_lines(lines: DataFrame) -> DataFrame:
     """The kept lines whose amount was unreadable.
 
@@ -97,6 +122,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
     A line is dropped as ``incomplete`` or ``bad_date``, ``superseded`` within its feed,
     ``overridden`` by the other feed, or ``billed``.
     """
+    # Kept lines are grouped by receipt and dropped ones by reason, so one pass serves all outcomes.
     per_feed = []
     for feed in FEEDS:
         own = F.col("feed") == feed
@@ -110,6 +136,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 
 def _outcomes(feed: int) -> list[dict]:
+    """A feed's five result rows, as aggregates over the groups of `control_totals`."""
     lines, total, best = (F.col(f"{name}_{feed}") for name in ("lines", "total", "best"))
     competes = is_kept() & (lines > 0)
     loses = F.lit(feed == BASE) & (F.col(f"lines_{OVERRIDE}") > 0)

@@ -1,5 +1,7 @@
 """How well, how often and how late the senders deliver."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +94,24 @@ def lag_distribution(cleaned: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", share)
 
 
+def delivery_gaps(raw_lines: DataFrame, min_hours: int) -> DataFrame:
+    """Per feed, every time of more than `min_hours` between one line's arrival and the next."""
+    if min_hours < 1:
+        raise ValueError("gaps are found between hours, so min_hours must be at least 1")
+    arrival = F.col("received_at")
+    hours = raw_lines.groupBy("feed", arrival.cast("date"), F.hour(arrival)).agg(
+        F.min(arrival).alias("resumed_at"), F.max(arrival).alias("last_at")
+    )
+    # One row per hour is left, so the calendar bounds this window.
+    silent_from = F.lag("last_at").over(Window.partitionBy("feed").orderBy("last_at"))
+    gap = F.col("resumed_at") - F.col("silent_from")
+    return (
+        hours.withColumn("silent_from", silent_from)
+        .where(gap > timedelta(hours=min_hours))
+        .select("feed", "silent_from", "resumed_at", gap.cast("bigint").alias("gap_seconds"))
+    )
+
+
 def _fingerprint() -> Column:
     """Aggregate: 128 bits that stand for distinct contents and their `n_lines`, in any order."""
     # Hashing skips nulls, so which fields are null is hashed as well.

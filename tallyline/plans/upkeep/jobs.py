@@ -10,8 +10,8 @@ from tallyline.functions.dates import moment
 from tallyline.operators.merging import upsert, winners_by_priority
 from tallyline.operators.summarizing import summarize
 from tallyline.plans.billing.book import Book
-from tallyline.plans.upkeep.staging import compact, withdraw_load
-from tallyline.plans.upkeep.summaries import apply_corrections, backfill
+from tallyline.plans.upkeep.staging import compact, load_price_levels, withdraw_load
+from tallyline.plans.upkeep.summaries import apply_corrections, backfill, outdated_days
 from tallyline.schema import OVERRIDE, RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_SCHEMA
 from tallyline.sources.dataset import LEDGER_TABLE, Dataset
 from tallyline.sources.storage import work_folder
@@ -26,6 +26,13 @@ def compact_staging(
     return compact(book).select("feed", *RECEIPT_FIELDS, "seq", "staged_at", "rows_removed")
 
 
+def detect_faulty_loads(
+    spark: SparkSession, data_dir: str, *, max_factor: float = 5.0
+) -> DataFrame:
+    """Spot the nightly loads whose amounts are all far off, as candidates for a rollback."""
+    return load_price_levels(Dataset(spark, data_dir).staged(), max_factor)
+
+
 def roll_back_run(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +65,19 @@ def incremental_summary_refresh(
     return apply_corrections(ledger, summary, data.cleaned_lines(OVERRIDE), Load(uuid.uuid4().hex))
 
 
+def stale_billing_days(
+    spark: SparkSession, data_dir: str, *, published_at: datetime = datetime(2024, 3, 1)
+) -> DataFrame:
+    """List the days of a published summary that later runs have changed, and that need a backfill.
+
+    The summary is that of the rows staged before `published_at`, and covers the days before it.
+    """
+    staged = Dataset(spark, data_dir).staged()
+    current = summarize(winners_by_priority(staged, "seq"))
+    days = outdated_days(_summary_before(staged, published_at), current)
+    return days.where(F.col("date") < published_at.date())
+
+
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -74,11 +94,15 @@ def backfill_date_range(
     staged = Dataset(spark, data_dir).staged()
     location = f"{work_folder(spark, work_dir)}/summary-by-date"
     summary = Table(spark, location, SUMMARY_SCHEMA, partition_by=F.col("date")).create()
-    earlier = staged.where(F.col("staged_at") < moment(published_at))
-    summary.replace(summarize(winners_by_priority(earlier, "seq")), Load("first-build"))
+    summary.replace(_summary_before(staged, published_at), Load("first-build"))
     backfill(summary, staged, first, last, "seq")
     return summary.read()
 
 
+def _summary_before(staged: DataFrame, published_at: datetime) -> DataFrame:
+    earlier = staged.where(F.col("staged_at") < moment(published_at))
+    return summarize(winners_by_priority(earlier, "seq"))
+
+
 def _ledger_copy(data: Dataset, folder: str) -> Table:
     return Table(data.spark, f"{folder}/ledger", RECEIPT_SCHEMA).create(data.path(LEDGER_TABLE))

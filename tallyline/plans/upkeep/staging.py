@@ -1,9 +1,9 @@
-"""Shrinking staging, and taking a faulty load back out of it."""
+"""Shrinking staging, and finding a faulty load and taking it back out."""
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.merging import best_row, priority_order, union_feeds, versions_of_receipts
@@ -16,13 +16,28 @@ from tallyline.sources.tables import Table
 def compact(book: Book) -> DataFrame:
     """Keep only each receipt's current row in each feed's staging table.
 
-    Merging gives the same result afterwards. Returns the rows that stay, with their `feed` and the
-    number of `rows_removed` for their receipt.
+    Merging gives the same result afterwards, but a withdrawal can no longer restore the removed
+    versions. Returns the rows that stay, with their `feed` and their receipt's `rows_removed`.
     """
     kept = side_by_side(book.spark, *(partial(_compact_table, t) for t in book.staging.values()))
     return union_feeds(dict(zip(book.staging, kept)))
 
 
+def load_price_levels(staged: DataFrame, max_factor: float) -> DataFrame:
+    """Per feed and day of staging, its `typical_amount` against the `usual_amount` of all days.
+
+    A load is `suspect` if the two are more than `max_factor` apart. Typical is the geometric mean
+    of the non-zero amounts' sizes, which a few huge receipts hardly move, and usual its median.
+    """
+    loads = staged.groupBy("feed", F.col("staged_at").cast("date").alias("staged_on")).agg(
+        F.count("*").alias("n_rows"), F.exp(F.avg(F.log(F.abs("amount")))).alias("typical_amount")
+    )
+    # One row per day is left, so the calendar bounds this window.
+    usual = F.median("typical_amount").over(Window.partitionBy("feed"))
+    in_line = (F.col("typical_amount") / F.col("usual_amount")).between(1 / max_factor, max_factor)
+    return loads.withColumn("usual_amount", usual).withColumn("suspect", in_line.eqNullSafe(False))
+
+
 def withdraw_load(book: Book, feed: int, staged_on: date) -> DataFrame:
     """Remove what a feed staged on one day and rebuild the merged and summary tables.
 

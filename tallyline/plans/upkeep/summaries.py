@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.rows import one_row_each
 from tallyline.operators.joins import look_up
 from tallyline.operators.merging import upsert, winners_where
-from tallyline.operators.summarizing import summarize
-from tallyline.schema import SUMMARY_KEYS
+from tallyline.operators.summarizing import added_figures, summarize
+from tallyline.schema import SUMMARY_FIGURES, SUMMARY_KEYS
 from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load, Table
 
@@ -38,6 +38,17 @@ def apply_corrections(
     return summary.replace(rows, load, notes=["touched"]).rows
 
 
+def outdated_days(published: DataFrame, current: DataFrame) -> DataFrame:
+    """The days on which two summaries differ, with the `n_clients` affected and the net changes."""
+    taken_back = published.withColumns({figure: -F.col(figure) for figure in SUMMARY_FIGURES})
+    changes = current.unionByName(taken_back).groupBy(*SUMMARY_KEYS).agg(*added_figures())
+    changed = changes.where("stt_count != 0 or debit != 0 or credit != 0")
+    return changed.groupBy("date").agg(
+        F.count("*").alias("n_clients"),
+        *(F.sum(figure).alias(f"{figure}_change") for figure in SUMMARY_FIGURES),
+    )
+
+
 def backfill(summary: Table, staged: DataFrame, first: date, last: date, *arrival: str) -> int:
     """Rebuild the days `first` to `last` of a summary stored by date; returns the rows written.
 

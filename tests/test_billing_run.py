@@ -121,6 +121,36 @@ def test_the_command_line_starts_tasks_one_by_one(spark, book, feeds, report, ca
     assert csv_lines(report) == REPORT
 
 
+def test_sql_over_a_book_takes_parameters_as_values(book, feeds, report):
+    BillingRun(book).run_all(feeds, str(report))
+    credit = "SELECT sum(amount) FROM stt_merged WHERE client_code = ? AND client_type = ?"
+    assert rows_of(book.sql(credit, ["ACME", "V"])) == [(65,)]
+    assert rows_of(book.sql(credit, ["x' OR 'a' = 'a", "V"])) == [(None,)]
+    receipts = "SELECT stt_count FROM billing_summary WHERE date = :day"
+    assert rows_of(book.sql(receipts, {"day": "2026-05-06"})) == [(2,)]
+
+
+def test_the_command_line_keeps_up_a_book(spark, book, feeds, report, tmp_path, capsys):
+    def run(command, *arguments):
+        main([command, "--book", book.folder, *arguments], spark)
+        return capsys.readouterr().out
+
+    for feed, text in {"1": BASE_CSV, "2": OVERRIDE_CSV}.items():
+        (tmp_path / feed).mkdir()
+        for name in ("sent.csv", "sent again.csv"):
+            (tmp_path / feed / name).write_text(text, encoding="utf-8")
+        run("watch", feed, str(tmp_path / feed))
+    assert json.loads(run("compact")) == {"staged_rows": 7}
+    assert len(run("retired").splitlines()) == 2
+    run("rebuild", "--report", str(report))
+    assert csv_lines(report) == REPORT
+    assert "S-14" in run("sql", "SELECT stt FROM stt2_raw WHERE client_code = ?", "BOLT")
+
+    staged_on = book.staging[2].read().first().staged_at.date()
+    assert "restored" in run("withdraw", "2", str(staged_on))
+    assert {row.feed for row in book.merged.read().collect()} == {1}
+
+
 def test_the_command_line_passes_parameters_to_a_job(spark, small_dir, tmp_path):
     output = str(tmp_path / "balances")
     period = ["--first", "2024-01-30", "--last", "2024-01-31"]
