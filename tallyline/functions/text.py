@@ -46,7 +46,10 @@ def null_if_missing(column: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces `trim` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all values start and end with visible ASCII, which is cheaper to see than to trim.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

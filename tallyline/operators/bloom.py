@@ -6,7 +6,6 @@ probing it one join.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, result: str) -> DataFrame:
-    """Add the column `result`: true for every key in the filter, and false for nearly all others."""
+    """Add the column `result`: true for every key in the filter, false for nearly all others."""
     any_word = bloom_filter.select("n_words").first()
     placed = rows.withColumn("word", _word(key, any_word.n_words if any_word else 1))
     found = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
@@ -41,6 +40,10 @@ def _word(key: str, n_words: int) -> Column:
 
 
 def _bits(key: str) -> Column:
+    """The key's word with its bits set. Six bits of one hash choose the place of each."""
     hashed, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    bits = F.lit(0).cast("bigint")
+    for n in range(BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    return bits

@@ -40,8 +40,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("peer").alias("m"))
-    return degrees.where((F.col("m") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    n_peers, lowest = F.count("*").alias("n_peers"), F.min("peer").alias("lowest")
+    nodes = _both_ways(edges).groupBy("node").agg(n_peers, lowest)
+    return nodes.where("lowest < node and n_peers > 1").isEmpty()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame, text: str, keys: Sequence[
     """
     sides = {"left": _with_frames(left, text, keys), "right": _with_frames(right, text, keys)}
     left_frames, right_frames = (framed.select("frame").distinct() for framed in sides.values())
-    shared = materialize(left_frames.join(right_frames, "frame"))
+    # Spark's size estimates overlook what an explode adds, so neither join may be a broadcast.
+    shared = materialize(left_frames.join(right_frames.hint("merge"), "frame"))
     left_variants, right_variants = (
         _with_deletions(look_up(framed, shared, ["frame"], "left_semi"), text).toDF(name, "variant")
         for name, framed in sides.items()
@@ -37,12 +38,12 @@ def one_edit_apart(left: DataFrame, right: DataFrame, text: str, keys: Sequence[
     one, other = F.col("left"), F.col("right")
     same_keys = F.struct(*(one[key] for key in keys)) == F.struct(*(other[key] for key in keys))
     one_edit = F.levenshtein(one[text], other[text], 1) == 1
-    candidates = left_variants.join(right_variants, "variant")
+    candidates = left_variants.join(right_variants.hint("merge"), "variant")
     return candidates.where(same_keys & one_edit).select("left", "right").distinct()
 
 
 def _with_frames(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Each `row` once per `frame`: a hash of its keys, `n_front` first and `n_back` last letters."""
+    """Each `row` once per `frame`: a hash of its keys and of both ends of its text."""
     whole, width, part = F.col(text), F.col("width"), F.col("part")
     # The width of a part follows from the shorter text, which may be this one or its partner.
     widths = F.array_distinct(F.array(_width(F.length(whole)), _width(F.length(whole) - 1)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_of
 from tallyline.functions.money import exact_total, has_side, is_credit, is_debit, whole_units
 from tallyline.functions.rows import one_row_each
+from tallyline.operators.joins import look_up
 from tallyline.operators.summarizing import added_figures
 from tallyline.schema import SUMMARY_FIGURES, SUMMARY_KEYS
 
@@ -36,20 +37,20 @@ def largest_clients(daily: DataFrame, places: int) -> DataFrame:
     sums = competing.groupBy("month", "side").agg(F.sum("total").alias("all_clients"))
     # Spark applies the limit on `place` in every task, before it brings a month together.
     ranking = Window.partitionBy("month", "side").orderBy(F.desc("total"), "client_code")
-    top = competing.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = competing.withColumn("place", F.row_number().over(ranking))
+    top = look_up(ranked.where(F.col("place") <= places), sums, ["month", "side"])
     share = (F.col("total") / F.col("all_clients")).alias("share")
-    return top.join(sums, ["month", "side"]).select(
-        "month", "side", "place", "client_code", "total", share
-    )
+    return top.select("month", "side", "place", "client_code", "total", share)
 
 
 def debit_movement(daily: DataFrame) -> DataFrame:
     """Each month's change in debit, split by clients gained, lost, grown and shrunk."""
     month, debit, previous = month_of("date"), F.col("debit"), F.col("previous_debit")
-    own_month = {"month": month, "previous_debit": 0, "debit": debit, "billed": True}
-    next_month = {"month": F.add_months(month, 1), "previous_debit": debit, "debit": 0}
+    # A day's debit counts in its own month, and as the previous debit of the month after.
+    in_month = dict(month=month, previous_debit=0, debit=debit, billed=True)
+    in_next = dict(month=F.add_months(month, 1), previous_debit=debit, debit=0, billed=False)
     clients = (
-        daily.select("client_code", one_row_each([own_month, next_month | {"billed": False}]))
+        daily.select("client_code", one_row_each([in_month, in_next]))
         .groupBy("month", "client_code")
         .agg(
             F.sum(previous).alias("previous_debit"),

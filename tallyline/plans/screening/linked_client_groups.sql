@@ -15,5 +15,7 @@ WITH RECURSIVE moves AS (
     FROM moves JOIN members ON a = client_code
     GROUP BY group_code
 )
-SELECT client_code, group_code, count(*) OVER (PARTITION BY group_code) AS group_size, moved_receipts
+SELECT client_code, group_code,
+    count(*) OVER (PARTITION BY group_code) AS group_size,
+    moved_receipts
 FROM members JOIN moved USING (group_code)

@@ -48,8 +48,12 @@ def overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("source", "merge_group")
         .agg(F.theta_sketch_agg(_hashed("stt"), THETA_BITS).alias("sketch"))
     )
-    sketch_of = {name: F.when(F.col("source") == name, F.col("sketch")) for name in sources}
-    sketches = partial.agg(*(F.theta_union_agg(s, THETA_BITS).alias(n) for n, s in sketch_of.items()))
+
+    def sketch_of(name: str) -> Column:
+        own = F.when(F.col("source") == name, F.col("sketch"))
+        return F.theta_union_agg(own, THETA_BITS).alias(name)
+
+    sketches = partial.agg(*map(sketch_of, sources))
     return sketches.select(
         one_row_each(
             {
@@ -66,7 +70,7 @@ def overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def frequent_values(lines: DataFrame, fields: Sequence[str], min_share: float) -> DataFrame:
-    """Per field, every value in at least `min_share` of the lines and none in under half of that."""
+    """Per field, all values in at least `min_share` of the lines, and none in under half that."""
     # A frequent-items sketch of m counters is off by at most 3.5 / m of the lines. That stays
     # within a quarter of `min_share`, on either side of the cut at three quarters.
     counters, listed = F.lit(round(16 / min_share)), F.lit(round(2 / min_share))

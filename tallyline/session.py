@@ -12,23 +12,36 @@ SETTINGS = {
     # Joins on a dominant client or a placeholder receipt number are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Deliveries are mostly small. By default a task would take 32 of them at most, and looking up a
-    # list of files would take a task for each.
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python line of every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# Deliveries are mostly small. Left to itself, Spark would give a task 32 of them at most, and
+# would start one task per file to look up a list of files.
+SMALL_FILE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallyline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, SMALL_FILE_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_running_total
 from tallyline.schema import REPORT_LABELS, SUMMARY_FIGURES, SUMMARY_KEYS, SUMMARY_SCHEMA
-from tallyline.sources.storage import listed_names
+from tallyline.sources.storage import listed_names, literal_glob
 
-# Quotes are doubled, and text is neither trimmed nor quoted when empty.
+# Quotes are doubled, no other character escapes, and text is neither trimmed nor quoted when empty.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -66,7 +67,7 @@ def read_numbered_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
+    return reader.schema(schema).csv(literal_glob(folder))
 
 
 def _require_export_folder(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:

@@ -5,13 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.session import SMALL_FILE_DEFAULTS, set_defaults
 from tallyline.sources.tables import Load, Table
 
 # Applied to a stream unless the session has a value of its own.
 STREAM_DEFAULTS = {
+    **SMALL_FILE_DEFAULTS,
     # Without watermarks state only grows, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,8 +22,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its share of a dominant client's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # The files of a batch are looked up by a few tasks instead of by one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -88,11 +87,9 @@ class StreamJob(ABC):
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply `STREAM_DEFAULTS` within a block. A stream started there keeps a copy of them."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
+    applied = set_defaults(spark, STREAM_DEFAULTS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

@@ -21,10 +21,12 @@ AMOUNTS += ["123456789012345.000001", "123456789012345.000002", "123456789012345
 MISSING = [None, "", "NA", "null", "#N/A N/A"]
 PADDING = [" ", "\t", "\xa0", "\u3000", "\u2028", "\x85", "\u200b", "\n"]
 ODD_DATES = ["2024-02-30", "2024-04-01 24:00:00", "2024-04-01 23:59:60", "2024-4-1", "2024-04-01\n"]
-ODD_DATES += ["1677-12-31", "1678-01-01", "2261-12-31 23:59:59", "2262-01-01", "2024-04-01T10:00:00"]
-ODD_DATES += ["2024-03-10 02:30:00", "２０２４-04-01", "0000-01-01", " ", "1970-01-01"]
-ODD_AMOUNTS = ["1,000", "12d", "inf", "1e40", "1e22", "0e50", "1e-999999999", " 5. ", "+.5", "-", "."]
-ODD_AMOUNTS += ["1.25E+2", "0.0000005", "-0.0000005", "0.00000049", "\xa07", "１２", "1e", "\v8\f"]
+ODD_DATES += ["1677-12-31", "1678-01-01", "2261-12-31 23:59:59", "2262-01-01"]
+ODD_DATES += ["2024-04-01T10:00:00", "2024-03-10 02:30:00", "２０２４-04-01"]
+ODD_DATES += ["0000-01-01", " ", "1970-01-01"]
+ODD_AMOUNTS = ["1,000", "12d", "inf", "1e40", "1e22", "0e50", "1e-999999999"]
+ODD_AMOUNTS += [" 5. ", "+.5", "-", ".", "1.25E+2", "0.0000005", "-0.0000005", "0.00000049"]
+ODD_AMOUNTS += ["\xa07", "１２", "1e", "\v8\f"]
 
 LEDGER_DAYS = [date(2023, 11, 20) + timedelta(n) for n in range(75)]
 LEDGER_DAYS += [date(1970, 1, 1), date(2023, 8, 31), date(2024, 4, 1)]
@@ -63,13 +65,17 @@ def awkward_csv(random: Random, header: list[str], n_records: int) -> str:
     for _ in range(n_records):
         line = _raw_line(random)
         names = (name.strip().lower().replace(" ", "_") for name in header)
-        fields = [line.pop(name, None) or "" if name != "number" else _number(random) for name in names]
+        fields = [
+            _number(random) if name == "number" else line.pop(name, None) or "" for name in names
+        ]
         length = random.choices([len(fields), len(fields) + 2, 3, 1], [20, 1, 1, 1])[0]
         records.append([*fields, "surplus", ""][:length])
 
     def written(field: str) -> str:
         must_quote = any(special in field for special in ',"\r\n')
-        return '"' + field.replace('"', '""') + '"' if must_quote or random.random() < 0.1 else field
+        if must_quote or random.random() < 0.1:
+            return '"' + field.replace('"', '""') + '"'
+        return field
 
     text = random.choice(["", "\ufeff"])
     for record in records:
@@ -145,5 +151,6 @@ def _ledger(random: Random) -> list[dict]:
     rows = [_receipt(random, LEDGER_DAYS) | {"stt": stt} for stt in numbers]
     for n in range(120):
         steady = {"stt": f"S{n}", "client_code": f" S{n % 6} ", "amount": Decimal(n % 7) / 10 + 100}
-        rows.append(_receipt(random, LEDGER_DAYS) | steady | ({"client_type": "V"} if n > 20 else {}))
+        side = {"client_type": "V"} if n > 20 else {}
+        rows.append(_receipt(random, LEDGER_DAYS) | steady | side)
     return rows

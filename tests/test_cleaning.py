@@ -21,7 +21,7 @@ def inspect(spark, field, values, date_formats=()):
 
 
 def test_headers_are_normalised_and_number_stands_for_stt(spark):
-    sent = frame(spark, [tuple("abcdef")], "a string, b string, c string, d string, e string, f string")
+    sent = spark.sql("select 'a', 'b', 'c', 'd', 'e', 'f'")
     sent = sent.toDF(" Number ", "DATE", "Client Code", "Amount\t", "Client Type", "Depot No.")
     conformed = conform_columns(sent)
     assert conformed.columns == ["stt", "date", "client_code", "amount", "client_type", "depot_no."]
@@ -75,7 +75,8 @@ def test_dates_must_be_real_moments_in_iso_form(spark):
 
 
 def test_other_date_formats_can_be_allowed(spark):
-    sent = ["05/01/2024", "10.03.2024 02:30", "2024-01-06", "31/02/2024", "05/01/2024 x", "5/1/2024"]
+    sent = ["05/01/2024", "10.03.2024 02:30", "2024-01-06"]
+    sent += ["31/02/2024", "05/01/2024 x", "5/1/2024"]
     lines = inspect(spark, "date", sent, ["dd/MM/yyyy", "dd.MM.yyyy HH:mm"])
     moments = [datetime(2024, 1, 5), datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 6)]
     assert [line.billed_at for line in lines] == [*moments, None, None, None]
@@ -91,7 +92,8 @@ def test_readable_amounts_are_rounded_to_six_places(spark):
 
 
 def test_unreadable_amounts_become_zero_and_keep_their_line(spark):
-    sent = ["1,000", "12d", "inf", "1e22", "1e99999999999", "(5)", "\xa05", "１２", " ", "1_0", "0x1F"]
+    sent = ["1,000", "12d", "inf", "1e22", "1e99999999999", "(5)"]
+    sent += ["\xa05", "１２", " ", "1_0", "0x1F"]
     lines = inspect(spark, "amount", sent)
     assert {(line.amount, line.zeroed, line.rejection) for line in lines} == {(0, True, None)}
 

@@ -2,14 +2,15 @@
 
 import csv
 from datetime import date
+from itertools import product
 
 import pytest
 
 from tallyline.plans.billing.jobs import billing_recency_report, export_report
 from tallyline.plans.finance.jobs import monthly_client_statements
 from tallyline.schema import SUMMARY_SCHEMA
-from tallyline.sources.exports import write_report
-from tests.support import assert_matches_sql, csv_lines, frame, settings
+from tallyline.sources.exports import read_csv, write_csv, write_report
+from tests.support import assert_matches_sql, assert_same_rows, csv_lines, frame, rows_of, settings
 
 REPORT_HEADER = "date,client_code,STT Count,Debit,Credit"
 DAY = date(2025, 1, 2)
@@ -26,6 +27,21 @@ def test_the_report_is_labelled_sorted_by_code_point_and_minimally_quoted(spark,
     ]
 
 
+def test_any_short_text_of_special_characters_survives_an_export(spark, tmp_path):
+    letters = ["a", ",", '"', "\n", "\r", " ", "\\", "#", "\ufeff", "\x00"]
+    texts = ["".join(word) for length in range(4) for word in product(letters, repeat=length)]
+    rows, schema = [(text, text) for text in texts], "first string, last string"
+    folder = tmp_path / "export [1]"
+    write_csv(frame(spark, rows, schema), str(folder))
+    assert_same_rows(rows_of(read_csv(spark, str(folder), schema)), rows)
+
+    records = []
+    for part in folder.glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as file:
+            records += list(csv.reader(file))[1:]
+    assert_same_rows(map(tuple, records), rows)
+
+
 def test_an_empty_summary_replaces_the_report_with_its_header(spark, tmp_path):
     summary = frame(spark, [(DAY, "K", 1, 2, 3)], SUMMARY_SCHEMA)
     write_report(summary, str(tmp_path))

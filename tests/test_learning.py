@@ -56,9 +56,8 @@ def test_suggested_types_are_as_good_as_each_clients_commoner_type(spark, medium
 
 def test_estimated_amounts_beat_each_clients_geometric_mean(spark, medium_dir):
     result = jobs.estimate_missing_amount(spark, medium_dir)
-    train, test = scored_lines(
-        result, medium_dir, "amount > 0", "missing_fields = ['amount'] OR rejection IS NULL AND zeroed"
-    )
+    broken = "missing_fields = ['amount'] OR rejection IS NULL AND zeroed"
+    train, test = scored_lines(result, medium_dir, "amount > 0", broken)
     logs, truth = np.log(train.amount), np.log(test.amount)
     baseline = test.client_code.map(logs.groupby(train.client_code).mean()).fillna(logs.mean())
     assert (np.log(test.estimate) - truth).abs().mean() < (baseline - truth).abs().mean()
@@ -78,11 +77,13 @@ def test_correction_risk_ranks_better_than_each_clients_rate(spark, medium_dir):
     rates = train.groupby("client_code").overridden.mean()
     baseline = test.client_code.map(rates).fillna(train.overridden.mean())
     assert test.risk.between(0, 1).all()
-    assert area_under_curve(test.overridden, test.risk) > area_under_curve(test.overridden, baseline)
+    labels = test.overridden
+    assert area_under_curve(labels, test.risk) > area_under_curve(labels, baseline)
 
 
 def test_forecasts_beat_repeating_the_last_week(spark, medium_dir):
-    daily = {row[:2]: row[2:] for row in query(medium_dir, expected_sql("billing_summary")).fetchall()}
+    summary = query(medium_dir, expected_sql("billing_summary")).fetchall()
+    daily = {row[:2]: row[2:] for row in summary}
     first = date(2024, 1, 18)
     active = {client for day, client in daily if first - timedelta(28) <= day < first}
     rows = rows_of(jobs.forecast_client_billing(spark, medium_dir))
@@ -160,7 +161,8 @@ def test_overrides_of_scored_receipts_do_not_affect_risks(spark, small_dir):
     staged = Dataset(spark, small_dir).staged()
     risks = rows_of(correction_risk(staged, date(2024, 3, 1)).select("stt", "risk"))
     altered = staged.where((F.col("feed") == 1) | ~F.col("stt").isin([stt for stt, _ in risks]))
-    assert_same_rows(rows_of(correction_risk(altered, date(2024, 3, 1)).select("stt", "risk")), risks)
+    blind_risks = rows_of(correction_risk(altered, date(2024, 3, 1)).select("stt", "risk"))
+    assert_same_rows(blind_risks, risks)
 
 
 def test_later_receipts_do_not_affect_forecasts(spark, small_dir):

@@ -70,9 +70,10 @@ def test_stops_and_shuffled_batches_lose_and_double_nothing(
     catch_up()
     for portion, published in ((1, False), (2, True)):
         deliver(awkward_dir, tmp_path / "data", portion)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             stop_at(patch, LAST_TABLES[name], published=published)
-            catch_up()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up()
         result = catch_up()
     assert_matches_sql(result, name, awkward_dir)
 
@@ -136,7 +137,8 @@ def test_a_missing_feed_is_an_error(spark, tmp_path):
 
 def test_compaction_keeps_the_rows_in_force(spark, tmp_path):
     schema = "key string, rank int, note string"
-    keyed = KeyedTable(Table(spark, str(tmp_path), schema).create(), ["key"], ["rank"], max_appends=2)
+    versions = Table(spark, str(tmp_path), schema).create()
+    keyed = KeyedTable(versions, ["key"], ["rank"], max_appends=2)
     batches = [[("a", 2, "best")], [("a", 1, "late"), ("b", 1, "old")], [("b", 5, "new")]]
     for number, batch in enumerate(batches):
         keyed.upsert(frame(spark, batch, schema), Load("test", number))
