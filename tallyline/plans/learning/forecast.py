@@ -1,13 +1,13 @@
 """Forecasts of each client's daily billing figures.
 
 The count is the product of the client's recent level, its weekly rhythm and the chance that it is
-still a client. Debit and credit are that count times the median amount per receipt, which a unit
-slip in the history cannot move.
+still a client. Debit and credit are that count times the median amount per receipt. Neither a unit
+slip nor a backlog booked on one day carries over from the history into a forecast.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.summarizing import summarize
@@ -17,6 +17,9 @@ HISTORY_DAYS = 84
 ACTIVE_DAYS = 28
 HALF_LIFE_DAYS = 21
 
+# A day with over this many times the receipts of its client's third-busiest day is a one-off.
+MAX_PEAK = 1.5
+
 # Receipts added to every weekday, which flattens the rhythm of clients with few of their own.
 RHYTHM_SMOOTHING = 4
 
@@ -33,7 +36,7 @@ def forecast_clients(receipts: DataFrame, first: date, n_days: int) -> DataFrame
     last = first + timedelta(days=n_days - 1)
     day = F.col("date")
     history = receipts.where((day >= first - timedelta(days=HISTORY_DAYS)) & (day < first))
-    clients = _fit_clients(summarize(history), first)
+    clients = _fit_clients(_with_regular_count(summarize(history)), first)
 
     count = F.col("level") * F.col("rhythm")[F.weekday(day)] * F.col("still_a_client")
     forecasts = clients.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -50,9 +53,17 @@ def forecast_clients(receipts: DataFrame, first: date, n_days: int) -> DataFrame
     )
 
 
+def _with_regular_count(daily: DataFrame) -> DataFrame:
+    """Add `regular_count`: the day's receipts, less what looks like a one-off."""
+    busiest_first = Window.partitionBy("client_code").orderBy(F.desc("stt_count"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    third_busiest = F.coalesce(F.nth_value("stt_count", 3).over(all_days), F.lit(1))
+    return daily.withColumn("regular_count", F.least("stt_count", F.ceil(MAX_PEAK * third_busiest)))
+
+
 def _fit_clients(daily: DataFrame, first: date) -> DataFrame:
     """One row per active client. Each aggregates at most `HISTORY_DAYS` rows."""
-    count, age = F.col("stt_count"), F.datediff(F.lit(first), "date") - 1
+    count, age = F.col("regular_count"), F.datediff(F.lit(first), "date") - 1
     total, silent_days = F.sum(count), F.min(age)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
 
@@ -70,8 +81,8 @@ def _fit_clients(daily: DataFrame, first: date) -> DataFrame:
         (F.sum(count * F.pow(decay, age)) / weighted_days).alias("level"),
         F.array(*map(weekday_factor, range(7))).alias("rhythm"),
         (merely_quiet / (merely_quiet + DAILY_CHURN * silent_days)).alias("still_a_client"),
-        F.percentile(F.col("debit") / count, 0.5, count).alias("debit_each"),
-        F.percentile(F.col("credit") / count, 0.5, count).alias("credit_each"),
+        F.percentile(F.col("debit") / F.col("stt_count"), 0.5, count).alias("debit_each"),
+        F.percentile(F.col("credit") / F.col("stt_count"), 0.5, count).alias("credit_each"),
         silent_days.alias("silent_days"),
     )
     return clients.where(F.col("silent_days") < ACTIVE_DAYS)

@@ -15,7 +15,7 @@ from tallyline.plans.learning.forecast import forecast_clients
 from tallyline.plans.learning.repairs import estimate_amounts, suggest_types
 from tallyline.plans.learning.segments import FEATURES
 from tallyline.sources.dataset import Dataset
-from tests.support import assert_same_rows, query, receipt, rows_of, write_tables
+from tests.support import assert_same_rows, frame, query, receipt, rows_of, write_tables
 
 TRAIN_UNTIL = datetime(2024, 5, 15)
 MODELS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
@@ -104,6 +104,16 @@ def test_forecasts_beat_repeating_the_last_week(spark, medium_dir):
     assert (errors(np.array([row[2:5] for row in rows])) < errors(baseline)).all()
 
 
+def test_a_backlog_booked_on_one_day_hardly_moves_a_forecast(spark):
+    first = date(2025, 4, 1)
+    days = [str(first - timedelta(n)) for n in range(1, 85)]
+    ledger = [receipt(f"{day} {n}", day, "K", "C", 100) for day in days for n in range(10)]
+    ledger += [receipt(f"backlog {n}", days[9], "K", "V", 7) for n in range(2000)]
+    for row in forecast_clients(frame(spark, ledger), first, 7).collect():
+        figures = (row.forecast_count, row.forecast_debit, row.forecast_credit)
+        assert figures == pytest.approx((10, 1000, 0), rel=0.1)
+
+
 def test_segments_are_compact_and_hold_their_nearest_clients(spark, medium_dir):
     result = jobs.segment_clients(spark, medium_dir)
     profiles = """
