@@ -10,8 +10,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import look_up
-
 FILTER_SCHEMA = "word bigint, bits bigint, n_words bigint"
 
 # With these, about one absent key in 600 is taken for a present one.
@@ -27,11 +25,14 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, result: str) -> DataFrame:
-    """Add the column `result`: true for every key in the filter, false for nearly all others."""
+    """Add the column `result`: true for every key in the filter, false for nearly all others.
+
+    Distinct keys spread evenly over the words, so `rows` should not repeat one many times.
+    """
     any_word = bloom_filter.select("n_words").first()
     placed = rows.withColumn("word", _word(key, any_word.n_words if any_word else 1))
     found = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
-    joined = look_up(placed, bloom_filter.select("word", "bits"), ["word"], "left")
+    joined = placed.join(bloom_filter.select("word", "bits"), "word", "left")
     return joined.select(*rows.columns, found.alias(result))
 
 

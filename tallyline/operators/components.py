@@ -8,33 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import one_row_each
-from tallyline.operators.joins import look_up
-from tallyline.sources.storage import materialize
+from tallyline.operators.joins import fits_broadcast, look_up
+from tallyline.storage import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` linked to another, with its `root`: the lowest node that it is connected to."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
     edges = edges.where(F.col("node") != F.col("peer"))
+    few_nodes = fits_broadcast(_both_ways(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _large_star(edges, few_nodes)
+        # A salted join reads its inputs several times.
+        edges = materialize(_small_star(edges if few_nodes else materialize(edges), few_nodes))
     members = _both_ways(edges).select("node", F.least("node", "peer").alias("root"))
     return members.distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, few_nodes: bool) -> DataFrame:
     """Point each node's higher neighbours at the lowest node of its neighbourhood."""
     neighbours = _both_ways(edges)
     lowest = neighbours.groupBy("node").agg(F.min(F.least("node", "peer")).alias("lowest"))
-    higher = look_up(neighbours.where(F.col("peer") > F.col("node")), lowest, ["node"])
+    higher = look_up(neighbours.where("peer > node"), lowest, ["node"], known_small=few_nodes)
     return higher.select(F.col("peer").alias("node"), F.col("lowest").alias("peer")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, few_nodes: bool) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("peer").alias("lowest"))
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
-    joined = look_up(edges, lowest, ["node"])
+    joined = look_up(edges, lowest, ["node"], known_small=few_nodes)
     return joined.select(moved.alias("node"), F.col("lowest").alias("peer")).distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import look_up
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -1,22 +1,81 @@
-"""Joining many rows to one row per key when a single key may hold much of the data."""
+"""Joining many rows to one row per key when a single key may hold much of the data.
+
+The table of keys is measured before it is joined, so it should be stored or cheap to compute.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.storage import materialize
+
+# The session setting for the largest table that is broadcast, in bytes of memory, and its default.
+BROADCAST_SETTING = "spark.tallyline.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# The commonest keys in a sample of the rows are salted. Any other holds under 1% of the rows, and
+# is left to adaptive execution.
+N_SALTED_KEYS = 100
+SAMPLE_FRACTION = 0.01
+
+# What a broadcast row takes besides its text.
+_BYTES_PER_ROW = 48
+_BYTES_PER_COLUMN = 16
+
 
 def look_up(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    known_small: bool = False,
 ) -> DataFrame:
     """Join `rows` to `per_key`, which has one row per key, without a hot key filling one task.
 
-    Spark broadcasts `per_key` if it measures small enough. Beyond that size adaptive execution
-    splits the oversized partitions of `rows`, but it declines to when a join shares its
-    partitioning with an aggregation before or after it, which is the usual case for per-key
-    statistics. Joining on the keys packed into a struct gives the join a partitioning of its own,
-    so the split always applies.
+    A small `per_key` is broadcast. Otherwise the rows of the commonest keys are spread over all
+    tasks by a hash of their columns, and only those keys' rows of `per_key` are copied.
+
+    A loop whose tables only shrink can measure once, and pass the outcome as `known_small`.
     """
-    packed = F.struct(*keys)
-    table = per_key.withColumn("_key", packed).drop(*keys)
-    return rows.join(table, packed == F.col("_key"), how).drop("_key")
+    keys = list(keys)
+    if known_small or fits_broadcast(per_key):
+        joined = rows.join(F.broadcast(per_key), keys, how)
+    else:
+        joined = _salted_join(rows, per_key, keys, how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose key is in `wanted`: a short cut before an aggregation by that key.
+
+    If `wanted` is small enough to broadcast, the other rows are dropped as they are read. If not,
+    all rows stay, because shuffling them for the filter would cost more than the aggregation.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows and text, as they would lie in memory, may be broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    texts = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    row_bytes = F.octet_length(texts) + _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    # Stored, so that both sides and any repeated task see the same choice.
+    commonest = materialize(counts.orderBy(F.desc("count")).limit(N_SALTED_KEYS))
+    hot = F.broadcast(commonest.select(*keys, F.lit(n_tasks).alias("_n_salts")))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", one_salt).drop("_n_salts")
+    copies = per_key.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_n_salts")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import narrow_to
 from tallyline.schema import BASE, OVERRIDE, RECEIPT_VALUES
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 
 def union_feeds(feeds: Mapping[int, DataFrame]) -> DataFrame:
@@ -76,13 +76,8 @@ def winners_by_recency(rows: DataFrame, *arrival: str, extra: Sequence[str] = ()
 
 
 def versions_of_receipts(rows: DataFrame, condition: Column) -> DataFrame:
-    """All rows of the receipts that have at least one row where `condition` holds.
-
-    The receipt numbers are stored first. When they measure small, Spark broadcasts them and the
-    rest of `rows` is never shuffled.
-    """
-    numbers = materialize(rows.where(condition).select("stt").distinct())
-    return look_up(rows, numbers, ["stt"], "left_semi")
+    """All rows of at least those receipts that have a row where `condition` holds."""
+    return narrow_to(rows, materialize(rows.where(condition).select("stt").distinct()))
 
 
 def winners_where(rows: DataFrame, condition: Column, *arrival: str) -> DataFrame:

@@ -30,8 +30,8 @@ from tallyline.sources.exports import (
     write_csv,
     write_report,
 )
-from tallyline.sources.storage import materialize, scratch_folder, work_folder
 from tallyline.sources.tables import Table
+from tallyline.storage import materialize, scratch_folder, work_folder
 
 log = logging.getLogger(__name__)
 

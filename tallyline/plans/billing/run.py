@@ -22,8 +22,8 @@ from tallyline.operators.columns import conform_columns
 from tallyline.plans.billing.book import Book
 from tallyline.session import side_by_side
 from tallyline.sources.deliveries import read_deliveries
-from tallyline.sources.storage import publish_record, read_record
 from tallyline.sources.tables import Load
+from tallyline.storage import publish_record, read_record
 
 log = logging.getLogger(__name__)
 

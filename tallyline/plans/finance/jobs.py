@@ -9,7 +9,7 @@ from tallyline.operators.summarizing import summarize
 from tallyline.plans.finance import balances, totals
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.exports import read_csv, write_csv
-from tallyline.sources.storage import work_folder
+from tallyline.storage import work_folder
 
 
 def monthly_client_statements(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_of
 from tallyline.functions.money import exact_total, has_side, is_credit, is_debit, whole_units
 from tallyline.functions.rows import one_row_each
-from tallyline.operators.joins import look_up
 from tallyline.operators.summarizing import added_figures
 from tallyline.schema import SUMMARY_FIGURES, SUMMARY_KEYS
+from tallyline.storage import materialize
 
 
 def subtotals(daily: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def largest_clients(daily: DataFrame, places: int) -> DataFrame:
     """Per month and side, the clients with the largest positive totals and their `share` of all."""
     monthly = daily.groupBy(month_of("date").alias("month"), "client_code").agg(*added_figures())
     competing = monthly.unpivot(["month", "client_code"], ["debit", "credit"], "side", "total")
-    competing = competing.where(F.col("total") > 0)
+    competing = materialize(competing.where(F.col("total") > 0))
     sums = competing.groupBy("month", "side").agg(F.sum("total").alias("all_clients"))
     # Spark applies the limit on `place` in every task, before it brings a month together.
     ranking = Window.partitionBy("month", "side").orderBy(F.desc("total"), "client_code")
     ranked = competing.withColumn("place", F.row_number().over(ranking))
-    top = look_up(ranked.where(F.col("place") <= places), sums, ["month", "side"])
+    top = ranked.where(F.col("place") <= places).join(sums, ["month", "side"])
     share = (F.col("total") / F.col("all_clients")).alias("share")
     return top.select("month", "side", "place", "client_code", "total", share)
 

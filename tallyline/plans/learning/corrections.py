@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import is_debit
 from tallyline.operators.joins import look_up
 from tallyline.operators.merging import pair_feeds
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 # A client's own correction rate is blended with this many receipts at the overall rate.
 OVERALL_WEIGHT = 10

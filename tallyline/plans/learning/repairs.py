@@ -20,7 +20,7 @@ from tallyline.functions.money import has_side, is_debit
 from tallyline.operators.cleaning import is_kept, lacks_only
 from tallyline.operators.joins import look_up
 from tallyline.schema import CREDIT, DEBIT
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 # The keys of each level, and the number of lines that the estimate from above is worth there.
 Levels = Mapping[tuple[str, ...], float]

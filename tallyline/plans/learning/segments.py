@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import is_debit
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 FEATURES = ("log_receipts", "log_amount", "debit_share", "weekend_share")
 

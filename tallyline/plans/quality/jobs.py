@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.quality import rejections, senders
 from tallyline.sources.dataset import Dataset
-from tallyline.sources.storage import work_folder
 from tallyline.sources.tables import Table
+from tallyline.storage import work_folder
 
 # Ways of writing a date that senders use by mistake. The first two catch padded ISO dates.
 SENDER_DATE_FORMATS = (

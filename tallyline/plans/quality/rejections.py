@@ -10,10 +10,10 @@ from tallyline.functions.money import exact_total
 from tallyline.functions.rows import evaluated_once, one_row_each
 from tallyline.functions.text import is_missing, strip
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept, missing_fields
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import look_up, narrow_to
 from tallyline.operators.merging import best_row, priority_order
 from tallyline.schema import BASE, FEEDS, OVERRIDE, RAW_SCHEMA, RECEIPT_FIELDS, RECEIPT_VALUES
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 QUARANTINE_SCHEMA = (
     f"feed int, line_id bigint, reason string, missing_fields array<string>, {RAW_SCHEMA}"
@@ -65,11 +65,13 @@ def zeroed_lines(lines: DataFrame) -> DataFrame:
     zeroed = kept.where("zeroed").select("feed", "line_id", "stt", "client_code", raw_amount)
     zeroed = materialize(zeroed)
 
-    affected = look_up(kept, zeroed.select("stt").distinct(), ["stt"], "left_semi")
+    numbers = zeroed.select("stt").distinct()
+    affected = narrow_to(kept, numbers)
     receipts = affected.groupBy("stt").agg(
         best_row(order, []).alias("winner"),
         best_row(order, ["amount"], where=~F.col("zeroed"))["amount"].alias("fallback_amount"),
     )
+    receipts = materialize(receipts.join(numbers, "stt", "left_semi"))
     billed = (F.col("winner.feed") == F.col("feed")) & (F.col("winner.line_id") == F.col("line_id"))
     return look_up(zeroed, receipts, ["stt"]).select(
         *zeroed.columns, billed.alias("billed"), "fallback_amount"
@@ -112,7 +114,7 @@ def receipts_billed_nowhere(lines: DataFrame, known_numbers: DataFrame) -> DataF
     )
     dropped = materialize(receipts.where(~F.col("kept")).drop("kept"))
     # An anti join cannot broadcast its left side, so history is first cut down to these numbers.
-    known = look_up(known_numbers, dropped.select("stt"), ["stt"], "left_semi").distinct()
+    known = narrow_to(known_numbers, dropped.select("stt")).distinct()
     return dropped.join(known, "stt", "left_anti")
 
 

@@ -10,7 +10,7 @@ from tallyline.functions.text import null_if_missing, strip
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept
 from tallyline.operators.joins import look_up
 from tallyline.schema import FEEDS, RECEIPT_FIELDS
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 DELIVERY = ("feed", "batch_id")
 

@@ -10,13 +10,13 @@ from tallyline.operators.components import connected_components
 from tallyline.operators.joins import look_up
 from tallyline.operators.merging import pair_feeds
 from tallyline.schema import CREDIT, DEBIT, RECEIPT_FIELDS
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 
 def code_spellings(receipts: DataFrame) -> DataFrame:
     """Client codes that agree in their ASCII letters and digits, with the most used `main_code`."""
     count = F.col("stt_count")
-    codes = (
+    codes = materialize(
         receipts.groupBy("client_code")
         .agg(F.count("*").alias("stt_count"))
         .withColumn("plain_code", F.upper(F.regexp_replace("client_code", "[^A-Za-z0-9]", "")))
@@ -56,7 +56,7 @@ def linked_accounts(staged: DataFrame) -> DataFrame:
 
     moved_out = links.groupBy("node").agg(F.sum("count").alias("moved_out"))
     members = connected_components(links, "node", "target")
-    groups = (
+    groups = materialize(
         members.join(moved_out, "node", "left")
         .groupBy("root")
         .agg(F.count("*").alias("group_size"), F.sum("moved_out").alias("moved_receipts"))

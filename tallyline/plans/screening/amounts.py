@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import has_side
 from tallyline.functions.rows import evaluated_once
 from tallyline.operators.groups import by_group_size
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import fits_broadcast, look_up
 from tallyline.operators.ordering import exact_medians
 from tallyline.schema import RECEIPT_FIELDS
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 GROUP = ("client_code", "client_type")
 
@@ -119,8 +119,10 @@ def _clip_across_tasks(amounts: DataFrame, limit: float) -> DataFrame:
         F.count("*").alias("n_receipts"), lowest.alias("low"), highest.alias("high")
     )
     unsettled, finished = materialize(whole_ranges), []
+    few_groups = fits_broadcast(unsettled)
     while not unsettled.isEmpty():
-        remaining = look_up(amounts, unsettled, GROUP).where("amount between low and high")
+        with_ranges = look_up(amounts, unsettled, GROUP, known_small=few_groups)
+        remaining = with_ranges.where("amount between low and high")
         groups = remaining.groupBy(*GROUP, "n_receipts").agg(
             F.count("*").alias("n_kept"),
             mean.alias("mean_amount"),

@@ -8,7 +8,7 @@ from tallyline.operators.merging import best_row, priority_order
 from tallyline.operators.near_keys import one_edit_apart
 from tallyline.operators.ordering import with_previous, with_stretches
 from tallyline.schema import BASE, OVERRIDE, RECEIPT_FIELDS, SUMMARY_KEYS
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 CHARGE = ("client_code", "client_type", "amount")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
 from tallyline.plans.sketches import counts, quantiles
 from tallyline.sources.dataset import FEED_TABLES, LEDGER_TABLE, STAGED_TABLES, Dataset
-from tallyline.sources.storage import work_folder
 from tallyline.sources.tables import Table
+from tallyline.storage import work_folder
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

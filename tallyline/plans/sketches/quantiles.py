@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_of
 from tallyline.functions.money import has_side
 from tallyline.operators.joins import look_up
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 GROUP = ("month", "client_type")
 

@@ -14,8 +14,8 @@ from tallyline.plans.upkeep.staging import compact, load_price_levels, withdraw_
 from tallyline.plans.upkeep.summaries import apply_corrections, backfill, outdated_days
 from tallyline.schema import OVERRIDE, RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_SCHEMA
 from tallyline.sources.dataset import LEDGER_TABLE, Dataset
-from tallyline.sources.storage import work_folder
 from tallyline.sources.tables import Load, Table
+from tallyline.storage import work_folder
 
 
 def compact_staging(

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import one_row_each
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import narrow_to
 from tallyline.operators.merging import upsert, winners_where
 from tallyline.operators.summarizing import added_figures, summarize
 from tallyline.schema import SUMMARY_FIGURES, SUMMARY_KEYS
-from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load, Table
+from tallyline.storage import materialize
 
 
 def apply_corrections(
@@ -30,7 +30,7 @@ def apply_corrections(
     corrected = ledger.where(F.col("action") != "kept")
     touched = materialize(corrected.select(one_row_each([entered, left])).distinct())
 
-    refreshed = summarize(look_up(ledger, touched, SUMMARY_KEYS, "left_semi"))
+    refreshed = summarize(narrow_to(ledger, touched)).join(touched, list(SUMMARY_KEYS), "left_semi")
     carried = summary.read().join(touched, list(SUMMARY_KEYS), "left_anti")
     rows = refreshed.withColumn("touched", F.lit(True)).unionByName(
         carried.withColumn("touched", F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # A total that overflows must stop the job instead of wrapping around.
     "spark.sql.ansi.enabled": "true",
-    # Joins on a dominant client or a placeholder receipt number are split at run time.
+    # Shuffles are sized, and uneven partitions of a join are split, at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every column doubles the time that building a plan takes.

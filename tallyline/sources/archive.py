@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.schema import FEEDS
-from tallyline.sources.storage import make_folder
+from tallyline.storage import make_folder
 
 # Added to a file's id to make it positive, so that file names sort like the ids.
 _ID_OFFSET = str(2**63)

@@ -19,7 +19,7 @@ from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
 from tallyline.schema import RECEIPT_FIELDS
 from tallyline.sources.large_csv import LargeFiles, assemble_records, scan_lines
-from tallyline.sources.storage import literal_glob
+from tallyline.storage import literal_glob
 
 WHOLE_FILE_BYTES = 16 * 2**20
 

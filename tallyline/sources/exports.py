@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_running_total
 from tallyline.schema import REPORT_LABELS, SUMMARY_FIGURES, SUMMARY_KEYS, SUMMARY_SCHEMA
-from tallyline.sources.storage import listed_names, literal_glob
+from tallyline.storage import listed_names, literal_glob
 
 # Quotes are doubled, no other character escapes, and text is neither trimmed nor quoted when empty.
 CSV_DIALECT = {

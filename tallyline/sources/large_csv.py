@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import ends_inside_quotes, is_blank_line
-from tallyline.sources.storage import materialize
+from tallyline.storage import materialize
 
 
 class LargeFiles(NamedTuple):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.storage import (
+from tallyline.storage import (
     exists,
     listed_names,
     literal_glob,

@@ -32,8 +32,8 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and continue from there.
 
-    The result survives the loss of any executor, is computed once however often it is read, and
-    has a measured size by which Spark decides whether it may be broadcast.
+    The result survives the loss of any executor and is computed once however often it is read.
+    Unlike a checkpoint it is columnar, so each reader pays only for the columns that it uses.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"

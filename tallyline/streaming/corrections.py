@@ -10,8 +10,8 @@ from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.joins import look_up
 from tallyline.operators.ordering import with_previous, with_stretches
 from tallyline.schema import AMOUNT_TYPE, BASE, TOTAL_TYPE
-from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load
+from tallyline.storage import materialize
 from tallyline.streaming.base import StreamJob
 from tallyline.streaming.keyed import KeyedTable
 

@@ -14,7 +14,7 @@ from tallyline.schema import BASE, FEEDS, OVERRIDE, RECEIPT_FIELDS
 from tallyline.session import side_by_side
 from tallyline.sources.archive import archived_file_id, restore_deliveries
 from tallyline.sources.dataset import FEED_TABLES, LEDGER_TABLE, Dataset
-from tallyline.sources.storage import work_folder
+from tallyline.storage import work_folder
 from tallyline.streaming.base import stream_defaults
 from tallyline.streaming.corrections import CorrectionMatcher
 from tallyline.streaming.intake import DistinctVersions, FileStaging, LateLineRouter

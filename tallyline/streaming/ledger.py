@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_of
 from tallyline.functions.rows import one_row_each
 from tallyline.operators.cleaning import clean_lines
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import narrow_to
 from tallyline.operators.merging import best_row, priority_order, ranked_row
 from tallyline.operators.summarizing import added_figures, exact_summary, in_whole_units
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_KEYS, TOTAL_TYPE
-from tallyline.sources.storage import materialize
 from tallyline.sources.tables import Load, Table
+from tallyline.storage import materialize
 from tallyline.streaming.base import StreamJob
 from tallyline.streaming.keyed import KeyedTable
 
@@ -81,7 +81,7 @@ def summary_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
     `arrived` has one line per receipt.
     """
-    rivals = look_up(earlier, arrived.select("stt"), ["stt"], "left_semi")
+    rivals = narrow_to(earlier, arrived.select("stt"))
     in_force = rivals.groupBy("stt").agg(best_row(RANKING).alias("old"))
     contests = arrived.select("stt", ranked_row(RANKING).alias("new")).join(in_force, "stt", "left")
     old, new = F.col("old"), F.col("new")

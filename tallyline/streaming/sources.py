@@ -9,7 +9,7 @@ from tallyline.operators.columns import conform_columns
 from tallyline.operators.merging import union_feeds
 from tallyline.schema import BASE, OVERRIDE
 from tallyline.sources.deliveries import WHOLE_FILE_BYTES, announce_files
-from tallyline.sources.storage import literal_glob, require_location
+from tallyline.storage import literal_glob, require_location
 
 _ARRIVAL = "line_id bigint, batch_id bigint, received_at timestamp_ntz"
 _VALUES = "date string, client_code string, client_type string, amount string"

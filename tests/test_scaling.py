@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.catalog import JOBS
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import BROADCAST_SETTING, look_up
 from tallyline.operators.ordering import with_stretches
 from tallyline.sources.deliveries import read_deliveries
-from tests.support import settings
+from tests.support import assert_matches_sql, rows_of, settings
 
 # Spark's thresholds, scaled down so that a few megabytes behave like a large input.
 AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
     "spark.sql.shuffle.partitions": "64",
 }
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 
 
 @pytest.fixture
@@ -82,7 +81,7 @@ def lopsided(spark):
 
 
 def test_a_look_up_splits_a_dominant_key_when_nothing_can_be_broadcast(spark, lopsided):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | NO_BROADCASTS):
         rows = lopsided.withColumn("payload", F.md5(F.col("id").cast("string")))
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
@@ -90,20 +89,55 @@ def test_a_look_up_splits_a_dominant_key_when_nothing_can_be_broadcast(spark, lo
     assert tasks.value_counts(normalize=True).max() < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("known", ["key % 2 = 0", "key % 2 = 1"])
+def test_a_salted_look_up_gives_the_rows_of_a_plain_join(spark, lopsided, how, known):
+    rows = lopsided.select("key", "id").where("id < 20000")
+    per_key = rows.groupBy("key").count().where(known)
+    with settings(spark, NO_BROADCASTS):
+        salted = rows_of(look_up(rows, per_key, ["key"], how))
+    assert salted == rows_of(rows.join(per_key, "key", how))
+
+
+def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopsided, plan_of):
+    for length, join in {1: "BroadcastHashJoin", 4 * 2**20: "SortMergeJoin"}.items():
+        per_key = spark.range(10).selectExpr("id as key", f"repeat(string(id), {length}) as note")
+        assert join in operators(plan_of(look_up(lopsided, per_key, ["key"])))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_outliers",
+        "backfill_date_range",
+        "client_code_variants",
+        "client_type_conflicts",
+        "incremental_summary_refresh",
+        "linked_client_groups",
+        "lookup_client_receipts",
+        "mistyped_receipt_numbers",
+        "resent_deliveries",
+        "roll_back_run",
+        "unbilled_receipts",
+        "zeroed_amounts",
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, name):
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_stretches_cut_through_a_dominant_key_and_follow_the_order(lopsided):
     stretched = with_stretches(lopsided, ["key", "id"])
     assert largest_share(stretched, F.col("stretch")) < 0.1
     assert stretched.orderBy("key", "id").toPandas().stretch.is_monotonic_increasing
 
 
-def test_one_large_delivery_is_parsed_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCASTS])
+def test_one_large_delivery_is_parsed_by_many_tasks(spark, tmp_path, broadcasts):
     lines = (f"R{n},2025-01-01,K{n * 7919 % 1000},C,{n}\n" for n in range(100_000))
     (tmp_path / "all.csv").write_text("stt,date,client_code,client_type,amount\n" + "".join(lines))
-    in_blocks = AS_IF_LARGE | {
-        "spark.sql.autoBroadcastJoinThreshold": "100k",
-        "spark.sql.files.maxPartitionBytes": "100k",
-    }
-    with settings(spark, in_blocks):
+    with settings(spark, AS_IF_LARGE | broadcasts | {"spark.sql.files.maxPartitionBytes": "100k"}):
         records = read_deliveries(spark, str(tmp_path), whole_file_bytes=100_000).records()
         assert largest_share(records, F.spark_partition_id()) < 0.25
         assert records.where("stt = 'R' || (record_no - 1)").count() == 100_000
