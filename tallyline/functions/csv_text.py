@@ -53,7 +53,7 @@ def unquote(field: Column) -> Column:
 
 def is_blank_line(line: Column) -> Column:
     """True for a line of nothing but spaces and tabs."""
-    return line.rlike(rf"\A{_BLANK_LINE}")
+    return (line < "!") & line.rlike(rf"\A{_BLANK_LINE}")
 
 
 def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:

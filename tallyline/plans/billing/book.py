@@ -17,9 +17,9 @@ from tallyline.sources.tables import Load, Table, Written
 # Arrival order within a feed. Each part is known while a row is read, so staging needs neither a
 # shuffle nor a look at earlier rows. History that a book starts from has only `seq`, and as nulls
 # sort first it precedes everything staged later.
-ARRIVAL = ("load_no", "path", "seq")
+ARRIVAL = ("load_no", "path", "block", "seq")
 
-STAGING_SCHEMA = f"{STAGED_SCHEMA}, load_no bigint, path string"
+STAGING_SCHEMA = f"{STAGED_SCHEMA}, load_no bigint, path string, block bigint"
 MERGED_SCHEMA = f"{RECEIPT_SCHEMA}, feed int"
 FILE_LOG_SCHEMA = "path string, accepted boolean, missing_names array<string>, n_kept bigint"
 
@@ -79,8 +79,8 @@ class Book:
 
     def stage_lines(self, feed: int, cleaned: DataFrame, load: Load | None = None) -> int:
         """Append cleaned lines, in the order of their `line_id`, to a feed's staging table."""
-        lines = cleaned.withColumns({"path": F.lit(None), "seq": F.col("line_id")})
-        return self._append(feed, lines, load).n_rows
+        arrival = {"path": F.lit(None), "block": F.lit(None), "seq": F.col("line_id")}
+        return self._append(feed, cleaned.withColumns(arrival), load).n_rows
 
     def stage_files(
         self,

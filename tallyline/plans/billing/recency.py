@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.merging import union_feeds, winners_by_recency
 from tallyline.operators.summarizing import summarize_sides
-from tallyline.sources.deliveries import read_deliveries
+from tallyline.sources.deliveries import RECORD_ORDER, read_deliveries
 from tallyline.sources.exports import read_csv, write_report
 
 RECENCY_REPORT_SCHEMA = (
@@ -29,12 +29,12 @@ def merge_files_by_recency(
     """The newest version of each receipt in the feeds' CSV files, with its `extra` columns."""
     records = {}
     for feed, location in locations.items():
-        deliveries = read_deliveries(spark, location)
+        deliveries = read_deliveries(spark, location, numbered=False)
         if not skip_refused:
             deliveries.require_columns()
         records[feed] = deliveries.records(extra)
     cleaned = clean_lines(union_feeds(records), date_formats)
-    return winners_by_recency(cleaned, "path", "record_no", extra=extra)
+    return winners_by_recency(cleaned, *RECORD_ORDER, extra=extra)
 
 
 def write_recency_report(receipts: DataFrame, report_dir: str) -> DataFrame:

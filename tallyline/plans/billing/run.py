@@ -104,7 +104,7 @@ class BillingRun:
         if isinstance(source, DataFrame):
             cleaned = clean_lines(conform_columns(source), self.date_formats)
             return self.book.stage_lines(feed, cleaned, load)
-        deliveries = read_deliveries(self.book.spark, source)
+        deliveries = read_deliveries(self.book.spark, source, numbered=False)
         if not self.skip_refused:
             deliveries.require_columns()
         return self.book.stage_files(feed, deliveries, load, self.date_formats)

@@ -18,11 +18,14 @@ from tallyline.functions.text import null_if_missing
 from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
 from tallyline.schema import RECEIPT_FIELDS
-from tallyline.sources.large_csv import LargeFiles, assemble_records, scan_lines
+from tallyline.sources.large_csv import LargeFiles, numbered_records, ordered_records, scan_lines
 from tallyline.storage import literal_glob
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# The columns that put records in the order of arrival: files by path, and each from start to end.
+RECORD_ORDER = ("path", "block", "record_no")
+
 # The file name endings that Spark decompresses.
 _COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
@@ -52,14 +55,15 @@ class Deliveries:
     def records(self, extra: Sequence[str] = ()) -> DataFrame:
         """One row per data record of the files that have all required columns.
 
-        It has the file's `path`, its `record_no` from 1, and as untrimmed text the five receipt
-        fields and the `extra` columns. Missing fields are null; surplus ones are ignored.
+        It has the columns of `RECORD_ORDER`, and as untrimmed text the five receipt fields and the
+        `extra` columns. Missing fields are null; surplus ones are ignored.
         """
         names = [*RECEIPT_FIELDS, *extra]
-        records = _with_positions(self._with_header(), names).select(
-            "path",
-            "positions",
-            F.posexplode(split_records(F.col("text"))).alias("record_no", "record"),
+        each_record = F.posexplode(split_records(F.col("text"))).alias("record_no", "record")
+        records = (
+            _with_positions(self._with_header(), names)
+            .select("path", "positions", F.lit(0).alias("block"), each_record)
+            .where(F.col("record_no") > 0)
         )
         if self.large is not None:
             layouts = _with_positions(self.large.headers, names).select("path", "positions")
@@ -68,11 +72,11 @@ class Deliveries:
         slots = [f"value_{index}" for index in range(len(names))]
         values = F.struct(*(_field_at(index).alias(slot) for index, slot in enumerate(slots)))
         return (
-            records.where(F.col("record_no") > 0)
-            .withColumn("fields", split_fields(F.col("record")))
+            records.withColumn("fields", split_fields(F.col("record")))
             .withColumn("sent", evaluated_once(values))
             .select(
                 "path",
+                F.col("block").cast("bigint"),
                 F.col("record_no").cast("bigint"),
                 *(null_if_missing(f"sent.{slot}").alias(name) for slot, name in zip(slots, names)),
             )
@@ -89,10 +93,17 @@ class Deliveries:
 
 
 def read_deliveries(
-    spark: SparkSession, location: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    location: str | list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    *,
+    numbered: bool = True,
 ) -> Deliveries:
     """The CSV files at a location: a file, a folder, a glob, or a list of these.
 
+    If `numbered`, `record_no` counts each file's data records from 1. Billing needs only their
+    `RECORD_ORDER`, which is far cheaper to get from large files.
+
     A missing location raises `FileNotFoundError`. As everywhere in Spark, files of zero bytes and
     files whose name starts with a dot or an underscore are passed over.
     """
@@ -109,7 +120,8 @@ def read_deliveries(
     texts = _as_texts(files.where(~is_large))
     if files.where(is_large).isEmpty():
         return Deliveries(texts)
-    return Deliveries(texts, assemble_records(scan_lines(spark, location).where(is_large)))
+    lines = scan_lines(spark, location).where(is_large)
+    return Deliveries(texts, numbered_records(lines) if numbered else ordered_records(lines))
 
 
 def announce_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -127,7 +139,7 @@ def arrived_deliveries(batch: DataFrame) -> Deliveries:
     if not unread:
         return Deliveries(texts)
     lines = scan_lines(batch.sparkSession, [literal_glob(file.path) for file in unread])
-    return Deliveries(texts, assemble_records(lines))
+    return Deliveries(texts, numbered_records(lines))
 
 
 def _is_large(name: Column, size: Column, whole_file_bytes: int) -> Column:

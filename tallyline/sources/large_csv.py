@@ -1,8 +1,9 @@
 """Records of CSV files that are too large for one task.
 
-Such a file is read line by line in blocks. A task cannot tell whether its block starts inside a
-quoted field, so it numbers its records for both cases. One summary row per block then settles which
-case holds and how many records came before.
+Such files are read line by line, in blocks. Usually every line is a record, and then nothing has to
+be shuffled or stored. Where quoted fields hold line breaks, a task cannot tell whether its block
+starts inside one, so it numbers its records for both cases. One summary row per block then settles
+which case holds and how many records came before.
 """
 
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import ends_inside_quotes, is_blank_line
+from tallyline.operators.joins import look_up
 from tallyline.storage import materialize
 
 
@@ -19,7 +21,7 @@ class LargeFiles(NamedTuple):
 
     # `path` and `header`, one row per file.
     headers: DataFrame
-    # `path`, `record_no` and `record`, where the header is record 0.
+    # `path`, `block`, `record_no` and `record`, one row per data record.
     records: DataFrame
 
 
@@ -28,9 +30,30 @@ def scan_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     return spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
 
 
-def assemble_records(scan: DataFrame) -> LargeFiles:
-    """Put the lines of `scan_lines` together to numbered records."""
-    lines = materialize(_place_lines_in_blocks(scan))
+def ordered_records(scan: DataFrame) -> LargeFiles:
+    """The records of `scan_lines`, where `block` and then `record_no` rise along each file.
+
+    Lines that repeat their file's header may be left out.
+    """
+    lines = _lines(scan)
+    first_line = F.min(F.when(~F.col("blank"), F.struct("block", "line", "text")))
+    files = lines.groupBy("uri").agg(
+        F.coalesce(first_line["text"], F.lit("")).alias("header"),
+        # With a set among its aggregates, Spark finds the first line without sorting the others.
+        F.array_contains(F.collect_set("open_if_outside"), True).alias("has_line_breaks"),
+    )
+    files = materialize(files.withColumn("path", _path()))
+    if not files.where("has_line_breaks").isEmpty():
+        return numbered_records(scan)
+
+    data = look_up(lines, files, ["uri"]).where("not blank and text != header")
+    records = data.selectExpr("path", "block", "line as record_no", "text as record")
+    return LargeFiles(files.select("path", "header"), records)
+
+
+def numbered_records(scan: DataFrame) -> LargeFiles:
+    """The records of `scan_lines`, where `record_no` counts from 1 per file and `block` is 0."""
+    lines = materialize(_place_lines_in_blocks(_lines(scan)))
     blocks = materialize(_block_starts(lines))
     place = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     placed = lines.join(blocks, ["uri", "block"]).withColumns(
@@ -47,13 +70,14 @@ def assemble_records(scan: DataFrame) -> LargeFiles:
 
     first_records = records.where("record_no = 0").select("path", F.col("record").alias("header"))
     headers = blocks.select("path").distinct().join(first_records, "path", "left").fillna("")
-    return LargeFiles(materialize(headers), records)
+    data = records.where("record_no > 0").withColumn("block", F.lit(0))
+    return LargeFiles(materialize(headers), data)
 
 
-def _place_lines_in_blocks(scan: DataFrame) -> DataFrame:
-    """Each line with its place in its block: `if_outside` or `if_inside` quotes at the start."""
+def _lines(scan: DataFrame) -> DataFrame:
+    """Each line, and whether it leaves a quoted field open if it starts outside or inside one."""
     text = F.col("value")
-    lines = scan.select(
+    return scan.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
@@ -62,6 +86,15 @@ def _place_lines_in_blocks(scan: DataFrame) -> DataFrame:
         ends_inside_quotes(text, starts_inside=False).alias("open_if_outside"),
         ends_inside_quotes(text, starts_inside=True).alias("open_if_inside"),
     )
+
+
+def _path() -> Column:
+    # In a URI a plus sign is itself, whereas `url_decode` would take it for a space.
+    return F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+
+
+def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
+    """Each line with its place in its block: `if_outside` or `if_inside` quotes at the start."""
     block = Window.partitionBy("uri", "block").orderBy("line")
 
     def place(still_open: Column, starts_inside: bool) -> Column:
@@ -96,11 +129,8 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
     ended = F.when(F.col("starts_inside"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
     records_before = F.sum(ended).over(file) - ended
-    # In a URI a plus sign is itself, whereas `url_decode` would take it for a space.
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return blocks.select(
-        "uri", "block", path.alias("path"), "starts_inside", records_before.alias("records_before")
-    )
+    blocks = blocks.withColumns({"path": _path(), "records_before": records_before})
+    return blocks.select("uri", "block", "path", "starts_inside", "records_before")
 
 
 def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import MISSING_MARKERS
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.schema import RECEIPT_FIELDS
-from tallyline.sources.deliveries import WHOLE_FILE_BYTES, read_deliveries
+from tallyline.sources.deliveries import RECORD_ORDER, WHOLE_FILE_BYTES, read_deliveries
 from tests.awkward import HEADERS, awkward_csv
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -27,7 +27,8 @@ def read_with_csv_module(name: str, text: str) -> list[tuple]:
     """The records that a file should give."""
     lines = io.StringIO(text.removeprefix("\ufeff"), newline="\n").readlines()
     reader = csv.reader(lines)
-    header, *records = (fields for fields in reader if lines[reader.line_num - 1].strip(" \t\r\n"))
+    filled = [fields for fields in reader if lines[reader.line_num - 1].strip(" \t\r\n")]
+    header, *records = filled or [[]]
     names = [column.strip().lower().replace(" ", "_") for column in header]
     names = ["stt" if column == "number" and "stt" not in names else column for column in names]
     if not set(RECEIPT_FIELDS) <= set(names):
@@ -44,7 +45,7 @@ def read_with_spark(spark, location, whole_file_bytes=WHOLE_FILE_BYTES) -> list[
     """The records of a location, with the file's name in place of its path."""
     with settings(spark, TINY_BLOCKS):
         deliveries = read_deliveries(spark, str(location), whole_file_bytes)
-    records = deliveries.records(extra=["remark"])
+    records = deliveries.records(extra=["remark"]).where("block = 0").drop("block")
     return rows_of(records.withColumn("path", F.substring_index("path", "/", -1)))
 
 
@@ -59,6 +60,27 @@ def test_files_are_read_by_their_own_headers_whole_or_in_blocks(spark, tmp_path,
     assert_same_rows(read_with_spark(spark, tmp_path, whole_file_bytes), expected)
 
 
+@pytest.mark.parametrize("remark", ['"one, ""line"""', '"two\nlines"'])
+def test_unnumbered_records_of_large_files_keep_their_order(spark, tmp_path, remark):
+    lines = [f"R{n % 7},2025-01-01,K,C,{n},{remark if n % 5 else ''}" for n in range(80)]
+    files = {
+        "a+b c.csv": "\ufeff \r\n" + HEADER + "\r\n\t\n".join(lines),
+        "blank.csv": "\n" * 400,
+        "other.csv": "Amount,Date,Client Code,Client Type,Number\n" + "\n".join(lines) + "\n",
+        "refused.csv": "\n".join([*lines, HEADER, *lines]),
+        "small.csv": HEADER + lines[1],
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, TINY_BLOCKS):
+        deliveries = read_deliveries(spark, str(tmp_path), whole_file_bytes=300, numbered=False)
+        records = deliveries.records(extra=["remark"]).orderBy(*RECORD_ORDER).drop(*RECORD_ORDER)
+        expected = [row[2:] for file in files.items() for row in read_with_csv_module(*file)]
+        assert [tuple(row) for row in records.collect()] == expected
+        verdicts = deliveries.headers().orderBy("path").collect()
+        assert [file.accepted for file in verdicts] == [True, False, True, False, True]
+
+
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, IN_BLOCKS])
 def test_stray_quotes_and_very_long_quoted_fields(spark, tmp_path, whole_file_bytes):
     looks_like_records = 'R9,2025-01-01,K,C,9,""x""\n\n' * 30

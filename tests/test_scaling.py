@@ -141,3 +141,9 @@ def test_one_large_delivery_is_parsed_by_many_tasks(spark, tmp_path, broadcasts)
         records = read_deliveries(spark, str(tmp_path), whole_file_bytes=100_000).records()
         assert largest_share(records, F.spark_partition_id()) < 0.25
         assert records.where("stt = 'R' || (record_no - 1)").count() == 100_000
+
+
+def test_a_large_delivery_without_quoted_line_breaks_is_not_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "all.csv").write_text('stt,date,client_code,client_type,amount\nR,d,"K",C,1\n')
+    deliveries = read_deliveries(spark, str(tmp_path), whole_file_bytes=0, numbered=False)
+    assert "Exchange" not in operators(plan_of(deliveries.records()))
