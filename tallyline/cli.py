@@ -80,7 +80,7 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
 
 
 def _withdraw(spark: SparkSession, options: Namespace) -> None:
-    """Take one day's load out of a feed's staging, and list the receipts that change."""
+    """Take one day's load out of the tables, and list the receipts that change."""
     _deliver(withdraw_load(Book(spark, options.book), options.feed, options.staged_on), options)
 
 

@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_of
 from tallyline.functions.rows import one_row_each
+from tallyline.plans.sketches.fan_in import in_merge_groups
 
 # Sketch sizes as powers of two, for standard errors of 0.8% and 0.4%.
 HLL_BITS = 14
 THETA_BITS = 16
 
-# The sketches of the scan's tasks are merged in this many groups first, so that the last merge
-# reads a fixed number of them however large the input is.
-MERGE_GROUPS = 256
-
 
 def distinct_by_period(staged: DataFrame) -> DataFrame:
     """Rows, and estimated receipts and clients, per ``day``, per ``month`` and in ``total``."""
     counted = {"approx_receipts": "stt", "approx_clients": "client_code"}
-    days = staged.groupBy("date").agg(
+    rows = in_merge_groups(staged.select("date", *counted.values()))
+    partial = rows.groupBy("date", "merge_group").agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(_hashed(key), HLL_BITS).alias(name) for name, key in counted.items()),
     )
+    days = partial.groupBy("date").agg(
+        F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in counted)
+    )
     level = F.lit(["day", "month", "total"])[F.grouping("date") + F.grouping("month")]
     periods = (
         days.withColumn("month", month_of("date"))
@@ -44,7 +45,7 @@ def overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each two named sources, estimates of their receipt numbers: own, together and shared."""
     named = (rows.select(F.lit(name).alias("source"), "stt") for name, rows in sources.items())
     partial = (
-        _in_merge_groups(reduce(DataFrame.union, named))
+        in_merge_groups(reduce(DataFrame.union, named))
         .groupBy("source", "merge_group")
         .agg(F.theta_sketch_agg(_hashed("stt"), THETA_BITS).alias("sketch"))
     )
@@ -75,7 +76,7 @@ def frequent_values(lines: DataFrame, fields: Sequence[str], min_share: float) -
     # within a quarter of `min_share`, on either side of the cut at three quarters.
     counters, listed = F.lit(round(16 / min_share)), F.lit(round(2 / min_share))
     partial = (
-        _in_merge_groups(lines.select(*fields))
+        in_merge_groups(lines.select(*fields))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("n_lines"),
@@ -95,7 +96,3 @@ def frequent_values(lines: DataFrame, fields: Sequence[str], min_share: float) -
 def _hashed(text: str) -> Column:
     # Sketches ignore empty text, which is a value like any other here.
     return F.xxhash64(text)
-
-
-def _in_merge_groups(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_of
 from tallyline.functions.money import has_side
 from tallyline.operators.joins import look_up
+from tallyline.plans.sketches.fan_in import in_merge_groups
 from tallyline.storage import materialize
 
 GROUP = ("month", "client_type")
 
-# An estimate's rank is off by at most the group's size divided by this.
-ACCURACY = 5_000
+# The size of the KLL sketches. 99 ranks in 100 are then off by less than 0.04% of the group.
+SKETCH_SIZE = 8192
 
 
 def monthly_quantiles(receipts: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -26,8 +27,7 @@ def monthly_quantiles(receipts: DataFrame, percents: Sequence[int]) -> DataFrame
     amount, estimates = F.col("amount"), F.col("estimates")
     rounded = amount.cast("double")
     amounts = receipts.where(has_side()).withColumn("month", month_of("date"))
-    sketch = F.percentile_approx(rounded, [pct / 100 for pct in percents], ACCURACY)
-    sketched = materialize(amounts.groupBy(*GROUP).agg(sketch.alias("estimates")))
+    sketched = materialize(_estimates(amounts.select(*GROUP, rounded), percents))
 
     band = sum((estimates[n] < rounded).cast("int") for n in range(len(percents))).alias("band")
     candidate = F.when(F.array_contains(estimates, rounded), amount).alias("candidate")
@@ -49,3 +49,11 @@ def monthly_quantiles(receipts: DataFrame, percents: Sequence[int]) -> DataFrame
         .groupBy(*GROUP, "pct", "stt_count")
         .agg(F.min(F.struct(miss, "candidate"))["candidate"].alias("approx_amount"))
     )
+
+
+def _estimates(amounts: DataFrame, percents: Sequence[int]) -> DataFrame:
+    sketch = F.kll_sketch_agg_double("amount", SKETCH_SIZE).alias("sketch")
+    partial = in_merge_groups(amounts).groupBy(*GROUP, "merge_group").agg(sketch)
+    ranks = F.lit([pct / 100 for pct in percents])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), ranks)
+    return partial.groupBy(*GROUP).agg(estimates.alias("estimates"))

@@ -9,11 +9,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far in the innermost `short_lived_scratch` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder within the cluster's shared folder. It lasts until the application ends."""
@@ -21,9 +27,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = make_folder(spark, f"{_shared_folder(spark)}/{name}")
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, as a stream may never end."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            files, path = _locate(spark, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job keeps what it writes: the caller's folder, or else a scratch folder."""
     return work_dir.rstrip("/") if work_dir else scratch_folder(spark, "work")
@@ -38,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_glob(folder))
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.session import SMALL_FILE_DEFAULTS, set_defaults
 from tallyline.sources.tables import Load, Table
+from tallyline.storage import short_lived_scratch
 
 # Applied to a stream unless the session has a value of its own.
 STREAM_DEFAULTS = {
@@ -81,7 +82,8 @@ class StreamJob(ABC):
         if any(table.holds(load) for table in self._tables):
             # The table will skip this batch, but Spark's state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
-        self.write_batch(batch, load)
+        with short_lived_scratch(self.spark):
+            self.write_batch(batch, load)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from tallyline.catalog import expected_sql
 from tallyline.operators.bloom import FILTER_SCHEMA, probe_filter
 from tallyline.plans.audit.jobs import sample_whole_receipts
 from tallyline.plans.sketches import jobs
+from tallyline.plans.sketches.quantiles import monthly_quantiles
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.tables import Table
 from tests.support import assert_same_rows, query, receipt, rows_of, write_tables
@@ -62,6 +63,15 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
     assert_quantiles_are_near_their_ranks(spark, data_dir)
 
 
+def test_quantiles_stay_accurate_when_many_full_sketches_are_merged(spark):
+    n = 3_000_017
+    receipts = spark.range(0, n, 1, 24).selectExpr(
+        "date'2025-01-01' date", "'C' client_type", f"decimal(id * 7919 % {n}) amount"
+    )
+    for row in monthly_quantiles(receipts, range(1, 100, 7)).collect():
+        assert abs(row.approx_amount - row.pct * n // 100) <= n / 1000
+
+
 def test_quantiles_of_a_large_group_and_of_amounts_too_fine_for_doubles(spark, tmp_path):
     ledger = [receipt(f"R{n}", "2025-01-01", "K", "C", n * 7919 % 50_021) for n in range(60_000)]
     for n in range(200):
