@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import shuffle_partitions
 from tallyline.storage import materialize
 
 # The session setting for the largest table that is broadcast, in bytes of memory, and its default.
@@ -67,7 +68,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     # Stored, so that both sides and any repeated task see the same choice.
     commonest = materialize(counts.orderBy(F.desc("count")).limit(N_SALTED_KEYS))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyline.session import shuffle_partitions
+
 # More stretches than shuffle partitions, so that hashing spreads them evenly.
 STRETCHES_PER_PARTITION = 4
 SAMPLES_PER_STRETCH = 20
@@ -98,7 +100,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str)
 def _cut_points(positions: DataFrame) -> list[str]:
     """Sorted rows, as JSON, that cut `positions` into a power of two of about equal parts."""
     n_rows = positions.count()
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(positions.sparkSession)
     wanted = min(partitions * STRETCHES_PER_PARTITION, n_rows // MIN_STRETCH_ROWS)
     if wanted < 2:
         return []

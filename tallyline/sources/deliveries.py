@@ -131,15 +131,15 @@ def announce_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -
     return _as_texts(files.where(~is_large)).unionByName(unread, allowMissingColumns=True)
 
 
-def arrived_deliveries(batch: DataFrame) -> Deliveries:
-    """The files of one batch of `announce_files`."""
+def arrived_deliveries(batch: DataFrame, *, numbered: bool = True) -> Deliveries:
+    """The files of one batch of `announce_files`. `numbered` is as for `read_deliveries`."""
     texts = batch.where(F.isnotnull("text")).select("path", "text")
     # Only the names of large files are collected, and a stream bounds the files in a batch.
     unread = batch.where(F.isnull("text")).select("path").collect()
     if not unread:
         return Deliveries(texts)
     lines = scan_lines(batch.sparkSession, [literal_glob(file.path) for file in unread])
-    return Deliveries(texts, numbered_records(lines))
+    return Deliveries(texts, numbered_records(lines) if numbered else ordered_records(lines))
 
 
 def _is_large(name: Column, size: Column, whole_file_bytes: int) -> Column:

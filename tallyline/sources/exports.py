@@ -71,7 +71,8 @@ def _scan(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _require_export_folder(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
-    allowed = [*_EXPORT_FILES, *(f"{column}=*" for column in partition_by)]
     for name in listed_names(spark, folder):
-        if not any(fnmatch(name, pattern) for pattern in allowed):
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            _require_export_folder(spark, f"{folder}/{name}", partition_by[1:])
+        elif not any(fnmatch(name, pattern) for pattern in _EXPORT_FILES):
             raise FileExistsError(f"{folder} is not an earlier export: it holds {name}")

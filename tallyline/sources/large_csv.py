@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import ends_inside_quotes, is_blank_line
 from tallyline.operators.joins import look_up
+from tallyline.session import shuffle_partitions
 from tallyline.storage import materialize
 
 
@@ -95,7 +96,10 @@ def _path() -> Column:
 
 def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
     """Each line with its place in its block: `if_outside` or `if_inside` quotes at the start."""
-    block = Window.partitionBy("uri", "block").orderBy("line")
+    # Blocks stay spread as evenly as the scan had them, where hashing would pile some of them up.
+    n_tasks = shuffle_partitions(lines.sparkSession)
+    lines = lines.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+    block = Window.partitionBy("task", "uri", "block").orderBy("line")
 
     def place(still_open: Column, starts_inside: bool) -> Column:
         ends_record = ~still_open & ~F.col("blank")

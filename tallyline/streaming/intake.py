@@ -18,20 +18,25 @@ class FileStaging(StreamJob):
     """Stages each CSV file of one feed exactly once. The stream is that of `stream_files`.
 
     A file that lacks required columns is entered in the book's file log, and the stream goes on.
+    If `numbered`, a staged row's `seq` is its record's number in the file, also for large files.
     """
 
-    def __init__(self, book: Book, feed: int, date_formats: Sequence[str] = ()):
+    def __init__(
+        self, book: Book, feed: int, date_formats: Sequence[str] = (), *, numbered: bool = False
+    ):
         super().__init__(book.spark, f"{book.folder}/watch-{feed}")
         self.book = book.create_tables()
         self.feed = feed
         self.date_formats = date_formats
+        self.numbered = numbered
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         with _read_once(batch):
-            self.book.stage_files(self.feed, arrived_deliveries(batch), load, self.date_formats)
+            deliveries = arrived_deliveries(batch, numbered=self.numbered)
+            self.book.stage_files(self.feed, deliveries, load, self.date_formats)
 
     def result(self) -> DataFrame:
         return self.book.staging[self.feed].read()

@@ -31,7 +31,7 @@ def stream_files_to_staging(
     inboxes = restore_deliveries(Dataset(spark, data_dir).archive(), f"{folder}/inbox")
     book = Book(spark, folder, feeds=inboxes)
     watchers = [
-        partial(FileStaging(book, feed).catch_up, stream_files(spark, inbox))
+        partial(FileStaging(book, feed, numbered=True).catch_up, stream_files(spark, inbox))
         for feed, inbox in inboxes.items()
     ]
     with stream_defaults(spark):

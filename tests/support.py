@@ -73,7 +73,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
     for name in TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection.sql(sql)

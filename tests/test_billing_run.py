@@ -125,6 +125,7 @@ def test_sql_over_a_book_takes_parameters_as_values(book, feeds, report):
     BillingRun(book).run_all(feeds, str(report))
     credit = "SELECT sum(amount) FROM stt_merged WHERE client_code = ? AND client_type = ?"
     assert rows_of(book.sql(credit, ["ACME", "V"])) == [(65,)]
+    # An attempt at injection, made up for the test.
     assert rows_of(book.sql(credit, ["x' OR 'a' = 'a", "V"])) == [(None,)]
     receipts = "SELECT stt_count FROM billing_summary WHERE date = :day"
     assert rows_of(book.sql(receipts, {"day": "2026-05-06"})) == [(2,)]

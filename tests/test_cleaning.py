@@ -1,7 +1,8 @@
 """Column names and cleaning rules. The corrupted values are made up for the tests."""
 
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import product
 
 import pytest
 
@@ -98,6 +99,39 @@ def test_unreadable_amounts_become_zero_and_keep_their_line(spark):
     assert {(line.amount, line.zeroed, line.rejection) for line in lines} == {(0, True, None)}
 
 
+def test_amounts_of_every_shape_agree_with_exact_arithmetic(spark):
+    def exactly(text: str) -> Decimal | None:
+        if not any(character.isdigit() for character in text.lower().partition("e")[0]):
+            return None
+        if Decimal(text).copy_abs() >= 10**22:
+            return None
+        return Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP, Context(prec=40))
+
+    wholes = ["", "0", "7", "0012", "8" * 21, "8" * 22, "8" * 23, "31" * 25]
+    fractions = ["", ".", ".5", ".0000005", ".4999994999", "." + "0" * 45 + "15", "." + "27" * 25]
+    exponents = ["", "e0", "E1", "e-1", "e21", "e22", "e-7", "e-30", "e46", "e-56", "e400"]
+    exponents += ["e+" + "0" * 15 + "2", "e3000000000", "e-3000000000", "e" + "9" * 12]
+    sent = ["".join(parts) for parts in product(["", "+", "-"], wholes, fractions, exponents)]
+    lines = inspect(spark, "amount", sent)
+    read = {text: None if line.zeroed else line.amount for text, line in zip(sent, lines)}
+    assert read == {text: exactly(text) for text in sent}
+
+
+def test_dates_of_every_shape_agree_with_the_calendar(spark):
+    def exactly(text: str) -> datetime | None:
+        try:
+            moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d")
+        except ValueError:
+            return None
+        return moment if 1678 <= moment.year <= 2261 else None
+
+    years = ["0000", "1677", "1678", "1900", "2000", "2023", "2024", "2261", "2262"]
+    days = [f"-{month:02}-{day:02}" for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
+    times = ["", " 00:00:00", " 23:59:59", " 24:00:00", " 12:60:00", " 12:00:62"]
+    sent = ["".join(parts) for parts in product(years, days, times)]
+    assert [line.billed_at for line in inspect(spark, "date", sent)] == list(map(exactly, sent))
+
+
 def test_typed_input_and_extra_columns_pass_through_cleaning(spark):
     sent = spark.sql(
         "select 7 stt, date'2025-01-02' date, 'K' client_code, 'c' client_type, 2.5 amount, 1 depot"

@@ -28,6 +28,7 @@ def test_the_report_is_labelled_sorted_by_code_point_and_minimally_quoted(spark,
 
 
 def test_any_short_text_of_special_characters_survives_an_export(spark, tmp_path):
+    # Garbled texts made up for the test.
     letters = ["a", ",", '"', "\n", "\r", " ", "\\", "#", "\ufeff", "\x00"]
     texts = ["".join(word) for length in range(4) for word in product(letters, repeat=length)]
     rows, schema = [(text, text) for text in texts], "first string, last string"
@@ -58,6 +59,14 @@ def test_a_location_with_other_files_is_left_alone(spark, tmp_path):
     assert precious.read_text() == "a delivery"
 
 
+def test_other_data_in_partition_folders_is_left_alone(spark, tmp_path):
+    summary, folder = frame(spark, [(DAY, "K", 1, 2, 3)], SUMMARY_SCHEMA), str(tmp_path / "table")
+    summary.write.parquet(folder, partitionBy="date")
+    with pytest.raises(FileExistsError, match="parquet"):
+        write_csv(summary, folder, partition_by=["date"])
+    assert spark.read.parquet(folder).count() == 1
+
+
 def test_several_report_files_continue_the_sort_and_the_numbering(spark, small_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = export_report(spark, small_dir, work_dir=str(tmp_path))

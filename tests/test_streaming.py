@@ -111,7 +111,8 @@ def test_a_running_watcher_logs_a_refused_file_and_carries_on(spark, tmp_path):
     assert spark.conf.getAll == session_settings
 
 
-def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path):
+@pytest.mark.parametrize("numbered", [False, True])
+def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path, numbered):
     inbox = tmp_path / "inbox [june]"
     inbox.mkdir()
     header, line = "stt,date,client_code,client_type,amount\n", "R1,2025-01-01,K,C,5\n"
@@ -120,7 +121,8 @@ def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path
     (inbox / "c.csv.gz").write_bytes(gzip.compress((header + line * 2).encode()))
     (inbox / "d blank.csv").write_text("\n" * 500)
     book = Book(spark, str(tmp_path / "book"))
-    FileStaging(book, feed=2).catch_up(stream_files(spark, str(inbox), whole_file_bytes=200))
+    job = FileStaging(book, feed=2, numbered=numbered)
+    job.catch_up(stream_files(spark, str(inbox), whole_file_bytes=200))
     log = book.file_log[2].read().collect()
     assert {row.path.rpartition("/")[2]: (row.accepted, row.n_kept) for row in log} == {
         "a small.csv": (True, 1),
