@@ -7,6 +7,7 @@ line by line and spread over many tasks. So is a compressed one, whose true size
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
 from tallyline.schema import RECEIPT_FIELDS
 from tallyline.sources.large_csv import LargeFiles, numbered_records, ordered_records, scan_lines
-from tallyline.storage import literal_glob
+from tallyline.storage import literal_glob, materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -30,7 +31,7 @@ RECORD_ORDER = ("path", "block", "record_no")
 _COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Deliveries:
     """A set of CSV files, from `read_deliveries` or `arrived_deliveries`."""
 
@@ -39,6 +40,7 @@ class Deliveries:
     # The other files, if there are any.
     large: LargeFiles | None = None
 
+    @cached_property
     def headers(self) -> DataFrame:
         """One row per file: its `path` and the columns of `describe_headers`."""
         files = self._with_header().drop("text")
@@ -48,8 +50,10 @@ class Deliveries:
 
     def require_columns(self) -> None:
         """Raise `MissingColumnsError` for the first file that lacks required columns, if any."""
+        # Stored, so that `report` need not read the files once more.
+        self.headers = materialize(self.headers)
         refused = F.when(~F.col("accepted"), F.struct("path", "missing_names"))
-        if first := self.headers().agg(F.min(refused)).first()[0]:
+        if first := self.headers.agg(F.min(refused)).first()[0]:
             raise MissingColumnsError(first.path, first.missing_names)
 
     def records(self, extra: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +89,7 @@ class Deliveries:
     def report(self, kept: DataFrame) -> DataFrame:
         """Per file: whether it was `accepted`, its `missing_names`, and its rows in `kept`."""
         counts = kept.groupBy("path").agg(F.count("*").alias("n_kept"))
-        verdicts = self.headers().select("path", "accepted", "missing_names")
+        verdicts = self.headers.select("path", "accepted", "missing_names")
         return verdicts.join(counts, "path", "left").fillna({"n_kept": 0})
 
     def _with_header(self) -> DataFrame:

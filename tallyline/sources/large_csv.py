@@ -53,10 +53,13 @@ def ordered_records(scan: DataFrame) -> LargeFiles:
 
 
 def numbered_records(scan: DataFrame) -> LargeFiles:
-    """The records of `scan_lines`, where `record_no` counts from 1 per file and `block` is 0."""
+    """The records of `scan_lines`, where `record_no` counts from 1 per file and `block` is 0.
+
+    A quote that never closes would swallow the rest of its file, so there each line is a record.
+    """
     lines = materialize(_place_lines_in_blocks(_lines(scan)))
     blocks = materialize(_block_starts(lines))
-    place = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    place = _for_case("if_unclosed", "if_inside", "if_outside")
     placed = lines.join(blocks, ["uri", "block"]).withColumns(
         {"record_no": F.col("records_before") + place["records_before"], "alone": place["alone"]}
     )
@@ -65,7 +68,7 @@ def numbered_records(scan: DataFrame) -> LargeFiles:
     several_lines = (
         placed.where(~F.col("alone"))
         .groupBy("path", "record_no")
-        .agg(_closed_record(F.array_join(pieces["text"], "\n")).alias("record"))
+        .agg(F.array_join(pieces["text"], "\n").alias("record"))
     )
     records = one_line.select("path", "record_no", "record").unionByName(several_lines)
 
@@ -95,7 +98,7 @@ def _path() -> Column:
 
 
 def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line with its place in its block: `if_outside` or `if_inside` quotes at the start."""
+    """Each line with its place among the records of its block, for each case of `_for_case`."""
     # Blocks stay spread as evenly as the scan had them, where hashing would pile some of them up.
     n_tasks = shuffle_partitions(lines.sparkSession)
     lines = lines.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
@@ -115,26 +118,41 @@ def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
         {
             "if_outside": place(F.col("open_if_outside"), starts_inside=False),
             "if_inside": place(F.col("open_if_inside"), starts_inside=True),
+            "if_unclosed": place(F.lit(False), starts_inside=False),
         }
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether it `starts_inside` quotes and how many records of its file precede it."""
+    """Per block, which case holds and how many records of its file precede it."""
     blocks = lines.groupBy("uri", "block").agg(
         F.max_by("open_if_outside", "line").alias("open_if_outside"),
         F.max_by("open_if_inside", "line").alias("open_if_inside"),
         F.count_if("if_outside.ends_record").alias("n_if_outside"),
         F.count_if("if_inside.ends_record").alias("n_if_inside"),
+        F.count_if("if_unclosed.ends_record").alias("n_if_unclosed"),
     )
     file = Window.partitionBy("uri").orderBy("block")
-    blocks = _accumulate_quoting(blocks, file).withColumn(
-        "starts_inside", F.lag("open_if_outside", 1, False).over(file)
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = _accumulate_quoting(blocks, file).withColumns(
+        {
+            "starts_inside": F.lag("open_if_outside", 1, False).over(file),
+            "unclosed": F.last("open_if_outside").over(whole_file),
+        }
     )
-    ended = F.when(F.col("starts_inside"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
+    ended = _for_case("n_if_unclosed", "n_if_inside", "n_if_outside")
     records_before = F.sum(ended).over(file) - ended
     blocks = blocks.withColumns({"path": _path(), "records_before": records_before})
-    return blocks.select("uri", "block", "path", "starts_inside", "records_before")
+    return blocks.select("uri", "block", "path", "unclosed", "starts_inside", "records_before")
+
+
+def _for_case(if_unclosed: str, if_inside: str, if_outside: str) -> Column:
+    """The column for a block whose file ends inside quotes, or that starts inside or outside."""
+    return (
+        F.when(F.col("unclosed"), F.col(if_unclosed))
+        .when(F.col("starts_inside"), F.col(if_inside))
+        .otherwise(F.col(if_outside))
+    )
 
 
 def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -154,9 +172,3 @@ def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
             "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
         }
     ).drop("flipped")
-
-
-def _closed_record(record: Column) -> Column:
-    # A quote that never closes would otherwise swallow the rest of the file without a trace.
-    unclosed = F.raise_error(F.concat(F.lit("a quoted field is never closed in "), F.col("path")))
-    return F.when(ends_inside_quotes(record, starts_inside=False), unclosed).otherwise(record)

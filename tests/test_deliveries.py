@@ -6,7 +6,6 @@ import io
 from random import Random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import MISSING_MARKERS
@@ -77,7 +76,7 @@ def test_unnumbered_records_of_large_files_keep_their_order(spark, tmp_path, rem
         records = deliveries.records(extra=["remark"]).orderBy(*RECORD_ORDER).drop(*RECORD_ORDER)
         expected = [row[2:] for file in files.items() for row in read_with_csv_module(*file)]
         assert [tuple(row) for row in records.collect()] == expected
-        verdicts = deliveries.headers().orderBy("path").collect()
+        verdicts = deliveries.headers.orderBy("path").collect()
         assert [file.accepted for file in verdicts] == [True, False, True, False, True]
 
 
@@ -93,11 +92,13 @@ def test_stray_quotes_and_very_long_quoted_fields(spark, tmp_path, whole_file_by
     assert_same_rows(read_with_spark(spark, tmp_path, whole_file_bytes), expected)
 
 
-def test_a_quote_that_never_closes_cannot_swallow_a_large_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(HEADER + 'R1,2025-01-01,K,C,1,"open\nR2,2025-01-01,K,C,2,\n')
-    assert [row[2] for row in read_with_spark(spark, tmp_path)] == ["R1", "R2"]
-    with pytest.raises(SparkRuntimeException, match="never closed"):
-        read_deliveries(spark, str(tmp_path), IN_BLOCKS).records().collect()
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, IN_BLOCKS])
+def test_a_quote_that_never_closes_swallows_nothing(spark, tmp_path, whole_file_bytes):
+    later_lines = "".join(f"R{n},2025-01-01,K,C,2,\n\n" for n in range(2, 30))
+    (tmp_path / "a.csv").write_text(HEADER + 'R1,2025-01-01,K,C,1,"open\n' + later_lines)
+    (tmp_path / "b.csv").write_text(HEADER + 'S1,2025-01-01,K,C,1,"two\nlines"\n')
+    records = (row[:3] for row in read_with_spark(spark, tmp_path, whole_file_bytes))
+    assert_same_rows(records, [*(("a.csv", n, f"R{n}") for n in range(1, 30)), ("b.csv", 1, "S1")])
 
 
 def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
