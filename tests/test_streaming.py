@@ -2,6 +2,7 @@
 
 import gzip
 import shutil
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,14 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.catalog import JOBS
+from tallyline.operators.joins import BROADCAST_SETTING
 from tallyline.plans.billing.book import Book
 from tallyline.sources import tables
-from tallyline.sources.dataset import Dataset
+from tallyline.sources.dataset import FEED_TABLES, Dataset
 from tallyline.sources.tables import Load, Table
+from tallyline.streaming.corrections import CorrectionMatcher
 from tallyline.streaming.intake import FileStaging
 from tallyline.streaming.keyed import KeyedTable
+from tallyline.streaming.ledger import LiveSummary
 from tallyline.streaming.sources import stream_files, stream_lines
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, settings
 
 N_PORTIONS = 3
 
@@ -78,6 +82,22 @@ def test_stops_and_shuffled_batches_lose_and_double_nothing(
     assert_matches_sql(result, name, awkward_dir)
 
 
+def test_upserting_streams_stay_right_through_compactions_and_without_broadcasts(
+    spark, awkward_dir, tmp_path
+):
+    for portion in range(N_PORTIONS):
+        deliver(awkward_dir, tmp_path, portion)
+    feeds = {feed: str(tmp_path / f"{table}.parquet") for feed, table in FEED_TABLES.items()}
+    summary = LiveSummary(spark, str(tmp_path / "summary"))
+    matcher = CorrectionMatcher(spark, str(tmp_path / "matcher"), timedelta(7), timedelta(1))
+    summary.receipts.max_appends = matcher.matches.max_appends = 1
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        for name, job in [("billing_summary", summary), ("match_corrections", matcher)]:
+            result = job.catch_up(stream_lines(spark, feeds, files_per_batch=1))
+            assert_matches_sql(result, f"stream_{name}", awkward_dir)
+    assert summary.receipts.versions.n_folders() == matcher.matches.versions.n_folders() == 1
+
+
 def test_lines_in_time_go_to_staging(spark, awkward_dir, tmp_path):
     n_late = JOBS["stream_late_lines"](spark, awkward_dir, work_dir=str(tmp_path)).count()
     n_staged = Book(spark, str(tmp_path)).staged().count()
