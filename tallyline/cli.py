@@ -90,7 +90,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a book that no table uses any more."""
+    """List the folders that no table uses any more. Run it while nothing writes to the book."""
     for table in Book(spark, options.book).tables().values():
         for folder in table.retired_folders():
             print(folder)

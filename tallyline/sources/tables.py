@@ -133,7 +133,10 @@ class Table:
         return len(self._current().folders)
 
     def retired_folders(self) -> list[str]:
-        """Folders of replaced or failed changes, for the storage's retention policy to expire."""
+        """Folders of replaced or failed changes, for the storage's retention policy to expire.
+
+        A change that is under way looks like a failed one, so ask only while nothing writes.
+        """
         in_force = {folder.rsplit("/part=", 1)[0] for folder in self._current().folders}
         names = listed_names(self.spark, f"{self.location}/data")
         return sorted({f"{self.location}/data/{name}" for name in names} - in_force)
