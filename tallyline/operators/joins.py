@@ -5,8 +5,9 @@ The table of keys is measured before it is joined, so it should be stored or che
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyline.session import shuffle_partitions
 from tallyline.storage import materialize
@@ -60,11 +61,26 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows and text, as they would lie in memory, may be broadcast."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    texts = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
-    row_bytes = F.octet_length(texts) + _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    """Whether the table's rows, as they would lie in memory, may be broadcast."""
+    row_bytes = _BYTES_PER_ROW + _bytes_of(F.struct("*"), table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of memory that a broadcast table may take."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_COLUMN).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(fixed + F.octet_length(value), fixed)
+    return fixed
 
 
 def _salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:

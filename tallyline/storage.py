@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def arrow_uri(location: str) -> str:
+    """An absolute location as PyArrow's file systems expect it, for tasks that write files."""
+    return quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
+
+
 def literal_glob(location: str) -> str:
     """A glob that matches exactly `location`, even if that holds brackets or other wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -112,17 +118,23 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
-def publish_record(spark: SparkSession, location: str, record: dict) -> None:
-    """Create a JSON record that readers see whole or not at all. An existing one is an error."""
-    folder = location.rpartition("/")[0]
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. An existing one is an error."""
     files, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    stream = files.create(path, False)
     try:
-        stream.write(json.dumps(record, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
-    if files.exists(path) or not files.rename(draft, path):
+
+
+def publish_record(spark: SparkSession, location: str, record: dict) -> None:
+    """Create a JSON record that readers see whole or not at all. An existing one is an error."""
+    folder = location.rpartition("/")[0]
+    files, path = _locate(spark, location)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_file(spark, draft, json.dumps(record, indent=1).encode())
+    if files.exists(path) or not files.rename(_locate(spark, draft)[1], path):
         raise FileExistsError(f"another writer has published {location}")
 
 
