@@ -6,6 +6,7 @@ probing it one join.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ FILTER_SCHEMA = "word bigint, bits bigint, n_words bigint"
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 7
 
+# A filter with more keys per word than this lets most absent keys pass.
+MAX_KEYS_PER_WORD = 16
+
+# A broadcast filter has this many words per row, so that rows add little to its size.
+_WORDS_PER_ROW = 64
+_BYTES_PER_ROW = 8 * _WORDS_PER_ROW + 96
+
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of all values of `key`, sized for the number of rows."""
@@ -36,11 +44,38 @@ def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, result: str
     return joined.select(*rows.columns, found.alias(result))
 
 
-def _word(key: str, n_words: int) -> Column:
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """The rows whose `keys` are in `wanted`, and some others, without a shuffle of `rows`.
+
+    The filter is broadcast and takes at most `max_bytes`. The more keys must share that room, the
+    more other rows pass, and in the end all do.
+    """
+    n_keys = wanted.count()
+    n_rows = min(math.ceil(n_keys / KEYS_PER_WORD / _WORDS_PER_ROW), max_bytes // _BYTES_PER_ROW)
+    n_words = n_rows * _WORDS_PER_ROW
+    if n_keys >= n_words * MAX_KEYS_PER_WORD:
+        return rows
+
+    key = F.xxhash64(*keys)
+    word = _word(key, n_words)
+    row, place = F.floor(word / _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
+    words = wanted.groupBy(row.alias("_row"), place.alias("place"))
+    filled = F.map_from_entries(F.collect_list(F.struct("place", "bits"))).alias("filled")
+    every_word = F.transform(
+        F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1)),
+        lambda n: F.coalesce(F.try_element_at("filled", n), F.lit(0)),
+    )
+    packed = words.agg(F.bit_or(_bits(key)).alias("bits")).groupBy("_row").agg(filled)
+    packed = packed.select("_row", every_word.alias("_words"))
+    found = F.get("_words", place).bitwiseAND(_bits(key)) == _bits(key)
+    return rows.join(F.broadcast(packed), (row == F.col("_row")) & found, "left_semi")
+
+
+def _word(key: Column | str, n_words: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("word"), key), F.lit(n_words))
 
 
-def _bits(key: str) -> Column:
+def _bits(key: Column | str) -> Column:
     """The key's word with its bits set. Six bits of one hash choose the place of each."""
     hashed, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
     bits = F.lit(0).cast("bigint")

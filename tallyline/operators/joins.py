@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tallyline.operators.bloom import prefilter
 from tallyline.session import shuffle_partitions
 from tallyline.storage import materialize
 
@@ -45,19 +46,19 @@ def look_up(
     if known_small or fits_broadcast(per_key):
         joined = rows.join(F.broadcast(per_key), keys, how)
     else:
-        joined = _salted_join(rows, per_key, keys, how)
+        joined = salted_join(rows, per_key, keys, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows whose key is in `wanted`: a short cut before an aggregation by that key.
 
-    If `wanted` is small enough to broadcast, the other rows are dropped as they are read. If not,
-    all rows stay, because shuffling them for the filter would cost more than the aggregation.
+    The other rows are dropped as they are read: all of them if `wanted` is small enough to
+    broadcast, and otherwise as many as a Bloom filter of that size can tell.
     """
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+    return prefilter(rows, wanted, wanted.columns, broadcast_limit(rows.sparkSession))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -71,19 +72,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    fixed = F.lit(_BYTES_PER_COLUMN).cast("bigint")
-    if isinstance(kind, StructType):
-        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, fixed, lambda n, item: n + _bytes_of(item, kind.elementType))
-        return F.coalesce(total, fixed)
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(fixed + F.octet_length(value), fixed)
-    return fixed
-
-
-def _salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The shuffled form of `look_up`, for a `per_key` that is known to grow with the rows."""
     n_tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     # Stored, so that both sides and any repeated task see the same choice.
@@ -91,8 +81,21 @@ def _salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str)
     hot = F.broadcast(commonest.select(*keys, F.lit(n_tasks).alias("_n_salts")))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(*hashable), n_salts).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", one_salt).drop("_n_salts")
     copies = per_key.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_n_salts")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_COLUMN).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(fixed + F.octet_length(value), fixed)
+    return fixed

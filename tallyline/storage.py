@@ -22,13 +22,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder within the cluster's shared folder. It lasts until the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str, *, outlive_block: bool = False) -> str:
+    """Make a new folder within the cluster's shared folder. It lasts until the application ends.
+
+    Within `short_lived_scratch` it lasts that long only with `outlive_block`.
+    """
     name = f"tallyline-{purpose}-{uuid.uuid4().hex}"
     folder = make_folder(spark, f"{_shared_folder(spark)}/{name}")
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
-    _made_in_block.get([]).append(folder)
+    if not outlive_block:
+        _made_in_block.get([]).append(folder)
     return folder
 
 
@@ -52,14 +56,14 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return work_dir.rstrip("/") if work_dir else scratch_folder(spark, "work")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, outlive_block: bool = False) -> DataFrame:
     """Write `rows` to the shared folder and continue from there.
 
     The result survives the loss of any executor and is computed once however often it is read.
     Unlike a checkpoint it is columnar, so each reader pays only for the columns that it uses.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
+    folder = f"{scratch_folder(spark, 'step', outlive_block=outlive_block)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_glob(folder))
 
@@ -106,6 +110,19 @@ def listed_names(spark: SparkSession, location: str, pattern: str = "*") -> list
     return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
 
 
+def matching_entries(spark: SparkSession, glob: str) -> dict[str, bool]:
+    """The absolute location of all that a glob matches, and whether it is a file."""
+    files, path = _locate(spark, glob)
+    return {entry.getPath().toString(): entry.isFile() for entry in files.globStatus(path) or ()}
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new location, which may be on another store."""
+    hadoop, keep_source = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil"), True
+    settings = spark._jsc.hadoopConfiguration()
+    hadoop.copy(*_locate(spark, source), *_locate(spark, target), not keep_source, settings)
+
+
 def read_record(spark: SparkSession, location: str) -> dict | None:
     """The JSON record at `location`, or None if there is none."""
     files, path = _locate(spark, location)
