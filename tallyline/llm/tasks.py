@@ -1,21 +1,15 @@
 """Running Python over texts inside Spark tasks, a bounded slice at a time."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tallyline
-from tallyline.storage import scratch_folder, write_file
+from tallyline.shipping import ship_package
 
 # The bytes of text that a task works on at once. A longer text is a slice by itself.
 SLICE_BYTES = 4 * 2**20
@@ -47,14 +41,14 @@ def of_text(
 
 def arrow_function(spark: SparkSession, function: Callable, result_type: str) -> Callable:
     """`function` of Arrow arrays as a function of columns."""
-    _ship_package(spark.sparkContext)
+    ship_package(spark)
     # Spark would copy a deterministic function into each filter on its result, and run it twice.
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """The rows that `function` makes of each task's Arrow batches."""
-    _ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -123,19 +117,3 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
         yield slice(start, stop)
         start = stop
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    """Let executors import this library, whether or not it is installed there."""
-    package = Path(tallyline.__file__).parent
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as packed:
-        for module in package.rglob("*.py"):
-            packed.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    location = f"{scratch_folder(spark, 'code')}/tallyline-modules.zip"
-    write_file(spark, location, archive.getvalue())
-    context.addPyFile(location)
