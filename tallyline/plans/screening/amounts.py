@@ -1,21 +1,18 @@
-"""What amounts are normal for a client and side, and which receipts are far from that.
+"""Receipts whose amount is far from the median of their client and side.
 
-Both statistics are exact. A group of up to `max_gathered` receipts is worked on as one array. The
+The medians are exact. A group of up to `max_gathered` receipts is worked on as one array. The
 larger ones, such as a dominant client, stay spread over the cluster and take several passes.
 """
 
 from decimal import Decimal
-from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import has_side
 from tallyline.functions.rows import evaluated_once
 from tallyline.operators.groups import by_group_size
-from tallyline.operators.joins import fits_broadcast, look_up
+from tallyline.operators.joins import look_up
 from tallyline.operators.ordering import exact_medians
 from tallyline.schema import RECEIPT_FIELDS
 from tallyline.storage import materialize
@@ -25,9 +22,6 @@ GROUP = ("client_code", "client_type")
 # The most amounts that are gathered into one array, which then takes a few megabytes.
 MAX_GATHERED = 500_000
 
-# An amount exactly on the limit must stay, whichever way floating point rounds the limit.
-_ROUNDING_ALLOWANCE = 1 + 1e-12
-
 
 def far_from_median(
     receipts: DataFrame, min_receipts: int, max_mads: int, max_gathered: int = MAX_GATHERED
@@ -52,22 +46,6 @@ def far_from_median(
     )
 
 
-def clipped_baselines(
-    receipts: DataFrame, max_deviations: float, max_gathered: int = MAX_GATHERED
-) -> DataFrame:
-    """Each group's mean and spread after repeatedly removing amounts beyond `max_deviations`."""
-    if max_deviations < 1:
-        raise ValueError("a limit below one standard deviation can remove every amount")
-    limit = max_deviations * _ROUNDING_ALLOWANCE
-    return by_group_size(
-        receipts.where(has_side()).select(*GROUP, F.col("amount").cast("double")),
-        GROUP,
-        max_gathered,
-        small=partial(_clip_within_tasks, limit=limit),
-        large=partial(_clip_across_tasks, limit=limit),
-    )
-
-
 def _medians_within_tasks(amounts: DataFrame) -> DataFrame:
     def median_of(values: str) -> Column:
         half = (F.col("n_rows") / 2).cast("int")
@@ -91,51 +69,3 @@ def _medians_across_tasks(amounts: DataFrame) -> DataFrame:
     centred = look_up(amounts, medians, GROUP).withColumn("distance", distance)
     mads = exact_medians(centred, GROUP, "distance", "stt")
     return medians.join(mads.select(*GROUP, F.col("median").alias("mad")), list(GROUP))
-
-
-def _clip_within_tasks(amounts: DataFrame, limit: float) -> DataFrame:
-    def clip(values: np.ndarray) -> tuple:
-        centre = np.median(values)
-        kept, passes = values - centre, 0
-        while not (stays := np.abs(kept - kept.mean()) <= limit * kept.std()).all():
-            kept, passes = kept[stays], passes + 1
-        return len(kept), len(values) - len(kept), passes, centre + kept.mean(), kept.std()
-
-    @F.pandas_udf("n_kept long, n_removed long, rounds int, mean_amount double, std_amount double")
-    def clip_each(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(np.sort(values)) for values in groups])
-
-    gathered = amounts.groupBy(*GROUP).agg(F.collect_list("amount").alias("amounts"))
-    return gathered.withColumn("baseline", clip_each("amounts")).select(*GROUP, "baseline.*")
-
-
-def _clip_across_tasks(amounts: DataFrame, limit: float) -> DataFrame:
-    """One aggregation per pass. What remains of a group is always its amounts within a range."""
-    amount, mean, reach = F.col("amount"), F.avg("amount"), limit * F.stddev_pop("amount")
-    lowest, highest = F.min(amount), F.max(amount)
-    settled = (lowest == highest) | ((lowest >= mean - reach) & (highest <= mean + reach))
-
-    whole_ranges = amounts.groupBy(*GROUP).agg(
-        F.count("*").alias("n_receipts"), lowest.alias("low"), highest.alias("high")
-    )
-    unsettled, finished = materialize(whole_ranges), []
-    few_groups = fits_broadcast(unsettled)
-    while not unsettled.isEmpty():
-        with_ranges = look_up(amounts, unsettled, GROUP, known_small=few_groups)
-        remaining = with_ranges.where("amount between low and high")
-        groups = remaining.groupBy(*GROUP, "n_receipts").agg(
-            F.count("*").alias("n_kept"),
-            mean.alias("mean_amount"),
-            F.stddev_pop(amount).alias("std_amount"),
-            F.greatest(lowest, mean - reach).alias("low"),
-            F.least(highest, mean + reach).alias("high"),
-            settled.alias("settled"),
-        )
-        groups = materialize(groups)
-        finished.append(groups.where("settled").withColumn("rounds", F.lit(len(finished))))
-        unsettled = groups.where("not settled").select(*GROUP, "n_receipts", "low", "high")
-
-    n_removed = (F.col("n_receipts") - F.col("n_kept")).alias("n_removed")
-    return reduce(DataFrame.union, finished).select(
-        *GROUP, "n_kept", n_removed, "rounds", "mean_amount", "std_amount"
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.plans.screening import accounts, amounts, duplicates
+from tallyline.plans.screening import accounts, amounts, clipping, duplicates
 from tallyline.sources.dataset import Dataset
 
 
@@ -47,4 +47,4 @@ def clipped_amount_baseline(
     spark: SparkSession, data_dir: str, *, max_deviations: float = 3.5
 ) -> DataFrame:
     """Find each client's normal amount and spread, as limits for checking new lines."""
-    return amounts.clipped_baselines(Dataset(spark, data_dir).ledger(), max_deviations)
+    return clipping.clipped_baselines(Dataset(spark, data_dir).ledger(), max_deviations)

@@ -12,7 +12,8 @@ import pytest
 from tallyline.catalog import JOBS
 from tallyline.operators.components import connected_components
 from tallyline.operators.near_keys import one_edit_apart
-from tallyline.plans.screening.amounts import MAX_GATHERED, clipped_baselines, far_from_median
+from tallyline.plans.screening.amounts import MAX_GATHERED, far_from_median
+from tallyline.plans.screening.clipping import clipped_baselines
 from tallyline.plans.screening.jobs import clipped_amount_baseline
 from tallyline.sources.dataset import Dataset
 from tests.support import (
@@ -61,7 +62,13 @@ def test_clipping_is_the_same_within_and_across_tasks(spark, max_gathered):
         "just past the limit": [100.1] * 50 + [300.7] * 4,
         "peels one by one": [*range(-40, 40), 10**3, -(10**5), 10**7, 10**21],
         "": [0, 0, -3.5],
+        "beyond doubles": [10**12] * 29 + ["1000000000000.000001"],
+        "all digits": ["-" + "9" * 22 + ".999999"] * 29 + ["-" + "9" * 22 + ".999998"],
     }
+    random = Random(2)
+    for n in range(60):
+        usual = Decimal(random.randrange(-(10**9), 10**9)).scaleb(-random.randrange(7))
+        groups[f"on the limit {n}"] = [usual] * 49 + [usual + random.choice([-7, 1])] * 4
     receipts = [
         receipt(f"{client} {n}", "2025-01-01", client, "V", amount)
         for client, amounts in groups.items()
