@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallyline.operators.summarizing import summarize
 from tallyline.schema import SUMMARY_KEYS
 
-HISTORY_DAYS = 84
+# A client counts as active for this long after each day on which it is billed.
 ACTIVE_DAYS = 28
+
+# All earlier days count, but half as much with each of these.
 HALF_LIFE_DAYS = 21
 
-# A day with over this many times the receipts of its client's third-busiest day is a one-off.
+# A day with over this many times the receipts of its client's third-busiest day is a one-off. A
+# client with only a few days is measured by their median instead.
 MAX_PEAK = 1.5
 
 # Receipts added to every weekday, which flattens the rhythm of clients with few of their own.
@@ -31,12 +34,11 @@ MAX_BILLED_SHARE = 5 / 7
 def forecast_clients(receipts: DataFrame, first: date, n_days: int) -> DataFrame:
     """Forecast and actual figures for `n_days` from `first`, for every recently billed client.
 
-    Only receipts dated before `first` go into a forecast.
+    All receipts dated before `first` go into a forecast, and no others.
     """
     last = first + timedelta(days=n_days - 1)
     day = F.col("date")
-    history = receipts.where((day >= first - timedelta(days=HISTORY_DAYS)) & (day < first))
-    clients = _fit_clients(_with_regular_count(summarize(history)), first)
+    clients = _fit_clients(_with_regular_count(summarize(receipts.where(day < first))), first)
 
     count = F.col("level") * F.col("rhythm")[F.weekday(day)] * F.col("still_a_client")
     forecasts = clients.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -55,34 +57,46 @@ def forecast_clients(receipts: DataFrame, first: date, n_days: int) -> DataFrame
 
 def _with_regular_count(daily: DataFrame) -> DataFrame:
     """Add `regular_count`: the day's receipts, less what looks like a one-off."""
-    busiest_first = Window.partitionBy("client_code").orderBy(F.desc("stt_count"))
+    count = F.col("stt_count")
+    busiest_first = Window.partitionBy("client_code").orderBy(count.desc())
     all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    third_busiest = F.coalesce(F.nth_value("stt_count", 3).over(all_days), F.lit(1))
-    return daily.withColumn("regular_count", F.least("stt_count", F.ceil(MAX_PEAK * third_busiest)))
+    busy = F.greatest(*(n.over(all_days) for n in (F.nth_value(count, 3), F.median(count))))
+    return daily.withColumn("regular_count", F.least(count, F.ceil(MAX_PEAK * busy)))
 
 
 def _fit_clients(daily: DataFrame, first: date) -> DataFrame:
-    """One row per active client. Each aggregates at most `HISTORY_DAYS` rows."""
-    count, age = F.col("regular_count"), F.datediff(F.lit(first), "date") - 1
+    """One row per active client. Each aggregates one row per billed day."""
+    count, age, active = F.col("regular_count"), F.col("age"), F.col("active_days")
     total, silent_days = F.sum(count), F.min(age)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
 
-    # A client was there for about one typical gap before its first receipt was seen.
-    observed_days = F.least(F.max(age) + 1 + HISTORY_DAYS / total, F.lit(HISTORY_DAYS))
-    weighted_days = (1 - F.pow(decay, observed_days)) / (1 - decay)
-    billed_share = F.least(F.count("*") / (observed_days - silent_days), F.lit(MAX_BILLED_SHARE))
+    # Only active days count as observed, so a stray old date does not make a new client look slow.
+    next_age = F.lag(age, 1, -1).over(Window.partitionBy("client_code").orderBy(age))
+    daily = daily.withColumn("age", F.datediff(F.lit(first), "date") - 1)
+    daily = daily.withColumn("active_days", F.least(age - next_age, F.lit(ACTIVE_DAYS)))
+    observed_days = F.sum(active)
+    weighted_days = F.sum(F.pow(decay, age + 1 - active) - F.pow(decay, age + 1)) / (1 - decay)
+    # A client was there for some time before it was first seen, the longer the less it has sent.
+    unseen_days = ACTIVE_DAYS / total + 7 / F.pow(F.count("*"), 2)
+    billed_share = F.least(F.count("*") / (observed_days + unseen_days), F.lit(MAX_BILLED_SHARE))
     merely_quiet = F.pow(1 - billed_share, silent_days)
 
     def weekday_factor(weekday: int) -> Column:
         on_weekday = F.sum(F.when(F.weekday("date") == weekday, count).otherwise(0))
-        return (on_weekday + RHYTHM_SMOOTHING) / (total / 7 + RHYTHM_SMOOTHING)
+        factor = (on_weekday + RHYTHM_SMOOTHING) / (total / 7 + RHYTHM_SMOOTHING)
+        # It takes some two weeks for a rhythm to show.
+        return 1 + (factor - 1) * F.least(weighted_days / 14, F.lit(1))
+
+    def per_receipt(side: str) -> Column:
+        weight = F.ceil(count * F.pow(decay, age))
+        return F.percentile(F.col(side) / F.col("stt_count"), 0.5, weight)
 
     clients = daily.groupBy("client_code").agg(
-        (F.sum(count * F.pow(decay, age)) / weighted_days).alias("level"),
+        (F.sum(count * F.pow(decay, age)) / (weighted_days + unseen_days)).alias("level"),
         F.array(*map(weekday_factor, range(7))).alias("rhythm"),
         (merely_quiet / (merely_quiet + DAILY_CHURN * silent_days)).alias("still_a_client"),
-        F.percentile(F.col("debit") / F.col("stt_count"), 0.5, count).alias("debit_each"),
-        F.percentile(F.col("credit") / F.col("stt_count"), 0.5, count).alias("credit_each"),
+        per_receipt("debit").alias("debit_each"),
+        per_receipt("credit").alias("credit_each"),
         silent_days.alias("silent_days"),
     )
     return clients.where(F.col("silent_days") < ACTIVE_DAYS)

@@ -114,6 +114,25 @@ def test_a_backlog_booked_on_one_day_hardly_moves_a_forecast(spark):
         assert figures == pytest.approx((10, 1000, 0), rel=0.1)
 
 
+def test_a_new_client_is_forecast_near_its_first_days_despite_a_stray_date(spark):
+    days = ("2025-03-30", "2025-03-31")
+    ledger = [receipt(f"{c}{d}{n}", d, c, "C", 1) for c in "AB" for d in days for n in range(1000)]
+    ledger.append(receipt("stray", "1970-01-01", "B", "C", 1))
+    forecasts = forecast_clients(frame(spark, ledger), date(2025, 4, 1), 7).toPandas()
+    assert forecasts.forecast_count.between(400, 1200).all()
+
+
+def test_old_receipts_still_count_in_a_forecast(spark):
+    first = date(2025, 4, 1)
+    recent = [receipt(f"{n}", str(first - timedelta(n)), "K", "C", 1) for n in range(1, 80)]
+    old = [receipt(f"old {n}", str(first - timedelta(90 + n % 9)), "K", "C", 1) for n in range(900)]
+    without, with_old = (
+        forecast_clients(frame(spark, ledger), first, 7).toPandas().forecast_count.sum()
+        for ledger in (recent, recent + old)
+    )
+    assert with_old > 1.5 * without
+
+
 def test_segments_are_compact_and_hold_their_nearest_clients(spark, medium_dir):
     result = jobs.segment_clients(spark, medium_dir)
     profiles = """
