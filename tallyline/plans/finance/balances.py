@@ -62,15 +62,17 @@ def aged_balances(daily: DataFrame, as_of: date) -> DataFrame:
     """Each client's `balance` on a day, and what is open of it in each of the `AGE_BANDS`.
 
     Credit settles the oldest debit first. What stays open is therefore the newest debit, as far
-    back as the balance reaches, and no credit has to be matched with a debit.
+    back as the balance reaches, and no credit has to be matched with a debit. A day's negative
+    debit counts as credit, and its negative credit as debit of that day.
     """
     net, age = F.col("debit") - F.col("credit"), F.datediff(F.lit(as_of), "date")
+    charge = F.greatest("debit", F.lit(0)) - F.least("credit", F.lit(0))
     owed = F.greatest(F.sum(net), F.lit(0))
     bands, open_if_younger = [], F.lit(0)
     for band, max_age in AGE_BANDS.items():
         open_so_far = owed
         if max_age is not None:
-            charged = F.sum(F.when((net > 0) & (age <= max_age), net).otherwise(0))
+            charged = F.sum(F.when(age <= max_age, charge).otherwise(0))
             open_so_far = F.least(owed, charged)
         bands.append((open_so_far - open_if_younger).alias(band))
         open_if_younger = open_so_far

@@ -95,20 +95,29 @@ def lag_distribution(cleaned: DataFrame) -> DataFrame:
 
 
 def delivery_gaps(raw_lines: DataFrame, min_hours: int) -> DataFrame:
-    """Per feed, every time of more than `min_hours` between one line's arrival and the next."""
+    """Per feed, every time of more than `min_hours` in which none of its lines arrived.
+
+    A feed that is still silent has no `resumed_at`, and its gap lasts until the latest arrival of
+    any feed. Likewise, one that was silent from the earliest arrival on has no `silent_from`.
+    """
     if min_hours < 1:
         raise ValueError("gaps are found between hours, so min_hours must be at least 1")
     arrival = F.col("received_at")
     hours = raw_lines.groupBy("feed", arrival.cast("date"), F.hour(arrival)).agg(
         F.min(arrival).alias("resumed_at"), F.max(arrival).alias("last_at")
     )
-    # One row per hour is left, so the calendar bounds this window.
-    silent_from = F.lag("last_at").over(Window.partitionBy("feed").orderBy("last_at"))
-    gap = F.col("resumed_at") - F.col("silent_from")
+    # A row without times stands for the end of each feed's record.
+    ends = raw_lines.sparkSession.range(1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
+    # One row per hour is left, so the calendar bounds these windows.
+    own, of_all = Window.partitionBy("feed").orderBy(F.asc_nulls_last("last_at")), Window.orderBy()
+    gap_start = F.coalesce("silent_from", F.min("resumed_at").over(of_all))
+    gap_end = F.coalesce("resumed_at", F.max("last_at").over(of_all))
     return (
-        hours.withColumn("silent_from", silent_from)
-        .where(gap > timedelta(hours=min_hours))
-        .select("feed", "silent_from", "resumed_at", gap.cast("bigint").alias("gap_seconds"))
+        hours.unionByName(ends, allowMissingColumns=True)
+        .withColumn("silent_from", F.lag("last_at").over(own))
+        .withColumn("gap", gap_end - gap_start)
+        .where(F.col("gap") > timedelta(hours=min_hours))
+        .selectExpr("feed", "silent_from", "resumed_at", "cast(gap as bigint) as gap_seconds")
     )
 
 

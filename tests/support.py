@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyline.catalog import expected_sql
+from tallyline.operators.joins import BROADCAST_SETTING
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA
+from tallyline.sources import tables
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 
 _TEXT, _NUMBER, _MOMENT = pa.string(), pa.int64(), pa.timestamp("us")
 _ARRIVAL = {"line_id": _NUMBER, "batch_id": _NUMBER, "received_at": _MOMENT}
@@ -53,6 +57,13 @@ def receipt(stt: str, day: str, client_code: str, client_type: str, amount, **mo
     return dict(zip(RECEIPT_FIELDS, values)) | more
 
 
+def line(line_id: int, received_at: datetime, *fields: str | None, batch_id: int = 1) -> dict:
+    """A raw line of either feed, with as many of the five fields as are given."""
+    sent = dict(zip(RECEIPT_FIELDS, fields))
+    arrival = {"line_id": line_id, "batch_id": batch_id, "received_at": received_at}
+    return arrival | sent | {"number": sent.get("stt")}
+
+
 def frame(spark: SparkSession, rows: Iterable, schema: str = RECEIPT_SCHEMA) -> DataFrame:
     """A DataFrame of dictionaries or tuples."""
     columns = StructType.fromDDL(schema)
@@ -114,6 +125,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def stop_at(monkeypatch, table: str, *, published: bool) -> None:
+    """Make the next change to `table` fail, just before or just after it takes effect."""
+    publish = tables.publish_record
+
+    def publish_and_stop(spark, location, record):
+        doomed = f"/{table}/versions/" in location
+        if published or not doomed:
+            publish(spark, location, record)
+        if doomed:
+            raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(tables, "publish_record", publish_and_stop)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9)
