@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.catalog import JOBS
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.plans.billing.book import Book
-from tallyline.plans.billing.recency import merge_files_by_recency, write_recency_report
+from tallyline.plans.billing.recency import (
+    MergedFiles,
+    merge_files_by_recency,
+    write_recency_report,
+)
 from tallyline.plans.billing.run import BillingRun, TaskNotReadyError, new_run_id
+from tallyline.plans.billing.trace import trace_files
 from tallyline.plans.upkeep.staging import compact, withdraw_load
 from tallyline.schema import BASE, FEEDS, OVERRIDE
 from tallyline.session import start_session
@@ -56,18 +61,23 @@ def _task(spark: SparkSession, options: Namespace) -> None:
 
 def _bill_by_recency(spark: SparkSession, options: Namespace) -> None:
     """Write the report of the newest-wins policy, without any tables."""
-    receipts = merge_files_by_recency(
-        spark,
-        _locations(options),
-        skip_refused=options.skip_refused,
-        date_formats=options.date_formats,
-    )
+    receipts = _merged_files(spark, options).receipts
     print(json.dumps({"report_rows": write_recency_report(receipts, options.report).count()}))
 
 
+def _merge_by_recency(spark: SparkSession, options: Namespace) -> None:
+    """Give each receipt's newest version, with every extra column that the files have."""
+    _deliver(_merged_files(spark, options).with_extra_columns(), options)
+
+
+def _trace(spark: SparkSession, options: Namespace) -> None:
+    """Show each staged file's refusal, or the receipts and money that it adds to the bill."""
+    _deliver(trace_files(Book(spark, options.book)), options)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Stage each CSV file that arrives in a folder, exactly once."""
-    job = FileStaging(Book(spark, options.book), options.feed, options.date_formats)
+    job = FileStaging(Book(spark, options.book), options.feed, options.folder, options.date_formats)
     job.start(stream_files(spark, options.folder), options.every).awaitTermination()
 
 
@@ -120,18 +130,23 @@ def _billing_run(spark: SparkSession, options: Namespace) -> BillingRun:
     return BillingRun(book, options.run_id, options.skip_refused, options.date_formats)
 
 
-def _locations(options: Namespace) -> dict[int, str]:
+def _merged_files(spark: SparkSession, options: Namespace) -> MergedFiles:
+    locations = _locations(options)
+    return merge_files_by_recency(spark, locations, options.skip_refused, options.date_formats)
+
+
+def _locations(options: Namespace) -> dict[int, list[str]]:
     return {BASE: options.base, OVERRIDE: options.override}
 
 
 def _parser() -> ArgumentParser:
     book = _option("--book", required=True, help="folder of the billing tables")
-    base = _option("--base", required=True, help="CSV file, folder or glob of the base feed")
-    override = _option("--override", required=True, help="the same for the override feed")
+    base = _option("--base", nargs="+", required=True, help="CSV files, folders or globs")
+    override = _option("--override", nargs="+", required=True, help="the same for the overrides")
     report = _option("--report", required=True, help="folder of the CSV report")
     output = _option("--output", help="new Parquet folder; without it, show the first rows")
     feed = _option("feed", type=int, choices=FEEDS, help="1 for base, 2 for override")
-    skip = _option("--skip-refused", action="store_true", help="go on when a file lacks columns")
+    skip = _option("--skip-refused", action="store_true", help="go on when a file is refused")
     dates = _option("--date-formats", nargs="+", default=(), help="accept also, say, dd/MM/yyyy")
 
     parser = ArgumentParser(prog="tallyline", description=__doc__)
@@ -158,6 +173,8 @@ def _parser() -> ArgumentParser:
     tasks.add_parser("report", parents=[report])
 
     command("bill-by-recency", _bill_by_recency, base, override, report, skip, dates)
+    command("merge-by-recency", _merge_by_recency, base, override, output, skip, dates)
+    command("trace", _trace, book, output)
 
     watch = command("watch", _watch, book, feed, dates)
     watch.add_argument("folder", help="where the feed's files arrive")
@@ -174,7 +191,7 @@ def _parser() -> ArgumentParser:
     sql.add_argument("values", nargs="*", help="one for each ? in the query")
 
     jobs = command("job", _job).add_subparsers(dest="job", required=True, metavar="JOB")
-    data = _option("--data", required=True, help="folder of the input tables")
+    data = _option("--data", required=True, help="folder of the input tables, or a book")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         options = [data, output, *(_parameter(*default) for default in _parameters(job).items())]

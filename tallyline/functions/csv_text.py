@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote opens only at the start of a field, and inside it a doubled quote stands for one quote.
+# A quote that nothing closes is ordinary text, so it cannot swallow the rest of its file.
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^,\n]*+'
@@ -60,3 +61,8 @@ def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
     """Whether a quoted field is open at the end of a line, given whether one was at its start."""
     closed = line.rlike(_CLOSING_LINE if starts_inside else _CLOSED_LINE)
     return F.when(line.contains('"'), ~closed).otherwise(starts_inside)
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether a field that is open at the start of a line would end within it."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"')

@@ -13,10 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import narrow_to
-from tallyline.schema import BASE, OVERRIDE, RECEIPT_VALUES
+from tallyline.operators.joins import fits_broadcast, narrow_to
+from tallyline.schema import ARRIVAL, BASE, OVERRIDE, RECEIPT_FIELDS, RECEIPT_VALUES
 from tallyline.storage import materialize
 
+# What an upsert does to a receipt.
+KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
+
 
 def union_feeds(feeds: Mapping[int, DataFrame]) -> DataFrame:
     """All rows of the feeds with their `feed` number. A column that a feed lacks is null there."""
@@ -52,6 +55,11 @@ def latest_per_key(
     return best.select(*keys, "best.*")
 
 
+def arrival_order(staged: DataFrame) -> tuple[str, ...]:
+    """The columns that give the order of arrival of staged rows: a book's, or just `seq`."""
+    return tuple(name for name in ARRIVAL if name in staged.columns)
+
+
 def priority_order(*arrival: str) -> tuple[str, ...]:
     """How versions rank by default: higher feed, then later billing day, then later arrival."""
     return ("feed", "date", *arrival)
@@ -90,31 +98,45 @@ def pair_feeds(staged: DataFrame) -> DataFrame:
 
     This is the full outer join of the two deduplicated feeds, in a single shuffle.
     """
+    order = ["date", *arrival_order(staged)]
     return staged.groupBy("stt").agg(
-        best_row(["date", "seq"], where=F.col("feed") == BASE).alias("base"),
-        best_row(["date", "seq"], where=F.col("feed") == OVERRIDE).alias("override"),
+        best_row(order, where=F.col("feed") == BASE).alias("base"),
+        best_row(order, where=F.col("feed") == OVERRIDE).alias("override"),
     )
 
 
 def upsert(receipts: DataFrame, corrections: DataFrame, *arrival: str) -> DataFrame:
     """The receipts after each one's latest correction has replaced it whole or been inserted.
 
-    `action` is ``kept``, ``replaced`` or ``inserted``, and `displaced` is a struct of the values
-    that a replaced receipt had before.
+    The columns are those of `corrected_receipts`, where `action` may also be `KEPT`.
+    """
+    kept = receipts.select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
+    return overlay(kept, corrected_receipts(receipts, corrections, *arrival))
+
+
+def corrected_receipts(receipts: DataFrame, corrections: DataFrame, *arrival: str) -> DataFrame:
+    """A stored table of each receipt's latest correction, and what it does to `receipts`.
+
+    `action` is `REPLACED` or `INSERTED`, and `displaced` is a struct of the values that a replaced
+    receipt had before. Receipts that no correction concerns are read, but not shuffled.
     """
-    values = F.struct(*RECEIPT_VALUES)
     latest = latest_per_key(corrections, ["stt"], ["date", *arrival])
-    pairs = receipts.select("stt", values.alias("stored")).join(
-        latest.select("stt", values.alias("correction")), "stt", "full_outer"
-    )
-    stored, correction = F.col("stored"), F.col("correction")
-    action = F.when(correction.isNull(), "kept").when(stored.isNull(), "inserted")
-    return pairs.select(
-        "stt",
-        *(F.coalesce(correction, stored)[name].alias(name) for name in RECEIPT_VALUES),
-        action.otherwise("replaced").alias("action"),
-        F.when(correction.isNotNull(), stored).alias("displaced"),
-    )
+    latest = materialize(latest.select(*RECEIPT_FIELDS))
+    concerned = narrow_to(receipts, latest.select("stt"))
+    stored = concerned.select("stt", F.struct(*RECEIPT_VALUES).alias("displaced"))
+    action = F.when(F.isnull("displaced"), INSERTED).otherwise(REPLACED).alias("action")
+    changes = latest.join(stored, "stt", "left").select(*RECEIPT_FIELDS, action, "displaced")
+    return materialize(changes)
+
+
+def overlay(receipts: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored table `changed`, and the `receipts` of other numbers.
+
+    These are shuffled only if the changed numbers are too many to broadcast.
+    """
+    numbers = changed.select("stt")
+    numbers = numbers.hint("broadcast" if fits_broadcast(numbers) else "merge")
+    return receipts.join(numbers, "stt", "left_anti").unionByName(changed, allowMissingColumns=True)
 
 
 def _quoted(name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import moment
 from tallyline.functions.money import whole_units
 from tallyline.functions.rows import one_row_each
-from tallyline.operators.merging import best_row, priority_order
+from tallyline.operators.merging import arrival_order, best_row, priority_order
 from tallyline.operators.summarizing import exact_summary, summarize
 from tallyline.schema import RECEIPT_VALUES, SUMMARY_FIGURES, SUMMARY_KEYS
 
@@ -21,7 +21,8 @@ from tallyline.schema import RECEIPT_VALUES, SUMMARY_FIGURES, SUMMARY_KEYS
 def receipt_versions(staged: DataFrame) -> DataFrame:
     """The values each receipt was billed at, numbered, with `valid_from` and `valid_to`."""
     receipt = Window.partitionBy("stt").orderBy("staged_at")
-    per_run = staged.groupBy("stt", "staged_at").agg(best_row(priority_order("seq")).alias("best"))
+    best = best_row(priority_order(*arrival_order(staged)))
+    per_run = staged.groupBy("stt", "staged_at").agg(best.alias("best"))
     in_force = (
         per_run.withColumn("winner", F.max("best").over(receipt))
         .withColumn("billed", F.struct(*(f"winner.{name}" for name in RECEIPT_VALUES)))
@@ -41,7 +42,7 @@ def summaries_at(staged: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     cutoffs = {f"as_of_{n}": moment(at) for n, at in enumerate(sorted(set(moments)))}
     staged_at = F.col("staged_at")
     winners = (
-        best_row(priority_order("seq"), where=staged_at <= cutoff).alias(name)
+        best_row(priority_order(*arrival_order(staged)), where=staged_at <= cutoff).alias(name)
         for name, cutoff in cutoffs.items()
     )
     receipts = staged.where(staged_at <= moment(max(moments))).groupBy("stt").agg(*winners)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.merging import winners_where
+from tallyline.operators.merging import arrival_order, winners_where
 from tallyline.plans.audit import history, overrides, sampling
 from tallyline.schema import DEBIT, RECEIPT_FIELDS
 from tallyline.sources.dataset import Dataset
@@ -29,8 +29,8 @@ def lookup_client_receipts(
         & (F.col("client_type") == client_type)
         & F.col("date").between(first, last)
     )
-    receipts = winners_where(Dataset(spark, data_dir).staged(), disputed, "seq")
-    return receipts.select(*RECEIPT_FIELDS, "feed")
+    staged = Dataset(spark, data_dir).staged()
+    return winners_where(staged, disputed, *arrival_order(staged)).select(*RECEIPT_FIELDS, "feed")
 
 
 def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import exact_total, has_side, is_credit, is_debit, whole_units
 from tallyline.functions.rows import one_row_each
 from tallyline.functions.text import names_where
-from tallyline.operators.merging import best_row, pair_feeds, priority_order, recency_order
+from tallyline.operators.merging import (
+    arrival_order,
+    best_row,
+    pair_feeds,
+    priority_order,
+    recency_order,
+)
 from tallyline.schema import (
     BASE,
     CREDIT,
@@ -85,12 +91,13 @@ def bridge_totals(staged: DataFrame) -> DataFrame:
 
 def contested_receipts(staged: DataFrame) -> DataFrame:
     """Per feed, the receipts with differing versions on their latest day, where arrival decides."""
-    variants = staged.groupBy("feed", *RECEIPT_FIELDS).agg(F.max("seq").alias("seq"))
+    arrival = F.max(F.struct(*arrival_order(staged))).alias("arrival")
+    variants = staged.groupBy("feed", *RECEIPT_FIELDS).agg(arrival)
     days = variants.groupBy("feed", "stt", "date").agg(
         F.count("*").alias("n_variants"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        F.max_by("amount", "seq").alias("chosen_amount"),
+        F.max_by("amount", "arrival").alias("chosen_amount"),
     )
     figures = ["n_variants", "min_amount", "max_amount", "chosen_amount"]
     base, override = F.col("base"), F.col("override")

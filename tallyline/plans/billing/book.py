@@ -1,6 +1,7 @@
 """The stored state of billing: a staging table per feed, the merged receipts and the summary."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +9,15 @@ from pyspark.sql import functions as F
 from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.merging import union_feeds, winners_by_priority
 from tallyline.operators.summarizing import summarize
-from tallyline.schema import FEEDS, RECEIPT_SCHEMA, STAGED_SCHEMA, SUMMARY_SCHEMA
+from tallyline.schema import ARRIVAL, FEEDS, MERGED_SCHEMA, STAGING_SCHEMA, SUMMARY_SCHEMA
 from tallyline.sources.dataset import STAGED_TABLES, Dataset
-from tallyline.sources.deliveries import Deliveries
+from tallyline.sources.deliveries import Deliveries, report_refusals
 from tallyline.sources.exports import write_report
 from tallyline.sources.tables import Load, Table, Written
 
-# Arrival order within a feed. Each part is known while a row is read, so staging needs neither a
-# shuffle nor a look at earlier rows. History that a book starts from has only `seq`, and as nulls
-# sort first it precedes everything staged later.
-ARRIVAL = ("load_no", "path", "block", "seq")
-
-STAGING_SCHEMA = f"{STAGED_SCHEMA}, load_no bigint, path string, block bigint"
-MERGED_SCHEMA = f"{RECEIPT_SCHEMA}, feed int"
-FILE_LOG_SCHEMA = "path string, accepted boolean, missing_names array<string>, n_kept bigint"
+FILE_LOG_SCHEMA = (
+    "path string, accepted boolean, missing_names array<string>, n_kept bigint, status string"
+)
 
 
 class Book:
@@ -38,7 +34,8 @@ class Book:
         self.file_log: dict[int, Table] = {}
         for feed in feeds:
             self.staging[feed] = Table(spark, f"{folder}/staging-{feed}", STAGING_SCHEMA)
-            self.file_log[feed] = Table(spark, f"{folder}/file-log-{feed}", FILE_LOG_SCHEMA)
+            log_schema = f"{FILE_LOG_SCHEMA}, load_no bigint"
+            self.file_log[feed] = Table(spark, f"{folder}/file-log-{feed}", log_schema)
         self.merged = Table(spark, f"{folder}/merged", MERGED_SCHEMA)
         self.summary = Table(spark, f"{folder}/summary", SUMMARY_SCHEMA)
 
@@ -46,7 +43,7 @@ class Book:
         """Create the tables that are absent. New staging tables start from those of `history`."""
         if history:
             for feed, table in self.staging.items():
-                table.create(starting_from=history.path(STAGED_TABLES[feed]))
+                table.create(starting_from=history.source_for_copy(STAGED_TABLES[feed]))
         for table in self.tables().values():
             table.create()
         return self
@@ -88,29 +85,43 @@ class Book:
         deliveries: Deliveries,
         load: Load | None = None,
         date_formats: Sequence[str] = (),
+        skip_refused: bool = True,
     ) -> int:
         """Clean CSV files and append them, in the order of their paths, to a feed's staging table.
 
-        The feed's file log gets each file's kept row count, or the columns it was refused for.
+        The feed's file log gets each file's kept row count, or why it was refused. Unless
+        `skip_refused`, a refusal is raised instead, and nothing is staged.
         """
-        cleaned = clean_lines(deliveries.records(), date_formats)
-        written = self._append(feed, cleaned.withColumnRenamed("record_no", "seq"), load)
-        self.file_log[feed].append(deliveries.report(written.rows), load)
+        records, refusals = deliveries.records_and_refusals()
+        # After a stop the records may be staged already, and then they are not read again.
+        resumed = load is not None and self.staging[feed].holds(load)
+        refusals = cache(deliveries.refusals if resumed else refusals)
+        cleaned = clean_lines(records, date_formats).withColumnRenamed("record_no", "seq")
+        written = self._append(feed, cleaned, load, lambda: report_refusals(refusals(), skip_refused))
+        entries = deliveries.report(written.rows, refusals())
+        self.file_log[feed].append(entries.withColumn("load_no", F.lit(written.version - 1)), load)
         return written.n_rows
 
     def merge(self) -> int:
         """Replace the merged table with the version of each receipt that wins by priority."""
-        return self.merged.replace(winners_by_priority(self.staged(), *ARRIVAL)).n_rows
+        state = self.staging_state()
+        return self.merged.replace(winners_by_priority(self.staged(), *ARRIVAL), state).n_rows
 
     def summarize(self) -> int:
         """Replace the summary table with the summary of the merged table, even if that is empty."""
         return self.summary.replace(summarize(self.merged.read())).n_rows
 
+    def staging_state(self) -> Load:
+        """Names what is staged now. The merged table holds this load if it is up to date."""
+        return Load(f"feeds {sorted(self.staging)}", sum(t.version() for t in self.staging.values()))
+
     def export(self, report_dir: str) -> None:
         """Replace the CSV report in `report_dir` with the summary table."""
         write_report(self.summary.read(), report_dir)
 
-    def _append(self, feed: int, rows: DataFrame, load: Load | None) -> Written:
+    def _append(
+        self, feed: int, rows: DataFrame, load: Load | None, check: Callable | None = None
+    ) -> Written:
         table = self.staging[feed]
         stamps = {"load_no": F.lit(table.version()), "staged_at": F.localtimestamp()}
-        return table.append(rows.withColumns(stamps), load)
+        return table.append(rows.withColumns(stamps), load, check)

@@ -19,10 +19,11 @@ from tallyline.operators.summarizing import (
 from tallyline.plans.billing.book import FILE_LOG_SCHEMA, Book
 from tallyline.plans.billing.recency import merge_files_by_recency, write_recency_report
 from tallyline.plans.billing.run import BillingRun
+from tallyline.plans.billing.trace import trace_files
 from tallyline.schema import AMOUNT_TYPE, BASE, FEEDS, RECEIPT_FIELDS, SUMMARY_SCHEMA
 from tallyline.sources.archive import archived_feed, archived_file_id, restore_deliveries
 from tallyline.sources.dataset import Dataset
-from tallyline.sources.deliveries import Deliveries, read_deliveries
+from tallyline.sources.deliveries import ALL_EXTRA, Deliveries, read_deliveries, report_refusals
 from tallyline.sources.exports import (
     read_csv,
     read_numbered_report,
@@ -104,8 +105,28 @@ def recency_report_from_files(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Write the report of the newest-wins policy straight from the archived CSV deliveries."""
-    receipts = merge_files_by_recency(spark, _restore_archive(spark, data_dir), skip_refused=True)
-    return write_recency_report(receipts, f"{work_folder(spark, work_dir)}/recency-report")
+    merged = merge_files_by_recency(spark, _restore_archive(spark, data_dir), skip_refused=True)
+    return write_recency_report(merged.receipts, f"{work_folder(spark, work_dir)}/recency-report")
+
+
+def merge_files_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archived deliveries to each receipt's newest version, with all extra columns."""
+    merged = merge_files_by_recency(spark, _restore_archive(spark, data_dir), skip_refused=True)
+    file_id = archived_file_id(F.col("path")).alias("file_id")
+    return merged.receipts.select(*TIMED_FIELDS, "feed", file_id, *ALL_EXTRA)
+
+
+def trace_files_to_bill(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Bill the archived deliveries, and show each one's refusal or its share of the bill."""
+    locations = _restore_archive(spark, data_dir)
+    book = Book(spark, work_folder(spark, work_dir), feeds=locations)
+    BillingRun(book, skip_refused=True).run_all(locations, _report_dir(book))
+    path = F.col("path")
+    of_this_run = F.exists(F.lit([*locations.values()]), lambda folder: path.startswith(folder))
+    files = trace_files(book).where(of_this_run)
+    return files.select(archived_file_id(path).alias("file_id"), "*").drop("load_no", "path")
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +151,11 @@ def read_and_clean_files(
     The table ``file-log`` gets each file's kept row count, or the columns it was refused for.
     """
     deliveries = _restored_deliveries(spark, data_dir)
-    kept = materialize(clean_lines(deliveries.records(extra=["remark"])))
+    records, refusals = deliveries.records_and_refusals(extra=["remark"])
+    kept = materialize(clean_lines(records))
+    report_refusals(refused := refusals(), skip_refused=True)
     file_log = Table(spark, f"{work_folder(spark, work_dir)}/file-log", FILE_LOG_SCHEMA)
-    file_log.create().replace(deliveries.report(kept))
+    file_log.create().replace(deliveries.report(kept, refused))
     return kept.select(
         archived_file_id(F.col("path")).alias("file_id"),
         "record_no",
@@ -179,7 +202,7 @@ def merge_by_priority(
     """Rebuild the merged table from staging, with overrides replacing base rows."""
     book = Book(spark, work_folder(spark, work_dir)).create_tables(Dataset(spark, data_dir))
     log.info("merged %d receipts by priority", book.merge())
-    return book.merged.read()
+    return book.merged.read().select(*RECEIPT_FIELDS, "feed")
 
 
 def merge_by_recency(

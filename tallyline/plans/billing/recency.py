@@ -5,36 +5,67 @@ row counts the receipts of its larger side only.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.merging import union_feeds, winners_by_recency
 from tallyline.operators.summarizing import summarize_sides
-from tallyline.sources.deliveries import RECORD_ORDER, read_deliveries
+from tallyline.sources.deliveries import (
+    ALL_EXTRA,
+    RECORD_ORDER,
+    Deliveries,
+    read_deliveries,
+    report_refusals,
+)
 from tallyline.sources.exports import read_csv, write_report
+from tallyline.storage import materialize
 
 RECENCY_REPORT_SCHEMA = (
     "billed_at timestamp_ntz, client_code string, stt_count bigint, debit bigint, credit bigint"
 )
 
 
+@dataclass(frozen=True)
+class MergedFiles:
+    """The newest `receipts` of each feed's `deliveries`, with their extra fields as `ALL_EXTRA`."""
+
+    deliveries: Mapping[int, Deliveries]
+    receipts: DataFrame
+
+    def with_extra_columns(self) -> DataFrame:
+        """The receipts with a column for each extra name of any accepted file.
+
+        It is null where the winner's file lacks it. A name that is empty or already taken, such as
+        ``feed``, gets ``extra `` in front.
+        """
+        headers = union_feeds({feed: files.headers for feed, files in self.deliveries.items()})
+        names = headers.where("accepted").select(F.explode("extra_names")).distinct().collect()
+        own = self.receipts.drop(*ALL_EXTRA).columns
+        by_name = F.map_from_arrays(*ALL_EXTRA)
+        labels = {name: f"extra {name}" if name in ("", *own) else name for (name,) in sorted(names)}
+        extra = (F.try_element_at(by_name, F.lit(n)).alias(label) for n, label in labels.items())
+        return self.receipts.select(*own, *extra)
+
+
 def merge_files_by_recency(
     spark: SparkSession,
-    locations: Mapping[int, str],
-    extra: Sequence[str] = (),
+    locations: Mapping[int, str | Sequence[str]],
     skip_refused: bool = False,
     date_formats: Sequence[str] = (),
-) -> DataFrame:
-    """The newest version of each receipt in the feeds' CSV files, with its `extra` columns."""
-    records = {}
+) -> MergedFiles:
+    """Find the newest version of each receipt in the feeds' CSV files, with all its columns."""
+    deliveries, records, refusals = {}, {}, {}
     for feed, location in locations.items():
-        deliveries = read_deliveries(spark, location, numbered=False)
-        if not skip_refused:
-            deliveries.require_columns()
-        records[feed] = deliveries.records(extra)
+        deliveries[feed] = read_deliveries(spark, location, numbered=False)
+        records[feed], refusals[feed] = deliveries[feed].records_and_refusals(all_extra=True)
     cleaned = clean_lines(union_feeds(records), date_formats)
-    return winners_by_recency(cleaned, *RECORD_ORDER, extra=extra)
+    receipts = materialize(winners_by_recency(cleaned, *RECORD_ORDER, extra=ALL_EXTRA))
+    for of_feed in refusals.values():
+        report_refusals(of_feed(), skip_refused)
+    return MergedFiles(deliveries, receipts)
 
 
 def write_recency_report(receipts: DataFrame, report_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
-# The location of a feed's CSV files, or its raw lines with a `line_id`.
-FeedInput = str | DataFrame
+# One or more locations of a feed's CSV files, or its raw lines with a `line_id`.
+FeedInput = str | Sequence[str] | DataFrame
 
 
 class TaskNotReadyError(RuntimeError):
@@ -47,8 +47,8 @@ class BillingRun:
     """One run over a book, known across restarts by its `run_id`.
 
     A task that finishes publishes its row counts under ``<book>/runs/<run_id>/``. Started again it
-    only returns them. A file that lacks required columns stops its task before anything is staged,
-    unless `skip_refused` says to log it and go on.
+    only returns them. A file that is empty or lacks required columns stops its task with nothing
+    staged, unless `skip_refused` says to log it and go on.
     """
 
     book: Book
@@ -105,9 +105,7 @@ class BillingRun:
             cleaned = clean_lines(conform_columns(source), self.date_formats)
             return self.book.stage_lines(feed, cleaned, load)
         deliveries = read_deliveries(self.book.spark, source, numbered=False)
-        if not self.skip_refused:
-            deliveries.require_columns()
-        return self.book.stage_files(feed, deliveries, load, self.date_formats)
+        return self.book.stage_files(feed, deliveries, load, self.date_formats, self.skip_refused)
 
     def _once(self, task: str, work: Callable[[], Counts], after: Sequence[str]) -> Counts:
         counts = self._published(task)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import is_debit
 from tallyline.operators.joins import look_up
-from tallyline.operators.merging import pair_feeds
+from tallyline.operators.merging import arrival_order, pair_feeds
 from tallyline.storage import materialize
 
 # A client's own correction rate is blended with this many receipts at the overall rate.
@@ -30,7 +30,7 @@ def correction_risk(staged: DataFrame, train_until: date) -> DataFrame:
         .select("stt", "base.*", F.col("override").isNotNull().alias("overridden"))
         .withColumns({"size": F.log(F.abs("amount")), "debit": is_debit().cast("double")})
     )
-    receipts = materialize(receipts.drop("seq", "client_type", "amount"))
+    receipts = materialize(receipts.drop(*arrival_order(staged), "client_type", "amount"))
     training = receipts.where(F.col("date") < train_until)
 
     n_overridden, n_receipts = F.count_if("overridden"), F.count("*")

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.merging import winners_by_priority
+from tallyline.operators.merging import arrival_order, winners_by_priority
 from tallyline.plans.learning import corrections, forecast, repairs, segments, unusual_days
 from tallyline.schema import BASE
 from tallyline.sources.dataset import Dataset
@@ -56,4 +56,5 @@ def detect_unusual_billing_days(
     data = Dataset(spark, data_dir)
     ledger = data.ledger().withColumn("feed", F.lit(BASE - 1))
     versions = data.staged().unionByName(ledger, allowMissingColumns=True)
-    return unusual_days.unusual_days(winners_by_priority(versions, "seq"), min_score)
+    receipts = winners_by_priority(versions, *arrival_order(versions))
+    return unusual_days.unusual_days(receipts, min_score)

@@ -1,19 +1,20 @@
 """Entry points for table upkeep. They change working copies and leave the data folder as it is."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import moment
-from tallyline.operators.merging import upsert, winners_by_priority
+from tallyline.operators.merging import arrival_order, winners_by_priority
 from tallyline.operators.summarizing import summarize
 from tallyline.plans.billing.book import Book
+from tallyline.plans.upkeep.closing import close_period
 from tallyline.plans.upkeep.staging import compact, load_price_levels, withdraw_load
 from tallyline.plans.upkeep.summaries import apply_corrections, backfill, outdated_days
-from tallyline.schema import OVERRIDE, RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_SCHEMA
-from tallyline.sources.dataset import LEDGER_TABLE, Dataset
+from tallyline.schema import OVERRIDE, RECEIPT_FIELDS, SUMMARY_SCHEMA
+from tallyline.sources.dataset import LEDGER_TABLE, STAGED_TABLES, Dataset
+from tallyline.sources.ledger import Ledger
 from tallyline.sources.tables import Load, Table
 from tallyline.storage import work_folder
 
@@ -49,8 +50,29 @@ def upsert_ledger(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """Apply the staged overrides to the ledger, and say of each receipt what happened to it."""
     data = Dataset(spark, data_dir)
     ledger = _ledger_copy(data, work_folder(spark, work_dir))
-    upserted = upsert(ledger.read(), data.staged(OVERRIDE), "seq")
-    return ledger.replace(upserted, notes=["action"]).rows
+    ledger.upsert(data.staged(OVERRIDE), "seq")
+    return ledger.with_actions()
+
+
+def close_billing_period(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cut_off: date = date(2024, 3, 1),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Move the receipts billed before a day from staging into the ledger, changing no bill.
+
+    Returns the rows of the ledger and of both staging tables afterwards, each with its `source`.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    book, ledger = Book(spark, folder).create_tables(data), _ledger_copy(data, folder)
+    close_period(book, ledger, cut_off)
+    rows = ledger.read().withColumn("source", F.lit(LEDGER_TABLE))
+    for feed, staging in book.staging.items():
+        staged = staging.read().withColumn("source", F.lit(STAGED_TABLES[feed]))
+        rows = rows.unionByName(staged, allowMissingColumns=True)
+    return rows.select("source", *RECEIPT_FIELDS, "seq", "staged_at")
 
 
 def incremental_summary_refresh(
@@ -60,9 +82,8 @@ def incremental_summary_refresh(
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
     ledger = _ledger_copy(data, folder)
-    summary = Table(spark, f"{folder}/ledger-summary", SUMMARY_SCHEMA).create()
-    summary.replace(summarize(ledger.read()), Load("first-build"))
-    return apply_corrections(ledger, summary, data.cleaned_lines(OVERRIDE), Load(uuid.uuid4().hex))
+    summary = Table(spark, f"{folder}/ledger-summary", SUMMARY_SCHEMA, partition_by=F.col("date"))
+    return apply_corrections(ledger, summary.create(), data.cleaned_lines(OVERRIDE))
 
 
 def stale_billing_days(
@@ -73,7 +94,7 @@ def stale_billing_days(
     The summary is that of the rows staged before `published_at`, and covers the days before it.
     """
     staged = Dataset(spark, data_dir).staged()
-    current = summarize(winners_by_priority(staged, "seq"))
+    current = summarize(winners_by_priority(staged, *arrival_order(staged)))
     days = outdated_days(_summary_before(staged, published_at), current)
     return days.where(F.col("date") < published_at.date())
 
@@ -95,14 +116,14 @@ def backfill_date_range(
     location = f"{work_folder(spark, work_dir)}/summary-by-date"
     summary = Table(spark, location, SUMMARY_SCHEMA, partition_by=F.col("date")).create()
     summary.replace(_summary_before(staged, published_at), Load("first-build"))
-    backfill(summary, staged, first, last, "seq")
+    backfill(summary, staged, first, last, *arrival_order(staged))
     return summary.read()
 
 
 def _summary_before(staged: DataFrame, published_at: datetime) -> DataFrame:
     earlier = staged.where(F.col("staged_at") < moment(published_at))
-    return summarize(winners_by_priority(earlier, "seq"))
+    return summarize(winners_by_priority(earlier, *arrival_order(staged)))
 
 
-def _ledger_copy(data: Dataset, folder: str) -> Table:
-    return Table(data.spark, f"{folder}/ledger", RECEIPT_SCHEMA).create(data.path(LEDGER_TABLE))
+def _ledger_copy(data: Dataset, folder: str) -> Ledger:
+    return Ledger(data.spark, folder, data.source_for_copy(LEDGER_TABLE))

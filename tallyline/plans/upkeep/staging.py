@@ -6,11 +6,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.merging import best_row, priority_order, union_feeds, versions_of_receipts
-from tallyline.plans.billing.book import ARRIVAL, Book
-from tallyline.schema import RECEIPT_VALUES
+from tallyline.operators.merging import (
+    best_row,
+    overlay,
+    priority_order,
+    union_feeds,
+    versions_of_receipts,
+)
+from tallyline.plans.billing.book import Book
+from tallyline.schema import ARRIVAL, RECEIPT_VALUES
 from tallyline.session import side_by_side
 from tallyline.sources.tables import Table
+from tallyline.storage import materialize
 
 
 def compact(book: Book) -> DataFrame:
@@ -39,20 +46,27 @@ def load_price_levels(staged: DataFrame, max_factor: float) -> DataFrame:
 
 
 def withdraw_load(book: Book, feed: int, staged_on: date) -> DataFrame:
-    """Remove what a feed staged on one day and rebuild the merged and summary tables.
+    """Remove what a feed staged on one day, and bring the merged and summary tables into line.
 
-    Returns the `effects_of_withdrawal`.
+    Returns the `effects_of_withdrawal`. If the merged table was up to date, they are applied to it
+    and no other receipt is merged again. If it was not, as after a stop, it is rebuilt.
     """
     withdrawn = F.col("staged_at").cast("date") == staged_on
+    was_up_to_date = book.merged.holds(book.staging_state())
     effects = effects_of_withdrawal(book.staged(), withdrawn & (F.col("feed") == feed), *ARRIVAL)
-    book.staging[feed].replace(book.staging[feed].read().where(~withdrawn))
-    book.merge()
+    effects = materialize(effects)
+    book.staging[feed].remove(withdrawn)
+    if was_up_to_date:
+        receipts = overlay(book.merged.read(), effects).where("not (action <=> 'removed')")
+        book.merged.replace(receipts, book.staging_state())
+    else:
+        book.merge()
     book.summarize()
-    return effects
+    return effects.drop("feed", *ARRIVAL)
 
 
 def effects_of_withdrawal(staged: DataFrame, withdrawn: Column, *arrival: str) -> DataFrame:
-    """One row per receipt that is billed by a `withdrawn` row, with the values that return.
+    """One row per receipt that is billed by a `withdrawn` row, with the row that returns.
 
     `action` is ``restored``, or ``removed`` if no other row of the receipt remains.
     """
@@ -66,7 +80,7 @@ def effects_of_withdrawal(staged: DataFrame, withdrawn: Column, *arrival: str) -
         "stt",
         F.when(F.col("after").isNull(), "removed").otherwise("restored").alias("action"),
         F.col("before.amount").alias("withdrawn_amount"),
-        *(f"after.{name}" for name in RECEIPT_VALUES),
+        "after.*",
     )
 
 

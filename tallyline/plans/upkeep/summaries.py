@@ -7,35 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.rows import one_row_each
 from tallyline.operators.joins import narrow_to
-from tallyline.operators.merging import upsert, winners_where
+from tallyline.operators.merging import winners_where
 from tallyline.operators.summarizing import added_figures, summarize
 from tallyline.schema import SUMMARY_FIGURES, SUMMARY_KEYS
+from tallyline.sources.ledger import Ledger
 from tallyline.sources.tables import Load, Table
 from tallyline.storage import materialize
 
 
-def apply_corrections(
-    receipts: Table, summary: Table, corrections: DataFrame, load: Load
-) -> DataFrame:
-    """Upsert cleaned lines into `receipts`, and refresh the summary rows they leave or enter.
+def apply_corrections(ledger: Ledger, summary: Table, corrections: DataFrame) -> DataFrame:
+    """Upsert cleaned lines into the ledger, and refresh the summary rows they leave or enter.
 
-    Returns the new summary, where `touched` marks the refreshed rows. After a stop between the two
-    tables, a call with the same `load` finishes the work.
+    The summary is stored by date, and the files of other days stay as they are. Returns it, with
+    `touched` marking the refreshed rows. Whatever an earlier call left undone is finished first.
     """
-    upserted = upsert(receipts.read(), corrections, "line_id")
-    ledger = receipts.replace(upserted, load, notes=["action", "displaced"]).rows
-
-    entered = {key: F.col(key) for key in SUMMARY_KEYS}
-    left = {key: F.coalesce(f"displaced.{key}", key) for key in SUMMARY_KEYS}
-    corrected = ledger.where(F.col("action") != "kept")
-    touched = materialize(corrected.select(one_row_each([entered, left])).distinct())
-
-    refreshed = summarize(narrow_to(ledger, touched)).join(touched, list(SUMMARY_KEYS), "left_semi")
-    carried = summary.read().join(touched, list(SUMMARY_KEYS), "left_anti")
-    rows = refreshed.withColumn("touched", F.lit(True)).unionByName(
-        carried.withColumn("touched", F.lit(False))
-    )
-    return summary.replace(rows, load, notes=["touched"]).rows
+    _catch_up(summary, ledger)
+    ledger.upsert(corrections, "line_id")
+    _catch_up(summary, ledger)
+    touched = _touched_groups(ledger).withColumn("touched", F.lit(True))
+    return summary.read().join(touched, list(SUMMARY_KEYS), "left").fillna({"touched": False})
 
 
 def outdated_days(published: DataFrame, current: DataFrame) -> DataFrame:
@@ -57,3 +47,26 @@ def backfill(summary: Table, staged: DataFrame, first: date, last: date, *arriva
     receipts = winners_where(staged, F.col("date").between(first, last), *arrival)
     days = {str(date.fromordinal(day)) for day in range(first.toordinal(), last.toordinal() + 1)}
     return summary.replace_partitions(summarize(receipts), days).n_rows
+
+
+def _catch_up(summary: Table, ledger: Ledger) -> None:
+    """Bring the summary to the ledger's version, in part if it lacks only the latest upsert."""
+    load = Load("ledger", ledger.version())
+    if summary.holds(load):
+        return
+    if not summary.holds(Load("ledger", load.number - 1)):
+        summary.replace(summarize(ledger.read()), load)
+        return
+    keys, touched = list(SUMMARY_KEYS), materialize(_touched_groups(ledger))
+    # The calendar bounds this set.
+    days = set(touched.agg(F.collect_set(F.col("date").cast("string"))).first()[0])
+    refreshed = summarize(narrow_to(ledger.read(), touched)).join(touched, keys, "left_semi")
+    carried = summary.read(days).join(touched, keys, "left_anti")
+    summary.replace_partitions(refreshed.unionByName(carried), days, load)
+
+
+def _touched_groups(ledger: Ledger) -> DataFrame:
+    """The summary rows that the latest upsert's receipts left or entered."""
+    entered = {key: F.col(key) for key in SUMMARY_KEYS}
+    left = {key: F.coalesce(f"displaced.{key}", key) for key in SUMMARY_KEYS}
+    return ledger.latest_changes().select(one_row_each([entered, left])).distinct()

@@ -26,8 +26,16 @@ AMOUNT_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
 RAW_SCHEMA = "stt string, date string, client_code string, client_type string, amount string"
-RECEIPT_SCHEMA = (
-    f"stt string, date date, client_code string, client_type string, amount {AMOUNT_TYPE}"
-)
+VALUES_SCHEMA = f"date date, client_code string, client_type string, amount {AMOUNT_TYPE}"
+RECEIPT_SCHEMA = f"stt string, {VALUES_SCHEMA}"
 STAGED_SCHEMA = f"{RECEIPT_SCHEMA}, seq bigint, staged_at timestamp_ntz"
 SUMMARY_SCHEMA = "date date, client_code string, stt_count bigint, debit bigint, credit bigint"
+
+# Arrival order within a feed. Each part is known while a row is read, so staging needs neither a
+# shuffle nor a look at earlier rows. History that a book starts from has only `seq`, and as nulls
+# sort first it precedes everything staged later.
+ARRIVAL = ("load_no", "path", "block", "seq")
+
+# The tables of a book.
+STAGING_SCHEMA = f"{STAGED_SCHEMA}, load_no bigint, path string, block bigint"
+MERGED_SCHEMA = f"{RECEIPT_SCHEMA}, feed int, load_no bigint, path string"

@@ -2,41 +2,43 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.schema import FEEDS
-from tallyline.storage import make_folder
+from tallyline.storage import arrow_uri, make_folder
 
 # Added to a file's id to make it positive, so that file names sort like the ids.
 _ID_OFFSET = str(2**63)
 _NAME_PATTERN = r"/feed-(-?\d+)/(\d{20})\.csv\z"
 
 
-def restore_deliveries(archive: DataFrame, folder: str) -> dict[int, str]:
+def restore_deliveries(archive: DataFrame, folder: str, *, watched: bool = False) -> dict[int, str]:
     """Write each archived delivery to a file under `folder`, and return each feed's subfolder.
 
-    Executors write the files. Each appears whole, under a name that depends on nothing but its
-    `file_id`, so a lost task can be repeated while the folder is being watched.
+    Executors write the files, under names that depend on nothing but their `file_id`, so a lost
+    task can be repeated. If the folder is `watched` meanwhile, each file appears whole.
     """
     spark = archive.sparkSession
     root = make_folder(spark, folder)
-    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
+    uri = arrow_uri(root)
 
     def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
+        # An object store shows a file only when it is complete, and renames by copying.
+        needs_draft = watched and store.type_name in ("local", "hdfs")
         draft = f"{base}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for feed in batch["feed"].unique():
                 store.create_dir(f"{base}/feed-{feed}")
             for feed, name, content in zip(*batch.columns):
-                with store.open_output_stream(draft) as file:
-                    # Spark would pass over a file of zero bytes instead of refusing it.
-                    file.write(content.as_py() or b"\n")
-                store.move(draft, f"{base}/feed-{feed}/{name}.csv")
+                target = f"{base}/feed-{feed}/{name}.csv"
+                with store.open_output_stream(draft if needs_draft else target) as file:
+                    file.write(content.as_py() or b"")
+                if needs_draft:
+                    store.move(draft, target)
             yield batch.select(["feed"])
 
     files = archive.select(

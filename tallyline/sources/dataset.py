@@ -10,20 +10,34 @@ Each table is ``<name>.parquet``, a file or a folder of files:
     Cleaned rows that earlier runs appended, with their arrival order `seq` and `staged_at`.
 ``receipt_ledger``
     Merged receipts, one row per receipt number.
+
+The folder of a book serves as well. Its staging tables are then the staged rows, and its merged
+table is the ledger.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyline.operators.cleaning import clean_lines, inspect_lines
 from tallyline.operators.columns import conform_columns
 from tallyline.operators.merging import union_feeds
-from tallyline.schema import BASE, FEEDS, OVERRIDE, RECEIPT_SCHEMA, STAGED_SCHEMA
+from tallyline.schema import BASE, FEEDS, OVERRIDE, RECEIPT_SCHEMA, STAGED_SCHEMA, STAGING_SCHEMA
+from tallyline.sources.tables import Table, read_parquet
+from tallyline.storage import exists
 
 FEED_TABLES = {BASE: "base_feed", OVERRIDE: "override_feed"}
 STAGED_TABLES = {BASE: "staged_base", OVERRIDE: "staged_override"}
 LEDGER_TABLE = "receipt_ledger"
 ARCHIVE_TABLE = "feed_files"
 
+# The subfolder and columns of the tables in a book.
+BOOK_TABLES = {
+    **{table: (f"staging-{feed}", STAGING_SCHEMA) for feed, table in STAGED_TABLES.items()},
+    LEDGER_TABLE: ("merged", RECEIPT_SCHEMA),
+}
+
 ARCHIVE_SCHEMA = (
     "file_id bigint, feed int, file_name string, received_at timestamp_ntz, csv_text string"
 )
@@ -40,6 +54,12 @@ class Dataset:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def source_for_copy(self, table: str) -> str:
+        """Where a working copy of a table starts from. A book is kept up by its own commands."""
+        if table in self._book_tables:
+            raise FileNotFoundError(f"{self.folder} is a book, and has no {table}.parquet to copy")
+        return self.path(table)
+
     def raw_lines(self, *feeds: int) -> DataFrame:
         """Feed lines as sent, under the standard column names, with their `feed`."""
         paths = {feed: self.path(FEED_TABLES[feed]) for feed in feeds or FEEDS}
@@ -74,4 +94,15 @@ class Dataset:
         return self._read(ARCHIVE_TABLE, ARCHIVE_SCHEMA)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        if stored := self._book_tables.get(table):
+            return stored.read()
+        return read_parquet(self.spark, StructType.fromDDL(schema), [self.path(table)])
+
+    @cached_property
+    def _book_tables(self) -> dict[str, Table]:
+        return {
+            table: Table(self.spark, f"{self.folder}/{subfolder}", schema)
+            for table, (subfolder, schema) in BOOK_TABLES.items()
+            if exists(self.spark, f"{self.folder}/{subfolder}/versions")
+            and not exists(self.spark, self.path(table))
+        }

@@ -2,130 +2,181 @@
 
 Senders vary the order and spelling of their columns from file to file. An ordinary file is split
 into records by the task that reads it, without a shuffle. A file above `WHOLE_FILE_BYTES` is read
-line by line and spread over many tasks. So is a compressed one, whose true size is unknown.
+line by line and spread over many tasks. So is a compressed one, whose true size is unknown. Either
+way the same bytes give the same records.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_text import first_record, split_fields, split_records, unquote
 from tallyline.functions.rows import evaluated_once
-from tallyline.functions.text import null_if_missing
+from tallyline.functions.text import MISSING_MARKERS, null_if_missing
 from tallyline.operators.columns import MissingColumnsError, describe_headers
 from tallyline.operators.joins import look_up
 from tallyline.schema import RECEIPT_FIELDS
 from tallyline.sources.large_csv import LargeFiles, numbered_records, ordered_records, scan_lines
-from tallyline.storage import literal_glob, materialize
+from tallyline.sources.listing import Listing, list_files
+from tallyline.storage import literal_glob
+
+log = logging.getLogger(__name__)
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
 # The columns that put records in the order of arrival: files by path, and each from start to end.
 RECORD_ORDER = ("path", "block", "record_no")
 
+# The columns that carry all extra fields of a record: their sorted names, and their values.
+ALL_EXTRA = ("extra_names", "extra_values")
+
+# What becomes of a file. An empty one has no record, not even a header.
+READ, EMPTY, MISSING_COLUMNS = "read", "empty", "missing_columns"
+
 # The file name endings that Spark decompresses.
 _COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
+class RefusedFileError(MissingColumnsError):
+    """A delivery that cannot be billed, and its `status`."""
+
+    def __init__(self, path: str, status: str, missing: Sequence[str]):
+        super().__init__(f"{path} is empty and so" if status == EMPTY else path, missing)
+        self.source = path
+        self.status = status
+
+
 @dataclass
 class Deliveries:
-    """A set of CSV files, from `read_deliveries` or `arrived_deliveries`."""
+    """A set of CSV files, from `read_deliveries` or `arrived_deliveries`.
+
+    Refusals come as a list. It is no longer than the list of files that Spark itself holds.
+    """
 
     # `path` and `text` of the files that are taken whole.
     texts: DataFrame
     # The other files, if there are any.
     large: LargeFiles | None = None
+    # Gives the `path` of the files of zero bytes, which are among neither.
+    zero_byte_files: Callable[[], DataFrame] | None = None
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file: its `path` and the columns of `describe_headers`."""
-        files = self._with_header().drop("text")
-        if self.large is not None:
-            files = files.unionByName(self.large.headers)
-        return describe_headers(files)
+        return describe_headers(self._with_header().drop("text").union(self._other_headers()))
+
+    def refusals(self) -> list[RefusedFileError]:
+        """The files that are empty or lack required columns, by path."""
+        return _as_errors(self.headers.agg(_refused()).first()[0])
 
     def require_columns(self) -> None:
-        """Raise `MissingColumnsError` for the first file that lacks required columns, if any."""
-        # Stored, so that `report` need not read the files once more.
-        self.headers = materialize(self.headers)
-        refused = F.when(~F.col("accepted"), F.struct("path", "missing_names"))
-        if first := self.headers.agg(F.min(refused)).first()[0]:
-            raise MissingColumnsError(first.path, first.missing_names)
-
-    def records(self, extra: Sequence[str] = ()) -> DataFrame:
+        """Raise the first of the `refusals`, if there is any."""
+        report_refusals(self.refusals(), skip_refused=False)
+
+    def records(self, extra: Sequence[str] = (), *, all_extra: bool = False) -> DataFrame:
         """One row per data record of the files that have all required columns.
 
         It has the columns of `RECORD_ORDER`, and as untrimmed text the five receipt fields and the
-        `extra` columns. Missing fields are null; surplus ones are ignored.
+        `extra` columns. With `all_extra`, the arrays `ALL_EXTRA` hold every other column that the
+        record's file has. Missing fields are null; those beyond the header are ignored.
+        """
+        return self._records(describe_headers(self._with_header()), extra, all_extra)
+
+    def records_and_refusals(
+        self, extra: Sequence[str] = (), *, all_extra: bool = False
+    ) -> tuple[DataFrame, Callable[[], list[RefusedFileError]]]:
+        """The `records`, and a function for the `refusals`, from one reading of the files.
+
+        The function waits until the records have been written somewhere.
         """
+        seen = Observation()
+        files = describe_headers(self._with_header()).observe(seen, _refused())
+
+        def refusals() -> list[RefusedFileError]:
+            others = describe_headers(self._other_headers()).agg(_refused()).first()[0]
+            return _as_errors([*seen.get["refused"], *others])
+
+        return self._records(files, extra, all_extra), refusals
+
+    def report(self, kept: DataFrame, refusals: Sequence[RefusedFileError]) -> DataFrame:
+        """Per file: its `status`, `missing_names`, whether it is `accepted`, its rows in `kept`."""
+        refused = pa.table(
+            {
+                "path": pa.array([each.source for each in refusals], pa.string()),
+                "status": pa.array([each.status for each in refusals], pa.string()),
+                "missing": pa.array([each.missing for each in refusals], pa.list_(pa.string())),
+            }
+        )
+        entries = kept.select("path", F.lit(True).alias("is_kept"))
+        large = [] if self.large is None else [self.large.headers.select("path")]
+        for files in (self.texts.select("path"), *large, kept.sparkSession.createDataFrame(refused)):
+            entries = entries.unionByName(files, allowMissingColumns=True)
+        return entries.groupBy("path").agg(
+            (F.count("status") == 0).alias("accepted"),
+            F.flatten(F.collect_set("missing")).alias("missing_names"),
+            F.count("is_kept").alias("n_kept"),
+            F.coalesce(F.max("status"), F.lit(READ)).alias("status"),
+        )
+
+    def _records(self, files: DataFrame, extra: Sequence[str], all_extra: bool) -> DataFrame:
         names = [*RECEIPT_FIELDS, *extra]
         each_record = F.posexplode(split_records(F.col("text"))).alias("record_no", "record")
         records = (
-            _with_positions(self._with_header(), names)
-            .select("path", "positions", F.lit(0).alias("block"), each_record)
+            _with_layout(files, names, all_extra)
+            .select("path", "layout", F.lit(0).alias("block"), each_record)
             .where(F.col("record_no") > 0)
         )
         if self.large is not None:
-            layouts = _with_positions(self.large.headers, names).select("path", "positions")
-            records = records.unionByName(look_up(self.large.records, layouts, ["path"]))
-
-        slots = [f"value_{index}" for index in range(len(names))]
-        values = F.struct(*(_field_at(index).alias(slot) for index, slot in enumerate(slots)))
+            layouts = _with_layout(describe_headers(self.large.headers), names, all_extra)
+            large = look_up(self.large.records, layouts.select("path", "layout"), ["path"])
+            records = records.unionByName(large)
+
+        sent = {f"value_{n}": _field_at(F.col("layout.positions")[n]) for n in range(len(names))}
+        values = [null_if_missing(f"sent.{slot}").alias(name) for slot, name in zip(sent, names)]
+        if all_extra:
+            sent["extra"] = F.transform("layout.extra_positions", _field_at)
+            present = F.transform("sent.extra", lambda v: F.when(~v.isin(*MISSING_MARKERS), v))
+            values += [F.col("layout.extra_names"), present.alias("extra_values")]
+        parsed = F.struct(*(value.alias(slot) for slot, value in sent.items()))
         return (
             records.withColumn("fields", split_fields(F.col("record")))
-            .withColumn("sent", evaluated_once(values))
-            .select(
-                "path",
-                F.col("block").cast("bigint"),
-                F.col("record_no").cast("bigint"),
-                *(null_if_missing(f"sent.{slot}").alias(name) for slot, name in zip(slots, names)),
-            )
+            .withColumn("sent", evaluated_once(parsed))
+            .select("path", *(F.col(name).cast("bigint") for name in RECORD_ORDER[1:]), *values)
         )
 
-    def report(self, kept: DataFrame) -> DataFrame:
-        """Per file: whether it was `accepted`, its `missing_names`, and its rows in `kept`."""
-        counts = kept.groupBy("path").agg(F.count("*").alias("n_kept"))
-        verdicts = self.headers.select("path", "accepted", "missing_names")
-        return verdicts.join(counts, "path", "left").fillna({"n_kept": 0})
-
     def _with_header(self) -> DataFrame:
         return self.texts.withColumn("header", first_record(F.col("text")))
 
+    def _other_headers(self) -> DataFrame:
+        """`path` and `header` of the files that are not among the `texts`."""
+        files = self.zero_byte_files() if self.zero_byte_files else self.texts.limit(0)
+        headers = files.select("path", F.lit("").alias("header"))
+        return headers if self.large is None else headers.union(self.large.headers)
+
 
 def read_deliveries(
     spark: SparkSession,
-    location: str | list[str],
+    location: str | Sequence[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     *,
     numbered: bool = True,
 ) -> Deliveries:
-    """The CSV files at a location: a file, a folder, a glob, or a list of these.
+    """The CSV files that `list_files` finds at a location. Each is either read or refused.
 
     If `numbered`, `record_no` counts each file's data records from 1. Billing needs only their
     `RECORD_ORDER`, which is far cheaper to get from large files.
-
-    A missing location raises `FileNotFoundError`. As everywhere in Spark, files of zero bytes and
-    files whose name starts with a dot or an underscore are passed over.
     """
-    try:
-        files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"there are no deliveries at {location}") from error
-
+    listing = list_files(spark, location)
     # Spark applies a condition on `_metadata` to its list of files, before it opens any.
     name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
     is_large = _is_large(name, size, whole_file_bytes)
-    texts = _as_texts(files.where(~is_large))
-    if files.where(is_large).isEmpty():
-        return Deliveries(texts)
-    lines = scan_lines(spark, location).where(is_large)
-    return Deliveries(texts, numbered_records(lines) if numbered else ordered_records(lines))
+    texts = listing.with_original_paths(_as_texts(listing.files.where(~is_large)))
+    return Deliveries(texts, _large_files(listing, is_large, numbered), listing.zero_byte_files)
 
 
 def announce_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -138,12 +189,28 @@ def announce_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -
 def arrived_deliveries(batch: DataFrame, *, numbered: bool = True) -> Deliveries:
     """The files of one batch of `announce_files`. `numbered` is as for `read_deliveries`."""
     texts = batch.where(F.isnotnull("text")).select("path", "text")
-    # Only the names of large files are collected, and a stream bounds the files in a batch.
+    # Only the names of large files are collected, and a stream bounds the size of a batch.
     unread = batch.where(F.isnull("text")).select("path").collect()
     if not unread:
         return Deliveries(texts)
-    lines = scan_lines(batch.sparkSession, [literal_glob(file.path) for file in unread])
-    return Deliveries(texts, numbered_records(lines) if numbered else ordered_records(lines))
+    listing = list_files(batch.sparkSession, [literal_glob(file.path) for file in unread])
+    return Deliveries(texts, _large_files(listing, F.lit(True), numbered))
+
+
+def report_refusals(refusals: Sequence[RefusedFileError], skip_refused: bool) -> None:
+    """Log each refusal as an error, and raise the first unless refused files may be skipped."""
+    for refusal in refusals:
+        log.error("%s", refusal)
+    if refusals and not skip_refused:
+        raise refusals[0]
+
+
+def _large_files(listing: Listing, is_large: Column, numbered: bool) -> LargeFiles | None:
+    if listing.files.where(is_large).isEmpty():
+        return None
+    lines = scan_lines(listing.files.sparkSession, listing.locations).where(is_large)
+    large = numbered_records(lines) if numbered else ordered_records(lines)
+    return LargeFiles(*map(listing.with_original_paths, large))
 
 
 def _is_large(name: Column, size: Column, whole_file_bytes: int) -> Column:
@@ -154,13 +221,31 @@ def _as_texts(files: DataFrame) -> DataFrame:
     return files.select("path", F.col("content").cast("string").alias("text"))
 
 
-def _with_positions(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The files whose `header` is accepted, with the `positions` of `names` in it, from 1."""
-    positions = F.array(*(F.array_position("header_names", name).cast("int") for name in names))
+def _refused() -> Column:
+    """Aggregate over `describe_headers`: the path, status and missing names of refused files."""
+    status = F.when(F.size("header_names") == 0, EMPTY).otherwise(MISSING_COLUMNS)
+    refusal = F.concat(F.array("path", status), "missing_names")
+    return F.collect_set(F.when(~F.col("accepted"), refusal)).alias("refused")
+
+
+def _as_errors(refused: list[list[str]]) -> list[RefusedFileError]:
+    return [RefusedFileError(path, status, missing) for path, status, *missing in sorted(refused)]
+
+
+def _with_layout(files: DataFrame, names: Sequence[str], all_extra: bool) -> DataFrame:
+    """The accepted ones among described files, with the positions of their fields, from 1."""
+
+    def position(name: Column | str) -> Column:
+        return F.array_position("header_names", name).cast("int")
+
+    layout = [F.array(*map(position, names)).alias("positions")]
+    if all_extra:
+        extra = F.sort_array(F.array_distinct("extra_names"))
+        layout += [extra.alias("extra_names"), F.transform(extra, position).alias("extra_positions")]
     # Exploding drops the refused files like a filter, which Spark would expand into a second parse.
-    if_accepted = F.when(F.col("accepted"), F.array(positions))
-    return describe_headers(files).withColumn("positions", F.explode(if_accepted))
+    if_accepted = F.when(F.col("accepted"), F.array(F.struct(*layout)))
+    return files.withColumn("layout", F.explode(if_accepted))
 
 
-def _field_at(index: int) -> Column:
-    return unquote(F.expr(f"get(fields, positions[{index}] - 1)"))
+def _field_at(position: Column) -> Column:
+    return unquote(F.get("fields", position - 1))

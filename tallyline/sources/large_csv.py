@@ -2,20 +2,31 @@
 
 Such files are read line by line, in blocks. Usually every line is a record, and then nothing has to
 be shuffled or stored. Where quoted fields hold line breaks, a task cannot tell whether its block
-starts inside one, so it numbers its records for both cases. One summary row per block then settles
-which case holds and how many records came before.
+starts inside one, nor whether a field that it leaves open is ever closed. So it numbers its records
+for each case, and one summary row per block then settles which holds and how many came before.
 """
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyline.functions.csv_text import ends_inside_quotes, is_blank_line
+from tallyline.functions.csv_text import can_close_quotes, ends_inside_quotes, is_blank_line
 from tallyline.operators.joins import look_up
 from tallyline.session import shuffle_partitions
+from tallyline.sources.listing import path_of
 from tallyline.storage import materialize
 
+# One task has to read all of a compressed file, but passes it on in blocks of this many lines.
+LINES_PER_BLOCK = 2**20
+
+# Whether a block starts inside quotes, and whether a later block can close quotes.
+_CASES = list(product([False, True], repeat=2))
+
+# Words in the names of the required columns. Hardly any line but a header has them all.
+_HEADER_WORDS = r"(?i)\A(?=.*amount)(?=.*client)"
+
 
 class LargeFiles(NamedTuple):
     """The contents of large CSV files."""
@@ -34,32 +45,39 @@ def scan_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
 def ordered_records(scan: DataFrame) -> LargeFiles:
     """The records of `scan_lines`, where `block` and then `record_no` rise along each file.
 
-    Lines that repeat their file's header may be left out.
+    A file is plain if each line is a record and its header is the only line of its kind, which can
+    then be dropped by its text. Only the other files have their records numbered.
     """
-    lines = _lines(scan)
     first_line = F.min(F.when(~F.col("blank"), F.struct("block", "line", "text")))
-    files = lines.groupBy("uri").agg(
-        F.coalesce(first_line["text"], F.lit("")).alias("header"),
-        # With a set among its aggregates, Spark finds the first line without sorting the others.
-        F.array_contains(F.collect_set("open_if_outside"), True).alias("has_line_breaks"),
+    header = F.coalesce(first_line["text"], F.lit(""))
+    # With a set among its aggregates, Spark finds the first line without sorting the others.
+    has_line_breaks = F.array_contains(F.collect_set("open_if_outside"), True)
+    one_header = header.rlike(_HEADER_WORDS) & (F.count_if(F.col("text").rlike(_HEADER_WORDS)) == 1)
+    plain = (one_header & ~has_line_breaks).alias("plain")
+    files = _lines(scan).groupBy("uri").agg(header.alias("header"), plain)
+    files = materialize(files.select("*", path_of(F.col("uri"))))
+
+    # Spark skips unwanted files only if they are named in the plan. It holds all names anyway.
+    others = files.where("not plain").agg(F.collect_set(F.xxhash64("uri"))).first()[0]
+    listed = f"xxhash64(_metadata.file_path) in ({', '.join(f'{n}L' for n in others)})"
+    is_other = F.expr(listed) if others else F.lit(False)
+
+    lines = look_up(_lines(scan.where(~is_other)), files.where("plain"), ["uri"])
+    data = lines.where("not blank and text != header")
+    found = LargeFiles(
+        files.where("plain").select("path", "header"),
+        data.selectExpr("path", "block", "line as record_no", "text as record"),
     )
-    files = materialize(files.withColumn("path", _path()))
-    if not files.where("has_line_breaks").isEmpty():
-        return numbered_records(scan)
-
-    data = look_up(lines, files, ["uri"]).where("not blank and text != header")
-    records = data.selectExpr("path", "block", "line as record_no", "text as record")
-    return LargeFiles(files.select("path", "header"), records)
+    if not others:
+        return found
+    return LargeFiles(*map(DataFrame.unionByName, found, numbered_records(scan.where(is_other))))
 
 
 def numbered_records(scan: DataFrame) -> LargeFiles:
-    """The records of `scan_lines`, where `record_no` counts from 1 per file and `block` is 0.
-
-    A quote that never closes would swallow the rest of its file, so there each line is a record.
-    """
+    """The records of `scan_lines`, where `record_no` counts from 1 per file and `block` is 0."""
     lines = materialize(_place_lines_in_blocks(_lines(scan)))
     blocks = materialize(_block_starts(lines))
-    place = _for_case("if_unclosed", "if_inside", "if_outside")
+    place = F.col("places")[F.col("case")]
     placed = lines.join(blocks, ["uri", "block"]).withColumns(
         {"record_no": F.col("records_before") + place["records_before"], "alone": place["alone"]}
     )
@@ -89,22 +107,23 @@ def _lines(scan: DataFrame) -> DataFrame:
         is_blank_line(text).alias("blank"),
         ends_inside_quotes(text, starts_inside=False).alias("open_if_outside"),
         ends_inside_quotes(text, starts_inside=True).alias("open_if_inside"),
+        can_close_quotes(text).alias("can_close"),
     )
 
 
-def _path() -> Column:
-    # In a URI a plus sign is itself, whereas `url_decode` would take it for a space.
-    return F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-
-
 def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line with its place among the records of its block, for each case of `_for_case`."""
+    """Each line with its `places` among the records of its block, one for each of `_CASES`."""
+    run = F.expr(f"line div {LINES_PER_BLOCK}")
+    # The lower 33 bits of a line's number count the lines of its task.
+    task = F.spark_partition_id() + F.expr(f"int(line % {2**33} div {LINES_PER_BLOCK})")
+    lines = lines.withColumns({"block": F.struct("block", run.alias("run")), "task": task})
     # Blocks stay spread as evenly as the scan had them, where hashing would pile some of them up.
-    n_tasks = shuffle_partitions(lines.sparkSession)
-    lines = lines.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+    lines = lines.repartitionById(shuffle_partitions(lines.sparkSession), "task")
     block = Window.partitionBy("task", "uri", "block").orderBy("line")
 
-    def place(still_open: Column, starts_inside: bool) -> Column:
+    def place(starts_inside: bool, closable_later: bool) -> Column:
+        still_open = F.col("open_if_inside" if starts_inside else "open_if_outside")
+        still_open &= F.col("closable_later") | closable_later
         ends_record = ~still_open & ~F.col("blank")
         ended = F.count_if(ends_record).over(block.rowsBetween(Window.unboundedPreceding, -1))
         continued = F.lag(still_open, 1, starts_inside).over(block)
@@ -114,44 +133,30 @@ def _place_lines_in_blocks(lines: DataFrame) -> DataFrame:
             (~still_open & ~continued).alias("alone"),
         )
 
-    return _accumulate_quoting(lines, block).withColumns(
-        {
-            "if_outside": place(F.col("open_if_outside"), starts_inside=False),
-            "if_inside": place(F.col("open_if_inside"), starts_inside=True),
-            "if_unclosed": place(F.lit(False), starts_inside=False),
-        }
-    )
+    places = F.array(*(place(*case) for case in _CASES))
+    return _accumulate_quoting(lines, block).withColumn("places", places)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, which case holds and how many records of its file precede it."""
+    """Per block, the `case` that holds and how many records of its file precede it."""
+    n_ended = (F.count_if(F.col("places")[case]["ends_record"]) for case in range(len(_CASES)))
     blocks = lines.groupBy("uri", "block").agg(
         F.max_by("open_if_outside", "line").alias("open_if_outside"),
         F.max_by("open_if_inside", "line").alias("open_if_inside"),
-        F.count_if("if_outside.ends_record").alias("n_if_outside"),
-        F.count_if("if_inside.ends_record").alias("n_if_inside"),
-        F.count_if("if_unclosed.ends_record").alias("n_if_unclosed"),
+        F.bool_or("can_close").alias("can_close"),
+        F.array(*n_ended).alias("n_ended"),
     )
     file = Window.partitionBy("uri").orderBy("block")
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = _accumulate_quoting(blocks, file).withColumns(
-        {
-            "starts_inside": F.lag("open_if_outside", 1, False).over(file),
-            "unclosed": F.last("open_if_outside").over(whole_file),
-        }
-    )
-    ended = _for_case("n_if_unclosed", "n_if_inside", "n_if_outside")
-    records_before = F.sum(ended).over(file) - ended
-    blocks = blocks.withColumns({"path": _path(), "records_before": records_before})
-    return blocks.select("uri", "block", "path", "unclosed", "starts_inside", "records_before")
-
-
-def _for_case(if_unclosed: str, if_inside: str, if_outside: str) -> Column:
-    """The column for a block whose file ends inside quotes, or that starts inside or outside."""
+    closable_later = F.col("closable_later")
+    left_open = F.lag("open_if_outside", 1, False).over(file)
+    starts_inside = left_open & (F.col("can_close") | closable_later)
+    case = 2 * starts_inside.cast("int") + closable_later.cast("int")
+    ended = F.col("n_ended")[F.col("case")]
     return (
-        F.when(F.col("unclosed"), F.col(if_unclosed))
-        .when(F.col("starts_inside"), F.col(if_inside))
-        .otherwise(F.col(if_outside))
+        _accumulate_quoting(blocks, file)
+        .withColumn("case", case)
+        .withColumn("records_before", F.sum(ended).over(file) - ended)
+        .select("uri", "block", path_of(F.col("uri")), "case", "records_before")
     )
 
 
@@ -160,8 +165,12 @@ def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
 
     A row passes the state on, flips it, or sets it whatever it was. So the state after any row is
     the one last set, or else the starting one, flipped as often as it has been since.
+
+    Also adds `closable_later`: whether any later row of the window can close quotes.
     """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_rows = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_closing = F.count_if("can_close")
     if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
     rows = rows.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
     flipped = F.col("flipped")
@@ -170,5 +179,6 @@ def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
         {
             "open_if_outside": F.coalesce(last_set, F.lit(False)) != flipped,
             "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
+            "closable_later": n_closing.over(so_far) < n_closing.over(all_rows),
         }
     ).drop("flipped")

@@ -12,6 +12,7 @@ so a DataFrame read before a change stays valid after it. A table has one writer
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -30,6 +31,8 @@ from tallyline.storage import (
     read_record,
 )
 
+_CHANGE_ID = r"/data/([0-9a-f]{32})/(?:part=[^/]*/)?[^/]*\z"
+
 
 class Load(NamedTuple):
     """Names a change so that repeating it does nothing. Numbers rise within one `source`."""
@@ -40,12 +43,13 @@ class Load(NamedTuple):
 
 @dataclass
 class Written:
-    """What one change wrote."""
+    """What one change wrote, and the `version` of the table that this made."""
 
     spark: SparkSession
     schema: StructType
     folder: str
     n_rows: int
+    version: int
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -57,7 +61,7 @@ class Written:
 class _Version:
     number: int
     folders: list[str]
-    # For each source, the `number`, `folder` and `n_rows` of its latest load.
+    # For each source, the `number`, `folder`, `n_rows` and `version` of its latest load.
     last_loads: dict[str, dict] = field(default_factory=dict)
 
 
@@ -75,20 +79,25 @@ class Table:
         self.location = qualified(spark, location)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        records = listed_names(spark, f"{self.location}/versions", "*.json")
-        self._last_seen = int(records[-1].removesuffix(".json")) if records else 0
+        self._last_seen = 0
 
     def version(self) -> int:
         """The number of the version in force. It rises with each change; 0 means no table."""
-        while exists(self.spark, self._record_location(self._last_seen + 1)):
-            self._last_seen += 1
+        # Versions are consecutive, so steps that double and halve find the last without a listing.
+        step = 1
+        while step:
+            if exists(self.spark, self._record_location(self._last_seen + step)):
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
         return self._last_seen
 
     def create(self, starting_from: str | None = None) -> "Table":
         """Create the table unless it exists.
 
-        It starts empty, or with the rows of the Parquet data at `starting_from`. Those files are
-        read where they lie, so a working copy of a large table costs nothing.
+        It starts empty, or with the rows of the Parquet data at `starting_from`, which may be
+        partitioned. Those files are read where they lie, so a working copy costs nothing.
         """
         if not self.version():
             folders = [qualified(self.spark, starting_from)] if starting_from else []
@@ -97,19 +106,24 @@ class Table:
 
     def read(self, partitions: Container[str] | None = None) -> DataFrame:
         """The rows in force, or only those of the given partition values."""
-        folders = self._current().folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_value(folder) in partitions]
-        return _scan(self.spark, self.schema, folders)
+        return self._read(self.folders(partitions))
 
-    def read_without(self, appended: Written) -> DataFrame:
-        """The rows in force other than those of one append."""
-        others = [f for f in self._current().folders if not f.startswith(appended.folder)]
-        return _scan(self.spark, self.schema, others)
+    def read_without(
+        self, appended: Written, partitions: Container[str] | None = None
+    ) -> DataFrame:
+        """The same, other than the rows of one append."""
+        return self._read([f for f in self.folders(partitions) if not f.startswith(appended.folder)])
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> Written:
-        """Add rows, matching columns by name."""
-        return self._change(rows, lambda folder: True, load)
+    def folders(self, partitions: Container[str] | None = None) -> list[str]:
+        """Where the rows in force lie, or only those of the given partition values."""
+        folders = self._current().folders
+        return [f for f in folders if partitions is None or _partition_value(f) in partitions]
+
+    def append(
+        self, rows: DataFrame, load: Load | None = None, check: Callable[[], None] | None = None
+    ) -> Written:
+        """Add rows, matching columns by name. Once written, `check` can still veto by raising."""
+        return self._change(rows, lambda folder: True, load, check=check)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, notes: Sequence[str] = ()
@@ -123,6 +137,26 @@ class Table:
         """Replace the rows of the given partition values, also of those that `rows` lacks."""
         return self._change(rows, lambda folder: _partition_value(folder) not in partitions, load)
 
+    def remove(self, condition: Column) -> None:
+        """Remove the rows for which `condition` holds, rewriting only the folders that have any."""
+        folders = self.folders()
+        own = [folder for folder in folders if self._owns(folder)]
+        adopted = [folder for folder in folders if not self._owns(folder)]
+        change = F.regexp_extract(F.input_file_name(), _CHANGE_ID, 1)
+        changes = self._read(own).where(condition).select(change).distinct().collect()
+        affected = {folder for folder in own if any(f"/{name}" in folder for (name,) in changes)}
+        if not self._read(adopted).where(condition).isEmpty():
+            affected.update(adopted)
+        if affected:
+            remaining = self._read(sorted(affected)).where(~condition.eqNullSafe(True))
+            self._change(remaining, lambda folder: folder not in affected, None)
+
+    def compact_partitions(self, max_folders: int) -> None:
+        """Rewrite each partition value that appends have spread over more than `max_folders`."""
+        n_folders = Counter(map(_partition_value, self.folders()))
+        if crowded := {value for value, n in n_folders.items() if n > max_folders}:
+            self.replace_partitions(self.read(crowded), crowded)
+
     def holds(self, load: Load) -> bool:
         """Whether the change named `load` has been made."""
         last = self._current().last_loads.get(load.source)
@@ -147,6 +181,7 @@ class Table:
         stays: Callable[[str], bool],
         load: Load | None,
         notes: Sequence[str] = (),
+        check: Callable[[], None] | None = None,
     ) -> Written:
         rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in notes)]))
         version = self._current()
@@ -154,18 +189,22 @@ class Table:
         if last and last["number"] > load.number:
             raise ValueError(f"{self.location} already holds a load later than {load}")
         if last and last["number"] == load.number:
-            return Written(self.spark, rows.schema, last["folder"], last["n_rows"])
+            made = last.get("version", version.number)
+            return Written(self.spark, rows.schema, last["folder"], last["n_rows"], made)
 
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
         n_rows = self._write(rows, folder)
+        if check:
+            check()
         version.number += 1
         version.folders = list(filter(stays, version.folders))
         if n_rows:
             version.folders += self._leaf_folders(folder)
+        change = dict(folder=folder, n_rows=n_rows, version=version.number)
         if load:
-            version.last_loads[load.source] = dict(number=load.number, folder=folder, n_rows=n_rows)
+            version.last_loads[load.source] = dict(number=load.number, **change)
         self._publish(version)
-        return Written(self.spark, rows.schema, folder, n_rows)
+        return Written(self.spark, rows.schema, **change)
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         parts = []
@@ -177,6 +216,15 @@ class Table:
         rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(folder, partitionBy=parts)
         return counted.get["n_rows"]
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        rows = _scan(self.spark, self.schema, [folder for folder in folders if self._owns(folder)])
+        if adopted := [folder for folder in folders if not self._owns(folder)]:
+            rows = read_parquet(self.spark, self.schema, adopted).union(rows)
+        return rows
+
+    def _owns(self, folder: str) -> bool:
+        return folder.startswith(f"{self.location}/data/")
+
     def _leaf_folders(self, folder: str) -> list[str]:
         if self.partition_by is None:
             return [folder]
@@ -195,6 +243,11 @@ class Table:
         return f"{self.location}/versions/{number:010d}.json"
 
 
+def read_parquet(spark: SparkSession, schema: StructType, locations: Sequence[str]) -> DataFrame:
+    """The columns of `schema` from any Parquet data, also where folder names hold some of them."""
+    return spark.read.schema(schema).parquet(*map(literal_glob, locations)).select(*schema.names)
+
+
 def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     if not folders:
         # Spark knows this plan to be empty, and drops the joins and unions that it takes part in.

@@ -1,13 +1,13 @@
 """Pairing each override line with the base line that it corrects."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import moment
 from tallyline.operators.cleaning import clean_lines
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import narrow_to
 from tallyline.operators.ordering import with_previous, with_stretches
 from tallyline.schema import AMOUNT_TYPE, BASE, TOTAL_TYPE
 from tallyline.sources.tables import Load
@@ -33,7 +33,8 @@ class CorrectionMatcher(StreamJob):
         super().__init__(spark, folder)
         self.before = before
         self.after = after
-        self.lines = self.table("lines", f"{LINE_SCHEMA}, feed int")
+        # Stored by day of arrival, so that a batch opens only the days within its reach.
+        self.lines = self.table("lines", f"{LINE_SCHEMA}, feed int", partition_by=_day_of_arrival())
         self.matches = KeyedTable(
             self.table("matches", MATCH_SCHEMA), ["line_id"], ["base_received_at", "base_line_id"]
         )
@@ -46,13 +47,15 @@ class CorrectionMatcher(StreamJob):
         if not arrived.n_rows:
             return
         lines = arrived.rows.withColumn("is_new", F.lit(True))
-        earlier = self.lines.read_without(arrived)
+        earlier = self.lines.read_without(arrived, self._days_within_reach(arrived.rows))
         if not earlier.isEmpty():
-            earlier = self._within_reach(earlier, arrived.rows)
+            numbers = materialize(arrived.rows.select("stt").distinct())
+            earlier = materialize(narrow_to(earlier, numbers))
             lines = lines.unionByName(earlier.withColumn("is_new", F.lit(False)))
         matches = match_overrides(lines, self.before, self.after)
         self.matches.versions.append(matches.where("is_new or base_is_new"), load)
         self.matches.compact_if_due()
+        self.lines.compact_partitions(self.matches.max_appends)
 
     def result(self) -> DataFrame:
         delay = F.col("received_at") - F.col("base_received_at")
@@ -65,13 +68,12 @@ class CorrectionMatcher(StreamJob):
             delay.cast("bigint").alias("delay_seconds"),
         )
 
-    def _within_reach(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The `earlier` lines that could be paired with one that has just `arrived`."""
-        first, last = arrived.agg(F.min("received_at"), F.max("received_at")).first()
-        reach = max(self.before, self.after)
-        near = F.col("received_at").between(moment(first) - reach, moment(last) + reach)
-        numbers = materialize(arrived.select("stt").distinct())
-        return materialize(look_up(earlier.where(near), numbers, ["stt"], "left_semi"))
+    def _days_within_reach(self, arrived: DataFrame) -> set[str]:
+        """The days with lines that could be paired with one that has just `arrived`."""
+        reach, day = math.ceil(max(self.before, self.after) / timedelta(days=1)), F.col("day")
+        days = arrived.select(_day_of_arrival().alias("day")).distinct()
+        near = days.select(F.explode(F.sequence(day - reach, day + reach)).alias("day"))
+        return set(near.agg(F.collect_set(day.cast("string"))).first()[0])
 
 
 def match_overrides(lines: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
@@ -89,3 +91,7 @@ def match_overrides(lines: DataFrame, before: timedelta, after: timedelta) -> Da
     return paired.where(~is_base).select(
         *lines.columns, *(F.when(in_range, base[c]).alias(f"base_{c}") for c in lines.columns)
     )
+
+
+def _day_of_arrival() -> Column:
+    return F.col("received_at").cast("date")

@@ -9,24 +9,33 @@ from pyspark.sql import functions as F
 from tallyline.operators.cleaning import clean_lines
 from tallyline.plans.billing.book import Book
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA
-from tallyline.sources.deliveries import arrived_deliveries
+from tallyline.sources.deliveries import EMPTY, arrived_deliveries
+from tallyline.sources.listing import list_files
 from tallyline.sources.tables import Load
+from tallyline.storage import literal_glob
 from tallyline.streaming.base import StreamJob
 
 
 class FileStaging(StreamJob):
-    """Stages each CSV file of one feed exactly once. The stream is that of `stream_files`.
+    """Stages each CSV file of one feed exactly once. The stream is `stream_files` of the `inbox`.
 
-    A file that lacks required columns is entered in the book's file log, and the stream goes on.
-    If `numbered`, a staged row's `seq` is its record's number in the file, also for large files.
+    A file that is empty or lacks required columns is entered in the book's file log, and the stream
+    goes on. If `numbered`, a staged row's `seq` is its record's number, also in large files.
     """
 
     def __init__(
-        self, book: Book, feed: int, date_formats: Sequence[str] = (), *, numbered: bool = False
+        self,
+        book: Book,
+        feed: int,
+        inbox: str,
+        date_formats: Sequence[str] = (),
+        *,
+        numbered: bool = False,
     ):
         super().__init__(book.spark, f"{book.folder}/watch-{feed}")
         self.book = book.create_tables()
         self.feed = feed
+        self.inbox = inbox
         self.date_formats = date_formats
         self.numbered = numbered
 
@@ -36,32 +45,39 @@ class FileStaging(StreamJob):
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         with _read_once(batch):
             deliveries = arrived_deliveries(batch, numbered=self.numbered)
+            deliveries.zero_byte_files = self._new_zero_byte_files
             self.book.stage_files(self.feed, deliveries, load, self.date_formats)
 
     def result(self) -> DataFrame:
         return self.book.staging[self.feed].read()
 
+    def _new_zero_byte_files(self) -> DataFrame:
+        """Such a file starts a batch like any other, but has no row in it."""
+        present = list_files(self.spark, literal_glob(self.inbox)).zero_byte_files()
+        logged = self.book.file_log[self.feed].read().where(F.col("status") == EMPTY)
+        return present.join(logged, "path", "left_anti")
+
 
 class DistinctVersions(StreamJob):
     """Passes on each distinct receipt version of a feed once, in the batch that first brings it.
 
-    `dropDuplicates` would send all copies of a line to one task. An aggregation merges them in the
-    tasks that read them, and a version is new while its first and last batch are the same.
+    Copies are first dropped within `N_SALTS` shares of the lines, so that however often a line is
+    sent, no task gets more than a share of them.
     """
 
-    output_mode = "update"
+    N_SALTS = 256
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = self.table("versions", f"feed int, {RECEIPT_SCHEMA}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = clean_lines(stream).withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return lines.groupBy("feed", *RECEIPT_FIELDS).agg(is_new.alias("is_new"))
+        salt = F.pmod(F.xxhash64("line_id"), F.lit(self.N_SALTS)).alias("salt")
+        lines = clean_lines(stream).select("feed", *RECEIPT_FIELDS, salt)
+        return lines.dropDuplicates().drop("salt").dropDuplicates()
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.versions.append(batch.where("is_new"), load)
+        self.versions.append(batch, load)
 
     def result(self) -> DataFrame:
         return self.versions.read()

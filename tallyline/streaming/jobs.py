@@ -31,7 +31,7 @@ def stream_files_to_staging(
     inboxes = restore_deliveries(Dataset(spark, data_dir).archive(), f"{folder}/inbox")
     book = Book(spark, folder, feeds=inboxes)
     watchers = [
-        partial(FileStaging(book, feed, numbered=True).catch_up, stream_files(spark, inbox))
+        partial(FileStaging(book, feed, inbox, numbered=True).catch_up, stream_files(spark, inbox))
         for feed, inbox in inboxes.items()
     ]
     with stream_defaults(spark):
@@ -60,7 +60,7 @@ def stream_upsert_ledger(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Keep a copy of the ledger current as override lines arrive."""
-    ledger_path = Dataset(spark, data_dir).path(LEDGER_TABLE)
+    ledger_path = Dataset(spark, data_dir).source_for_copy(LEDGER_TABLE)
     job = LiveLedger(spark, f"{work_folder(spark, work_dir)}/live-ledger", ledger_path)
     return job.catch_up(_lines(spark, data_dir, OVERRIDE))
 

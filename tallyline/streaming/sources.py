@@ -9,7 +9,7 @@ from tallyline.operators.columns import conform_columns
 from tallyline.operators.merging import union_feeds
 from tallyline.schema import BASE, OVERRIDE
 from tallyline.sources.deliveries import WHOLE_FILE_BYTES, announce_files
-from tallyline.storage import literal_glob, require_location
+from tallyline.storage import literal_glob, matching_entries, require_location
 
 _ARRIVAL = "line_id bigint, batch_id bigint, received_at timestamp_ntz"
 _VALUES = "date string, client_code string, client_type string, amount string"
@@ -20,29 +20,33 @@ FEED_SCHEMAS = {
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A backlog is worked off in batches of this many files, so that a stop loses little work.
-FILES_PER_BATCH = 10_000
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 4 * 2**30
 
 
 def stream_lines(
-    spark: SparkSession, locations: Mapping[int, str], files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, locations: Mapping[int, str], bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The raw lines that arrive as Parquet at each feed's location, with their `feed`."""
     streams = {}
     for feed, location in locations.items():
         require_location(spark, location)
-        # Spark takes a plain path for a folder, whereas a glob may also match a single file.
-        folder, separator, name = literal_glob(location.rstrip("/")).rpartition("/")
-        pattern = f"{folder}{separator}{{{name}}}"
-        lines = _reader(spark, FEED_SCHEMAS[feed], files_per_batch).parquet(pattern)
-        streams[feed] = conform_columns(lines)
+        reader, pattern = _reader(spark, FEED_SCHEMAS[feed], bytes_per_batch), literal_glob(location)
+        if matching_entries(spark, f"{pattern}/*=*"):
+            # A recursive search would ignore the columns that the folder names hold.
+            reader = reader.option("recursiveFileLookup", False)
+        else:
+            # Spark takes a plain path for a folder, whereas a glob may also match a single file.
+            folder, separator, name = pattern.rstrip("/").rpartition("/")
+            pattern = f"{folder}{separator}{{{name}}}"
+        streams[feed] = conform_columns(reader.parquet(pattern))
     return union_feeds(streams)
 
 
 def stream_files(
     spark: SparkSession,
     folder: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The CSV files that arrive under `folder`, one row each, as `announce_files` gives them.
@@ -51,12 +55,12 @@ def stream_files(
     dot, which Spark ignores, and then rename it.
     """
     require_location(spark, folder)
-    reader = _reader(spark, _FILE_SCHEMA, files_per_batch)
+    reader = _reader(spark, _FILE_SCHEMA, bytes_per_batch)
     return announce_files(reader.load(literal_glob(folder), "binaryFile"), whole_file_bytes)
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
     # By default Spark would ignore a file stamped a week earlier than the newest it has seen.
     return spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+        maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d", recursiveFileLookup=True
     )

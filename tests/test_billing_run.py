@@ -4,11 +4,14 @@ import json
 
 import pytest
 
+from tallyline.catalog import JOBS
 from tallyline.cli import main
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.plans.billing.book import Book
 from tallyline.plans.billing.recency import merge_files_by_recency
 from tallyline.plans.billing.run import BillingRun, TaskNotReadyError
+from tallyline.plans.billing.trace import trace_files
+from tallyline.schema import RECEIPT_FIELDS
 from tests.support import csv_lines, rows_of
 
 # Deliveries made up for the tests.
@@ -90,9 +93,63 @@ def test_a_refused_file_stops_the_run_unless_it_is_to_be_skipped(book, feeds, tm
     assert rows_of(log) == [(False, 5, 0), (True, 0, 4)]
 
 
-def test_merging_files_by_recency_keeps_extra_columns(spark, feeds):
-    newest = merge_files_by_recency(spark, feeds, extra=["depot"]).select("stt", "feed", "depot")
-    assert rows_of(newest)[:3] == [("S-10", 1, "north"), ("S-11", 2, None), ("S-12", 1, "south")]
+def test_an_empty_upload_stops_the_run_and_a_hidden_name_does_not(book, feeds, report, tmp_path):
+    (tmp_path / "zero.csv").touch()
+    with pytest.raises(MissingColumnsError, match="zero.csv is empty"):
+        BillingRun(book, "monday").run_all(feeds | {2: str(tmp_path / "zero.csv")}, str(report))
+    with pytest.raises(MissingColumnsError, match="zero.csv is empty"):
+        merge_files_by_recency(book.spark, feeds | {2: str(tmp_path / "zero.csv")})
+    assert not report.exists()
+
+    (tmp_path / "_fix.csv").write_text(OVERRIDE_CSV)
+    BillingRun(book, "monday").run_all(feeds | {2: str(tmp_path / "_fix.csv")}, str(report))
+    assert csv_lines(report) == REPORT
+
+
+def test_each_file_is_traced_to_the_bill_across_runs(book, feeds, report, tmp_path, caplog):
+    others = {"zero": "", "poor": "stt\n", "bare": OVERRIDE_CSV.split()[0], "resent": OVERRIDE_CSV}
+    for name, text in others.items():
+        (tmp_path / name).write_text(text)
+    BillingRun(book).run_all(feeds, str(report))
+    later = {1: [], 2: [str(tmp_path / name) for name in others]}
+    BillingRun(book, skip_refused=True).run_all(later, str(report))
+    assert {row.path.rpartition("/")[2]: row[3:] for row in trace_files(book).collect()} == {
+        "base feed.csv": ("read", 2, 2, 715, 0),
+        "override+feed.csv": ("read", 0, 3, 0, 0),
+        "resent": ("read", 3, 0, 90, 95),
+        "bare": ("read", 0, 0, 0, 0),
+        "poor": ("missing_columns", 0, 0, 0, 0),
+        "zero": ("empty", 0, 0, 0, 0),
+    }
+    assert "zero is empty" in caplog.text and "poor lacks required columns" in caplog.text
+
+
+def test_merging_files_by_recency_keeps_all_extra_columns(spark, feeds, tmp_path):
+    text = "stt,date,client_code,client_type,amount,Feed,,a.b,A.B\nS-11,2026-05-04,K,V,1,x, y,NA,z"
+    (tmp_path / "odd.csv").write_text(text)
+    merged = merge_files_by_recency(spark, feeds | {2: str(tmp_path / "odd.csv")})
+    wide = merged.with_extra_columns().select("stt", "feed", "depot", "extra feed", "extra ", "`a.b`")
+    assert rows_of(wide)[:2] == [
+        ("S-10", 1, "north", None, None, None),
+        ("S-11", 2, None, "x", " y", None),
+    ]
+
+
+def test_audits_of_a_book_agree_with_its_bill(spark, book, report, tmp_path):
+    # The later load's line ties on the day and comes earlier in its file.
+    loads = {"first": "R0,2026-05-04,K,C,1\nR1,2026-05-04,K,C,10", "second": "R1,2026-05-04,K,C,20"}
+    for name, lines in loads.items():
+        (tmp_path / name).write_text(f"{','.join(RECEIPT_FIELDS)}\n{lines}")
+        BillingRun(book).run_all(dict.fromkeys([1, 2], str(tmp_path / name)), str(report))
+
+    def audit(name: str):
+        return JOBS[name](spark, book.folder)
+
+    in_force = audit("receipt_history").where("valid_to is null").select(*RECEIPT_FIELDS)
+    assert rows_of(in_force) == rows_of(book.merged.read().select(*RECEIPT_FIELDS))
+    assert rows_of(audit("override_audit").select("old_amount", "new_amount")) == [(1, 1), (20, 20)]
+    assert rows_of(audit("conflicting_ties").select("chosen_amount")) == [(20,), (20,)]
+    assert rows_of(audit("totals_by_type").select("total_amount")) == [(21,)]
 
 
 def test_the_command_line_bills_by_either_policy(spark, book, feeds, report, capsys):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import MISSING_MARKERS
 from tallyline.operators.columns import MissingColumnsError
 from tallyline.schema import RECEIPT_FIELDS
+from tallyline.sources import large_csv
 from tallyline.sources.deliveries import RECORD_ORDER, WHOLE_FILE_BYTES, read_deliveries
 from tests.awkward import HEADERS, awkward_csv
 from tests.support import assert_same_rows, rows_of, settings
@@ -101,6 +102,60 @@ def test_a_quote_that_never_closes_swallows_nothing(spark, tmp_path, whole_file_
     assert_same_rows(records, [*(("a.csv", n, f"R{n}") for n in range(1, 30)), ("b.csv", 1, "S1")])
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_the_same_bytes_give_the_same_records_however_they_are_read(
+    spark, tmp_path, monkeypatch, numbered
+):
+    header, rest = "stt,remark,date,client_code,client_type,amount\n", ",2024-01-01,K,C,10\n"
+    texts = [
+        f'{header}R1,"two\nlines"{rest}R2,{rest}R3,"oops{rest}R4,""{rest}',
+        f'{header}"R\n1","oops{rest}\nR2,{rest}',
+        f"{header}R1,{rest}{header}R2,{rest}",
+        '"am"ount,stt,date,client_code,client_type\n' * 2 + "client,amount\n",
+        f"\ufeff\n{header}R1,{rest}",
+    ]
+    random, parts = Random(9), ['"', '""', ",", "\n", "\r\n", " ", "text", "x" * 30]
+    texts += [header + "".join(random.choices(parts, k=random.randrange(90))) for _ in range(40)]
+    for form, pack in {"csv": bytes, "gz": gzip.compress}.items():
+        (tmp_path / form).mkdir()
+        for n, text in enumerate(texts):
+            (tmp_path / form / f"{n:02}.{form}").write_bytes(pack(text.encode()))
+
+    def read(form: str, whole_file_bytes: int) -> list[tuple]:
+        with settings(spark, TINY_BLOCKS if whole_file_bytes == IN_BLOCKS else {}):
+            files = read_deliveries(spark, str(tmp_path / form), whole_file_bytes, numbered=numbered)
+            records = sorted(files.records(extra=["remark"]).collect())
+        return [(row.path.rpartition("/")[2][:2], *row[3:]) for row in records]
+
+    monkeypatch.setattr(large_csv, "LINES_PER_BLOCK", 4)
+    whole = read("csv", WHOLE_FILE_BYTES)
+    assert [row[1] for row in whole[:9]] == ["R1", "R2", "R3", "R4", "R\n1", "R2", "R1", "stt", "R2"]
+    assert read("csv", IN_BLOCKS) == whole
+    assert read("gz", WHOLE_FILE_BYTES) == whole
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, IN_BLOCKS])
+def test_every_named_file_is_read_or_refused(spark, tmp_path, whole_file_bytes):
+    inbox = tmp_path / "_in box"
+    inbox.mkdir()
+    for name in ("_fix.csv", ".dot.csv", "plain.csv", "_draft.csv"):
+        (inbox / name).write_text(f"{HEADER}{name},d,K,C,1,\n")
+    (inbox / "_packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}_packed.csv.gz\n".encode()))
+    for name in ("zero 100%+.csv", "_zero.csv"):
+        (inbox / name).touch()
+    names = ["", "_fix.csv", ".dot.csv", "_packed.csv.gz", "_zero.csv"]
+    deliveries = read_deliveries(spark, [str(inbox / name) for name in names], whole_file_bytes)
+
+    read = {row.path: row.stt for row in deliveries.records().collect()}
+    assert read == {f"file:{inbox}/{name}": name for name in [*names[1:4], "plain.csv"]}
+    assert [(each.source, each.status) for each in deliveries.refusals()] == [
+        (f"file:{inbox}/_zero.csv", "empty"),
+        (f"file:{inbox}/zero 100%+.csv", "empty"),
+    ]
+    with pytest.raises(FileNotFoundError, match="_absent.csv"):
+        read_deliveries(spark, [str(inbox), str(inbox / "_absent.csv")])
+
+
 def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
     (tmp_path / "june").mkdir()
     (tmp_path / "june" / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}007,d,K,C,1,\n".encode()))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.catalog import JOBS
-from tallyline.operators.joins import BROADCAST_SETTING, look_up
+from tallyline.operators.joins import BROADCAST_SETTING, look_up, narrow_to
+from tallyline.operators.merging import upsert
 from tallyline.operators.ordering import with_stretches
+from tallyline.sources.dataset import Dataset
 from tallyline.sources.deliveries import read_deliveries
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, rows_of, settings
 
 # Spark's thresholds, scaled down so that a few megabytes behave like a large input.
 AS_IF_LARGE = {
@@ -19,7 +21,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "64",
 }
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 
 
 @pytest.fixture
@@ -99,9 +100,11 @@ def test_a_salted_look_up_gives_the_rows_of_a_plain_join(spark, lopsided, how, k
     assert salted == rows_of(rows.join(per_key, "key", how))
 
 
-def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopsided, plan_of):
+@pytest.mark.parametrize("form", ["{}", "binary({})", "array(struct({}))"])
+def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopsided, plan_of, form):
     for length, join in {1: "BroadcastHashJoin", 4 * 2**20: "SortMergeJoin"}.items():
-        per_key = spark.range(10).selectExpr("id as key", f"repeat(string(id), {length}) as note")
+        note = form.format(f"repeat(string(id), {length})")
+        per_key = spark.range(10).selectExpr("id as key", f"{note} as note")
         assert join in operators(plan_of(look_up(lopsided, per_key, ["key"])))
 
 
@@ -112,6 +115,7 @@ def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopside
         "backfill_date_range",
         "client_code_variants",
         "client_type_conflicts",
+        "close_billing_period",
         "incremental_summary_refresh",
         "linked_client_groups",
         "lookup_client_receipts",
@@ -119,6 +123,7 @@ def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopside
         "resent_deliveries",
         "roll_back_run",
         "unbilled_receipts",
+        "upsert_ledger",
         "zeroed_amounts",
     ],
 )
@@ -147,3 +152,30 @@ def test_a_large_delivery_without_quoted_line_breaks_is_not_shuffled(spark, tmp_
     (tmp_path / "all.csv").write_text('stt,date,client_code,client_type,amount\nR,d,"K",C,1\n')
     deliveries = read_deliveries(spark, str(tmp_path), whole_file_bytes=0, numbered=False)
     assert "Exchange" not in operators(plan_of(deliveries.records()))
+
+
+def test_line_breaks_in_one_large_delivery_leave_the_others_unshuffled(spark, tmp_path):
+    header = "stt,date,client_code,client_type,amount\n"
+    (tmp_path / "plain.csv").write_text(header + "P,d,K,C,1\n")
+    (tmp_path / "quoted.csv").write_text(header + 'Q,d,"K\nL",C,1\n')
+    records = read_deliveries(spark, str(tmp_path), whole_file_bytes=0, numbered=False).records()
+    assert rows_of(records.select("stt", "client_code")) == [("P", "K"), ("Q", "K\nL")]
+    stored = [file for file in records.inputFiles() if file.endswith(".parquet")]
+    copied = spark.read.schema("text string").parquet(*stored).dropna()
+    assert {row.text[0] for row in copied.collect()} == {"s", "Q", "L"}
+
+
+def test_a_small_upsert_does_not_shuffle_the_ledger(spark, small_dir, plan_of):
+    data = Dataset(spark, small_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        used = operators(plan_of(upsert(data.ledger(), data.staged(2), "seq")))
+    assert used["BroadcastHashJoin"] == 1 and not used["Exchange"] and not used["Sort"]
+
+
+def test_keys_too_many_to_broadcast_still_filter_before_any_shuffle(spark):
+    rows = spark.range(0, 200_000, 1, 5).withColumn("task", F.spark_partition_id())
+    wanted = spark.range(0, 200_000, 10)
+    with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: "40000"}):
+        passed = narrow_to(rows, wanted).withColumn("still", F.spark_partition_id()).toPandas()
+    assert (passed.id % 10 == 0).sum() == 20_000 and len(passed) < 25_000
+    assert (passed.task == passed.still).all()

@@ -2,7 +2,7 @@
 
 import gzip
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallyline.catalog import JOBS
 from tallyline.operators.joins import BROADCAST_SETTING
 from tallyline.plans.billing.book import Book
-from tallyline.sources import tables
+from tallyline.schema import RECEIPT_FIELDS
 from tallyline.sources.dataset import FEED_TABLES, Dataset
 from tallyline.sources.tables import Load, Table
 from tallyline.streaming.corrections import CorrectionMatcher
@@ -21,7 +21,7 @@ from tallyline.streaming.intake import FileStaging
 from tallyline.streaming.keyed import KeyedTable
 from tallyline.streaming.ledger import LiveSummary
 from tallyline.streaming.sources import stream_files, stream_lines
-from tests.support import assert_matches_sql, frame, rows_of, settings
+from tests.support import assert_matches_sql, frame, rows_of, settings, stop_at
 
 N_PORTIONS = 3
 
@@ -49,20 +49,6 @@ def deliver(source: str, target: Path, portion: int) -> None:
     shutil.copyfile(f"{source}/receipt_ledger.parquet", target / "receipt_ledger.parquet")
 
 
-def stop_at(monkeypatch, table: str, *, published: bool) -> None:
-    """Make the next change to `table` fail, just before or just after it takes effect."""
-    publish = tables.publish_record
-
-    def publish_and_stop(spark, location, record):
-        doomed = f"/{table}/versions/" in location
-        if published or not doomed:
-            publish(spark, location, record)
-        if doomed:
-            raise InterruptedError("stopped by the test")
-
-    monkeypatch.setattr(tables, "publish_record", publish_and_stop)
-
-
 @pytest.mark.parametrize("name", LAST_TABLES)
 def test_stops_and_shuffled_batches_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name
@@ -93,7 +79,7 @@ def test_upserting_streams_stay_right_through_compactions_and_without_broadcasts
     summary.receipts.max_appends = matcher.matches.max_appends = 1
     with settings(spark, {BROADCAST_SETTING: "-1"}):
         for name, job in [("billing_summary", summary), ("match_corrections", matcher)]:
-            result = job.catch_up(stream_lines(spark, feeds, files_per_batch=1))
+            result = job.catch_up(stream_lines(spark, feeds, bytes_per_batch=1))
             assert_matches_sql(result, f"stream_{name}", awkward_dir)
     assert summary.receipts.versions.n_folders() == matcher.matches.versions.n_folders() == 1
 
@@ -109,12 +95,13 @@ def test_a_running_watcher_logs_a_refused_file_and_carries_on(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     book = Book(spark, str(tmp_path / "book"))
-    job = FileStaging(book, feed=1)
+    job = FileStaging(book, 1, str(inbox))
     session_settings = spark.conf.getAll
     watcher = job.start(stream_files(spark, str(inbox)), every="100 milliseconds")
     # Deliveries made up for the test.
     files = {
         "poor {1}.csv": "number,client_code,client_type\nR1,K,C\n",
+        "zero.csv": "",
         "good [2] 100%.csv": "number,date,client_code,amount,client_type\nR2,2025-01-01,K,5,C\n",
     }
     try:
@@ -126,8 +113,11 @@ def test_a_running_watcher_logs_a_refused_file_and_carries_on(spark, tmp_path):
     finally:
         watcher.stop()
     assert rows_of(job.result().select("stt", "amount")) == [("R2", 5)]
-    log = book.file_log[1].read().drop("path")
-    assert rows_of(log) == [(False, ["date", "amount"], 0), (True, [], 1)]
+    assert rows_of(book.file_log[1].read().drop("path", "load_no")) == [
+        (False, ["date", "amount"], 0, "missing_columns"),
+        (False, list(RECEIPT_FIELDS), 0, "empty"),
+        (True, [], 1, "read"),
+    ]
     assert spark.conf.getAll == session_settings
 
 
@@ -141,7 +131,7 @@ def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path
     (inbox / "c.csv.gz").write_bytes(gzip.compress((header + line * 2).encode()))
     (inbox / "d blank.csv").write_text("\n" * 500)
     book = Book(spark, str(tmp_path / "book"))
-    job = FileStaging(book, feed=2, numbered=numbered)
+    job = FileStaging(book, 2, str(inbox), numbered=numbered)
     job.catch_up(stream_files(spark, str(inbox), whole_file_bytes=200))
     log = book.file_log[2].read().collect()
     assert {row.path.rpartition("/")[2]: (row.accepted, row.n_kept) for row in log} == {
@@ -152,6 +142,21 @@ def test_large_and_compressed_files_are_staged_beside_small_ones(spark, tmp_path
     }
 
 
+def test_the_matcher_opens_only_the_days_within_reach(spark, tmp_path):
+    matcher = CorrectionMatcher(spark, str(tmp_path), timedelta(7), timedelta(1))
+
+    def deliver_line(number: int, feed: int, day: int) -> None:
+        row = {"line_id": number, "stt": "R", "received_at": datetime(2024, 4, day), "feed": feed}
+        matcher.write_batch(frame(spark, [row], matcher.lines.schema.toDDL()), Load("test", number))
+
+    deliver_line(0, feed=1, day=1)
+    # Damaged on purpose, so that opening the file would fail.
+    next(tmp_path.glob("lines/data/*/part=2024-04-01/*.parquet")).write_text("unreadable")
+    deliver_line(1, feed=1, day=13)
+    deliver_line(2, feed=2, day=20)
+    assert rows_of(matcher.result().select("line_id", "base_line_id")) == [(2, 1)]
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_lines(spark, {1: str(tmp_path / "absent")})

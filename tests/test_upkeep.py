@@ -1,18 +1,30 @@
 """What the upkeep jobs do to stored tables, also when stopped or repeated."""
 
+from datetime import date, datetime
+
 import pytest
-from pyspark.sql import functions as F
 
+from tallyline.catalog import JOBS
 from tallyline.operators.merging import winners_by_priority
 from tallyline.operators.summarizing import summarize
 from tallyline.plans.billing.book import Book
 from tallyline.plans.billing.jobs import billing_rerun_on_history
 from tallyline.plans.upkeep import jobs
-from tallyline.plans.upkeep.summaries import apply_corrections
-from tallyline.schema import OVERRIDE, RECEIPT_SCHEMA, SUMMARY_SCHEMA
-from tallyline.sources.dataset import LEDGER_TABLE, Dataset
-from tallyline.sources.tables import Load, Table
-from tests.support import assert_matches_sql, rows_of
+from tallyline.schema import RECEIPT_FIELDS
+from tallyline.sources.dataset import Dataset
+from tallyline.sources.ledger import Ledger
+from tests.support import (
+    NO_BROADCASTS,
+    TABLES,
+    assert_matches_sql,
+    frame,
+    line,
+    receipt,
+    rows_of,
+    settings,
+    stop_at,
+    write_tables,
+)
 
 
 def test_compaction_keeps_the_merge_and_has_nothing_to_do_twice(spark, awkward_dir, tmp_path):
@@ -20,12 +32,18 @@ def test_compaction_keeps_the_merge_and_has_nothing_to_do_twice(spark, awkward_d
     book = Book(spark, str(tmp_path))
     assert book.staged().count() == kept.count() < Dataset(spark, awkward_dir).staged().count()
     book.merge()
-    assert_matches_sql(book.merged.read(), "merge_by_priority", awkward_dir)
+    assert_matches_sql(book.merged.read().drop("load_no", "path"), "merge_by_priority", awkward_dir)
     again = jobs.compact_staging(spark, awkward_dir, work_dir=str(tmp_path))
     assert again.where("rows_removed > 0").isEmpty()
 
 
-def test_a_rollback_reaches_staging_and_the_summary(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("merged_before", [False, True])
+def test_a_rollback_reaches_staging_and_the_summary(
+    spark, awkward_dir, tmp_path, monkeypatch, merged_before
+):
+    if merged_before:
+        JOBS["merge_by_priority"](spark, awkward_dir, work_dir=str(tmp_path))
+        monkeypatch.delattr(Book, "merge")
     assert not jobs.roll_back_run(spark, awkward_dir, work_dir=str(tmp_path)).isEmpty()
     staged = Dataset(spark, awkward_dir).staged()
     remaining = staged.where("feed = 1 or date(staged_at) != '2024-03-11'")
@@ -48,24 +66,88 @@ def test_repeating_a_run_on_history_changes_nothing(spark, awkward_dir, tmp_path
     assert_matches_sql(again, "billing_rerun_on_history", awkward_dir)
 
 
-def test_a_refresh_stopped_between_its_tables_is_finished_by_repeating_it(
+@pytest.mark.parametrize(
+    ("table", "published"), [("ledger-corrections", True), ("ledger-summary", False)]
+)
+def test_a_stopped_refresh_gives_a_rebuilds_figures_when_run_again(
+    spark, tmp_path, monkeypatch, table, published
+):
+    ledger = [receipt("R1", "2024-01-05", "A", "C", 100), receipt("R2", "2024-01-09", "A", "V", 5)]
+    moved = line(1, datetime(2024, 2, 1), "R1", "2024-01-06", "B", "C", "70")
+
+    def refresh(name: str, *lines: dict):
+        data = write_tables(tmp_path / name, receipt_ledger=ledger, override_feed=list(lines))
+        return jobs.incremental_summary_refresh(spark, data, work_dir=str(tmp_path / "work"))
+
+    (untouched,) = (file for file in refresh("start").inputFiles() if "2024-01-09" in file)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, table, published=published)
+        refresh("stopped", moved)
+    summary = refresh("again", moved)
+    assert rows_of(summary) == [
+        (date(2024, 1, 6), "B", 1, 70, 0, True),
+        (date(2024, 1, 9), "A", 1, 0, 5, False),
+    ]
+    assert untouched in summary.inputFiles()
+
+
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCASTS])
+def test_corrections_lie_over_the_ledger_until_they_are_too_many(spark, tmp_path, broadcasts):
+    ledger = Ledger(spark, str(tmp_path))
+    with settings(spark, broadcasts):
+        for amounts in ({"R1": 1, "R2": 2}, {"R2": 3, "R3": 4}):
+            rows = [receipt(stt, "2024-01-05", "K", "C", n) for stt, n in amounts.items()]
+            ledger.upsert(frame(spark, rows))
+    found = rows_of(ledger.with_actions().select("stt", "amount", "action"))
+    assert found == [("R1", 1, "kept"), ("R2", 3, "replaced"), ("R3", 4, "inserted")]
+    assert ledger.settled.read().count() == (2 if broadcasts else 0)
+
+
+def test_a_close_changes_no_receipt_in_force_wherever_it_stops(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
+    def close():
+        return jobs.close_billing_period(spark, awkward_dir, work_dir=str(tmp_path))
+
+    def in_force(staged, ledger) -> list[tuple]:
+        versions = staged.unionByName(ledger, allowMissingColumns=True)
+        return rows_of(winners_by_priority(versions, "seq").select(*RECEIPT_FIELDS))
+
     data = Dataset(spark, awkward_dir)
-    ledger = Table(spark, str(tmp_path / "ledger"), RECEIPT_SCHEMA).create(data.path(LEDGER_TABLE))
-    summary = Table(spark, str(tmp_path / "summary"), SUMMARY_SCHEMA).create()
-    summary.replace(summarize(ledger.read()))
-    corrections = data.cleaned_lines(OVERRIDE)
+    before = in_force(data.staged(), data.ledger())
+    for table in ("ledger-corrections", "staging-1", "staging-2"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at(patch, table, published=True)
+            close()
+        book, ledger = Book(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
+        assert in_force(book.staged(), ledger.read()) == before
+    assert_matches_sql(close(), "close_billing_period", awkward_dir)
 
-    def stop(*_, **__):
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(summary, "replace", stop)
-        apply_corrections(ledger, summary, corrections, Load("june"))
-    resumed = apply_corrections(ledger, summary, corrections, Load("june"))
-    assert_matches_sql(resumed, "incremental_summary_refresh", awkward_dir)
-
-    apply_corrections(ledger, summary, corrections, Load("june-again"))
-    assert rows_of(summary.read()) == rows_of(resumed.drop("touched"))
-    assert summary.read().agg(F.sum("stt_count")).first()[0] == ledger.read().count()
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("partitioned")
+    for name in set(TABLES) - {"feed_files"}:
+        table = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
+        column = "batch_id" if name.endswith("_feed") else "date"
+        table.write.partitionBy(column).parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "billing_rerun_on_history",
+        "close_billing_period",
+        "compact_staging",
+        "export_ledger_csv",
+        "incremental_summary_refresh",
+        "merge_by_priority",
+        "roll_back_run",
+        "stage_feeds",
+        "stream_upsert_ledger",
+        "upsert_ledger",
+    ],
+)
+def test_partitioned_inputs_give_the_same_rows(spark, awkward_dir, partitioned_dir, name):
+    assert_matches_sql(JOBS[name](spark, partitioned_dir), name, awkward_dir)
