@@ -50,7 +50,7 @@ class Passages:
         # Places beyond the end repeat the last word, and repeats are then blanked.
         places = (words.offsets[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)
         places = np.minimum(places, words.offsets[owners + 1, None] - 1)
-        terms = (hashes % (N_TERMS - 1) + 1).astype(np.int32)[words.codes][places]
+        terms = as_terms(hashes)[words.codes][places]
         terms.sort(axis=1)
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
         return cls(owners, starts, terms, hashes[words.codes], words.offsets)
@@ -84,6 +84,11 @@ class LatentSpace:
         return projected[:, 0]
 
 
+def as_terms(word_hashes: np.ndarray) -> np.ndarray:
+    """The term of each word."""
+    return (word_hashes % (N_TERMS - 1) + 1).astype(np.int32)
+
+
 def passage_frequencies(docs: DataFrame) -> np.ndarray:
     """In how many passages of all documents each term occurs. Place 0 counts the passages."""
 
