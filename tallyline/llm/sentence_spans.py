@@ -9,7 +9,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ from tallyline.storage import materialize
 # perhaps after closing marks. The white space belongs to the sentence before it.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<![.!?])|["'”’»)\]]*\s)\s*""")
 
+# Text that runs on without a stop for more words than this is divided as well, after about every
+# so many words. The words themselves choose the places, so a passage is divided alike anywhere.
+RUN_ON_WORDS = 30
+WORDS_PER_PART = 6
+_WORD = re.compile(r"\S+")
+
 # Spans are compared by 96 bits of their hash, which tell apart far more than a trillion.
 _DIGEST = np.dtype([("hash", "<i8"), ("more_hash", "<i4"), ("unused", "<i4")])
 _SPAN_KEY = ["hash", "more_hash"]
@@ -90,9 +97,18 @@ def repeated_ranges(docs: DataFrame, size: SpanSize) -> DataFrame:
 
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and last where the text ends."""
-    first = len(text) - len(text.lstrip())
-    bounds = [first, *(end.end() for end in _SENTENCE_END.finditer(text, first))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    bounds = [len(text) - len(text.lstrip())]
+    for stop in [*(end.end() for end in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
+        start = bounds[-1]
+        if stop - start > 2 * RUN_ON_WORDS and len(text[start:stop].split()) > RUN_ON_WORDS:
+            bounds += (
+                word.start()
+                for before, word in pairwise(_WORD.finditer(text, start, stop))
+                if crc32(f"{before[0]} {word[0]}".lower().encode()) % WORDS_PER_PART == 0
+            )
+        if stop > start:
+            bounds.append(stop)
+    return bounds
 
 
 def _spans(text: str, size: SpanSize) -> Iterator[tuple[bytes, int, int]]:

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tallyline.llm.sentence_spans import SpanSize, remove_repeated_spans, sentence_bounds
-from tests.llm.corpus import documents, prose, sentences, with_clashing_columns
+from tests.llm.corpus import documents, prose, sentences, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
 
@@ -66,5 +66,15 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     ]
 
 
+def test_a_passage_without_any_stop_is_found_within_other_run_on_text(spark):
+    random = Random(6)
+    passage = [f"p{n}" for n in range(100)]
+    first, second = ([*words(random, 37), *passage, *words(random, 23)] for _ in range(2))
+    docs = documents(spark, [(1, " ".join(first)), (2, " ".join(second))])
+    kept, cut = (text.split() for _, text in rows_of(remove_repeated_spans(docs).drop("removed")))
+    assert kept == first
+    assert (cut[:37], cut[-23:]) == (second[:37], second[-23:]) and len(cut) < 90
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
