@@ -26,8 +26,9 @@ from tallyline.llm.simhash import near_duplicate_groups
 from tallyline.llm.token_counts import Vocabulary, count_tokens
 from tallyline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyline.llm.url_filter import ALLOW, BLOCK, judge_urls
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import fits_broadcast, narrow_to
 from tallyline.sources.dataset import Dataset
+from tallyline.storage import materialize
 
 # One document in so many is held out from each model.
 TOXICITY_FOLDS = 5
@@ -140,9 +141,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learnt from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = read_table(spark, data_dir, "documents").where(~held_out(TOXICITY_FOLDS))
-    return fit_toxicity(look_up(docs.select("doc_id", "text"), labels, ["doc_id"]))
+    labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if fits_broadcast(labels):
+        return fit_toxicity(docs.join(F.broadcast(labels), "doc_id"))
+    # Fitting reads the texts twice, and they should be shuffled only once.
+    docs = narrow_to(docs, labels.select("doc_id"))
+    return fit_toxicity(materialize(docs.join(labels, "doc_id")))
 
 
 def pack_and_list(

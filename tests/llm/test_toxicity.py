@@ -11,7 +11,7 @@ from tallyline.llm import abuse_grammar as grammar
 from tallyline.llm.jobs import read_table, toxicity_model, toxicity_scores
 from tallyline.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
-from tests.support import frame, rows_of
+from tests.support import NO_BROADCASTS, frame, rows_of, settings
 
 LABELLED = "text string, toxic int"
 
@@ -109,4 +109,6 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, medium_dir,
     changed.loc[is_held_out, "toxic"] = 1
     pq.write_table(pa.table(changed), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
-    assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, medium_dir)
+    with settings(spark, NO_BROADCASTS):
+        misled = toxicity_model(spark, str(tmp_path))
+    assert misled == toxicity_model(spark, medium_dir)
