@@ -57,10 +57,10 @@ def forecast_clients(receipts: DataFrame, first: date, n_days: int) -> DataFrame
 
 def _with_regular_count(daily: DataFrame) -> DataFrame:
     """Add `regular_count`: the day's receipts, less what looks like a one-off."""
-    count = F.col("stt_count")
-    busiest_first = Window.partitionBy("client_code").orderBy(count.desc())
+    count, client = F.col("stt_count"), Window.partitionBy("client_code")
+    busiest_first = client.orderBy(count.desc())
     all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy = F.greatest(*(n.over(all_days) for n in (F.nth_value(count, 3), F.median(count))))
+    busy = F.greatest(F.nth_value(count, 3).over(all_days), F.median(count).over(client))
     return daily.withColumn("regular_count", F.least(count, F.ceil(MAX_PEAK * busy)))
 
 
