@@ -110,33 +110,37 @@ def upsert(receipts: DataFrame, corrections: DataFrame, *arrival: str) -> DataFr
 
     The columns are those of `corrected_receipts`, where `action` may also be `KEPT`.
     """
-    kept = receipts.select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
-    return overlay(kept, corrected_receipts(receipts, corrections, *arrival))
+    latest = latest_corrections(corrections, *arrival)
+    kept = other_receipts(receipts, latest).select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
+    return kept.unionByName(corrected_receipts(receipts, latest), allowMissingColumns=True)
 
 
-def corrected_receipts(receipts: DataFrame, corrections: DataFrame, *arrival: str) -> DataFrame:
-    """A stored table of each receipt's latest correction, and what it does to `receipts`.
+def latest_corrections(corrections: DataFrame, *arrival: str) -> DataFrame:
+    """A stored table of each receipt's correction with the latest day, then the latest arrival."""
+    latest = latest_per_key(corrections, ["stt"], ["date", *arrival])
+    return materialize(latest.select(*RECEIPT_FIELDS))
+
+
+def corrected_receipts(receipts: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest_corrections`, and what each does to `receipts`.
 
     `action` is `REPLACED` or `INSERTED`, and `displaced` is a struct of the values that a replaced
     receipt had before. Receipts that no correction concerns are read, but not shuffled.
     """
-    latest = latest_per_key(corrections, ["stt"], ["date", *arrival])
-    latest = materialize(latest.select(*RECEIPT_FIELDS))
     concerned = narrow_to(receipts, latest.select("stt"))
     stored = concerned.select("stt", F.struct(*RECEIPT_VALUES).alias("displaced"))
     action = F.when(F.isnull("displaced"), INSERTED).otherwise(REPLACED).alias("action")
-    changes = latest.join(stored, "stt", "left").select(*RECEIPT_FIELDS, action, "displaced")
-    return materialize(changes)
+    return latest.join(stored, "stt", "left").select(*RECEIPT_FIELDS, action, "displaced")
 
 
-def overlay(receipts: DataFrame, changed: DataFrame) -> DataFrame:
-    """The stored table `changed`, and the `receipts` of other numbers.
+def other_receipts(receipts: DataFrame, changed: DataFrame) -> DataFrame:
+    """The receipts whose number is not in the stored table `changed`.
 
-    These are shuffled only if the changed numbers are too many to broadcast.
+    They are shuffled only if the changed numbers are too many to broadcast.
     """
     numbers = changed.select("stt")
-    numbers = numbers.hint("broadcast" if fits_broadcast(numbers) else "merge")
-    return receipts.join(numbers, "stt", "left_anti").unionByName(changed, allowMissingColumns=True)
+    strategy = "broadcast" if fits_broadcast(numbers) else "merge"
+    return receipts.join(numbers.hint(strategy), "stt", "left_anti")
 
 
 def _quoted(name: str) -> str:

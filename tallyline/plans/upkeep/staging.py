@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.merging import (
     best_row,
-    overlay,
+    other_receipts,
     priority_order,
     union_feeds,
     versions_of_receipts,
@@ -57,7 +57,8 @@ def withdraw_load(book: Book, feed: int, staged_on: date) -> DataFrame:
     effects = materialize(effects)
     book.staging[feed].remove(withdrawn)
     if was_up_to_date:
-        receipts = overlay(book.merged.read(), effects).where("not (action <=> 'removed')")
+        restored = effects.where(F.col("action") == "restored").select(*book.merged.schema.names)
+        receipts = other_receipts(book.merged.read(), effects).unionByName(restored)
         book.merged.replace(receipts, book.staging_state())
     else:
         book.merge()

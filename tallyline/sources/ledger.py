@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import fits_broadcast
-from tallyline.operators.merging import KEPT, corrected_receipts, overlay
+from tallyline.operators.merging import KEPT, corrected_receipts, latest_corrections, other_receipts
 from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA, VALUES_SCHEMA
 from tallyline.sources.tables import Table
 
@@ -33,7 +33,10 @@ class Ledger:
     def with_actions(self) -> DataFrame:
         """The receipts in force, and the `action` that the latest upsert took on each."""
         settled = self.settled.read().withColumn("action", F.lit(KEPT))
-        return overlay(settled, self.corrected.read().drop("displaced"))
+        if not self.corrected.n_folders():
+            return settled
+        corrected = self.corrected.read().drop("displaced")
+        return other_receipts(settled, corrected).unionByName(corrected)
 
     def latest_changes(self) -> DataFrame:
         """The `corrected_receipts` of the latest upsert."""
@@ -41,11 +44,14 @@ class Ledger:
 
     def upsert(self, corrections: DataFrame, *arrival: str) -> None:
         """Let each receipt's latest correction replace it whole, or insert it."""
-        earlier = self.corrected.read()
-        if not fits_broadcast(earlier.select("stt")):
-            # Until the change below, the corrections merely repeat what is settled.
-            self.settled.replace(self.read())
-            earlier = earlier.limit(0)
-        earlier = earlier.select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
-        changes = corrected_receipts(self.read(), corrections, *arrival)
-        self.corrected.replace(overlay(earlier, changes))
+        latest = latest_corrections(corrections, *arrival)
+        in_force, earlier = self.read(), self.corrected.read()
+        if self.corrected.n_folders():
+            if fits_broadcast(earlier.select("stt")):
+                earlier = other_receipts(earlier, latest)
+            else:
+                # Until the change below, the corrections merely repeat what is settled.
+                in_force, earlier = self.settled.replace(in_force).rows, earlier.limit(0)
+        kept = earlier.select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
+        changes = corrected_receipts(in_force, latest)
+        self.corrected.replace(changes.unionByName(kept, allowMissingColumns=True))
