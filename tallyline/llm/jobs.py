@@ -96,10 +96,10 @@ def packed_sequences(
     data_dir: str,
     *,
     tokenizer_dir: str | None = None,
-    output: str | None = None,
+    sequences_dir: str | None = None,
 ) -> DataFrame:
     """Pack all documents into training sequences, and list what each sequence holds."""
-    return pack_and_list(read_table(spark, data_dir, "documents"), tokenizer_dir, output)
+    return pack_and_list(read_table(spark, data_dir, "documents"), tokenizer_dir, sequences_dir)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +133,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, spark.range(0, 1, 1, 1).select(one_row_each(URL_RULES))).drop("url")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        deduplicated_texts,
+        quality_verdicts,
+        quality_rule_ablations,
+        document_token_counts,
+        packed_sequences,
+        benchmark_leaks,
+        near_duplicates,
+        language_model_scores,
+        url_verdicts,
+    )
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
     return spark.read.parquet(Dataset(spark, data_dir).path(name))

@@ -68,8 +68,8 @@ class MaxEnt:
         features, n_batches = _features(slots, offsets), -(-len(slots) // BATCH_TOKENS)
         for batch in range(n_batches):
             # A batch is drawn from all the texts, so that the last of them does not dominate.
-            part = slice(batch, None, n_batches)
-            for rows, logits, targets in self._factors(features[:, part].copy(), slots[part].copy()):
+            drawn = features[:, batch::n_batches].copy(), slots[batch::n_batches].copy()
+            for rows, logits, targets in self._factors(*drawn):
                 gradient = self._softmax(rows, logits)
                 gradient[np.arange(len(targets)), targets] -= 1
                 before = self.uses[rows]

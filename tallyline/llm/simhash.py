@@ -101,7 +101,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def spanning_links(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """Links (`one`, `other`) that connect the distinct `fingerprint`s just as all close pairs do."""
+    """Links (`one`, `other`) that connect the distinct `fingerprint`s as all close pairs do."""
     keys = (F.col("fingerprint").bitwiseAND(mask) for mask in _shard_masks(radius))
     shards = F.array(*(F.xxhash64(F.lit(n), key) for n, key in enumerate(keys)))
     entries = distinct.select("fingerprint", F.explode(shards).alias("shard"))

@@ -93,7 +93,7 @@ class _Domain:
 
 
 def _sweep(batches: Batches, default: str) -> Batches:
-    """Judge the URLs among sorted events. At equal keys the rules come first, those to block last."""
+    """Judge the URLs among sorted events. At equal keys rules come first, blocking ones last."""
     active: list[_Domain] = []
     for batch in batches:
         rules, verdicts = [], []

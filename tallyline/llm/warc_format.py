@@ -83,7 +83,7 @@ def parse_message(message: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def decode_chunks(body: bytes) -> bytes | None:
-    """A chunked body without its sizes, extensions and trailer, or None if the framing is broken."""
+    """A chunked body without its sizes, extensions and trailer; None if its framing is broken."""
     chunks, at = [], 0
     while size := _CHUNK_SIZE.match(body, at):
         stop = size.end() + int(size[1], 16)

@@ -11,8 +11,8 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that operators use inside or for their results, and names that are awkward to quote.
 CLASHING_NAMES = """
-    row key tie stretch number partly text_hash hash fingerprint is_first count first root start stop
-    length ids leak weight content original _salt a.b c`d
+    row key tie stretch number partly text_hash hash fingerprint is_first count first root start
+    stop length ids leak weight content original _salt a.b c`d
 """.split()
 
 _SYLLABLES = "ka lo mi né pu ra sö ti vu wa xe yo zi ba de fo gu".split()

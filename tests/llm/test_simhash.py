@@ -30,9 +30,9 @@ def lowest_reachable(prints: dict[int, int], radius: int) -> dict[int, int]:
     return {doc_id: min(group) for doc_id, group in groups.items()}
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "É b", "a b c d", "A\tB\xa0c d e", "x " * 70_000])
-def test_fingerprints_follow_their_definition(text):
-    assert fingerprint(text.encode(), 3) == by_definition(text)
+def test_fingerprints_follow_their_definition():
+    for text in ["", " \n", "One", "É b", "a b c d", "A\tB\xa0c d e", "x " * 70_000]:
+        assert fingerprint(text.encode(), 3) == by_definition(text)
 
 
 def test_a_stored_tree_finds_exactly_the_values_within_the_radius():

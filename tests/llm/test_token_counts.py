@@ -58,7 +58,8 @@ def test_counts_equal_a_unigram_encoder_despite_many_ties(byte_fallback, within_
 def test_counts_equal_sentencepiece_on_its_own_unigram_models(tmp_path):
     random = Random(8)
     for _ in range(20):
-        pieces = [random.choice("abé▁") + "".join(random.choices("abé", k=n % 4)) for n in range(30)]
+        endings = ("".join(random.choices("abé", k=n % 4)) for n in range(30))
+        pieces = [random.choice("abé▁") + ending for ending in endings]
         stored = sentencepiece_model({piece: -random.randint(1, 4) / 2 for piece in ["▁", *pieces]})
         (tmp_path / "unigram.model").write_bytes(stored)
         counter = TokenCounter(Vocabulary.from_sentencepiece(str(tmp_path / "unigram.model")))

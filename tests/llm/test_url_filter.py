@@ -34,7 +34,8 @@ def test_the_longest_fitting_rule_wins_among_many_nested_ones(spark):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = frame(spark, [*jobs.URL_RULES, (None, "/", "block"), ("IO", None, "block")], RULE_SCHEMA)
+    odd_rules = [(None, "/", "block"), ("IO", None, "block")]
+    rules = frame(spark, [*jobs.URL_RULES, *odd_rules], RULE_SCHEMA)
     long_path = "/en/" + "x" * 1_000_000
     expected = [
         (None, "", "", None, "allow"),
