@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyline.cli import run_job_command
 from tallyline.storage import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, in_order, rows_of
@@ -64,7 +65,10 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize(("rows", "packed"), [(ROWS[:8], {1, 4, 5}), ([], set())])
 def test_a_whole_run_stores_the_sequences(spark, tmp_path, rows, packed):
-    output = tmp_path / "sequences"
-    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows), str(output)).collect()
+    output, listing = tmp_path / "sequences", str(tmp_path / "listing")
+    arguments = ["run", "--data", data_folder(spark, tmp_path, rows), "--output", listing]
+    arguments += ["--sequences-dir", str(output)]
+    run_job_command("pipeline", {"run": corpus_pipeline.run}, arguments, spark)
+    pieces = spark.read.parquet(listing).collect()
     assert {piece.doc_id for piece in pieces} == packed
     assert len(list(output.glob("length=*"))) == len({piece.length for piece in pieces})
