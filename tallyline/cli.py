@@ -4,7 +4,7 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,24 @@ USER_ERRORS = (FileNotFoundError, FileExistsError, MissingColumnsError, TaskNotR
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    _run(_parser(), arguments, spark)
+
+
+def run_job_command(
+    program: str,
+    jobs: Mapping[str, Callable[..., DataFrame]],
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+) -> None:
+    """A command line like that of ``job``, for any other set of jobs."""
+    parser = ArgumentParser(prog=program, parents=[_master_option()], description=_job.__doc__)
+    parser.set_defaults(command=_job)
+    _add_jobs(parser, jobs)
+    _run(parser, arguments, spark)
+
+
+def _run(parser: ArgumentParser, given: Sequence[str] | None, spark: SparkSession | None) -> None:
+    options = parser.parse_args(given)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)
     try:
@@ -113,9 +129,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a named job on a data folder."""
-    job = JOBS[options.job]
-    parameters = {name: vars(options)[name] for name in _parameters(job)}
-    _deliver(job(spark, options.data, **parameters), options)
+    parameters = {name: vars(options)[name] for name in _parameters(options.job)}
+    _deliver(options.job(spark, options.data, **parameters), options)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -144,13 +159,12 @@ def _parser() -> ArgumentParser:
     base = _option("--base", nargs="+", required=True, help="CSV files, folders or globs")
     override = _option("--override", nargs="+", required=True, help="the same for the overrides")
     report = _option("--report", required=True, help="folder of the CSV report")
-    output = _option("--output", help="new Parquet folder; without it, show the first rows")
+    output = _output_option()
     feed = _option("feed", type=int, choices=FEEDS, help="1 for base, 2 for override")
     skip = _option("--skip-refused", action="store_true", help="go on when a file is refused")
     dates = _option("--date-formats", nargs="+", default=(), help="accept also, say, dd/MM/yyyy")
 
-    parser = ArgumentParser(prog="tallyline", description=__doc__)
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser = ArgumentParser(prog="tallyline", parents=[_master_option()], description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *options: ArgumentParser) -> ArgumentParser:
@@ -190,13 +204,27 @@ def _parser() -> ArgumentParser:
     sql.add_argument("query", help="over stt1_raw, stt2_raw, stt_merged and billing_summary")
     sql.add_argument("values", nargs="*", help="one for each ? in the query")
 
-    jobs = command("job", _job).add_subparsers(dest="job", required=True, metavar="JOB")
+    _add_jobs(command("job", _job), JOBS)
+    return parser
+
+
+def _add_jobs(parser: ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    choices = parser.add_subparsers(required=True, metavar="JOB")
     data = _option("--data", required=True, help="folder of the input tables, or a book")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        options = [data, output, *(_parameter(*default) for default in _parameters(job).items())]
-        jobs.add_parser(name, parents=options, help=purpose.splitlines()[0], description=purpose)
-    return parser
+        own = (_parameter(*default) for default in _parameters(job).items())
+        options, summary = [data, _output_option(), *own], purpose.splitlines()[0]
+        added = choices.add_parser(name, parents=options, help=summary, description=purpose)
+        added.set_defaults(job=job)
+
+
+def _master_option() -> ArgumentParser:
+    return _option("--master", help="Spark master, unless spark-submit sets it")
+
+
+def _output_option() -> ArgumentParser:
+    return _option("--output", help="new Parquet folder; without it, show the first rows")
 
 
 def _option(name: str, **details) -> ArgumentParser:

@@ -97,7 +97,9 @@ class Book:
         resumed = load is not None and self.staging[feed].holds(load)
         refusals = cache(deliveries.refusals if resumed else refusals)
         cleaned = clean_lines(records, date_formats).withColumnRenamed("record_no", "seq")
-        written = self._append(feed, cleaned, load, lambda: report_refusals(refusals(), skip_refused))
+        written = self._append(
+            feed, cleaned, load, check=lambda: report_refusals(refusals(), skip_refused)
+        )
         entries = deliveries.report(written.rows, refusals())
         self.file_log[feed].append(entries.withColumn("load_no", F.lit(written.version - 1)), load)
         return written.n_rows
@@ -113,7 +115,8 @@ class Book:
 
     def staging_state(self) -> Load:
         """Names what is staged now. The merged table holds this load if it is up to date."""
-        return Load(f"feeds {sorted(self.staging)}", sum(t.version() for t in self.staging.values()))
+        n_changes = sum(table.version() for table in self.staging.values())
+        return Load(f"feeds {sorted(self.staging)}", n_changes)
 
     def export(self, report_dir: str) -> None:
         """Replace the CSV report in `report_dir` with the summary table."""

@@ -45,7 +45,7 @@ class MergedFiles:
         names = headers.where("accepted").select(F.explode("extra_names")).distinct().collect()
         own = self.receipts.drop(*ALL_EXTRA).columns
         by_name = F.map_from_arrays(*ALL_EXTRA)
-        labels = {name: f"extra {name}" if name in ("", *own) else name for (name,) in sorted(names)}
+        labels = {n: f"extra {n}" if n in ("", *own) else n for (n,) in sorted(names)}
         extra = (F.try_element_at(by_name, F.lit(n)).alias(label) for n, label in labels.items())
         return self.receipts.select(*own, *extra)
 

@@ -85,7 +85,8 @@ def _clip_within_tasks(amounts: DataFrame, limit: Fraction) -> DataFrame:
     def clip_each(groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip([*map(int, values)], limit) for values in groups])
 
-    gathered = amounts.groupBy(*GROUP).agg(F.collect_list(F.col("units").cast("string")).alias("all"))
+    as_text = F.col("units").cast("string")
+    gathered = amounts.groupBy(*GROUP).agg(F.collect_list(as_text).alias("all"))
     return gathered.withColumn("baseline", clip_each("all")).select(*GROUP, "baseline.*")
 
 

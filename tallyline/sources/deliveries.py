@@ -113,8 +113,10 @@ class Deliveries:
             }
         )
         entries = kept.select("path", F.lit(True).alias("is_kept"))
-        large = [] if self.large is None else [self.large.headers.select("path")]
-        for files in (self.texts.select("path"), *large, kept.sparkSession.createDataFrame(refused)):
+        paths = self.texts.select("path")
+        if self.large is not None:
+            paths = paths.union(self.large.headers.select("path"))
+        for files in (paths, kept.sparkSession.createDataFrame(refused)):
             entries = entries.unionByName(files, allowMissingColumns=True)
         return entries.groupBy("path").agg(
             (F.count("status") == 0).alias("accepted"),
@@ -241,7 +243,8 @@ def _with_layout(files: DataFrame, names: Sequence[str], all_extra: bool) -> Dat
     layout = [F.array(*map(position, names)).alias("positions")]
     if all_extra:
         extra = F.sort_array(F.array_distinct("extra_names"))
-        layout += [extra.alias("extra_names"), F.transform(extra, position).alias("extra_positions")]
+        layout.append(extra.alias("extra_names"))
+        layout.append(F.transform(extra, position).alias("extra_positions"))
     # Exploding drops the refused files like a filter, which Spark would expand into a second parse.
     if_accepted = F.when(F.col("accepted"), F.array(F.struct(*layout)))
     return files.withColumn("layout", F.explode(if_accepted))

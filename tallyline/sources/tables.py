@@ -112,7 +112,8 @@ class Table:
         self, appended: Written, partitions: Container[str] | None = None
     ) -> DataFrame:
         """The same, other than the rows of one append."""
-        return self._read([f for f in self.folders(partitions) if not f.startswith(appended.folder)])
+        folders = self.folders(partitions)
+        return self._read([folder for folder in folders if not folder.startswith(appended.folder)])
 
     def folders(self, partitions: Container[str] | None = None) -> list[str]:
         """Where the rows in force lie, or only those of the given partition values."""

@@ -31,13 +31,14 @@ def stream_lines(
     streams = {}
     for feed, location in locations.items():
         require_location(spark, location)
-        reader, pattern = _reader(spark, FEED_SCHEMAS[feed], bytes_per_batch), literal_glob(location)
+        reader = _reader(spark, FEED_SCHEMAS[feed], bytes_per_batch)
+        pattern = literal_glob(location.rstrip("/"))
         if matching_entries(spark, f"{pattern}/*=*"):
             # A recursive search would ignore the columns that the folder names hold.
             reader = reader.option("recursiveFileLookup", False)
         else:
             # Spark takes a plain path for a folder, whereas a glob may also match a single file.
-            folder, separator, name = pattern.rstrip("/").rpartition("/")
+            folder, separator, name = pattern.rpartition("/")
             pattern = f"{folder}{separator}{{{name}}}"
         streams[feed] = conform_columns(reader.parquet(pattern))
     return union_feeds(streams)

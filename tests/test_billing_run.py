@@ -128,8 +128,8 @@ def test_merging_files_by_recency_keeps_all_extra_columns(spark, feeds, tmp_path
     text = "stt,date,client_code,client_type,amount,Feed,,a.b,A.B\nS-11,2026-05-04,K,V,1,x, y,NA,z"
     (tmp_path / "odd.csv").write_text(text)
     merged = merge_files_by_recency(spark, feeds | {2: str(tmp_path / "odd.csv")})
-    wide = merged.with_extra_columns().select("stt", "feed", "depot", "extra feed", "extra ", "`a.b`")
-    assert rows_of(wide)[:2] == [
+    wide = merged.with_extra_columns()
+    assert rows_of(wide.select("stt", "feed", "depot", "extra feed", "extra ", "`a.b`"))[:2] == [
         ("S-10", 1, "north", None, None, None),
         ("S-11", 2, None, "x", " y", None),
     ]

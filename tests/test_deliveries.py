@@ -123,13 +123,15 @@ def test_the_same_bytes_give_the_same_records_however_they_are_read(
 
     def read(form: str, whole_file_bytes: int) -> list[tuple]:
         with settings(spark, TINY_BLOCKS if whole_file_bytes == IN_BLOCKS else {}):
-            files = read_deliveries(spark, str(tmp_path / form), whole_file_bytes, numbered=numbered)
+            folder = str(tmp_path / form)
+            files = read_deliveries(spark, folder, whole_file_bytes, numbered=numbered)
             records = sorted(files.records(extra=["remark"]).collect())
         return [(row.path.rpartition("/")[2][:2], *row[3:]) for row in records]
 
     monkeypatch.setattr(large_csv, "LINES_PER_BLOCK", 4)
     whole = read("csv", WHOLE_FILE_BYTES)
-    assert [row[1] for row in whole[:9]] == ["R1", "R2", "R3", "R4", "R\n1", "R2", "R1", "stt", "R2"]
+    numbers = [row[1] for row in whole]
+    assert numbers[:9] == ["R1", "R2", "R3", "R4", "R\n1", "R2", "R1", "stt", "R2"]
     assert read("csv", IN_BLOCKS) == whole
     assert read("gz", WHOLE_FILE_BYTES) == whole
 

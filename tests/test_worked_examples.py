@@ -49,10 +49,13 @@ def test_credit_settles_the_oldest_debit_and_not_that_of_its_own_day(run):
         ("2023-10-01", "same day", "C", 100),
         ("2024-01-30", "same day", "C", 100),
         ("2024-01-30", "same day", "V", 100),
-        *(("2024-01-01", "edges", "C", 1), ("2023-12-31", "edges", "C", 20)),
-        *(("2023-11-02", "edges", "C", 300), ("2023-11-01", "edges", "C", 4000)),
+        ("2024-01-01", "edges", "C", 1),
+        ("2023-12-31", "edges", "C", 20),
+        ("2023-11-02", "edges", "C", 300),
+        ("2023-11-01", "edges", "C", 4000),
         ("2024-02-01", "edges", "V", 9999),
-        *(("2023-09-01", "reversals", "C", 50), ("2023-12-15", "reversals", "C", -20)),
+        ("2023-09-01", "reversals", "C", 50),
+        ("2023-12-15", "reversals", "C", -20),
         ("2024-01-31", "reversals", "V", -7),
         ("2024-01-02", "prepaid", "V", 5),
     )
@@ -91,7 +94,8 @@ def test_exactly_nine_tenths_of_twenty_receipts_make_a_usual_type(run):
 def test_exactly_ten_deviations_from_the_median_is_no_outlier(run):
     amounts = [*[98] * 8, *[102] * 8, 80, 120, 79, "120.5"]
     receipts = ledger(*(("2024-01-01", "K", "C", amount) for amount in amounts))
-    found = run("amount_outliers", "amount", "median_amount", "mad", "score", receipt_ledger=receipts)
+    columns = "amount", "median_amount", "mad", "score"
+    found = run("amount_outliers", *columns, receipt_ledger=receipts)
     assert found == [(Decimal("120.5"), 100, 2, 10.25), (79, 100, 2, -10.5)]
 
 
@@ -131,7 +135,7 @@ def test_fractions_and_unknown_types_are_totalled_but_not_reported(run):
 def test_after_an_empty_month_every_client_is_gained(run):
     debits = {"09": {"A": 10, "B": 20, "C": 30}, "10": {"A": 15, "B": 12, "D": 1}, "12": {"A": 7}}
     receipts = ledger(
-        *((f"2023-{m}-15", c, "C", n) for m, of_month in debits.items() for c, n in of_month.items())
+        *((f"2023-{m}-15", c, "C", n) for m in debits for c, n in debits[m].items())
     )
     expected = [
         (date(2023, 9, 1), 0, 60, 0, 0, 0, 60),
@@ -156,7 +160,7 @@ def test_shares_of_the_top_clients_count_those_left_out(run):
 
 def test_a_load_is_faulty_by_its_typical_amount_and_not_by_one_receipt(run):
     loads = {1: [10, 10], 2: [5, 20, 0], 3: [10] * 9 + [10**6], 4: [1000, -1000], 5: [10]}
-    rows = [(f"2024-03-0{day}", "R", "2024-03-01", "K", "C", n) for day in loads for n in loads[day]]
+    rows = [(f"2024-03-0{d}", "R", "2024-03-01", "K", "C", n) for d in loads for n in loads[d]]
     found = run("detect_faulty_loads", "staged_on", "suspect", staged_override=staged(*rows))
     assert found == [(date(2024, 3, day), day == 4) for day in loads]
 
@@ -224,5 +228,6 @@ def test_a_copy_has_the_same_lines_equally_often(run):
 
 def test_a_resent_version_keeps_the_lag_of_its_first_arrival(run):
     arrivals = [("A", 23), ("A", 100), ("B", 24), ("C", -1), ("D", 0)]
-    lines = [line(n, hours(at), s, "2024-04-01", "K", "C", "1") for n, (s, at) in enumerate(arrivals)]
-    assert run("arrival_lag", base_feed=lines) == [(1, -1, 1, 0.25), (1, 0, 2, 0.75), (1, 1, 1, 1.0)]
+    values = "2024-04-01", "K", "C", "1"
+    lines = [line(n, hours(at), stt, *values) for n, (stt, at) in enumerate(arrivals)]
+    assert run("arrival_lag", base_feed=lines) == [(1, -1, 1, 0.25), (1, 0, 2, 0.75), (1, 1, 1, 1)]
