@@ -208,11 +208,14 @@ def report_refusals(refusals: Sequence[RefusedFileError], skip_refused: bool) ->
 
 
 def _large_files(listing: Listing, is_large: Column, numbered: bool) -> LargeFiles | None:
-    if listing.files.where(is_large).isEmpty():
+    paths = listing.files.where(is_large).select("path")
+    if paths.isEmpty():
         return None
-    lines = scan_lines(listing.files.sparkSession, listing.locations).where(is_large)
-    large = numbered_records(lines) if numbered else ordered_records(lines)
-    return LargeFiles(*map(listing.with_original_paths, large))
+    lines = scan_lines(paths.sparkSession, listing.locations).where(is_large)
+    headers, records = numbered_records(lines) if numbered else ordered_records(lines)
+    # A compressed file may unpack to no line at all, and must still be refused.
+    headers = materialize(paths.join(headers, "path", "left").fillna(""))
+    return LargeFiles(*map(listing.with_original_paths, (headers, records)))
 
 
 def _is_large(name: Column, size: Column, whole_file_bytes: int) -> Column:

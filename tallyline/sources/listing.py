@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyline.storage import copy_file, literal_glob, matching_entries, scratch_folder
 
-_HIDDEN = re.compile(r"(^|/)[_.][^/]*$|\._COPYING_$")
+# A last part of a path that Spark takes for hidden, also as one of a glob's alternatives.
+_HIDDEN = re.compile(r"(^|[/{,])[_.][^/]*$|\._COPYING_$")
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,14 @@ class Listing:
 def list_files(spark: SparkSession, location: str | Sequence[str]) -> Listing:
     """List a file, a folder, a glob, or several of these. A missing one is `FileNotFoundError`.
 
-    Names that start with a dot or an underscore mark drafts within a folder. If the location itself
-    has such a name, it is meant, and is read through a copy in the shared folder.
+    Names that start with a dot or an underscore mark drafts, which folders and wildcards leave out.
+    If a location spells such a name out, the file is meant, and is read through a scratch copy.
     """
     locations, originals = [], {}
     for given in [location] if isinstance(location, str) else location:
         entries = matching_entries(spark, given) if _HIDDEN.search(given) else {}
         for entry, is_file in entries.items():
-            if is_file:
+            if is_file and _HIDDEN.search(entry):
                 # The ending tells Spark how the file is compressed.
                 ending = "".join(re.findall(r"\.[A-Za-z0-9]+$", entry))
                 copy = f"{scratch_folder(spark, 'named')}/file{ending}"

@@ -145,6 +145,7 @@ def test_every_named_file_is_read_or_refused(spark, tmp_path, whole_file_bytes):
     (inbox / "_packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}_packed.csv.gz\n".encode()))
     for name in ("zero 100%+.csv", "_zero.csv"):
         (inbox / name).touch()
+    (inbox / "nothing.csv.gz").write_bytes(gzip.compress(b""))
     names = ["", "_fix.csv", ".dot.csv", "_packed.csv.gz", "_zero.csv"]
     deliveries = read_deliveries(spark, [str(inbox / name) for name in names], whole_file_bytes)
 
@@ -152,6 +153,7 @@ def test_every_named_file_is_read_or_refused(spark, tmp_path, whole_file_bytes):
     assert read == {f"file:{inbox}/{name}": name for name in [*names[1:4], "plain.csv"]}
     assert [(each.source, each.status) for each in deliveries.refusals()] == [
         (f"file:{inbox}/_zero.csv", "empty"),
+        (f"file:{inbox}/nothing.csv.gz", "empty"),
         (f"file:{inbox}/zero 100%+.csv", "empty"),
     ]
     with pytest.raises(FileNotFoundError, match="_absent.csv"):
