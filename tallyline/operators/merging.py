@@ -112,7 +112,8 @@ def upsert(receipts: DataFrame, corrections: DataFrame, *arrival: str) -> DataFr
     """
     latest = latest_corrections(corrections, *arrival)
     kept = other_receipts(receipts, latest).select(*RECEIPT_FIELDS, F.lit(KEPT).alias("action"))
-    return kept.unionByName(corrected_receipts(receipts, latest), allowMissingColumns=True)
+    changes = materialize(corrected_receipts(receipts, latest))
+    return kept.unionByName(changes, allowMissingColumns=True)
 
 
 def latest_corrections(corrections: DataFrame, *arrival: str) -> DataFrame:

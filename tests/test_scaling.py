@@ -172,6 +172,12 @@ def test_a_small_upsert_does_not_shuffle_the_ledger(spark, small_dir, plan_of):
     assert used["BroadcastHashJoin"] == 1 and not used["Exchange"] and not used["Sort"]
 
 
+def test_a_small_upsert_leaves_the_stored_ledger_where_it_is(spark, small_dir, plan_of):
+    ledger = JOBS["upsert_ledger"](spark, small_dir)
+    assert any(file.endswith("/receipt_ledger.parquet") for file in ledger.inputFiles())
+    assert "Exchange" not in operators(plan_of(ledger))
+
+
 def test_keys_too_many_to_broadcast_still_filter_before_any_shuffle(spark):
     rows = spark.range(0, 200_000, 1, 5).withColumn("task", F.spark_partition_id())
     wanted = spark.range(0, 200_000, 10)
