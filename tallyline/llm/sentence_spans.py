@@ -5,6 +5,7 @@ hashed, equal hashes are joined over the whole corpus, and every sentence that l
 an earlier occurrence is cut out. Only hashes and positions are shuffled for that.
 """
 
+import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -20,8 +21,8 @@ from xxhash import xxh3_128_digest
 
 from tallyline.llm.documents import DOCUMENT_KEY, document_key, with_findings
 from tallyline.llm.tasks import Batches, arrow_function, in_slices, map_batches, whole_text
-from tallyline.operators.joins import look_up
-from tallyline.storage import materialize
+from tallyline.operators.joins import salted_join
+from tallyline.storage import materialize, short_lived_scratch
 
 # A sentence ends at a line break, at an East Asian stop, or at a stop that white space follows,
 # perhaps after closing marks. The white space belongs to the sentence before it.
@@ -33,6 +34,9 @@ RUN_ON_WORDS = 30
 WORDS_PER_PART = 6
 _WORD = re.compile(r"\S+")
 
+# A task remembers about this many spans, and settles their repeats without the join.
+REMEMBERED_SPANS = 1_000_000
+
 # Spans are compared by 96 bits of their hash, which tell apart far more than a trillion.
 _DIGEST = np.dtype([("hash", "<i8"), ("more_hash", "<i4"), ("unused", "<i4")])
 _SPAN_KEY = ["hash", "more_hash"]
@@ -80,19 +84,26 @@ def repeated_ranges(docs: DataFrame, size: SpanSize) -> DataFrame:
     """A stored table of the documents that lose text: their key, and the ranges `removed`."""
 
     def spans_of(batches: Batches) -> Batches:
-        return (_span_rows(batch, size) for batch in in_slices(batches))
-
-    spans = materialize(map_batches(docs.select(*document_key(), whole_text()), spans_of, _SPANS))
-    once_per_text = spans.where("not again").drop("again")
-    shared = materialize(
-        once_per_text.groupBy(*_SPAN_KEY)
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-        .where("n > 1 and first_id is not null")
-        .drop("n")
-    )
-    later = look_up(once_per_text, shared, _SPAN_KEY).where("not (doc_id <=> first_id)")
-    columns = [*DOCUMENT_KEY, "start", "stop"]
-    return materialize(_merged(later.select(columns).union(spans.where("again").select(columns))))
+        lowest_ids: dict[bytes, float] = {}
+        for batch in in_slices(batches):
+            if len(lowest_ids) > REMEMBERED_SPANS:
+                lowest_ids.clear()
+            yield _span_rows(batch, size, lowest_ids)
+
+    texts, columns = docs.select(*document_key(), whole_text()), [*DOCUMENT_KEY, "start", "stop"]
+    with short_lived_scratch(docs.sparkSession):
+        spans = materialize(map_batches(texts, spans_of, _SPANS))
+        undecided = spans.where("not again").drop("again")
+        shared = materialize(
+            undecided.groupBy(*_SPAN_KEY)
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+            .where("n > 1 and first_id is not null")
+            .drop("n")
+        )
+        joined = salted_join(undecided, shared, _SPAN_KEY, "inner")
+        later = joined.where("not (doc_id <=> first_id)").select(columns)
+        ranges = _merged(later.union(spans.where("again").select(columns)))
+        return materialize(ranges, outlive_block=True)
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -131,15 +142,24 @@ def _spans(text: str, size: SpanSize) -> Iterator[tuple[bytes, int, int]]:
             yield xxh3_128_digest(b" ".join(sentences[start:stop])), bounds[start], bounds[stop]
 
 
-def _span_rows(batch: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
-    """One row per span. `again` marks those that occurred earlier in the same text."""
+def _span_rows(
+    batch: pa.RecordBatch, size: SpanSize, lowest_ids: dict[bytes, float]
+) -> pa.RecordBatch:
+    """One row per span, except that a stretch of those known to occur `again` is a single row."""
     digests, places = bytearray(), []
-    for row, text in enumerate(batch["text"].to_pylist()):
-        seen = set()
+    for row, (doc_id, text) in enumerate(zip(batch["doc_id"].tolist(), batch["text"].tolist())):
+        rank, seen, cut_until = math.inf if doc_id is None else doc_id, set(), -1
         for digest, start, stop in _spans(text, size):
+            again = digest in seen or lowest_ids.get(digest, rank) < rank
+            if again and start <= cut_until:
+                places[-2] = cut_until = max(cut_until, stop)
+                continue
             digests += digest
-            places += row, start, stop, digest in seen
-            seen.add(digest)
+            places += row, start, stop, again
+            cut_until = stop if again else -1
+            if not again:
+                seen.add(digest)
+                lowest_ids[digest] = rank
     hashes = np.frombuffer(digests, _DIGEST)
     rows, starts, stops, again = np.array(places, np.int32).reshape(-1, 4).T
     return pa.record_batch(
