@@ -5,25 +5,17 @@ of 2048, 512, 32 and 8 tokens. Sequences of equal length form a bucket, from whi
 drawn without padding and without attention across documents.
 """
 
-import struct
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tallyline.llm.encoding import BYTES_PER_ID, packed, shared_encoder
 from tallyline.llm.tasks import Batches, in_slices, map_batches, whole_text
 from tallyline.storage import literal_glob, scratch_folder
 
-BYTES_PER_ID = 4
-
-# Each Python worker remembers the ids of this many words of up to this many bytes.
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 32
-
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -49,15 +41,14 @@ def pack_documents(
         raise ValueError("the longest sequence must be a power of two")
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = _packed([end_id])
+    end = packed([end_id])
 
     def cut(batches: Batches) -> Batches:
-        encode = _encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         for batch in in_slices(batches):
             pieces = []
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids += end
                 n_tokens = len(ids) // BYTES_PER_ID
                 for start, length in binary_pieces(n_tokens, max_length):
                     own = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]
@@ -84,51 +75,3 @@ def binary_pieces(n_tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
         length = min(max_length, 1 << ((n_tokens - start).bit_length() - 1))
         yield start, length
         start += length
-
-
-class _WordIds(dict):
-    """The packed ids of words, computed on first use."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    if not _drops_white_space(tokenizer):
-        return encode
-    of_word = _WordIds(encode).__getitem__
-    return lambda text: b"".join(map(of_word, text.split()))
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that a word's ids never depend on its place."""
-
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    probe = " a  b\tc\nd\ve\ff\r\n. , 1 2 "
-    return tokenizer.pre_tokenizer is not None and pieces(probe) == [
-        piece for word in probe.split() for piece in pieces(word)
-    ]
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

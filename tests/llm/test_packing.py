@@ -5,9 +5,11 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyline.llm import encoding
 from tallyline.llm.jobs import PACKING_TOKENIZER, packed_sequences, read_table
 from tallyline.llm.packing import binary_pieces, pack_documents
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -31,6 +33,17 @@ def test_a_length_is_cut_into_its_binary_digits():
     ]
 
 
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_WORDS", 500)
+    tokenizer, random = Tokenizer.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}"), Random(1)
+    parts = [*map(chr, range(0x140)), *" .,!'" * 20, *"stlé" * 20, *AWKWARD[1], "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(5000)]
+    expected = [encoding.packed(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    encoder = encoding.Encoder(tokenizer.to_str())
+    assert list(encoder.encode(pa.array(texts))) == expected
+    assert list(encoder.encode(pa.array(["", " "]))) == [b"", b""]
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_hold_each_id_once(spark, tokenizer_dir, tmp_path, name):
     random = Random(3)
