@@ -7,7 +7,6 @@ once and remembered, which gives the same ids many times faster.
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from tallyline.llm.words import Words
 
 BYTES_PER_ID = 4
 
-# Each Python worker remembers the ids of this many words of up to this many bytes.
-CACHED_WORDS = 1_000_000
+# An encoder remembers the ids of this many words of up to this many bytes.
+CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 32
 
 # Latin letters, none of which combines with its neighbours, and the marks that often follow a word.
@@ -91,12 +90,6 @@ class Encoder(dict):
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder that all tasks of this Python worker use, one after another."""
-    return Encoder(definition)
-
-
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian 32-bit numbers."""
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.encoding import BYTES_PER_ID, packed, shared_encoder
+from tallyline.llm.encoding import BYTES_PER_ID, Encoder, packed
 from tallyline.llm.tasks import Batches, in_slices, map_batches, whole_text
 from tallyline.storage import literal_glob, scratch_folder
 
@@ -44,7 +44,7 @@ def pack_documents(
     end = packed([end_id])
 
     def cut(batches: Batches) -> Batches:
-        encoder = shared_encoder(definition.value)
+        encoder = Encoder(definition.value)
         for batch in in_slices(batches):
             pieces = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):

@@ -1,6 +1,8 @@
 """Running Python over texts inside Spark tasks, a bounded slice at a time."""
 
+import ctypes
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -9,11 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.session import set_defaults
 from tallyline.shipping import ship_package
 
-# The bytes of text that a task works on at once. A longer text is a slice by itself.
+# The most bytes of text that a task works on at once. A longer text is a slice by itself.
 SLICE_BYTES = 4 * 2**20
 
+# Applied unless the session has a value of its own. A batch exists several times over outside the
+# JVM's heap, and by default Spark would let it grow to many times a slice.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 # Arrays are summed in blocks of this many values, first over groups of this many tasks.
 BLOCK_VALUES = 2**13
 TASKS_PER_GROUP = 256
@@ -35,21 +42,27 @@ def of_text(
         for texts in batches:
             for part in _slices(texts):
                 yield function(texts[part])
+        _release_memory()
 
     return arrow_function(spark, apply, result_type)(whole_text())
 
 
 def arrow_function(spark: SparkSession, function: Callable, result_type: str) -> Callable:
     """`function` of Arrow arrays as a function of columns."""
-    ship_package(spark)
+    _prepare(spark)
     # Spark would copy a deterministic function into each filter on its result, and run it twice.
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """The rows that `function` makes of each task's Arrow batches."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -103,6 +116,11 @@ def struct_array(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    set_defaults(spark, BATCH_DEFAULTS)
+
+
 def _blocks(by_start: dict[int, np.ndarray]) -> pa.RecordBatch:
     starts = [start for start, block in by_start.items() if block.any()]
     blocks = pa.array([by_start[start].tobytes() for start in starts], pa.binary())
@@ -117,3 +135,14 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
         yield slice(start, stop)
         start = stop
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task.
+
+    Python workers outlive their tasks. Arrow and the C library would each keep as much as they
+    ever needed, so that the peaks of different stages would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
