@@ -3,6 +3,10 @@
 A *span* is a run of consecutive sentences that is long enough not to recur by chance. Each span is
 hashed, equal hashes are joined over the whole corpus, and every sentence that lies in a span with
 an earlier occurrence is cut out. Only hashes and positions are shuffled for that.
+
+A passage may hold no such run, because it has few stops or starts and ends within sentences. There,
+and only there, spans of words stand in. They are chosen by winnowing (Schleimer, Wilkerson and
+Aiken, 2003), so every copy of the passage gets the same one.
 """
 
 import math
@@ -11,7 +15,6 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,10 @@ from tallyline.storage import materialize, short_lived_scratch
 # perhaps after closing marks. The white space belongs to the sentence before it.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<![.!?])|["'”’»)\]]*\s)\s*""")
 
-# Text that runs on without a stop for more words than this is divided as well, after about every
-# so many words. The words themselves choose the places, so a passage is divided alike anywhere.
-RUN_ON_WORDS = 30
-WORDS_PER_PART = 6
-_WORD = re.compile(r"\S+")
+_WORD = re.compile(r"\S+\s*")
+
+# A passage that has this many words more than `SpanSize.ample_words` always holds a span.
+SLACK_WORDS = 16
 
 # A task remembers about this many spans, and settles their repeats without the join.
 REMEMBERED_SPANS = 1_000_000
@@ -61,7 +63,9 @@ def remove_repeated_spans(
 
     The column `cuts` lists their `start` and `stop`, in characters of the original text. All other
     characters stay as they are. Spans are compared without regard to case and spacing, and
-    "before" means in a document with a lower id, or earlier in the same text.
+    "before" means in a document with a lower id, or earlier in the same text. Only repeated words
+    are ever cut, and at the default size no later copy of a passage of over 50 words stays whole,
+    wherever it starts and ends.
 
     Whole texts are read, and null or empty ones stay as they are. Rows without an id come last.
     Rows with the same id, or with none, cut nothing from each other, so repeated rows get the same
@@ -108,38 +112,70 @@ def repeated_ranges(docs: DataFrame, size: SpanSize) -> DataFrame:
 
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and last where the text ends."""
-    bounds = [len(text) - len(text.lstrip())]
-    for stop in [*(end.end() for end in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
-        start = bounds[-1]
-        if stop - start > 2 * RUN_ON_WORDS and len(text[start:stop].split()) > RUN_ON_WORDS:
-            bounds += (
-                word.start()
-                for before, word in pairwise(_WORD.finditer(text, start, stop))
-                if crc32(f"{before[0]} {word[0]}".lower().encode()) % WORDS_PER_PART == 0
-            )
-        if stop > start:
-            bounds.append(stop)
-    return bounds
+    first = len(text) - len(text.lstrip())
+    bounds = [first, *(end.end() for end in _SENTENCE_END.finditer(text, first))]
+    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
 def _spans(text: str, size: SpanSize) -> Iterator[tuple[bytes, int, int]]:
-    """The digest, start and stop of the shortest span from each sentence, and up to each.
+    """The digest of each span, and its start and stop in characters, in the order of the text."""
+    bounds = sentence_bounds(text)
+    words, widths, before = [], [], [0]
+    for start, stop in pairwise(bounds):
+        sentence = text[start:stop]
+        words += sentence.lower().split()
+        widths += map(len, _WORD.findall(sentence))
+        before.append(len(words))
+    places = list(accumulate(widths, initial=bounds[0]))
+
+    runs = _sentence_runs(before, size)
+    stand_ins = (
+        (start, start + size.ample_words)
+        for starts in _passages_without(runs, len(words), size.ample_words + SLACK_WORDS)
+        for start in _winnow(words, starts)
+    )
+    for start, stop in sorted({*runs, *stand_ins}):
+        yield xxh3_128_digest(" ".join(words[start:stop]).encode()), places[start], places[stop]
+
+
+def _sentence_runs(before: list[int], size: SpanSize) -> list[tuple[int, int]]:
+    """The start and stop, in words, of the shortest span from each sentence, and up to each.
 
     Any longer span is covered by those that lie within it, so they find all that it would.
+    `before` counts the words before each sentence, and last all of them.
     """
-    bounds = sentence_bounds(text)
-    words = [text[start:stop].lower().split() for start, stop in zip(bounds, bounds[1:])]
-    sentences = [" ".join(each).encode() for each in words]
-    before = [0, *accumulate(map(len, words))]
     runs = set()
     for at, n in enumerate(before):
         stop = max(at + size.sentences, bisect_left(before, n + size.words))
         runs.add((at, min(stop, bisect_left(before, n + size.ample_words))))
         start = min(at - size.sentences, bisect_right(before, n - size.words) - 1)
         runs.add((max(start, bisect_right(before, n - size.ample_words) - 1), at))
-    for start, stop in sorted(runs):
-        if 0 <= start < stop <= len(sentences):
-            yield xxh3_128_digest(b" ".join(sentences[start:stop])), bounds[start], bounds[stop]
+    return sorted((before[a], before[b]) for a, b in runs if 0 <= a < b < len(before))
+
+
+def _passages_without(runs: list[tuple[int, int]], n_words: int, length: int) -> Iterator[range]:
+    """The starts of all passages of `length` words that hold none of the sorted `runs`.
+
+    A run counts only with a word to spare at each end. Otherwise the text around another copy
+    could continue its first or last sentence.
+    """
+    undecided = 0
+    for start, stop in runs:
+        if holding := range(stop - length + 1, start):
+            if holding.start > undecided:
+                yield range(undecided, holding.start)
+            undecided = holding.stop
+    yield range(undecided, n_words - length + 1)
+
+
+def _winnow(words: list[str], starts: range) -> Iterator[int]:
+    """Where each passage's span starts: at the greatest of its words that leave room for one."""
+    chosen = -1
+    for start in starts:
+        last = start + SLACK_WORDS
+        if chosen < start or words[last] > words[chosen]:
+            chosen = words.index(max(words[start : last + 1]), start)
+            yield chosen
 
 
 def _span_rows(

@@ -1,10 +1,16 @@
 """Removing repeated spans, compared with trying every run of sentences."""
 
+from itertools import count
 from random import Random
 
 import pytest
 
-from tallyline.llm.sentence_spans import SpanSize, remove_repeated_spans, sentence_bounds
+from tallyline.llm.sentence_spans import (
+    SLACK_WORDS,
+    SpanSize,
+    remove_repeated_spans,
+    sentence_bounds,
+)
 from tests.llm.corpus import documents, prose, sentences, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
@@ -76,5 +82,36 @@ def test_a_passage_without_any_stop_is_found_within_other_run_on_text(spark):
     assert (cut[:37], cut[-23:]) == (second[:37], second[-23:]) and len(cut) < 90
 
 
+def test_every_passage_of_over_fifty_words_is_cut_wherever_it_lies(spark):
+    random, numbers = Random(7), count()
+
+    def unique_words(n: int, stop_share: float) -> str:
+        stops, shares = [" ", ". ", "\n", "。"], [3 * (1 - stop_share), *[stop_share] * 3]
+        ends = random.choices(stops, shares, k=n)
+        return "".join(f"{word}{next(numbers)}{end}" for word, end in zip(words(random, n), ends))
+
+    texts, planted = [], []
+    for stop_share in [0, 0.02, 0.05, 0.1, 0.3] * 200:
+        passage = unique_words(51, stop_share).rstrip()
+        for _ in range(2):
+            head, tail = (unique_words(random.randrange(40), stop_share) for _ in range(2))
+            texts.append(f"{head}{passage} {tail}")
+            planted.append((len(head), len(head) + len(passage) + 1))
+
+    result = remove_repeated_spans(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.doc_id for row in result if row.removed} == set(range(1, len(texts), 2))
+    for doc_id, _, removed in result:
+        start, stop = planted[doc_id]
+        assert all(start <= cut.start and cut.stop <= stop for cut in removed)
+
+
+@pytest.mark.parametrize("refrain", ["and ", "de ", "buy now ", "one two three "])
+def test_a_passage_that_only_repeats_a_few_words_is_cut(spark, refrain):
+    rows = [(n, f"Head{n} {refrain * 60}tail{n}") for n in (1, 2)]
+    _, later = rows_of(remove_repeated_spans(documents(spark, rows)).drop("removed"))
+    first, *rest, last = later[1].split()
+    assert (first, last) == ("Head2", "tail2") and len(rest) <= 2 * SLACK_WORDS
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
