@@ -22,6 +22,7 @@ from tallyline.plans.billing.trace import trace_files
 from tallyline.plans.upkeep.staging import compact, withdraw_load
 from tallyline.schema import BASE, FEEDS, OVERRIDE
 from tallyline.session import start_session
+from tallyline.sources.exports import current_edition
 from tallyline.streaming.intake import FileStaging
 from tallyline.streaming.sources import stream_files
 
@@ -97,6 +98,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job.start(stream_files(spark, options.folder), options.every).awaitTermination()
 
 
+def _current_report(spark: SparkSession, options: Namespace) -> None:
+    """Print the folder of the report's last complete edition."""
+    print(current_edition(spark, options.report))
+
+
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the merged table, the summary and the report from what is staged."""
     book = Book(spark, options.book)
@@ -194,6 +200,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("folder", help="where the feed's files arrive")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     command("rebuild", _rebuild, book, report)
+    command("current-report", _current_report, report)
 
     withdraw = command("withdraw", _withdraw, book, feed, output)
     withdraw.add_argument("staged_on", type=date.fromisoformat, help="the day of the faulty load")

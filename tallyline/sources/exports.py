@@ -1,4 +1,9 @@
-"""CSV output for other systems. An export is a folder of part files, each with the header."""
+"""CSV output for other systems.
+
+An export is a folder of numbered *editions*, and an edition is a folder of part files, each with
+the header. The last complete edition replaces those before it. None is deleted, so a failed write
+leaves the earlier one in force, and a report that has gone out can be looked up again.
+"""
 
 from collections.abc import Sequence
 from fnmatch import fnmatch
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_running_total
 from tallyline.schema import REPORT_LABELS, SUMMARY_FIGURES, SUMMARY_KEYS, SUMMARY_SCHEMA
-from tallyline.storage import listed_names, literal_glob
+from tallyline.storage import exists, listed_names, literal_glob
 
 # Quotes are doubled, no other character escapes, and text is neither trimmed nor quoted when empty.
 CSV_DIALECT = {
@@ -22,19 +27,35 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# What Spark leaves in a folder that it has written CSV to.
-_EXPORT_FILES = ("part-*.csv", ".*.crc", "_SUCCESS", "_temporary")
+_EDITION_PREFIX = "edition-"
+_EDITION_DIGITS = 8
+_EDITIONS = _EDITION_PREFIX + "[0-9]" * _EDITION_DIGITS
+
+# An edition is complete once it has a _SUCCESS file, which a cluster may have switched off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write `rows` as CSV, creating `folder` or replacing the export that it holds.
+    """Write `rows` as the next edition of the export in `folder`, which is created if need be.
 
     A location that holds anything but an earlier export is refused, so that a mistyped argument
-    cannot cost other data.
+    cannot mix CSV files into other data.
     """
-    _require_export_folder(rows.sparkSession, folder, partition_by)
-    writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    names = listed_names(rows.sparkSession, folder, "[!._]*")
+    for name in names:
+        if not fnmatch(name, _EDITIONS):
+            raise FileExistsError(f"{folder} is not an earlier export: it holds {name}")
+    number = int(names[-1].removeprefix(_EDITION_PREFIX)) + 1 if names else 1
+    writer = rows.write.options(**CSV_DIALECT, **_MARK_SUCCESS).partitionBy(*partition_by)
+    writer.csv(f"{folder}/{_EDITION_PREFIX}{number:0{_EDITION_DIGITS}}")
+
+
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """The folder of an export's last complete edition."""
+    for name in reversed(listed_names(spark, folder, _EDITIONS)):
+        if exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"there is no complete export at {folder}")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -67,12 +88,4 @@ def read_numbered_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(literal_glob(folder))
-
-
-def _require_export_folder(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
-    for name in listed_names(spark, folder):
-        if partition_by and name.startswith(f"{partition_by[0]}="):
-            _require_export_folder(spark, f"{folder}/{name}", partition_by[1:])
-        elif not any(fnmatch(name, pattern) for pattern in _EXPORT_FILES):
-            raise FileExistsError(f"{folder} is not an earlier export: it holds {name}")
+    return reader.schema(schema).csv(literal_glob(current_edition(spark, folder)))

@@ -105,9 +105,15 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def last_edition(folder: Path) -> Path:
+    """The last complete edition of an export, as a reader without Spark would find it."""
+    return max(folder.glob("edition-*/_SUCCESS")).parent
+
+
 def csv_lines(folder: Path) -> list[str]:
     """The header and then the data lines of an export, in the order of its file names."""
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv"))]
+    files = sorted(last_edition(folder).glob("*.csv"))
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in files]
     assert len({part[0] for part in parts}) == 1
     return [parts[0][0], *(line for part in parts for line in part[1:])]
 

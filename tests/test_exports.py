@@ -5,12 +5,22 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyline.cli import main
 from tallyline.plans.billing.jobs import billing_recency_report, export_report
 from tallyline.plans.finance.jobs import monthly_client_statements
 from tallyline.schema import SUMMARY_SCHEMA
-from tallyline.sources.exports import read_csv, write_csv, write_report
-from tests.support import assert_matches_sql, assert_same_rows, csv_lines, frame, rows_of, settings
+from tallyline.sources.exports import read_csv, read_report, write_csv, write_report
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_lines,
+    frame,
+    last_edition,
+    rows_of,
+    settings,
+)
 
 REPORT_HEADER = "date,client_code,STT Count,Debit,Credit"
 DAY = date(2025, 1, 2)
@@ -37,7 +47,7 @@ def test_any_short_text_of_special_characters_survives_an_export(spark, tmp_path
     assert_same_rows(rows_of(read_csv(spark, str(folder), schema)), rows)
 
     records = []
-    for part in folder.glob("*.csv"):
+    for part in last_edition(folder).glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as file:
             records += list(csv.reader(file))[1:]
     assert_same_rows(map(tuple, records), rows)
@@ -50,6 +60,26 @@ def test_an_empty_summary_replaces_the_report_with_its_header(spark, tmp_path):
     assert csv_lines(tmp_path) == [REPORT_HEADER]
 
 
+def test_a_failed_export_leaves_the_earlier_report_in_force(spark, tmp_path, capsys):
+    summary, folder = frame(spark, [(DAY, "K", 1, 2, 3)], SUMMARY_SCHEMA), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, folder)
+    write_report(summary, folder)
+    first = {part: part.read_bytes() for part in last_edition(tmp_path).iterdir()}
+
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(summary.withColumn("debit", F.raise_error("stopped").cast("bigint")), folder)
+    assert rows_of(read_report(spark, folder)) == [(DAY, "K", 1, 2, 3)]
+
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_report(frame(spark, [(DAY, "L", 4, 5, 6)], SUMMARY_SCHEMA), folder)
+    assert rows_of(read_report(spark, folder)) == [(DAY, "L", 4, 5, 6)]
+    assert {part: part.read_bytes() for part in first} == first
+    capsys.readouterr()
+    main(["current-report", "--report", folder], spark)
+    assert capsys.readouterr().out == f"{last_edition(tmp_path)}\n"
+
+
 def test_a_location_with_other_files_is_left_alone(spark, tmp_path):
     precious = tmp_path / "june.csv"
     precious.write_text("a delivery")
@@ -62,7 +92,7 @@ def test_a_location_with_other_files_is_left_alone(spark, tmp_path):
 def test_other_data_in_partition_folders_is_left_alone(spark, tmp_path):
     summary, folder = frame(spark, [(DAY, "K", 1, 2, 3)], SUMMARY_SCHEMA), str(tmp_path / "table")
     summary.write.parquet(folder, partitionBy="date")
-    with pytest.raises(FileExistsError, match="parquet"):
+    with pytest.raises(FileExistsError, match="date=2025-01-02"):
         write_csv(summary, folder, partition_by=["date"])
     assert spark.read.parquet(folder).count() == 1
 
@@ -71,7 +101,7 @@ def test_several_report_files_continue_the_sort_and_the_numbering(spark, small_d
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = export_report(spark, small_dir, work_dir=str(tmp_path))
         assert_matches_sql(numbered, "export_report", small_dir)
-    assert len(list((tmp_path / "report").glob("*.csv"))) > 1
+    assert len(list(last_edition(tmp_path / "report").glob("*.csv"))) > 1
     keys = [fields[:2] for fields in csv.reader(csv_lines(tmp_path / "report")[1:])]
     assert keys == sorted(keys)
 
@@ -89,6 +119,6 @@ def test_statements_have_a_folder_per_month_and_replace_earlier_ones(
 ):
     monthly_client_statements(spark, small_dir, work_dir=str(tmp_path))
     statements = monthly_client_statements(spark, awkward_dir, work_dir=str(tmp_path))
-    folders = {folder.name for folder in (tmp_path / "statements").glob("month=*")}
+    folders = {folder.name for folder in last_edition(tmp_path / "statements").glob("month=*")}
     assert folders == {f"month={row.month}" for row in statements.collect()}
     assert_matches_sql(statements, "monthly_client_statements", awkward_dir)
