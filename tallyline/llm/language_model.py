@@ -238,17 +238,17 @@ def _tokenize(texts: pa.Array) -> Words:
 
 def _beginnings(words: pa.Array, side: int) -> np.ndarray:
     """Each word's place among the shared slots: the class by two letters, the member by four."""
-
-    def hashed(n_letters: int) -> np.ndarray:
-        prefixes = Words.split(pc.utf8_slice_codeunits(words, 0, n_letters))
-        return prefixes.hashes()[prefixes.codes]
-
-    return hashed(2) % (side // 2) * side + hashed(4) % side
+    four = Words.split(pc.utf8_slice_codeunits(words, 0, 4))
+    two = Words.split(pc.utf8_slice_codeunits(four.distinct, 0, 2))
+    classes = (two.hashes() % (side // 2))[two.codes]
+    return (classes * side + four.hashes() % side)[four.codes]
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value belongs in `ordered`, and whether it is there."""
-    places = np.searchsorted(ordered, values)
+    # Searching in rising order stays within the part of a large array that is cached.
+    rising, places = values.argsort(), np.empty(len(values), np.int64)
+    places[rising] = np.searchsorted(ordered, values[rising])
     found = places < len(ordered)
     found[found] = ordered[places[found]] == values[found]
     return places, found

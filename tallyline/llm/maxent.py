@@ -10,12 +10,13 @@ Each factor is a softmax over one side of the square. Its logits are the unigram
 plus one row of weights per feature, found by hashing, so a token touches only a few rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from tallyline.llm.tasks import add_rows
-
 # The distances back to the tokens that make up each feature: bigram, trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
@@ -27,6 +28,17 @@ LEARNING_RATE = 0.2
 STEADY_USES = 30
 BATCH_STEP = 2.0
 
+# Scoring holds each weight within this size, so that a product of their exponentials neither
+# overflows nor vanishes in single precision.
+_MAX_WEIGHT = 60 / len(FEATURES)
+
+# Rows are updated so many at a time, which keeps them in the processor's cache. A new part also
+# starts at each of these numbers of uses, so that little padding is needed to sum their gradients.
+_ROWS_AT_ONCE = 1024
+_USES_OF_PARTS = (2, 3, 5, 9, 25, 100, 400)
+
+_FLOATS_PER_CACHE_LINE = 16
+
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,42 +63,58 @@ class MaxEnt:
 
     def copy(self) -> "MaxEnt":
         """A model that can learn without changing this one."""
-        return replace(self, weights=self.weights.copy(), uses=self.uses.copy())
+        return replace(self, weights=_aligned_copy(self.weights), uses=self.uses.copy())
 
     def log_probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each token of the texts that start at `offsets`."""
-        features, result = _features(slots, offsets), np.zeros(len(slots))
+        histories, chances = _histories(slots, offsets), np.ones(len(slots))
+        unigram = np.exp(self._unigram_logits)
         for start in range(0, len(slots), BATCH_TOKENS):
             part = slice(start, start + BATCH_TOKENS)
-            for rows, logits, targets in self._factors(features[:, part], slots[part]):
-                chances = self._softmax(rows, logits)
-                result[part] += np.log(chances[np.arange(len(targets)), targets])
-        return result
+            for rows, priors, targets in self._factors(histories[:, part], slots[part]):
+                odds = _take(unigram, priors)
+                for of_feature in rows:
+                    odds *= _fetch(self._exponentials, of_feature)
+                chances[part] *= _take(odds.ravel(), targets) / _row_totals(odds).astype(float)
+        return np.log(chances, out=chances)
 
     def learn(self, slots: np.ndarray, offsets: np.ndarray) -> None:
         """Take gradient steps on each token once."""
-        features, n_batches = _features(slots, offsets), -(-len(slots) // BATCH_TOKENS)
+        vars(self).pop("_exponentials", None)
+        histories, n_batches = _histories(slots, offsets), -(-len(slots) // BATCH_TOKENS)
         for batch in range(n_batches):
             # A batch is drawn from all the texts, so that the last of them does not dominate.
-            drawn = features[:, batch::n_batches].copy(), slots[batch::n_batches].copy()
-            for rows, logits, targets in self._factors(*drawn):
-                gradient = self._softmax(rows, logits)
-                gradient[np.arange(len(targets)), targets] -= 1
-                before = self.uses[rows]
-                np.add.at(self.uses, rows.ravel(), np.float32(1))
-                after = self.uses[rows]
-                slowness = np.sqrt(1 + after / STEADY_USES) / LEARNING_RATE
-                steps = -1 / np.maximum(slowness, (after - before) / BATCH_STEP)
-                for of_feature, step in zip(rows, steps):
-                    add_rows(self.weights, of_feature, gradient * step[:, None])
-
-    def _factors(self, features: np.ndarray, slots: np.ndarray) -> list[tuple]:
-        """For both softmaxes: the rows of weights, the unigram logits and the right outcomes."""
-        classes, members = np.divmod(slots, len(self.class_logits))
+            drawn = histories[:, batch::n_batches], slots[batch::n_batches].copy()
+            for rows, priors, targets in self._factors(*drawn):
+                logits = _take(self._unigram_logits, priors)
+                for of_feature in rows:
+                    logits += _fetch(self.weights, of_feature)
+                gradient = _rough_exp(logits)
+                gradient *= (1 / _row_totals(gradient))[:, None]
+                gradient.ravel()[targets] -= 1
+                self._step(_RowUses.of(rows), gradient)
+
+    def _step(self, used: "_RowUses", gradient: np.ndarray) -> None:
+        """Move each used row of the weights against the summed gradient of its tokens."""
+        n_uses = used.counts.astype(np.float32)
+        uses = _take(self.uses, used.rows) + n_uses
+        self.uses.put(used.rows, uses)
+        slowness = np.sqrt(1 + uses / STEADY_USES) / LEARNING_RATE
+        steps = -1 / np.maximum(slowness, n_uses / BATCH_STEP)
+        whole_rows = self.weights.view(f"V{self.weights.strides[0]}")
+        for part, moved in used.sums(gradient):
+            moved *= steps[part, None]
+            moved += _fetch(self.weights, used.rows[part])
+            whole_rows.put(used.rows[part], moved.view(whole_rows.dtype))
+
+    def _factors(self, histories: np.ndarray, slots: np.ndarray) -> list[tuple]:
+        """For both softmaxes: the rows of weights and of unigram logits, and the right cells."""
+        side, features = len(self.class_logits), _features(histories)
+        classes, firsts = slots // side, np.arange(0, len(slots) * side, side)
         with_class = _mixed(features, classes.astype(np.uint64))
         return [
-            (self._rows(features), self.class_logits, classes),
-            (self._rows(with_class), self.slot_logits.take(classes, axis=0), members),
+            (self._rows(features), np.full(len(slots), side), firsts + classes),
+            (self._rows(with_class), classes, firsts + slots - classes * side),
         ]
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
@@ -94,26 +122,111 @@ class MaxEnt:
         firsts = np.arange(len(FEATURES))[:, None] << self.hash_bits
         return (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64) + firsts
 
-    def _softmax(self, rows: np.ndarray, unigram_logits: np.ndarray) -> np.ndarray:
-        values = self.weights.take(rows[0], axis=0)
-        for of_feature in rows[1:]:
-            values += self.weights.take(of_feature, axis=0)
-        values += unigram_logits
-        # Within these limits no probability overflows or vanishes in single precision.
-        np.exp(values.clip(-50, 30, out=values), out=values)
-        values /= (values @ np.ones(values.shape[1], np.float32))[:, None]
-        return values
-
-
-def _features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The hash of each feature of each token. No history reaches into the text before."""
-    places = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-    tokens = (slots + 1).astype(np.uint64)
-    earlier = {back: np.roll(tokens, back) * (places >= back) for back in set().union(*FEATURES)}
-    hashes = np.zeros((len(FEATURES), len(slots)), np.uint64)
-    for kind, distances in enumerate(FEATURES):
-        for back in distances:
-            hashes[kind] = _mixed(hashes[kind], earlier[back])
+    @cached_property
+    def _unigram_logits(self) -> np.ndarray:
+        """A row for the members of each class, and last a row for the classes."""
+        return np.vstack([self.slot_logits - self.class_logits[:, None], self.class_logits])
+
+    @cached_property
+    def _exponentials(self) -> np.ndarray:
+        """The weights as factors, with which scoring needs no exponential per token."""
+        return _aligned_copy(np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)))
+
+
+@dataclass(frozen=True)
+class _RowUses:
+    """The distinct `rows` of a batch, rarest first. Each has `counts` `tokens`, from `firsts`."""
+
+    rows: np.ndarray
+    counts: np.ndarray
+    firsts: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "_RowUses":
+        """Group the tokens by the row that each of their features has."""
+        # Kinds of feature have rising ranges of rows, and short integers sort in linear time.
+        tokens = rows.astype(np.min_scalar_type(rows[-1].max())).argsort(kind="stable")
+        ordered = np.concatenate(list(map(_take, rows, tokens)))
+        bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+        counts = (bounds[1:] - bounds[:-1]).astype(np.min_scalar_type(BATCH_TOKENS))
+        shared = np.flatnonzero(counts > 1)
+        shared = _take(shared, _take(counts, shared).argsort(kind="stable"))
+        order = np.concatenate([np.flatnonzero(counts == 1), shared])
+        firsts = _take(bounds, order)
+        return cls(_take(ordered, firsts), _take(counts, order), firsts, tokens.ravel())
+
+    def sums(self, values: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Parts of the rows, and for each row in them the sum of its tokens' `values`."""
+        padded, n_rows = np.concatenate([values, np.zeros_like(values[:1])]), len(self.rows)
+        cuts = self.counts.searchsorted(np.array(_USES_OF_PARTS, self.counts.dtype)).tolist()
+        for start, stop in pairwise(sorted({*range(0, n_rows, _ROWS_AT_ONCE), *cuts, n_rows})):
+            part, most = slice(start, stop), int(self.counts[stop - 1])
+            if most == 1:
+                yield part, _take(padded, _take(self.tokens, self.firsts[part]))
+                continue
+            ranks = np.arange(most)[:, None]
+            tokens = _take(self.tokens, self.firsts[part] + ranks)
+            np.putmask(tokens, ranks >= self.counts[part], len(values))
+            yield part, _take(padded, tokens).sum(axis=0)
+
+
+def _take(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` by NumPy's fastest way. A place beyond the end gives the last entry."""
+    return table.take(places, 0, None, "clip")
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows of a table that exceeds the cache. Touching them first lets their loads overlap."""
+    cells, firsts = table.ravel(), rows * table.shape[1]
+    for line in range(0, table.shape[1], _FLOATS_PER_CACHE_LINE):
+        _take(cells[line:], firsts)
+    return _take(table, rows)
+
+
+def _aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows lie in as few cache lines as they can."""
+    room = np.empty(table.size + table.shape[1], table.dtype)
+    start = -room.ctypes.data % table.strides[0] // table.itemsize
+    copy = room[start : start + table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
+def _rough_exp(values: np.ndarray) -> np.ndarray:
+    """Exponentials to within 3%, from the bits of a float (Schraudolph, 1999). Uses up `values`.
+
+    That is far less than a gradient's noise. Scores never rest on it.
+    """
+    values.clip(-50, 30, out=values)
+    values *= np.float32(2**23 / np.log(2))
+    values += np.float32(2**23 * (127 - 0.0437))
+    return values.astype(np.int32).view(np.float32)
+
+
+def _row_totals(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], np.float32)
+
+
+def _histories(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Row ``n`` has 1 + the slot ``n + 1`` places back, or 0 where that is before the text."""
+    histories = np.zeros((max(map(max, FEATURES)), len(slots)), np.uint32)
+    later, starts = slots + 1, offsets[offsets < len(slots)]
+    for earlier in histories:
+        earlier[1:] = later[:-1]
+        earlier[starts] = 0
+        later = earlier
+    return histories
+
+
+def _features(histories: np.ndarray) -> np.ndarray:
+    """The hash of each feature of each token."""
+    histories = histories.astype(np.uint64, order="C")
+    alone = (histories + np.uint64(1)) * _MULTIPLIER
+    hashes = _take(alone, [nearest - 1 for nearest, *_ in FEATURES])
+    for kind, (_, *further) in enumerate(FEATURES):
+        for back in further:
+            hashes[kind] = _mixed(hashes[kind], histories[back - 1])
     return hashes
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from tallyline.llm.jobs import language_model_scores, read_table
 from tallyline.llm.language_model import score_texts, train_language_model
-from tallyline.llm.maxent import MaxEnt
+from tallyline.llm.maxent import MaxEnt, _rough_exp, _RowUses
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -84,3 +84,23 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, smal
     held_out = [row for row in rows if row.held_out]
     gain = sum(row.score - row.base_score for row in held_out)
     assert gain > 0.05 * sum(row.n_tokens for row in held_out)
+
+
+@pytest.mark.parametrize("n_tokens", [1, 7, 2048])
+def test_each_row_gets_the_gradient_of_all_its_tokens(n_tokens):
+    random = np.random.default_rng(1)
+    rows = random.zipf([[1.05], [1.3], [2], [30]], (4, n_tokens)) % 2**15
+    rows += np.arange(4)[:, None] * 2**15
+    gradient = random.integers(-9, 9, (n_tokens, 6)).astype(np.float32)
+    expected, found = np.zeros((2, 2**17, 6), np.float32)
+    np.add.at(expected, rows, np.broadcast_to(gradient, (4, *gradient.shape)))
+    used = _RowUses.of(rows)
+    for part, sums in used.sums(gradient):
+        found[used.rows[part]] = sums
+    assert (found == expected).all()
+    assert (np.bincount(rows.ravel())[used.rows] == used.counts).all()
+
+
+def test_the_exponentials_of_training_are_within_three_percent():
+    values = np.linspace(-50, 30, 100_000, dtype=np.float32)
+    assert np.abs(_rough_exp(values.copy()) / np.exp(values) - 1).max() < 0.031
