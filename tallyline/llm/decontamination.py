@@ -4,8 +4,8 @@ Every passage of every document is projected into a latent space and compared wi
 passages by cosine. Where the two are close, the surrounding words are checked against the item: by
 their longest common subsequence, and by whether they give its answer away.
 
-Term frequencies come from the whole corpus. The space is fitted to the benchmark together with a
-sample of the corpus, and a large benchmark is taken in blocks, each with a space of its own.
+Term frequencies come from the whole corpus. The space is fitted to the benchmark together with all
+passages of the corpus, and a large benchmark is taken in blocks, each with a space of its own.
 """
 
 import math
@@ -36,7 +36,6 @@ COMMON_TERMS = 4096
 # Where an item has no answer, its last words stand in for it.
 CLOSING_WORDS = 3
 
-_PASSAGES_PER_FIT_TASK = 5000
 _PASSAGES_AT_ONCE = 1024
 
 _MATCH = pa.struct(
@@ -54,13 +53,12 @@ _MATCHES = "array<struct<item_id: bigint, cosine: double, overlap: double, answe
 class Search:
     """How candidates are found.
 
-    The space has `rank` dimensions and is fitted on about `sample_passages` of the corpus. A
-    passage is a candidate from `min_cosine`. A block holds about `block_bytes` of the benchmark.
+    The space has `rank` dimensions, and a passage is a candidate from `min_cosine`. A block holds
+    about `block_bytes` of the benchmark.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
-    sample_passages: int = 20_000
     block_bytes: int = 256 * 2**10
 
 
@@ -215,18 +213,15 @@ def _leaking_documents(
     """A stored table of the key and the `leaks` of each document that has any."""
     spark = docs.sparkSession
     frequencies = passage_frequencies(docs)
-    n_sampled = max(1, min(search.sample_passages, int(frequencies[0])))
-    fraction = n_sampled / max(1, int(frequencies[0]))
-    sample = docs.sample(fraction, seed=0).select(whole_text(), F.lit(1.0).alias("weight"))
+    corpus = docs.select(whole_text(), F.lit(1.0).alias("weight"))
     common = np.argsort(-frequencies, kind="stable")[:COMMON_TERMS]
 
     def matches_of(block: pa.RecordBatch) -> DataFrame:
         terms = Passages.of(block["text"]).terms
-        # The block weighs as much as the sample, or the space would hold little of it.
-        weight = F.lit(max(1.0, n_sampled / max(1, len(terms))))
+        # The block weighs as much as the corpus, or the space would hold little of it.
+        weight = F.lit(max(1.0, int(frequencies[0]) / max(1, len(terms))))
         own = spark.createDataFrame(pa.table({"text": block["text"]})).withColumn("weight", weight)
-        n_tasks = math.ceil((n_sampled + len(terms)) / _PASSAGES_PER_FIT_TASK)
-        texts = materialize(sample.union(own).repartition(n_tasks))
+        texts = corpus.union(own.coalesce(1))
         space = fit_latent_space(texts, frequencies, np.union1d(terms, common), search.rank)
         index = spark.sparkContext.broadcast(BenchmarkIndex(block, space))
 

@@ -3,7 +3,7 @@
 Texts are cut into overlapping passages, and a passage is the TF-IDF vector of its hashed terms,
 with binary term frequency and unit length. The leading right singular vectors of such passages are
 found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011), where every product with
-the passage matrix is a Spark job.
+the passage matrix is a Spark job. That matrix holds all passages, and is stored once for the fit.
 """
 
 from dataclasses import dataclass
@@ -11,10 +11,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallyline.llm.tasks import Batches, add_rows, in_slices, sum_over_tasks, whole_text
-from tallyline.llm.words import Words
+from tallyline.llm.tasks import (
+    Batches,
+    add_rows,
+    in_slices,
+    map_batches,
+    sum_over_tasks,
+    whole_text,
+)
+from tallyline.llm.words import plain_word_hashes
+from tallyline.storage import materialize, short_lived_scratch
 
 # A passage starts every STRIDE words and is twice as long.
 STRIDE = 16
@@ -26,6 +35,13 @@ N_TERMS = 2**20
 OVERSAMPLING = 16
 POWER_ITERATIONS = 2
 
+# Each task sends on a whole product however few passages it has, so it gets about this many.
+_PASSAGES_PER_TASK = 1_000_000
+_PASSAGES_PER_PRODUCT = 10_000
+
+# This many vectors stay in the processor's cache while they are added up.
+_VECTORS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -40,20 +56,22 @@ class Passages:
     @classmethod
     def of(cls, texts: pa.Array) -> "Passages":
         """Cut texts into passages of lower-case words without punctuation."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
-        words = Words.split(plain)
-        hashes, lengths = words.hashes(), words.lengths
+        hashes, offsets = plain_word_hashes(texts)
+        lengths = np.diff(offsets)
         counts = np.maximum((lengths - 1) // STRIDE, lengths > 0)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * STRIDE
 
         # Places beyond the end repeat the last word, and repeats are then blanked.
-        places = (words.offsets[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)
-        places = np.minimum(places, words.offsets[owners + 1, None] - 1)
-        terms = as_terms(hashes)[words.codes][places]
+        firsts, ends = offsets[owners] + starts, offsets[owners + 1]
+        in_order = np.pad(as_terms(hashes), (0, PASSAGE_WORDS))
+        terms = sliding_window_view(in_order, PASSAGE_WORDS)[firsts]
+        short = np.flatnonzero(firsts + PASSAGE_WORDS > ends)
+        places = np.minimum(firsts[short, None] + np.arange(PASSAGE_WORDS), ends[short, None] - 1)
+        terms[short] = in_order[places]
         terms.sort(axis=1)
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-        return cls(owners, starts, terms, hashes[words.codes], words.offsets)
+        return cls(owners, starts, terms, hashes, offsets)
 
     def words(self, text: int) -> np.ndarray:
         """The hashes of one text's words."""
@@ -119,30 +137,89 @@ def fit_latent_space(
 
     width = rank + rank % 2 + OVERSAMPLING
     product = np.random.default_rng(0).standard_normal((max(len(terms), width) + 1, width))
-    for _ in range(POWER_ITERATIONS + 1):
-        basis = np.zeros(product.shape, np.float32)
-        basis[1:] = np.linalg.qr(product[1:]).Q
-        product = _gram_product(texts, LatentSpace(idf, rows, basis))
+    with short_lived_scratch(texts.sparkSession):
+        matrix = _passage_matrix(texts, idf, rows.astype(_row_type(product)))
+        scale = np.zeros((len(product), 1), np.float32)
+        scale[rows[terms], 0] = idf[terms]
+        for _ in range(POWER_ITERATIONS + 1):
+            basis = np.zeros(product.shape, np.float32)
+            basis[1:] = np.linalg.qr(product[1:]).Q
+            product = scale * _gram_product(matrix, scale * basis)
     # The eigenvectors of this small matrix turn the basis into singular vectors.
     _, rotation = np.linalg.eigh(basis.T @ product)
     return LatentSpace(idf, rows, basis @ rotation[:, : -rank - 1 : -1])
 
 
-def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
-    """``Aᵀ A basis``, where the rows of ``A`` are the weighted passages."""
-    shared = texts.sparkSession.sparkContext.broadcast(space)
+def _passage_matrix(texts: DataFrame, idf: np.ndarray, rows: np.ndarray) -> DataFrame:
+    """A stored table of each passage's `rows` in the space, and its `weight` at unit length.
 
-    def multiply(batches: Batches) -> np.ndarray:
-        space = shared.value
-        product = np.zeros_like(space.basis)
+    The rows are packed into bytes, which Spark moves far faster than an array's elements.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((idf, rows))
+
+    def cut(batches: Batches) -> Batches:
+        idf, rows = shared.value
         for batch in in_slices(batches):
             passages = Passages.of(batch["text"])
-            weight = batch["weight"].to_numpy().astype(np.float32)[passages.owners, None]
-            projected = space.project(passages.terms) * weight
-            for terms, weights in zip(passages.terms.T, space.weights(passages.terms).T):
-                add_rows(product, space.rows[terms], projected * weights[:, None])
+            weight = batch["weight"].to_numpy().astype(np.float32)[passages.owners]
+            weight /= np.square(idf.take(passages.terms)).sum(axis=1)
+            places = rows.take(passages.terms)
+            offsets = np.append(0, np.count_nonzero(places, axis=1).cumsum()) * rows.itemsize
+            buffers = map(pa.py_buffer, [offsets.astype(np.int32), np.extract(places > 0, places)])
+            packed = pa.Array.from_buffers(pa.binary(), len(places), [None, *buffers])
+            yield pa.record_batch({"rows": packed, "weight": weight})
+
+    matrix = materialize(map_batches(texts, cut, "rows binary, weight float"))
+    shared.destroy()
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    return matrix.coalesce(n_cores * (matrix.count() // (n_cores * _PASSAGES_PER_TASK) + 1))
+
+
+def _gram_product(matrix: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """``Bᵀ W B vectors``, where ``B`` marks the terms of each passage and ``W`` weighs them."""
+    shared = matrix.sparkSession.sparkContext.broadcast(vectors)
+
+    def multiply(batches: Batches) -> np.ndarray:
+        vectors = shared.value
+        product = np.zeros_like(vectors)
+        for batch in batches:
+            for start in range(0, len(batch), _PASSAGES_PER_PRODUCT):
+                _add_product(product, batch[start : start + _PASSAGES_PER_PRODUCT], vectors)
         return product
 
-    product = sum_over_tasks(texts, multiply, space.basis.shape, np.float32)
+    product = sum_over_tasks(matrix, multiply, vectors.shape, np.float32)
     shared.destroy()
     return product
+
+
+def _add_product(product: np.ndarray, passages: pa.RecordBatch, vectors: np.ndarray) -> None:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(passages)], passages["rows"]), b"")
+    rows = np.frombuffer(joined[0].as_py(), _row_type(vectors))
+    n_terms = pc.binary_length(passages["rows"]).to_numpy() // rows.itemsize
+    projected = _run_sums(vectors, rows, n_terms)
+    projected *= passages["weight"].to_numpy()[:, None]
+
+    owners = np.repeat(np.arange(len(passages)), n_terms).take(np.argsort(rows, kind="stable"))
+    n_passages = np.bincount(rows)
+    present = np.flatnonzero(n_passages)
+    add_rows(product, present, _run_sums(projected, owners, n_passages[present]))
+
+
+def _row_type(vectors: np.ndarray) -> np.dtype:
+    """The narrowest type that numbers the vectors. NumPy sorts narrow integers in linear time."""
+    return np.min_scalar_type(len(vectors))
+
+
+def _run_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of ``table[rows]`` over consecutive runs of the given `lengths`."""
+    sums = np.zeros((len(lengths), table.shape[1]), table.dtype)
+    starts = np.cumsum(lengths) - lengths
+    # Runs of equal length are added up together, as one matrix product.
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        runs, ones = np.flatnonzero(lengths == length), np.ones(length, table.dtype)
+        members = rows.take(starts[runs, None] + np.arange(length))
+        step = max(1, _VECTORS_AT_ONCE // length)
+        for first in range(0, len(runs), step):
+            part = slice(first, first + step)
+            sums[runs[part]] = ones @ table.take(members[part], axis=0)
+    return sums

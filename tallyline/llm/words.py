@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -44,3 +46,34 @@ class Words:
     def totals(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text of one value per word."""
         return np.bincount(self.owners(), values, len(self.lengths)).astype(np.float64)
+
+
+def plain_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes of the lower-case words without punctuation, and each text's offset.
+
+    Words of up to 16 bytes are hashed where they lie, which is faster than finding distinct ones.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
+    data = b" ".join([b"", *plain.cast(pa.binary()).to_numpy(zero_copy_only=False), b" " * 16])
+    blank = np.frombuffer(data, np.uint8) == ord(" ")
+    starts, stops = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    sizes = stops - starts
+
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = _mixed(eight_bytes_from[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    rest = eight_bytes_from[starts[longer] + 8] & _FIRST_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = _mixed(hashes[longer] ^ rest)
+    longest = np.flatnonzero(sizes > 16)
+    spans = zip(starts[longest].tolist(), stops[longest].tolist())
+    hashes[longest] = np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in spans), np.uint64)
+
+    ends = np.cumsum(pc.binary_length(plain).to_numpy() + 1)
+    return hashes.view(np.int64), np.append(0, np.searchsorted(starts, ends))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, which gives different values different results."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31

@@ -8,6 +8,7 @@ import pytest
 from tallyline.llm.decontamination import Item, Search, drop_contaminated, find_leaks
 from tallyline.llm.jobs import benchmark_leaks, read_table
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from tests.llm.spaces import assert_fitted_on_all, many_short_texts, record_spaces
 from tests.support import frame, in_order, rows_of
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -43,9 +44,7 @@ def test_the_bit_vector_subsequence_equals_the_table():
         assert found == longest_common_subsequence(one, other)
 
 
-@pytest.mark.parametrize(
-    ("n_items", "search"), [(60, Search(block_bytes=10_000)), (600, Search(sample_passages=1000))]
-)
+@pytest.mark.parametrize(("n_items", "search"), [(60, Search(block_bytes=10_000)), (600, Search())])
 def test_reworded_items_are_found_and_clean_documents_are_not(spark, n_items, search):
     random = Random(2)
     items = [words(random, random.randint(12, 90)) for _ in range(n_items)]
@@ -58,6 +57,14 @@ def test_reworded_items_are_found_and_clean_documents_are_not(spark, n_items, se
     assert len(found) >= 60 + 57
 
 
+def test_the_space_is_that_of_all_passages_of_a_large_corpus(spark, monkeypatch):
+    item, texts = many_short_texts()
+    spaces = record_spaces(monkeypatch)
+    found = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, [(7, item)], ITEMS))
+    assert leaked_pairs(found) == {(0, 7)}
+    assert_fitted_on_all(*spaces, item, texts)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     random = Random(3)
     question, essay = words(random, 40), words(random, 400)

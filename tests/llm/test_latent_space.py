@@ -19,6 +19,15 @@ def test_passages_cover_every_word():
     assert n_terms.tolist() == [1, 32, 32, 17, 32, 32, 32, 22]
 
 
+def test_words_are_told_apart_by_every_letter_but_not_by_case_or_punctuation():
+    distinct = [f"{'a' * n}{odd}{'a' * m}" for n in range(20) for m in range(20) for odd in "bé"]
+    texts = [" ".join(distinct), "", "?!", "«" + ",\t".join(distinct).upper(), distinct[5]]
+    passages = Passages.of(pa.array(texts))
+    words = [passages.words(n).tolist() for n in range(len(texts))]
+    assert len(set(words[0])) == len(words[0]) == len(distinct)
+    assert words[1:] == [[], [], words[0], [words[0][5]]]
+
+
 def test_the_space_has_the_leading_singular_values(spark):
     random = Random(1)
     topics = [[f"t{topic}w{n}" for n in range(25)] for topic in range(7)]
