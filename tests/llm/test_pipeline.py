@@ -9,6 +9,7 @@ import corpus_pipeline
 from tallyline.cli import run_job_command
 from tallyline.storage import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.spaces import assert_fitted_on_all, many_short_texts, record_spaces
 from tests.support import frame, in_order, rows_of
 
 CLEAN, PASSAGE, ITEM, *OWN = (prose(Random(n), 8) for n in range(9))
@@ -63,6 +64,16 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(texts)
 
 
+def test_leaks_are_sought_in_the_space_of_all_remaining_documents(spark, tmp_path, monkeypatch):
+    item, texts = many_short_texts()
+    benchmark = frame(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    spaces, stage = record_spaces(monkeypatch), dict(corpus_pipeline.STAGES)["decontamination"]
+    kept = stage(spark, documents(spark, list(enumerate(texts))), str(tmp_path))
+    assert rows_of(kept) == in_order(enumerate(texts[1:], 1))
+    assert_fitted_on_all(*spaces, item, texts)
+
+
 @pytest.mark.parametrize(("rows", "packed"), [(ROWS[:8], {1, 4, 5}), ([], set())])
 def test_a_whole_run_stores_the_sequences(spark, tmp_path, rows, packed):
     output, listing = tmp_path / "sequences", str(tmp_path / "listing")
