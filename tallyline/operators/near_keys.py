@@ -1,9 +1,13 @@
 """Joining on texts that differ by one character, without comparing the rows of a group in pairs.
 
-Two facts turn this into equi-joins, and neither loses a match. One edit touches only one quarter of
-a text and leaves its *frame*, the text around that quarter, intact. So rows are discarded first if
-the other side has none of their frames. And texts one edit apart become equal once at most one
-character is deleted from each, so the remaining rows are joined on such deletions within the frame.
+Texts one edit apart become equal once at most one character is deleted from each, so rows are
+joined on such *variants*. A text has as many variants as characters and few have a partner, so the
+others are discarded before they are shuffled. There are two ways, and neither loses a match.
+
+The rows with equal keys usually fit into a task. They are shuffled once, and the task keeps the
+variants that both sides have. A crowded group stays spread out instead. One edit touches only one
+quarter of a text and leaves its *frame*, the text around that quarter, intact. So characters are
+deleted only within the frames that both sides have.
 """
 
 from collections.abc import Sequence
@@ -11,35 +15,96 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import look_up, narrow_to
+from tallyline.operators.variants import shared_variants
+from tallyline.session import tasks_for
+from tallyline.shipping import ship_package
 from tallyline.storage import materialize
 
+# A group with more bytes of text than this is crowded.
+MAX_GROUP_BYTES = 2**21
+
+_SIDES = ("left", "right")
 _PARTS = 4
 
 # Characters count from 1, so a cut at this position deletes nothing.
 _NO_CUT = 0
 
 
-def one_edit_apart(left: DataFrame, right: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+def one_edit_apart(
+    left: DataFrame,
+    right: DataFrame,
+    text: str,
+    keys: Sequence[str],
+    max_group_bytes: int = MAX_GROUP_BYTES,
+) -> DataFrame:
     """All pairs with equal `keys` whose `text` differs by one added, lost or changed character.
 
-    The rows come back as the structs `left` and `right`. Each input is read twice.
+    The rows come back as the structs `left` and `right`. Each input is read several times.
     """
-    sides = {"left": _with_frames(left, text, keys), "right": _with_frames(right, text, keys)}
-    left_frames, right_frames = (framed.select("frame").distinct() for framed in sides.values())
-    # Spark's size estimates overlook what an explode adds, so neither join may be a broadcast.
-    shared = materialize(left_frames.join(right_frames.hint("merge"), "frame"))
-    left_variants, right_variants = (
-        _with_deletions(look_up(framed, shared, ["frame"], "left_semi"), text).toDF(name, "variant")
-        for name, framed in sides.items()
-    )
+    lefts, rights = (side.select(F.struct("*").alias(n)) for n, side in zip(_SIDES, (left, right)))
+    rows = lefts.unionByName(rights, allowMissingColumns=True).withColumn("group", _group(keys))
+    rows = rows.where(_field(text).isNotNull())
+
+    # Tasks tell characters apart by the rules of UTF-8, so broken texts are left to Spark too.
+    fits = F.sum(F.octet_length(_field(text)) + 1) <= max_group_bytes
+    fits &= F.bool_and(F.is_valid_utf8(_field(text)))
+    crowded = materialize(rows.groupBy("group").agg(fits.alias("fits")).where("NOT fits"))
+    crowded = crowded.select("group")
+    if crowded.isEmpty():
+        candidates = _within_tasks(rows, text, keys)
+    else:
+        of_small = look_up(rows, crowded, ["group"], "left_anti")
+        of_crowded = materialize(look_up(rows, crowded, ["group"], "left_semi").drop("group"))
+        candidates = _within_tasks(of_small, text, keys).union(_by_frames(of_crowded, text, keys))
 
     # The joins compare hashes, and some texts two edits apart share a deletion too.
     one, other = F.col("left"), F.col("right")
     same_keys = F.struct(*(one[key] for key in keys)) == F.struct(*(other[key] for key in keys))
     one_edit = F.levenshtein(one[text], other[text], 1) == 1
-    candidates = left_variants.join(right_variants.hint("merge"), "variant")
-    return candidates.where(same_keys & one_edit).select("left", "right").distinct()
+    return candidates.where(same_keys & one_edit).distinct()
+
+
+def _within_tasks(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """The pairs that share a variant, for groups that fit into a task."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    # Hashes do not compress, so the group is computed again after the shuffle.
+    dealt = rows.drop("group").repartition(tasks_for(spark, rows.count()), _group(keys))
+    ordered = dealt.withColumn("group", _group(keys)).sortWithinPartitions("group")
+    schema = rows.select(*_SIDES, F.col("group").alias("variant")).schema
+    found = ordered.withColumn("text", _field(text)).mapInArrow(shared_variants, schema)
+    found = materialize(found)
+    return _pairs(*(found.where(F.isnotnull(side)).select(side, "variant") for side in _SIDES))
+
+
+def _by_frames(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """The pairs that share a variant within a frame, for groups of any size."""
+    sides = {
+        side: _with_frames(rows.where(F.isnotnull(side)).select(f"{side}.*"), text, keys)
+        for side in _SIDES
+    }
+    left_frames, right_frames = (framed.select("frame").distinct() for framed in sides.values())
+    # Spark's size estimates overlook what an explode adds, so this may not be a broadcast.
+    shared = materialize(left_frames.join(right_frames.hint("merge"), "frame"))
+    left_variants, right_variants = (
+        _with_deletions(narrow_to(framed, shared), text).toDF(side, "variant")
+        for side, framed in sides.items()
+    )
+    return _pairs(left_variants, right_variants)
+
+
+def _pairs(left_variants: DataFrame, right_variants: DataFrame) -> DataFrame:
+    return left_variants.join(right_variants.hint("merge"), "variant").select(*_SIDES)
+
+
+def _field(name: str) -> Column:
+    """A field of whichever side a row belongs to."""
+    return F.coalesce(*(F.col(side)[name] for side in _SIDES))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*map(_field, keys)))
 
 
 def _with_frames(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are written for."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,6 +26,10 @@ SMALL_FILE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# The session setting for the rows that a task gets where it holds them all, and its default.
+ROWS_PER_TASK_SETTING = "spark.tallyline.rowsPerTask"
+ROWS_PER_TASK = 300_000
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +54,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """A number of tasks that uses all cores, and whose share of `n_rows` does not grow with it."""
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / per_task))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that neither leaves the cluster half idle."""
     with ThreadPoolExecutor(len(actions)) as threads:

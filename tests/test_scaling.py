@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.catalog import JOBS
 from tallyline.operators.joins import BROADCAST_SETTING, look_up, narrow_to
 from tallyline.operators.merging import upsert
+from tallyline.operators.near_keys import one_edit_apart
 from tallyline.operators.ordering import with_stretches
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.deliveries import read_deliveries
@@ -165,6 +166,22 @@ def test_line_breaks_in_one_large_delivery_leave_the_others_unshuffled(spark, tm
     assert {row.text[0] for row in copied.collect()} == {"s", "Q", "L"}
 
 
+def test_numbers_that_lie_close_together_are_not_shuffled_once_per_character(spark, plan_of):
+    # The sides differ in the last two characters of their numbers, and only two pairs in one.
+    numbers = spark.range(10_000)
+    left, right = (
+        numbers.selectExpr(f"format_string('41KR%011d%s', id, {end}) as stt", "1 as day")
+        for end in ("'00'", "if(id < 2, '0y', 'xy')")
+    )
+    with settings(spark, NO_BROADCASTS):
+        pairs = one_edit_apart(left, right, "stt", ["day"])
+        found = rows_of(pairs.selectExpr("left.stt as a", "right.stt as b"))
+    assert found == [(f"41KR{n:011}00", f"41KR{n:011}0y") for n in range(2)]
+    assert "Generate" not in operators(plan_of(pairs))
+    # Besides these four, 36 numbers are all zeros but for one digit, and so share a variant.
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 4 + 36
+
+
 def test_a_small_upsert_does_not_shuffle_the_ledger(spark, small_dir, plan_of):
     data = Dataset(spark, small_dir)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

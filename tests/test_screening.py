@@ -11,7 +11,7 @@ import pytest
 
 from tallyline.catalog import JOBS
 from tallyline.operators.components import connected_components
-from tallyline.operators.near_keys import one_edit_apart
+from tallyline.operators.near_keys import MAX_GROUP_BYTES, one_edit_apart
 from tallyline.plans.screening.amounts import MAX_GATHERED, far_from_median
 from tallyline.plans.screening.clipping import clipped_baselines
 from tallyline.plans.screening.jobs import clipped_amount_baseline
@@ -23,6 +23,7 @@ from tests.support import (
     query,
     receipt,
     rows_of,
+    settings,
     write_tables,
 )
 
@@ -98,6 +99,25 @@ def test_one_edit_apart_finds_exactly_the_pairs_that_brute_force_does(spark):
     )
 
 
+@pytest.mark.parametrize("max_group_bytes", [MAX_GROUP_BYTES, 100, 0])
+def test_one_edit_apart_is_the_same_within_and_across_tasks(spark, max_group_bytes):
+    words = ["".join(letters) for n in range(5) for letters in product("\0é📦", repeat=n)]
+    rows = [*product(words, [1]), *product(words[:7], [2, 3, None]), (None, 2)]
+
+    def is_one_edit(a, b):
+        ends = ((a[n + i :], b[n + j :]) for n in range(5) if a[:n] == b[:n] for i, j in cuts)
+        return None not in (a, b) and a != b and any(one == other for one, other in ends)
+
+    cuts = [(0, 1), (1, 0), (1, 1)]
+    both = frame(spark, rows, "word string, day int")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        pairs = one_edit_apart(both, both, "word", ["day"], max_group_bytes)
+    assert_same_rows(
+        rows_of(pairs.selectExpr("left.word as a", "right.word as b", "right.day")),
+        ((a, b, d) for (a, d), (b, e) in product(rows, rows) if d == e and is_one_edit(a, b)),
+    )
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = Random(2).sample(range(1000), 700)
     chain, hub, cycle = nodes[:300], nodes[300:690], nodes[690:]
