@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import has_side
+from tallyline.functions.rows import one_row_each
 from tallyline.functions.text import null_if_missing, strip
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept
 from tallyline.operators.joins import look_up
 from tallyline.schema import FEEDS, RECEIPT_FIELDS
+from tallyline.session import tasks_for
 from tallyline.storage import materialize
 
 DELIVERY = ("feed", "batch_id")
 
+# Portions reach their tasks by hash, so it takes several for each to even the tasks out.
+_PORTIONS_PER_TASK = 16
+
 
 def score_deliveries(inspected: DataFrame) -> DataFrame:
     """Per delivery, how many lines were dropped, and of the rest, zeroed or of an unknown type."""
@@ -58,14 +63,36 @@ def repeated_deliveries(raw_lines: DataFrame) -> DataFrame:
     return repeats.select(*DELIVERY, "n_lines", "n_seen", copy_of)
 
 
+def count_values(raw_lines: DataFrame) -> DataFrame:
+    """How often (`n`) each feed has each `value` in each receipt `field`. Missing ones are null.
+
+    Receipt numbers are nearly all distinct, and a task holds every distinct value that it counts.
+    So the number of tasks follows the number of lines: they are counted in portions first, which
+    keeps a dominant value spread out, and the portions' counts are then added up by value.
+    """
+    lines = raw_lines.select("feed", *RECEIPT_FIELDS)
+    n_tasks, keys = tasks_for(lines.sparkSession, lines.count()), ["feed", "field", "value"]
+    # The id keeps copies of one line from gathering in a task.
+    identity = [name for name in ("line_id", *RECEIPT_FIELDS) if name in raw_lines.columns]
+    portion = F.pmod(F.xxhash64(*identity), F.lit(n_tasks * _PORTIONS_PER_TASK)).alias("portion")
+    return (
+        raw_lines.select(portion, *lines.columns)
+        .repartition(n_tasks, "portion")
+        .select("portion", "feed", _cells())
+        .groupBy("portion", *keys)
+        .agg(F.count("*").alias("n"))
+        .repartition(n_tasks, "field", "value")
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def profile_fields(raw_lines: DataFrame) -> DataFrame:
     """Per feed and receipt field: gaps, padding, distinct values, length and commonest value."""
     value, n = F.col("value"), F.col("n")
-    cells = raw_lines.unpivot("feed", list(RECEIPT_FIELDS), "field", "value")
-    values = cells.groupBy("feed", "field", null_if_missing("value").alias("value"))
     top = F.min(F.when(value.isNotNull(), F.struct(-n, value, n)))
     profiles = (
-        values.agg(F.count("*").alias("n"))
+        count_values(raw_lines)
         .groupBy("feed", "field")
         .agg(
             F.sum(n).alias("n_lines"),
@@ -121,6 +148,11 @@ def delivery_gaps(raw_lines: DataFrame, min_hours: int) -> DataFrame:
     )
 
 
+def _cells() -> Column:
+    """A generator of each receipt `field` and its `value`. Unlike `unpivot`, it keeps portions."""
+    return one_row_each({"field": name, "value": null_if_missing(name)} for name in RECEIPT_FIELDS)
+
+
 def _fingerprint() -> Column:
     """Aggregate: 128 bits that stand for distinct contents and their `n_lines`, in any order."""
     # Hashing skips nulls, so which fields are null is hashed as well.

@@ -12,6 +12,7 @@ from tallyline.operators.joins import BROADCAST_SETTING, look_up, narrow_to
 from tallyline.operators.merging import upsert
 from tallyline.operators.near_keys import one_edit_apart
 from tallyline.operators.ordering import with_stretches
+from tallyline.plans.quality.senders import count_values, profile_fields
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.deliveries import read_deliveries
 from tests.support import NO_BROADCASTS, assert_matches_sql, rows_of, settings
@@ -133,6 +134,32 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
         assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("n_lines", [12_000, 48_000])
+def test_a_profiling_task_counts_no_more_values_as_the_feeds_grow(spark, plan_of, n_lines):
+    lines = spark.range(0, n_lines, 1, 1).selectExpr(
+        "id as line_id",
+        "1 as feed",
+        "if(id % 3 = 0, '0', string(id)) as stt",
+        "'2025-01-01' as date",
+        "' K' as client_code",
+        "'C' as client_type",
+        "'N/A' as amount",
+    )
+    with settings(spark, {"spark.tallyline.rowsPerTask": "1000"}):
+        profile, values = profile_fields(lines), count_values(lines)
+    n_tasks = re.findall(r"hashpartitioning\(.*(?:portion|value)#\w+, (\d+)\)", plan_of(profile))
+    assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= n_lines // 1000
+    tasks = values.select("n", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts().max() < 1000
+    assert [row[1:] for row in rows_of(profile) if row[0] == 1] == [
+        ("amount", n_lines, n_lines, 0, 0, None, None, 0),
+        ("client_code", n_lines, 0, n_lines, 1, 2, " K", n_lines),
+        ("client_type", n_lines, 0, 0, 1, 1, "C", n_lines),
+        ("date", n_lines, 0, 0, 1, 10, "2025-01-01", n_lines),
+        ("stt", n_lines, 0, 0, n_lines * 2 // 3 + 1, 5, "0", n_lines // 3),
+    ]
+
+
 def test_stretches_cut_through_a_dominant_key_and_follow_the_order(lopsided):
     stretched = with_stretches(lopsided, ["key", "id"])
     assert largest_share(stretched, F.col("stretch")) < 0.1
