@@ -30,7 +30,7 @@ from tallyline.llm.latent_space import (
 from tallyline.llm.tasks import of_text, whole_text
 from tallyline.storage import materialize
 
-# Besides the benchmark's terms, the space has this many of the corpus's commonest.
+# Besides the benchmark's terms, the space has up to this many of the whole corpus's commonest.
 COMMON_TERMS = 4096
 
 # Where an item has no answer, its last words stand in for it.
@@ -215,6 +215,7 @@ def _leaking_documents(
     frequencies = passage_frequencies(docs)
     corpus = docs.select(whole_text(), F.lit(1.0).alias("weight"))
     common = np.argsort(-frequencies, kind="stable")[:COMMON_TERMS]
+    common = common[frequencies[common] > 0]
 
     def matches_of(block: pa.RecordBatch) -> DataFrame:
         terms = Passages.of(block["text"]).terms

@@ -74,6 +74,15 @@ def test_leaks_are_sought_in_the_space_of_all_remaining_documents(spark, tmp_pat
     assert_fitted_on_all(*spaces, item, texts)
 
 
+def test_leaks_are_sought_among_the_words_that_occur(spark, tmp_path, monkeypatch):
+    benchmark = frame(spark, [(1, "a b c d e f"), (2, "g")], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    spaces, stage = record_spaces(monkeypatch), dict(corpus_pipeline.STAGES)["decontamination"]
+    kept = stage(spark, documents(spark, [(1, "a b c d e f"), (2, "a y z")]), str(tmp_path))
+    assert rows_of(kept) == [(2, "a y z")]
+    assert [space.rows.max() for space in spaces] == [len("abcdefgyz")]
+
+
 @pytest.mark.parametrize(("rows", "packed"), [(ROWS[:8], {1, 4, 5}), ([], set())])
 def test_a_whole_run_stores_the_sequences(spark, tmp_path, rows, packed):
     output, listing = tmp_path / "sequences", str(tmp_path / "listing")
