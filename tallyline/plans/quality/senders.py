resent_deliveries: shuffle each line once

Symptom: Finding resent deliveries in 0.05 GB of feeds wrote 306 MB of shuffle and read 445 MB.
Evidence: Whole lines were shuffled by delivery and content (139 MB, read twice) and again by content (159 MB), and combining removed under 1% of the 3.56 million rows.
Fix: Count and fingerprint deliveries while scanning, then shuffle lines once by content into a task per 300,000 lines. Very common lines are still combined first, and only deliveries that have a copy are looked up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 444 s, shuffle 3.54 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 109 MB; at 6 GB of input CPU 2408 -> 1682 s, shuffle 24.80 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 5.65 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 452 -> 440 s, shuffle 3.47 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 671 -> 109 MB.

@@ -15,6 +15,12 @@ from tallyline.session import tasks_for
 from tallyline.storage import materialize
 
 DELIVERY = ("feed", "batch_id")
+CONTENT = (*RECEIPT_FIELDS, "feed")
+
+# Contents fill hash buckets evenly, so a very common one shows as a bucket's excess over the mean.
+# It crowds a task once that excess passes this share of a task's lines.
+_N_BUCKETS = 1024
+_CROWDING_SHARE = 0.1
 
 # Portions reach their tasks by hash, so it takes several for each to even the tasks out.
 _PORTIONS_PER_TASK = 16
@@ -42,25 +48,30 @@ def repeated_deliveries(raw_lines: DataFrame) -> DataFrame:
     compared in pairs: each content is credited to its first delivery, and whole copies are grouped
     by a fingerprint.
     """
-    contents = raw_lines.groupBy(*DELIVERY, *RECEIPT_FIELDS).agg(F.count("*").alias("n_lines"))
-    first_sent = contents.groupBy("feed", *RECEIPT_FIELDS).agg(
-        F.min("batch_id").alias("batch_id"), F.min_by("n_lines", "batch_id").alias("n_new")
-    )
-    news = first_sent.groupBy(*DELIVERY).agg(F.sum("n_new").alias("n_new"))
-
-    deliveries = contents.groupBy(*DELIVERY).agg(
-        F.sum("n_lines").alias("n_lines"), _fingerprint().alias("fingerprint")
-    )
-    n_seen = F.col("n_lines") - F.coalesce("n_new", F.lit(0))
-    deliveries = materialize(
-        deliveries.join(news, list(DELIVERY), "left").withColumn("n_seen", n_seen)
+    lines = raw_lines.withColumn("bucket", F.pmod(F.xxhash64(*RECEIPT_FIELDS), F.lit(_N_BUCKETS)))
+    groups = lines.groupingSets([DELIVERY, ["bucket"]], *DELIVERY, "bucket")
+    totals = materialize(
+        groups.agg(F.count("*").alias("n_lines"), _fingerprint().alias("fingerprint"))
     )
+    buckets = totals.where(F.isnotnull("bucket")).select("bucket", "n_lines")
+    deliveries = totals.where(F.isnull("bucket")).drop("bucket")
 
     same_lines = ["feed", "n_lines", "fingerprint"]
-    originals = deliveries.groupBy(*same_lines).agg(F.min("batch_id").alias("original"))
-    repeats = look_up(deliveries.where(F.col("n_seen") > 0), originals, same_lines)
+    originals = deliveries.groupBy(*same_lines).agg(
+        F.min("batch_id").alias("original"), F.count("*").alias("n_deliveries")
+    )
+    copied = originals.where(F.col("n_deliveries") > 1).drop("n_deliveries")
     copy_of = F.nullif("original", "batch_id").alias("copy_of")
-    return repeats.select(*DELIVERY, "n_lines", "n_seen", copy_of)
+
+    seen = _count_seen_lines(lines, dict(buckets.collect()))
+    # Lines of no known delivery are never the first with their content.
+    n_seen = F.when(F.isnull("batch_id"), F.col("n_lines")).otherwise(F.col("n_seen"))
+    return (
+        look_up(deliveries, copied, same_lines, "left")
+        .join(seen.hint("merge"), list(DELIVERY), "left")
+        .select(*DELIVERY, "n_lines", n_seen.alias("n_seen"), copy_of)
+        .where(F.col("n_seen") > 0)
+    )
 
 
 def count_values(raw_lines: DataFrame) -> DataFrame:
@@ -148,13 +159,42 @@ def delivery_gaps(raw_lines: DataFrame, min_hours: int) -> DataFrame:
     )
 
 
+def _count_seen_lines(lines: DataFrame, bucket_sizes: dict[int, int]) -> DataFrame:
+    """Per delivery, the `n_seen` lines with an earlier delivery's content. Some with 0 lack a row.
+
+    Nearly all lines differ, so combining them before a shuffle would save nothing. They are
+    shuffled once, by content, to tasks whose number follows theirs. Only those whose `bucket` has a
+    content common enough to crowd a task are counted per delivery first, which keeps them apart.
+    """
+    n_lines = sum(bucket_sizes.values())
+    n_tasks = tasks_for(lines.sparkSession, n_lines)
+    max_size = n_lines / _N_BUCKETS + _CROWDING_SHARE * n_lines / n_tasks
+    crowded = F.col("bucket").isin([bucket for bucket, n in bucket_sizes.items() if n > max_size])
+    seen = (
+        lines.where(~crowded)
+        .repartition(n_tasks, *RECEIPT_FIELDS)
+        .withColumn("first_sent", F.min("batch_id").over(Window.partitionBy(*CONTENT)))
+        .where(F.col("batch_id") > F.col("first_sent"))
+        .select(*DELIVERY, F.lit(1).alias("n"))
+    )
+    # In crowded buckets all lines are added, and those of each content's first delivery taken off.
+    added = lines.where(crowded).groupBy(*CONTENT, "batch_id").agg(F.count("*").alias("n"))
+    taken_off = added.groupBy(*CONTENT).agg(
+        F.min("batch_id").alias("batch_id"), (-F.min_by("n", "batch_id")).alias("n")
+    )
+    seen = seen.unionByName(added.unionByName(taken_off).select(*seen.columns))
+    return seen.groupBy(*DELIVERY).agg(F.sum("n").alias("n_seen"))
+
+
 def _cells() -> Column:
     """A generator of each receipt `field` and its `value`. Unlike `unpivot`, it keeps portions."""
     return one_row_each({"field": name, "value": null_if_missing(name)} for name in RECEIPT_FIELDS)
 
 
 def _fingerprint() -> Column:
-    """Aggregate: 128 bits that stand for distinct contents and their `n_lines`, in any order."""
+    """Aggregate: the sum of the lines' 128-bit hashes, which stands for them in any order."""
     # Hashing skips nulls, so which fields are null is hashed as well.
-    content = [*RECEIPT_FIELDS, *map(F.isnull, RECEIPT_FIELDS), "n_lines"]
-    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in (1, 2)))
+    content = [*RECEIPT_FIELDS, *map(F.isnull, RECEIPT_FIELDS)]
+    hashes = (F.xxhash64(F.lit(seed), *content) for seed in (1, 2))
+    # Summed in halves, they leave room for two billion copies of a line in one delivery.
+    return F.array(*(F.sum(half) for h in hashes for half in (F.shiftright(h, 32), h % 2**32)))

@@ -12,9 +12,10 @@ from tallyline.operators.joins import BROADCAST_SETTING, look_up, narrow_to
 from tallyline.operators.merging import upsert
 from tallyline.operators.near_keys import one_edit_apart
 from tallyline.operators.ordering import with_stretches
-from tallyline.plans.quality.senders import count_values, profile_fields
+from tallyline.plans.quality.senders import count_values, profile_fields, repeated_deliveries
 from tallyline.sources.dataset import Dataset
 from tallyline.sources.deliveries import read_deliveries
+from tallyline.storage import materialize
 from tests.support import NO_BROADCASTS, assert_matches_sql, rows_of, settings
 
 # Spark's thresholds, scaled down so that a few megabytes behave like a large input.
@@ -34,6 +35,26 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def rows_shuffled(monkeypatch, plan_of):
+    """The rows that all shuffles of a result move, with those of the steps stored on the way."""
+    steps = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return materialize(rows)
+
+    def total(result: DataFrame) -> float:
+        counts = []
+        for rows in (*steps, result):
+            rows.collect()
+            counts += re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))
+        return sum(map(float, counts))
+
+    monkeypatch.setattr("tallyline.plans.quality.senders.materialize", store)
+    return total
+
+
 def operators(plan: str) -> Counter:
     return Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
 
@@ -160,6 +181,34 @@ def test_a_profiling_task_counts_no_more_values_as_the_feeds_grow(spark, plan_of
     ]
 
 
+def numbered_lines(spark, n_lines: int, stt: str) -> DataFrame:
+    """Made-up lines in deliveries of 1,000 that differ only in `stt`, an expression of `id`."""
+    lines = spark.range(0, n_lines, 1, 1).selectExpr(
+        "id div 1000 as batch_id",
+        f"string({stt}) as stt",
+        "'2025-01-01' as date",
+        "'K' as client_code",
+        "'C' as client_type",
+        "string(null) as amount",
+    )
+    return materialize(lines).withColumn("feed", F.lit(1))
+
+
+def test_lines_are_shuffled_once_to_find_the_resent_ones(spark, rows_shuffled):
+    repeats = repeated_deliveries(numbered_lines(spark, 50_000, "id % 49000"))
+    assert rows_of(repeats) == [(1, 49, 1000, 1000, 0)]
+    assert 50_000 <= rows_shuffled(repeats) < 55_000
+
+
+def test_a_dominant_resent_line_is_counted_before_any_shuffle(spark, plan_of, rows_shuffled):
+    with settings(spark, {"spark.tallyline.rowsPerTask": "1000"}):
+        repeats = repeated_deliveries(numbered_lines(spark, 50_000, "if(id % 2 = 0, null, id)"))
+    n_tasks = re.findall(r"hashpartitioning\(stt.*, (\d+)\), REPARTITION", plan_of(repeats))
+    assert len(n_tasks) == 1 and int(n_tasks[0]) >= 50
+    assert set(rows_of(repeats)) == {(1, batch, 1000, 500, None) for batch in range(1, 50)}
+    assert 25_000 <= rows_shuffled(repeats) < 30_000
+
+
 def test_stretches_cut_through_a_dominant_key_and_follow_the_order(lopsided):
     stretched = with_stretches(lopsided, ["key", "id"])
     assert largest_share(stretched, F.col("stretch")) < 0.1

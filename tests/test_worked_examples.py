@@ -226,6 +226,28 @@ def test_a_copy_has_the_same_lines_equally_often(run):
     assert run("resent_deliveries", base_feed=lines) == expected
 
 
+@pytest.mark.parametrize("n_others", [0, 5000])
+def test_odd_lines_are_resent_alike_whether_they_are_common_or_rare(run, n_others):
+    blank, empty, number, shifted = (None,), ("",), ("A", None), (None, "A")
+    deliveries = {
+        1: [blank, blank, blank, number],
+        2: [number, blank, blank, blank],
+        3: [empty, empty, empty, number],
+        4: [blank, blank, blank, shifted],
+        5: [blank, number, number, number],
+        6: [(f"R{n}",) for n in range(n_others)],
+        None: [shifted, blank, blank, blank],
+    }
+    sent = [line(0, START, *fields, batch_id=b) for b, own in deliveries.items() for fields in own]
+    assert run("resent_deliveries", base_feed=sent, override_feed=sent[4:8]) == [
+        (1, 2, 4, 4, 1),
+        (1, 3, 4, 1, None),
+        (1, 4, 4, 3, None),
+        (1, 5, 4, 4, None),
+        (1, None, 4, 4, 4),
+    ]
+
+
 def test_a_resent_version_keeps_the_lag_of_its_first_arrival(run):
     arrivals = [("A", 23), ("A", 100), ("B", 24), ("C", -1), ("D", 0)]
     values = "2024-04-01", "K", "C", "1"
