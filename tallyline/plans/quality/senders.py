feed_column_profile: shuffle rare values once, common ones as counts

Symptom: Profiling 0.05 GB of feeds wrote and read 274 MB of shuffle.
Evidence: Whole lines were dealt into portions (146 MB), and the portions were so small that 8.1 million counts were shuffled again by value (127 MB).
Fix: Count the commonest values, 30,000 at most, where they are read. Shuffle all others once by value, into tasks whose number follows the lines. Every line is still counted exactly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 600 s, shuffle 2.91 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 2711 -> 2396 s, shuffle 18.50 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 8.29 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 538 MB; with hot keys, at 1 GB of input CPU 505 -> 506 s, shuffle 2.84 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -1,5 +1,6 @@
 """How well, how often and how late the senders deliver."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,8 @@ from tallyline.functions.money import has_side
 from tallyline.functions.rows import one_row_each
 from tallyline.functions.text import null_if_missing, strip
 from tallyline.operators.cleaning import BAD_DATE, INCOMPLETE, is_kept
-from tallyline.operators.joins import look_up
-from tallyline.schema import FEEDS, RECEIPT_FIELDS
+from tallyline.operators.joins import SAMPLE_FRACTION, look_up
+from tallyline.schema import FEEDS, RECEIPT_FIELDS, RECEIPT_VALUES
 from tallyline.session import tasks_for
 from tallyline.storage import materialize
 
@@ -22,8 +23,8 @@ CONTENT = (*RECEIPT_FIELDS, "feed")
 _N_BUCKETS = 1024
 _CROWDING_SHARE = 0.1
 
-# Portions reach their tasks by hash, so it takes several for each to even the tasks out.
-_PORTIONS_PER_TASK = 16
+# The most values that a task counts while it reads. Their table takes a few MB at any size of feed.
+_MAX_COMMON_VALUES = 30_000
 
 
 def score_deliveries(inspected: DataFrame) -> DataFrame:
@@ -77,25 +78,29 @@ def repeated_deliveries(raw_lines: DataFrame) -> DataFrame:
 def count_values(raw_lines: DataFrame) -> DataFrame:
     """How often (`n`) each feed has each `value` in each receipt `field`. Missing ones are null.
 
-    Receipt numbers are nearly all distinct, and a task holds every distinct value that it counts.
-    So the number of tasks follows the number of lines: they are counted in portions first, which
-    keeps a dominant value spread out, and the portions' counts are then added up by value.
+    A task holds every distinct value that it counts. So only the commonest are counted where they
+    are read, which also keeps a dominant value spread out. The others are shuffled once, by value,
+    to tasks whose number follows the number of lines. Counts are exact either way.
     """
     lines = raw_lines.select("feed", *RECEIPT_FIELDS)
-    n_tasks, keys = tasks_for(lines.sparkSession, lines.count()), ["feed", "field", "value"]
-    # The id keeps copies of one line from gathering in a task.
-    identity = [name for name in ("line_id", *RECEIPT_FIELDS) if name in raw_lines.columns]
-    portion = F.pmod(F.xxhash64(*identity), F.lit(n_tasks * _PORTIONS_PER_TASK)).alias("portion")
-    return (
-        raw_lines.select(portion, *lines.columns)
-        .repartition(n_tasks, "portion")
-        .select("portion", "feed", _cells())
-        .groupBy("portion", *keys)
-        .agg(F.count("*").alias("n"))
-        .repartition(n_tasks, "field", "value")
-        .groupBy(*keys)
-        .agg(F.sum("n").alias("n"))
-    )
+    n_tasks, keys = tasks_for(lines.sparkSession, lines.count()), ["field", "value"]
+    sample = lines.sample(min(SAMPLE_FRACTION, 1 / n_tasks), seed=0).select(_cells(RECEIPT_FIELDS))
+    repeated = sample.groupBy(*keys).count().where(F.col("count") > 1)
+    # Stored, so that all scans and any repeated task see the same choice.
+    commonest = materialize(repeated.orderBy(F.desc("count")).limit(_MAX_COMMON_VALUES))
+
+    def cells(fields: Sequence[str], how: str) -> DataFrame:
+        return look_up(lines.select("feed", _cells(fields)), commonest, keys, how)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "feed").agg(F.count("*").alias("n"))
+
+    counts = counted(cells(RECEIPT_FIELDS, "left_semi"))
+    # Numbers are nearly all distinct. Kept apart, they compress better and leave tasks smaller.
+    for fields in (["stt"], RECEIPT_VALUES):
+        rare = cells(fields, "left_anti").repartition(n_tasks, *keys)
+        counts = counts.unionByName(counted(rare))
+    return counts.select("feed", "field", F.nullif("value", F.lit("")).alias("value"), "n")
 
 
 def profile_fields(raw_lines: DataFrame) -> DataFrame:
@@ -186,9 +191,10 @@ def _count_seen_lines(lines: DataFrame, bucket_sizes: dict[int, int]) -> DataFra
     return seen.groupBy(*DELIVERY).agg(F.sum("n").alias("n_seen"))
 
 
-def _cells() -> Column:
-    """A generator of each receipt `field` and its `value`. Unlike `unpivot`, it keeps portions."""
-    return one_row_each({"field": name, "value": null_if_missing(name)} for name in RECEIPT_FIELDS)
+def _cells(fields: Sequence[str]) -> Column:
+    """A generator of each `field` and its `value`. A missing one is empty, so joins match it."""
+    values = {name: F.coalesce(null_if_missing(name), F.lit("")) for name in fields}
+    return one_row_each({"field": name, "value": value} for name, value in values.items())
 
 
 def _fingerprint() -> Column:

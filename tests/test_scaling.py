@@ -139,6 +139,7 @@ def test_a_table_is_measured_by_its_text_and_not_only_by_its_rows(spark, lopside
         "client_code_variants",
         "client_type_conflicts",
         "close_billing_period",
+        "feed_column_profile",
         "incremental_summary_refresh",
         "linked_client_groups",
         "lookup_client_receipts",
@@ -209,6 +210,25 @@ def test_a_dominant_resent_line_is_counted_before_any_shuffle(spark, plan_of, ro
     assert 25_000 <= rows_shuffled(repeats) < 30_000
 
 
+def test_a_profile_shuffles_rare_values_once_and_common_ones_as_counts(spark, rows_shuffled):
+    profile = profile_fields(numbered_lines(spark, 50_000, "if(id % 5 = 0, 0, id)"))
+    assert (1, "stt", 50_000, 0, 0, 40_001, 5, "0", 10_000) in rows_of(profile)
+    assert 40_000 <= rows_shuffled(profile) < 42_000
+
+
+@pytest.mark.parametrize("n_common", [1, 10])
+def test_the_limit_on_common_values_changes_no_count(spark, monkeypatch, n_common):
+    monkeypatch.setattr("tallyline.plans.quality.senders._MAX_COMMON_VALUES", n_common)
+    lines = numbered_lines(spark, 20_000, "id % 20")
+    values = count_values(lines)
+    assert spark.read.parquet(*{*values.inputFiles()} - {*lines.inputFiles()}).count() == n_common
+    others = {"date": "2025-01-01", "client_code": "K", "client_type": "C", "amount": None}
+    assert Counter(rows_of(values)) == Counter(
+        [(1, "stt", str(n), 1000) for n in range(20)]
+        + [(1, field, value, 20_000) for field, value in others.items()]
+    )
+
+
 def test_stretches_cut_through_a_dominant_key_and_follow_the_order(lopsided):
     stretched = with_stretches(lopsided, ["key", "id"])
     assert largest_share(stretched, F.col("stretch")) < 0.1

@@ -248,6 +248,25 @@ def test_odd_lines_are_resent_alike_whether_they_are_common_or_rare(run, n_other
     ]
 
 
+@pytest.mark.parametrize("n", [1, 1000])
+def test_odd_values_are_profiled_alike_whether_they_are_common_or_rare(run, n):
+    # Made-up lines: gaps of every kind, padding, a tie, and one text in several fields.
+    sent = [("C", None, "", "C", " "), ("c", "N/A", "C ", "C", None), (None, "", "C", "NULL", " ")]
+    tables = {"base_feed": feed(*sent) * n, "override_feed": feed(sent[0])}
+    assert run("feed_column_profile", **tables) == [
+        (1, "amount", 3 * n, n, 2 * n, 1, 1, " ", 2 * n),
+        (1, "client_code", 3 * n, n, n, 2, 2, "C", n),
+        (1, "client_type", 3 * n, n, 0, 1, 1, "C", 2 * n),
+        (1, "date", 3 * n, 3 * n, 0, 0, None, None, 0),
+        (1, "stt", 3 * n, n, 0, 2, 1, "C", n),
+        (2, "amount", 1, 0, 1, 1, 1, " ", 1),
+        (2, "client_code", 1, 1, 0, 0, None, None, 0),
+        (2, "client_type", 1, 0, 0, 1, 1, "C", 1),
+        (2, "date", 1, 1, 0, 0, None, None, 0),
+        (2, "stt", 1, 0, 0, 1, 1, "C", 1),
+    ]
+
+
 def test_a_resent_version_keeps_the_lag_of_its_first_arrival(run):
     arrivals = [("A", 23), ("A", 100), ("B", 24), ("C", -1), ("D", 0)]
     values = "2024-04-01", "K", "C", "1"
