@@ -1,5 +1,7 @@
 """What the override feed does to the base feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyline.schema import (
     BASE,
     CREDIT,
     DEBIT,
+    FEEDS,
     OVERRIDE,
     RECEIPT_FIELDS,
     RECEIPT_VALUES,
@@ -114,25 +117,64 @@ def contested_receipts(staged: DataFrame) -> DataFrame:
 
 
 def policy_differences(cleaned: DataFrame) -> DataFrame:
-    """The summary rows that differ between merging by priority and by recency."""
-    policies = {"priority": priority_order("line_id"), "recency": recency_order("line_id")}
-    winners = cleaned.groupBy("stt").agg(*(best_row(o).alias(p) for p, o in policies.items()))
-    billed = winners.select(
-        one_row_each(
-            {"policy": policy} | {name: F.col(policy)[name] for name in RECEIPT_VALUES}
-            for policy in policies
-        )
-    )
-    figures = []
-    for policy in policies:
-        own = F.col("policy") == policy
-        figures += [
-            F.count_if(own).alias(f"{policy}_stt_count"),
-            whole_units(exact_total("amount", own & is_debit())).alias(f"{policy}_debit"),
-            whole_units(exact_total("amount", own & is_credit())).alias(f"{policy}_credit"),
-        ]
+    """The summary rows that differ between merging by priority and by recency.
+
+    The summary by recency is the one by priority plus the `change` that it makes: -1 for a version
+    that it drops and 1 for one that it picks instead. Totals that agree are thus shuffled once.
+    """
+    priority, recency, change, amount = map(F.col, ("priority", "recency", "change", "amount"))
+    differ = priority != recency
+    versions = [
+        {"version": priority, "change": F.when(differ, -1).otherwise(0)},
+        {"version": recency, "change": F.when(differ, 1)},
+    ]
+    entries = _winners_by_policy(cleaned).select(one_row_each(versions)).where(change.isNotNull())
+
+    count = F.count_if(change <= 0)
+    by_priority, by_recency = {"stt_count": count}, {"stt_count": count + F.sum(change)}
+    moved = F.when(change > 0, amount).when(change < 0, -amount)
+    for side, on_side in {"debit": is_debit(), "credit": is_credit()}.items():
+        total = exact_total(amount, on_side & (change <= 0))
+        by_priority[side] = whole_units(total)
+        by_recency[side] = whole_units(total + exact_total(moved, on_side))
+
+    policies = {"priority": by_priority, "recency": by_recency}
+    figures = (own[f].alias(f"{p}_{f}") for p, own in policies.items() for f in SUMMARY_FIGURES)
+    summaries = entries.select("version.*", change).groupBy(*SUMMARY_KEYS).agg(*figures)
     one, other = (F.array(*(f"{policy}_{f}" for f in SUMMARY_FIGURES)) for policy in policies)
-    return billed.groupBy(*SUMMARY_KEYS).agg(*figures).where(one != other)
+    return summaries.where(one != other)
+
+
+def _winners_by_policy(cleaned: DataFrame) -> DataFrame:
+    """Per receipt, the structs `priority` and `recency` of the values that each policy bills.
+
+    Both policies rank a feed's lines alike unless they have a time of day. So they choose among the
+    same few rivals, and a line without a time is shuffled once instead of once for each policy.
+    """
+    orders = {"priority": priority_order("line_id"), "recency": recency_order("line_id")}
+    feed = F.col("feed")
+    other_feed = feed.isNull() | ~feed.isin(*FEEDS)
+    timed = F.col("billed_at") != F.col("date").cast("timestamp_ntz")
+
+    # The latest line of each feed. If it has a time, `newest` is at least as recent.
+    within_feed = [name for name in orders["priority"] if name != "feed"]
+    latest = [best_row(within_feed, where=feed == n).withField("feed", F.lit(n)) for n in FEEDS]
+    latest.append(best_row(orders["priority"], where=other_feed))
+    rivals = [row.withField("billed_at", row["date"].cast("timestamp_ntz")) for row in latest]
+
+    undated = [name for name in RECEIPT_VALUES if name != "date"]
+    newest = best_row(orders["recency"], undated, where=timed | other_feed)
+    rivals.append(newest.withField("date", newest["billed_at"].cast("date")))
+
+    def winner(order: Sequence[str]) -> Column:
+        return F.greatest(*(_pick(row, [*order, *RECEIPT_VALUES]) for row in rivals))
+
+    winners = cleaned.groupBy("stt").agg(*(winner(o).alias(p) for p, o in orders.items()))
+    return winners.select(*(_pick(F.col(p), RECEIPT_VALUES).alias(p) for p in orders))
+
+
+def _pick(row: Column, fields: Sequence[str]) -> Column:
+    return F.struct(*(row[name].alias(name) for name in dict.fromkeys(fields)))
 
 
 def _agree(fields: tuple[str, ...]) -> Column:

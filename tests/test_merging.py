@@ -1,11 +1,13 @@
 """The two merge policies and the two count rules, on examples worked out by hand."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyline.operators.cleaning import clean_lines
 from tallyline.operators.merging import (
     union_feeds,
     upsert,
@@ -14,7 +16,14 @@ from tallyline.operators.merging import (
     winners_where,
 )
 from tallyline.operators.summarizing import summarize, summarize_sides
-from tallyline.schema import RECEIPT_FIELDS, RECEIPT_SCHEMA, SUMMARY_FIGURES, SUMMARY_KEYS
+from tallyline.plans.audit.overrides import policy_differences
+from tallyline.schema import (
+    RAW_SCHEMA,
+    RECEIPT_FIELDS,
+    RECEIPT_SCHEMA,
+    SUMMARY_FIGURES,
+    SUMMARY_KEYS,
+)
 from tests.support import frame, receipt, rows_of, settings
 
 VERSIONS = [
@@ -93,3 +102,32 @@ def test_a_total_beyond_bigint_is_an_error(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(SparkRuntimeException, match="does not fit"):
             summarize(frame(spark, receipts)).collect()
+
+
+def test_policy_differences_are_those_of_two_separate_merges(spark):
+    # Made-up lines that often tie: repeated and missing ids, times of day, and unknown feeds.
+    choices = [
+        [1, 1, 1, 2, 2, 3, None],
+        [1, 2, 3, None],
+        [None, " ", *(f"R{n}" for n in range(600))],
+        [f"2025-01-0{day}{time}" for day in "123" for time in ("", "", " 00:00:00", " 09:30:00")]
+        + ["2025-01-03 23:59:59", "never"],
+        [None, *(f"K{n}" for n in range(100))],
+        ["C", "V", "X"],
+        ["0.6", "-1.9", "70", "garbled"],
+    ]
+    pick = random.Random(1).choice
+    sent = [tuple(map(pick, choices)) for _ in range(2000)]
+    lines = clean_lines(frame(spark, sent + sent[:100], f"feed int, line_id bigint, {RAW_SCHEMA}"))
+    one, other = (
+        {row[:2]: row[2:] for row in rows_of(summarize(merge(lines, "line_id")))}
+        for merge in (winners_by_priority, winners_by_recency)
+    )
+    nothing = (0, 0, 0)
+    expected = [
+        (*key, *one.get(key, nothing), *other.get(key, nothing))
+        for key in one | other
+        if one.get(key) != other.get(key)
+    ]
+    assert 0 < len(expected) < len(one | other)
+    assert sorted(rows_of(policy_differences(lines))) == sorted(expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.catalog import JOBS
 from tallyline.operators.joins import BROADCAST_SETTING, look_up, narrow_to
-from tallyline.operators.merging import upsert
+from tallyline.operators.merging import upsert, winners_by_priority
 from tallyline.operators.near_keys import one_edit_apart
 from tallyline.operators.ordering import with_stretches
 from tallyline.plans.quality.senders import count_values, profile_fields, repeated_deliveries
@@ -89,6 +89,17 @@ def test_inputs_are_read_once_and_rows_stay_in_the_jvm(
     assert not any(re.search("Python|Arrow|Pandas|Join|Cartesian", name) for name in used)
 
 
+def test_comparing_the_policies_shuffles_little_more_than_one_merge(spark, small_dir, plan_of):
+    def largest_shuffle(rows: DataFrame) -> float:
+        rows.collect()
+        sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w)", plan_of(rows))
+        return max(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+    merged = winners_by_priority(Dataset(spark, small_dir).cleaned_lines(), "line_id")
+    compared = JOBS["compare_merge_policies"](spark, small_dir)
+    assert largest_shuffle(compared) < 1.25 * largest_shuffle(merged)
+
+
 def test_billing_does_not_read_the_remarks(spark, small_dir, plan_of):
     assert "remark" not in plan_of(JOBS["preview_billing"](spark, small_dir))
 
