resent_deliveries: count very common lines in one scan

Symptom: When one line made up much of a feed, its copies were scanned and counted twice.
Evidence: The final join pushed a not-null filter on batch_id into only one of the two readers of those counts, so Spark could not reuse their shuffle.
Fix: Join on a key that also matches a null batch_id, and drop deliveries without resent lines before the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 444 s, shuffle 3.54 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 109 MB; at 6 GB of input CPU 2408 -> 1682 s, shuffle 24.80 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 5.65 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 452 -> 440 s, shuffle 3.47 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 671 -> 109 MB.

@@ -65,14 +65,13 @@ def repeated_deliveries(raw_lines: DataFrame) -> DataFrame:
     copy_of = F.nullif("original", "batch_id").alias("copy_of")
 
     seen = _count_seen_lines(lines, dict(buckets.collect()))
-    # Lines of no known delivery are never the first with their content.
-    n_seen = F.when(F.isnull("batch_id"), F.col("n_lines")).otherwise(F.col("n_seen"))
-    return (
+    # Within a struct, a null `batch_id` matches too.
+    repeats = (
         look_up(deliveries, copied, same_lines, "left")
-        .join(seen.hint("merge"), list(DELIVERY), "left")
-        .select(*DELIVERY, "n_lines", n_seen.alias("n_seen"), copy_of)
-        .where(F.col("n_seen") > 0)
+        .withColumn("batch", F.struct("batch_id"))
+        .join(seen.hint("merge"), ["feed", "batch"])
     )
+    return repeats.select(*DELIVERY, "n_lines", "n_seen", copy_of)
 
 
 def count_values(raw_lines: DataFrame) -> DataFrame:
@@ -165,11 +164,11 @@ def delivery_gaps(raw_lines: DataFrame, min_hours: int) -> DataFrame:
 
 
 def _count_seen_lines(lines: DataFrame, bucket_sizes: dict[int, int]) -> DataFrame:
-    """Per delivery, the `n_seen` lines with an earlier delivery's content. Some with 0 lack a row.
+    """Each `feed` and `batch` that was not the first to send `n_seen` of its lines.
 
     Nearly all lines differ, so combining them before a shuffle would save nothing. They are
     shuffled once, by content, to tasks whose number follows theirs. Only those whose `bucket` has a
-    content common enough to crowd a task are counted per delivery first, which keeps them apart.
+    content common enough to crowd a task are counted per delivery first, and so stay spread out.
     """
     n_lines = sum(bucket_sizes.values())
     n_tasks = tasks_for(lines.sparkSession, n_lines)
@@ -179,7 +178,7 @@ def _count_seen_lines(lines: DataFrame, bucket_sizes: dict[int, int]) -> DataFra
         lines.where(~crowded)
         .repartition(n_tasks, *RECEIPT_FIELDS)
         .withColumn("first_sent", F.min("batch_id").over(Window.partitionBy(*CONTENT)))
-        .where(F.col("batch_id") > F.col("first_sent"))
+        .where(F.isnull("batch_id") | (F.col("batch_id") > F.col("first_sent")))
         .select(*DELIVERY, F.lit(1).alias("n"))
     )
     # In crowded buckets all lines are added, and those of each content's first delivery taken off.
@@ -188,7 +187,8 @@ def _count_seen_lines(lines: DataFrame, bucket_sizes: dict[int, int]) -> DataFra
         F.min("batch_id").alias("batch_id"), (-F.min_by("n", "batch_id")).alias("n")
     )
     seen = seen.unionByName(added.unionByName(taken_off).select(*seen.columns))
-    return seen.groupBy(*DELIVERY).agg(F.sum("n").alias("n_seen"))
+    per_delivery = seen.groupBy("feed", F.struct("batch_id").alias("batch"))
+    return per_delivery.agg(F.sum("n").alias("n_seen")).where(F.col("n_seen") > 0)
 
 
 def _cells(fields: Sequence[str]) -> Column:

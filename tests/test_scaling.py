@@ -219,6 +219,7 @@ def test_a_dominant_resent_line_is_counted_before_any_shuffle(spark, plan_of, ro
     assert len(n_tasks) == 1 and int(n_tasks[0]) >= 50
     assert set(rows_of(repeats)) == {(1, batch, 1000, 500, None) for batch in range(1, 50)}
     assert 25_000 <= rows_shuffled(repeats) < 30_000
+    assert operators(plan_of(repeats))["ReusedExchange"] == 1
 
 
 def test_a_profile_shuffles_rare_values_once_and_common_ones_as_counts(spark, rows_shuffled):
